@@ -9,6 +9,7 @@ from hearthstat.plans import (
     bronze,
     city,
     downloads,
+    feeds,
     gold,
     homes,
     models,
@@ -113,6 +114,14 @@ TOPICS: dict[str, list[Job]] = {
         models.missing_rent_estimates,
         models.rent_cap_synthetic_control,
     ],
+    "Streams": [
+        feeds.update_record_history,
+        feeds.update_current_figures,
+        feeds.update_annual_homes,
+        feeds.update_adjusted_rent,
+        feeds.update_daily_counts,
+        feeds.update_revision_alerts,
+    ],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
