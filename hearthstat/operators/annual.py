@@ -24,21 +24,25 @@ def annual_rent(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     return typed(panel.where(is_annual()), keys).select(*keys, "year", "amount")
 
 
-def annual_homes(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+def annual_homes(panel: DataFrame, keys: Sequence[str] = PLACE, ordered: bool = False) -> DataFrame:
     """The distinct (keys, year, quantity) among reported totals and sums of quarters.
 
     A year whose totals disagree appears once for each, and a partial year is summed as it is.
-    ``reported`` tells whether the office itself gave that total.
+    ``reported`` tells whether the office itself gave that total. With ``ordered`` the result is
+    sorted, by the same shuffle that removes the repeats.
     """
     reported, quantity = F.col("reported"), F.col("quantity")
+    figure = [*keys, "year", "quantity"]
     candidates = (
         _homes_rows(panel, keys)
         .groupBy(*keys, "year", "reported", F.when(reported, quantity).alias("total"))
         .agg(F.sum(F.when(~reported, quantity)).alias("summed"))
+        .select(*keys, "year", F.coalesce("total", "summed").alias("quantity"), "reported")
     )
-    return candidates.groupBy(*keys, "year", F.coalesce("total", "summed").alias("quantity")).agg(
-        F.bool_or("reported").alias("reported")
-    )
+    if ordered:
+        candidates = candidates.repartitionByRange(*figure)
+    figures = candidates.groupBy(*figure).agg(F.bool_or("reported").alias("reported"))
+    return figures.sortWithinPartitions(*figure) if ordered else figures
 
 
 def reported_or_summed_homes(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:

@@ -24,23 +24,29 @@ def align_by_position(
     Both series are ordered by year and value, and the tail of the longer one is left out. A
     missing or doubled year moves all later pairs apart, by ``shift`` years.
     """
-    both = pin(stack({FINISHED: homes.where(F.col("year") >= since), RENT: rents}))
-    order = ["year", "quantity", "amount"]
-    numbered = Groups.of(both, [*keys, "dataset"]).row_number(order, "position").rows()
     is_rent = F.col("dataset") == RENT
-    return (
-        numbered.groupBy(*keys, "position")
-        .agg(
+    # One numbering runs through a place's homes and then its rents, so one shuffle serves both.
+    position = F.col("number") - F.when(is_rent, F.col("homes_rows")).otherwise(0)
+
+    def side_by_side(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*keys, position.alias("position")).agg(
             F.max(F.when(~is_rent, F.col("year"))).alias("homes_year"),
             F.max("quantity").alias("quantity"),
             F.max(F.when(is_rent, F.col("year"))).alias("rent_year"),
             F.max("amount").alias("amount"),
             F.count("*").alias("sides"),
         )
-        .where(F.col("sides") == 2)
-        .drop("sides")
-        .withColumn("shift", long_year("homes_year") - long_year("rent_year"))
+
+    recent_homes = homes.where(F.col("year") >= since).select(*keys, "year", "quantity")
+    positions = (
+        Groups.of(stack({FINISHED: recent_homes, RENT: rents}), keys)
+        .totals(homes_rows=F.count_if(~is_rent))
+        .row_number(["dataset", "year", "quantity", "amount"], "number")
+        .transform(side_by_side)
+        .rows()
     )
+    pairs = positions.where(F.col("sides") == 2).drop("sides")
+    return pairs.withColumn("shift", long_year("homes_year") - long_year("rent_year"))
 
 
 def correlate_by_position(

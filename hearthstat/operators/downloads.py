@@ -8,10 +8,13 @@ sends only its newest few downloads per partition.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthstat.operators.panels import present
 from hearthstat.sources.documents import (
+    CORRUPT,
     RECORD,
     code_count,
     code_entries,
+    index_entries,
     indicator_records,
     is_good,
 )
@@ -31,6 +34,20 @@ def bad_downloads(documents: DataFrame) -> DataFrame:
     return documents.where(~is_good()).select("download_id", "url", "fetched_at", "status", "state")
 
 
+def address_health(documents: DataFrame) -> DataFrame:
+    """Per address, its attempts by outcome. It is ``stale`` if its newest attempt was not good."""
+    attempt = F.struct(*FETCH_ORDER)
+    newest, newest_good = F.max(attempt), F.max(F.when(is_good(), attempt))
+    return documents.groupBy("url").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(is_good()).alias("good"),
+        F.count_if(F.col("state") == CORRUPT).alias("corrupt"),
+        newest["fetched_at"].alias("last_attempt_at"),
+        newest_good["fetched_at"].alias("last_good_at"),
+        (~newest.eqNullSafe(newest_good)).alias("stale"),
+    )
+
+
 def describe_documents(documents: DataFrame, *keep: str) -> DataFrame:
     """Each indicator document's state and, if it is good, its numbers of elements and codes."""
     return documents.select(
@@ -75,6 +92,24 @@ def changed_records(documents: DataFrame) -> DataFrame:
     )
 
 
+def revised_rates(documents: DataFrame) -> DataFrame:
+    """The months whose rate differs between the first and the last index download that give one.
+
+    A download that repeats a month counts with its greatest value.
+    """
+    entries = index_entries(documents, "series", *FETCH_ORDER)
+    release = F.struct(*FETCH_ORDER, "rate")
+    first, last = F.min(release)["rate"], F.max(release)["rate"]
+    return (
+        entries.where(present("year", "month", "value"))
+        .groupBy("series", "year", "month", *FETCH_ORDER)
+        .agg(F.max("value").alias("rate"))
+        .groupBy("series", "year", "month")
+        .agg(first.alias("first_rate"), last.alias("last_rate"), (last - first).alias("revision"))
+        .where(F.col("revision") != 0)
+    )
+
+
 def _age(*partition: Column | str) -> Column:
     """1 for the newest download of a partition, 2 for the one before it, and so on."""
     newest_first = [F.desc(name) for name in FETCH_ORDER]

@@ -2,8 +2,9 @@
 
 A window sends a whole group to one task, but one place, city or cell can hold a large share of
 all rows. ``Groups`` gives the same results as a window without that: ordinary groups go through
-a plain window, while large ones are cut into ordered slices. The window then runs on each slice,
-and a table with one row per slice carries counts and edge values across the cuts.
+a plain window, while large ones are sorted across the cluster into slices. Each slice is handled
+by a task of its own, and a table with one row per slice carries counts and edge values across
+the cuts.
 """
 
 from __future__ import annotations
@@ -19,26 +20,34 @@ from hearthstat.sources.scratch import pin
 LARGE_GROUP_SETTING = "spark.hearthstat.largeGroupRows"
 LARGE_GROUP_ROWS = 100_000
 
-# Only the largest groups are sliced; any other holds less than this fraction of the rows and
-# goes through the plain window. Every table broadcast here therefore has at most two rows for
-# each of these groups and each shuffle partition.
+# Only this many groups are sliced, the largest first. Any other holds less than a ten-thousandth
+# of the rows and goes through the plain window. Every table broadcast here therefore has at most
+# two rows for each of these groups plus two for each shuffle partition.
 MAX_LARGE_GROUPS = 10_000
 
 # A group on the limit is seen about this often when sizes are estimated.
 _SIGHTINGS = 200
 _SLICE = "_slice"
+_SERIAL = "_serial"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def sort_evenly(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort a table, nulls first. Unlike ``orderBy`` this also splits a flood of equal rows."""
-    return _in_ranges(rows, columns).sortWithinPartitions(*columns)
+def sort_evenly(rows: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """Sort a table, nulls first. Unlike ``orderBy`` this also splits a flood of equal rows.
+
+    Equal rows are told apart by the partition they come from. Unlike a random salt, that stays
+    the same when a lost task is run again.
+    """
+    count = [] if partitions is None else [partitions]
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*count, *columns, "_origin").drop("_origin")
+    return ranges.sortWithinPartitions(*columns)
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The rows of a table, grouped by ``keys`` and divided into small and large groups.
+    """The rows of a table, grouped by non-null ``keys`` and divided into small and large groups.
 
     Methods add columns and can be chained; ``rows`` gives the table back. Orders are lists of
     column names and are ascending with nulls first::
@@ -51,28 +60,35 @@ class Groups:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Find the large groups. This reads ``rows``, so pin them if they are costly to make."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
+        """Find the large groups and set their rows apart.
+
+        This reads ``rows`` at once, so pin them if they are costly to make. The sizes are taken
+        from ``sized_by`` if that table is cheaper to read and its groups are about as large.
+        """
         keys = list(keys)
-        large_keys = _large_group_keys(rows, keys)
+        large_keys = _large_group_keys(rows if sized_by is None else sized_by, keys)
         if large_keys is None:
             return cls(keys, rows, None)
         if not keys:
             return cls(keys, rows.where(F.lit(False)), rows)
         listed = F.broadcast(large_keys)
-        return cls(keys, rows.join(listed, keys, "anti"), rows.join(listed, keys, "semi"))
+        return cls(keys, rows.join(listed, keys, "anti"), pin(rows.join(listed, keys, "semi")))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         return self.small if self.large is None else self.small.unionByName(self.large)
 
-    def where(self, condition: Column) -> Groups:
-        """Keep the rows that meet ``condition``."""
+    def transform(self, step: Step) -> Groups:
+        """Apply a step that treats each group on its own, and keeps the key columns.
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return rows.where(condition)
+        An aggregation applied here reuses the partitioning that a window gave the small groups.
+        """
+        return self._apply(step, step)
 
-        return self._apply(keep, keep)
+    def where(self, condition: Column) -> Groups:
+        """Keep the rows that meet ``condition``."""
+        return self.transform(lambda rows: rows.where(condition))
 
     def totals(self, **aggregates: Column) -> Groups:
         """Repeat aggregates of each group on all of its rows."""
@@ -93,83 +109,83 @@ class Groups:
     def row_number(self, order: Sequence[str], name: str) -> Groups:
         """Number the rows of each group from 1."""
 
-        def number(*partition: str) -> Column:
-            return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("long")
+        def whole(rows: DataFrame) -> DataFrame:
+            ordered = Window.partitionBy(*self.keys).orderBy(*order)
+            return rows.withColumn(name, F.row_number().over(ordered).cast("long"))
 
         def sliced(rows: DataFrame) -> DataFrame:
-            slices = self._with_offsets(self._slices(rows, order))
-            numbered = slices.withColumn(name, F.col("_offset") + number(*self.keys, _SLICE))
-            return numbered.drop(_SLICE, "_offset")
+            return self._numbered(self._slices(rows, order), name).drop(_SLICE, _SERIAL)
 
-        return self._apply(lambda rows: rows.withColumn(name, number(*self.keys)), sliced)
+        return self._apply(whole, sliced)
 
     def lag(self, column: str, order: Sequence[str], name: str) -> Groups:
-        """Add the previous row's ``column``. Rows that tie in ``order`` must agree in it."""
+        """Add the previous row's ``column``; null for a group's first row."""
         return self._neighbour("lag", F.max_by, column, order, name)
 
     def lead(self, column: str, order: Sequence[str], name: str) -> Groups:
-        """Add the next row's ``column``. Rows that tie in ``order`` must agree in it."""
+        """Add the next row's ``column``; null for a group's last row."""
         return self._neighbour("lead", F.min_by, column, order, name)
 
     def rank(self, value: str, below: str, ties: str) -> Groups:
         """Count the group's rows with a lower and with the same ``value``, which is not null."""
 
-        def counted(rows: DataFrame, *partition: str) -> DataFrame:
-            ordered = Window.partitionBy(*partition).orderBy(value)
+        def whole(rows: DataFrame) -> DataFrame:
+            ordered = Window.partitionBy(*self.keys).orderBy(value)
             lower = F.rank().over(ordered).cast("long") - 1
             return rows.withColumns({below: lower, ties: F.count("*").over(ordered) - lower})
 
         def sliced(rows: DataFrame) -> DataFrame:
-            slices = self._with_offsets(self._slices(rows, [value]))
-            on_cuts = F.broadcast(self._values_on_cuts(slices, value))
-            local = counted(slices, *self.keys, _SLICE).join(on_cuts, [*self.keys, value], "left")
-            overall = {
-                below: F.coalesce("_below", F.col("_offset") + F.col(below)),
-                ties: F.coalesce("_ties", ties),
+            numbered = self._numbered(self._slices(rows, [value]), "_number")
+            on_cuts = (
+                numbered.join(self._edge_values(numbered, value), [*self.keys, value], "semi")
+                .groupBy(*self.keys, value)
+                .agg(F.min("_number").alias("_first"), F.count("*").alias("_ties"))
+            )
+            in_slice = Window.partitionBy(*self.keys, _SLICE, value)
+            counts = {
+                below: F.coalesce("_first", F.min("_number").over(in_slice)) - 1,
+                ties: F.coalesce("_ties", F.count("*").over(in_slice)),
             }
-            return local.withColumns(overall).drop(_SLICE, "_offset", "_below", "_ties")
+            return (
+                _one_task_per_slice(numbered)
+                .join(F.broadcast(on_cuts), [*self.keys, value], "left")
+                .withColumns(counts)
+                .drop(_SLICE, _SERIAL, "_number", "_first", "_ties")
+            )
 
-        return self._apply(lambda rows: counted(rows, *self.keys), sliced)
+        return self._apply(whole, sliced)
 
     def _apply(self, whole: Step, sliced: Step) -> Groups:
         large = None if self.large is None else sliced(self.large)
         return Groups(self.keys, whole(self.small), large)
 
     def _slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Number slices in key and row order. Pinning makes every reader see the same cuts."""
-        ranges = _in_ranges(rows, [*self.keys, *order])
-        return pin(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        """Sort the rows into numbered slices, within which ``_serial`` goes up in steps of one.
+
+        Pinning makes every reader see the same cuts and serials, even after a lost executor.
+        """
+        ordered = sort_evenly(rows, *self.keys, *order, partitions=_slice_count(rows))
+        marks = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+        return pin(ordered.withColumns(marks))
 
-    def _with_offsets(self, slices: DataFrame) -> DataFrame:
-        """Add ``_offset``, the number of the group's rows in earlier slices."""
+    def _numbered(self, slices: DataFrame, name: str) -> DataFrame:
+        """Turn serials into row numbers by adding the sizes of the group's earlier slices."""
+        each_slice = [*self.keys, _SLICE]
         so_far = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy(_SLICE))
         offsets = (
-            slices.groupBy(*self.keys, _SLICE)
-            .agg(F.count("*").alias("_rows"))
-            .select(*self.keys, _SLICE, (so_far - F.col("_rows")).alias("_offset"))
+            slices.groupBy(*each_slice)
+            .agg(F.count("*").alias("_rows"), F.max(_SERIAL).alias("_last"))
+            .select(*each_slice, (so_far - F.col("_last")).alias("_offset"))
         )
-        return slices.join(F.broadcast(offsets), [*self.keys, _SLICE])
+        numbered = slices.join(F.broadcast(offsets), each_slice)
+        return numbered.withColumn(name, F.col(_SERIAL) + F.col("_offset")).drop("_offset")
 
-    def _values_on_cuts(self, slices: DataFrame, value: str) -> DataFrame:
-        """``_below`` and ``_ties`` of each slice's least and greatest value.
-
-        Only these values can also occur in other slices.
-        """
-        each_slice = [*self.keys, _SLICE]
-        ends = slices.groupBy(*each_slice).agg(
-            F.min(value).alias("_least"), F.max(value).alias("_most"), F.count("*").alias("_rows")
-        )
-        is_least = F.col(value) == F.col("_least")
-        runs = (
-            slices.join(F.broadcast(ends), each_slice)
-            .where(is_least | (F.col(value) == F.col("_most")))
-            .groupBy(*each_slice, value, "_offset", "_least", "_rows")
-            .agg(F.count("*").alias("_ties"))
-        )
-        in_slice = F.when(is_least, 0).otherwise(F.col("_rows") - F.col("_ties"))
-        return runs.groupBy(*self.keys, value).agg(
-            F.min(F.col("_offset") + in_slice).alias("_below"), F.sum("_ties").alias("_ties")
+    def _edge_values(self, slices: DataFrame, value: str) -> DataFrame:
+        """Each slice's least and greatest ``value``; no other can occur in two slices."""
+        edges = slices.groupBy(*self.keys, _SLICE).agg(
+            F.array(F.min(value), F.max(value)).alias("_edges")
         )
+        return F.broadcast(edges.select(*self.keys, F.explode("_edges").alias(value)))
 
     def _neighbour(
         self, shift: str, edge: Callable[..., Column], column: str, order: Sequence[str], name: str
@@ -186,26 +202,26 @@ class Groups:
             slices = self._slices(rows, order)
             across_cuts = (
                 slices.groupBy(*each_slice)
-                .agg(edge(column, F.struct(*order)).alias(column))
+                .agg(edge(column, _SERIAL).alias(column))
                 .select(*each_slice, shifted(self.keys, [_SLICE], F.lit(None)).alias("_across"))
             )
             return (
-                slices.join(F.broadcast(across_cuts), each_slice)
-                .withColumn(name, shifted(each_slice, order, F.col("_across")))
-                .drop(_SLICE, "_across")
+                _one_task_per_slice(slices)
+                .join(F.broadcast(across_cuts), each_slice)
+                .withColumn(name, shifted(each_slice, [_SERIAL], F.col("_across")))
+                .drop(_SLICE, _SERIAL, "_across")
             )
 
         return self._apply(whole, sliced)
 
 
-def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Partition by ranges of ``columns``.
+def _slice_count(rows: DataFrame) -> int:
+    """Stated outright, or adaptive execution would merge slices of well-compressed copies."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Equal rows are told apart by the partition they come from. Unlike a random salt, that stays
-    the same when a lost task is run again.
-    """
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*columns, "_origin").drop("_origin")
+
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    return slices.repartitionById(_slice_count(slices), _SLICE)
 
 
 def _large_group_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:

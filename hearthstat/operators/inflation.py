@@ -47,8 +47,8 @@ def adjust_for_inflation(
     Every rent row is paired with every row of ``month`` in its year, so a year without one
     vanishes. The adjustment is one step and is never compounded, however old the previous row is.
     """
-    pairs = rents.join(month_rows(index, month), "year")
-    ordered = Groups.of(pairs, keys).lag("amount", ["year", "amount", "value"], "previous").rows()
+    pairs = Groups.of(rents.join(month_rows(index, month), "year"), keys, sized_by=rents)
+    ordered = pairs.lag("amount", ["year", "amount", "value"], "previous").rows()
     adjusted_price = apply_percent(F.col("previous"), F.col("value"))
     return ordered.select(*keys, "year", "amount", adjusted_price.alias("adjusted_price"))
 

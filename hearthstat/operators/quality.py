@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.domain import CELL, MEASURES, PLACE, RENT
+from hearthstat.domain import CELL, MEASURES, PLACE, QUARTERS, RENT
 from hearthstat.functions.numbers import quotient, to_double, to_int
 from hearthstat.functions.years import by_year, long_year
 from hearthstat.operators.groups import Groups
@@ -41,7 +41,9 @@ def rejected_rows(panels: Mapping[str, DataFrame]) -> DataFrame:
 def total_conflicts(panels: Mapping[str, DataFrame]) -> DataFrame:
     """The years whose greatest reported total of homes differs from the sum of their quarters."""
     quantity, annual = F.col("quantity"), is_annual()
-    part = F.when(~annual, F.col("quarter"))
+    # Only the rare odd quarters need a distinct count, so a year's rows combine before the shuffle.
+    quarters = F.count_distinct(F.when(~annual & ~is_quarterly(), F.col("quarter")))
+    quarters += sum(F.bool_or(F.col("quarter") == code).cast("int") for code in QUARTERS)
     reported, summed = F.max(F.when(annual, quantity)), F.sum(F.when(~annual, quantity))
     return (
         dated(stack(panels))
@@ -51,8 +53,8 @@ def total_conflicts(panels: Mapping[str, DataFrame]) -> DataFrame:
             reported.alias("reported"),
             summed.alias("summed"),
             (reported - summed).alias("difference"),
-            F.count(part).alias("quarter_rows"),
-            F.count_distinct(part).alias("quarters"),
+            F.count_if(~annual).alias("quarter_rows"),
+            quarters.alias("quarters"),
         )
         .where(F.col("difference") != 0)
     )
@@ -147,12 +149,13 @@ def outlying_rents(panel: DataFrame, factor: float = 4.0, min_figures: int = 3)
 def _rejection_reason(dataset: str) -> Column:
     text = F.col(MEASURES[dataset])
     figure = to_double(text) if dataset == RENT else to_int(text)
-    out_of_range = figure <= 0 if dataset == RENT else figure < 0
+    in_range = figure > 0 if dataset == RENT else figure >= 0
     return (
         F.when(~present(*PLACE), "place")
         .when(to_int(F.col("year")).isNull(), "year")
         .when(~(is_annual() | is_quarterly()).eqNullSafe(True), "quarter")
+        .when(in_range, None)
         .when(text.isNull() | text.rlike(_NO_FIGURE), "missing")
         .when(figure.isNull(), "unreadable")
-        .when(out_of_range, "range")
+        .otherwise("range")
     )

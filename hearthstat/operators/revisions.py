@@ -13,7 +13,7 @@ from hearthstat.domain import CELL
 from hearthstat.functions.numbers import to_double
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import present
-from hearthstat.sources.scratch import pin
+from hearthstat.sources.scratch import stage
 
 PUBLICATION_ORDER = ("published_at", "update_id")
 
@@ -37,9 +37,9 @@ def merge_updates(figures: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``figures`` are raw panel rows from ``panels.stack_figures``.
     """
-    # Pinned winners enter the join through a shuffle of their own, which is what lets adaptive
-    # execution split a cell with very many stored rows.
-    winners = pin(winning_updates(updates).select(*CELL, "figure", "withdrawn"))
+    # Staged winners are broadcast if they are few. If not, they enter the join through a shuffle
+    # of their own, which lets adaptive execution split a cell with very many stored rows.
+    winners = stage(winning_updates(updates).select(*CELL, "figure", "withdrawn"))
     untouched = figures.join(winners, list(CELL), "anti")
     return untouched.unionByName(winners.where(~F.col("withdrawn")).drop("withdrawn"))
 

@@ -15,7 +15,7 @@ from hearthstat.operators.panels import stack, stack_figures
 from hearthstat.sources import documents
 from hearthstat.sources.inputs import PANEL_TABLES, SCHEMAS, read_input
 from hearthstat.sources.lake import Lake, run_together
-from hearthstat.sources.scratch import new_folder, pin
+from hearthstat.sources.scratch import pin, stage
 from hearthstat.sources.tables import write_table
 
 TABLES = {
@@ -88,10 +88,7 @@ def load_indicators(lake: Lake, downloads: DataFrame) -> None:
     if lake.is_done(*outputs):
         return
     parsed = documents.parse_indicator_documents(downloads.where(F.col("dataset").isin(*DATASETS)))
-    # Staged as a partitioned table, so that each output reads only its datasets and columns.
-    current = write_table(
-        drop_superseded(parsed.drop("body")), new_folder(lake.spark, "documents"), ["dataset"]
-    )
+    current = stage(drop_superseded(parsed.drop("body")), partition_by=["dataset"])
     lake.store({table: partial(unpack, current) for table, unpack in outputs.items()})
 
 

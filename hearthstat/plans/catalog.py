@@ -49,11 +49,13 @@ TOPICS: dict[str, list[Job]] = {
         gold.inflation_adjusted_rent,
     ],
     "Downloads": [
-        downloads.fetch_links,
+        downloads.download_sources,
+        downloads.download_health,
         downloads.inspect_documents,
         downloads.code_lists_all_levels,
         downloads.reload_changes,
         downloads.index_series_yearly,
+        downloads.index_rate_revisions,
     ],
     "Stored panels and revisions": [
         panels.partitioned_panel_store,
@@ -85,6 +87,7 @@ TOPICS: dict[str, list[Job]] = {
     ],
     "Rents": [
         rents.interpolated_rent,
+        rents.adjusted_rent_timeline,
         rents.real_rent,
         rents.inflation_tracking,
         rents.inflation_capped_rent,

@@ -5,19 +5,31 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators import downloads
 from hearthstat.operators.inflation import summarise_index_years
+from hearthstat.operators.panels import union_all
 from hearthstat.sources import documents
+from hearthstat.sources.download_log import log_downloads
 from hearthstat.sources.fetch import fetch_documents, fetch_outcomes
 from hearthstat.sources.inputs import read_input
 from hearthstat.sources.lake import Lake
+from hearthstat.sources.scratch import new_folder
 from hearthstat.sources.tables import write_table
 
 
-def fetch_links(
-    spark: SparkSession, data_dir: str, root: str | None = None, timeout: float = 30.0
+def download_sources(
+    spark: SparkSession,
+    data_dir: str,
+    log_dir: str,
+    general_url: str | None = None,
+    timeout: float = 30.0,
 ) -> DataFrame:
-    """Fetch every listed web address, store the bodies, and return how each fetch went."""
+    """Fetch every listed web address into the download logs, and return how each fetch went.
+
+    ``log_dir`` then serves as the ``data_dir`` of ``full_refresh``. ``general_url`` is the
+    address of the general consumer index, unless its path ends in 'general'.
+    """
     links = read_input(spark, data_dir, "source_links")
-    fetched = fetch_documents(links, Lake(spark, root).path("fetched"), timeout=timeout)
+    fetched = fetch_documents(links, new_folder(spark, "fetched"), timeout=timeout)
+    log_downloads(fetched, links, log_dir, general_url)
     return fetch_outcomes(fetched)
 
 
@@ -37,6 +49,12 @@ def inspect_documents(spark: SparkSession, folder: str, root: str | None = None)
     return write_table(findings, Lake(spark, root).path("inspected")).drop("corrupt_text")
 
 
+def download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each address answers, and whether its figures come from an outdated download."""
+    logs = [_indicator_documents(spark, data_dir), _index_documents(spark, data_dir)]
+    return downloads.address_health(union_all(logs))
+
+
 def code_lists_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of place codes and their current names, from every good download."""
     return downloads.merge_code_lists(_indicator_documents(spark, data_dir))
@@ -49,10 +67,18 @@ def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_series_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price series by year, to show how well December stands for the whole year."""
-    parsed = documents.parse_index_documents(read_input(spark, data_dir, "index_downloads"))
-    current = downloads.drop_superseded(parsed)
+    current = downloads.drop_superseded(_index_documents(spark, data_dir))
     return summarise_index_years(documents.index_entries(current, "series"))
 
 
+def index_rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly price rates that have changed since they were first downloaded."""
+    return downloads.revised_rates(_index_documents(spark, data_dir))
+
+
+def _index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.parse_index_documents(read_input(spark, data_dir, "index_downloads"))
+
+
 def _indicator_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.parse_indicator_documents(read_input(spark, data_dir, "indicator_downloads"))

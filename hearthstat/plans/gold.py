@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.domain import FINISHED, HOMES, PLACE, RENT, STARTED
-from hearthstat.operators.annual import annual_homes, annual_rent, settle_years
+from hearthstat.operators.annual import annual_homes, settle_years
 from hearthstat.operators.construction import before_after_means, compare_flows
 from hearthstat.operators.correlation import correlate_by_position
 from hearthstat.operators.events import label_periods
 from hearthstat.operators.inflation import adjust_for_inflation, year_end_rates
 from hearthstat.operators.panels import present, union_all
 from hearthstat.plans import silver
-from hearthstat.plans.series import read_yearly
+from hearthstat.plans.series import read_annual_rent, read_recent_homes, read_yearly
 from hearthstat.sources.inputs import read_input
 from hearthstat.sources.lake import Lake
 
@@ -56,15 +56,13 @@ def homes_before_after_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: every annual rent, marked with the events of its year."""
-    return _timeline(annual_rent(read_input(spark, data_dir, "rent_prices")))
+    return _timeline(read_annual_rent(spark, data_dir))
 
 
 def supply_rent_correlation_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: the correlation of finished homes and rent, pairing the series row by row."""
-    return correlate_by_position(
-        annual_homes(read_input(spark, data_dir, "homes_finished")),
-        annual_rent(read_input(spark, data_dir, "rent_prices")),
-    )
+    homes = read_recent_homes(spark, data_dir)
+    return correlate_by_position(homes, read_annual_rent(spark, data_dir))
 
 
 def year_end_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +72,8 @@ def year_end_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inflation_adjusted_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3: every actual rent beside the previous rent raised by this year's inflation."""
-    return adjust_for_inflation(
-        annual_rent(read_input(spark, data_dir, "rent_prices")),
-        read_input(spark, data_dir, "consumer_index"),
-    )
+    index = read_input(spark, data_dir, "consumer_index")
+    return adjust_for_inflation(read_annual_rent(spark, data_dir), index)
 
 
 def gold_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.domain import INTERVENTION
 from hearthstat.operators import distribution, events, inflation
 from hearthstat.operators.annual import interpolate_rent
 from hearthstat.operators.geography import with_names
@@ -14,6 +15,12 @@ def interpolated_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_rent(read_input(spark, data_dir, "rent_prices"))
 
 
+def adjusted_rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rent and one adjusted price per place and year, marked with the rent intervention."""
+    rents, rates = read_rents(spark, data_dir), read_rates(spark, data_dir)
+    return events.label_periods(inflation.adjust_yearly_rent(rents, rates), [INTERVENTION])
+
+
 def real_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rents in the prices of the study's first year, and their real change in each place."""
     return inflation.deflate(read_rents(spark, data_dir), read_rates(spark, data_dir))

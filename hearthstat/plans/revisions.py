@@ -13,7 +13,7 @@ from hearthstat.operators.panels import is_annual, stack_figures
 from hearthstat.plans import gold
 from hearthstat.sources.inputs import read_input
 from hearthstat.sources.lake import Lake
-from hearthstat.sources.scratch import pin
+from hearthstat.sources.scratch import pin, stage
 from hearthstat.sources.upserts import UpsertTable
 
 CUT_OFF = datetime(2025, 3, 1)
@@ -75,7 +75,7 @@ class AdjustedRents:
         winners.write.mode("append").parquet(self.log_path)
         log = winners.sparkSession.read.schema(winners.schema).parquet(self.log_path)
 
-        touched = pin(winners.select(*PLACE).distinct())
+        touched = stage(winners.select(*PLACE).distinct())
         merged = revisions.merge_updates(
             stack_figures({RENT: self.panel}).join(touched, list(PLACE), "semi"),
             log.join(touched, list(PLACE), "semi"),

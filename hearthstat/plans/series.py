@@ -1,10 +1,24 @@
-"""The settled yearly series that most reports start from."""
+"""The yearly series that most reports start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthstat.operators.annual import yearly_figures, yearly_rent
+from hearthstat.domain import FIRST_YEAR
+from hearthstat.operators.annual import annual_homes, annual_rent, yearly_figures, yearly_rent
 from hearthstat.operators.inflation import yearly_rates
 from hearthstat.sources.inputs import read_input, read_panels
+from hearthstat.sources.scratch import pin
+
+
+def read_annual_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported annual rent, as in the silver layer."""
+    return annual_rent(read_input(spark, data_dir, "rent_prices"))
+
+
+def read_recent_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every annual total of finished homes in the years of the study, computed once."""
+    homes = annual_homes(read_input(spark, data_dir, "homes_finished"))
+    return pin(homes.where(F.col("year") >= FIRST_YEAR))
 
 
 def read_yearly(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:

@@ -85,8 +85,9 @@ def read(lake: Lake, name: str, keys: Sequence[str] = PLACE) -> DataFrame:
 def _refine(name: str, raw: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     if name == INDEX:
         return sort_evenly(monthly_index(raw), "year", "month")
-    annual = annual_rent(raw, keys) if name == RENT else annual_homes(raw, keys)
-    return sort_evenly(annual, *keys, "year", MEASURES[name])
+    if name == RENT:
+        return sort_evenly(annual_rent(raw, keys), *keys, "year", "amount")
+    return annual_homes(raw, keys, ordered=True)
 
 
 def _summarise(lake: Lake) -> DataFrame:

@@ -1,16 +1,2 @@
-WITH newest AS (
-    SELECT series, body
-    FROM (SELECT * EXCLUDE (body), CASE WHEN json_valid(body) THEN body END AS body
-          FROM index_downloads)
-    WHERE json_type(body, '$.Data') = 'ARRAY'
-    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, download_id DESC) = 1
-)
-SELECT series,
-       CASE WHEN json_type(entry, '$.Anyo') IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(entry ->> '$.Anyo' AS BIGINT) END AS year,
-       CASE WHEN json_type(entry, '$.FK_Periodo') IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(entry ->> '$.FK_Periodo' AS BIGINT) END AS month,
-       CASE WHEN json_type(entry, '$.Valor') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            THEN TRY_CAST(entry ->> '$.Valor' AS DOUBLE) END AS value
-FROM (SELECT series, unnest(json_extract(body, '$.Data[*]')) AS entry FROM newest)
-WHERE json_type(entry) = 'OBJECT'
+-- uses: downloaded_rates
+SELECT series, year, month, value FROM downloaded_rates WHERE age = 1

@@ -6,17 +6,13 @@ from hearthstat.domain import FINISHED, RENT
 from hearthstat.models.fixed_effects import two_way_effect
 from hearthstat.models.permutation import permutation_test
 from hearthstat.operators import correlation
-from hearthstat.operators.annual import annual_homes, annual_rent
-from hearthstat.plans.series import read_yearly
-from hearthstat.sources.inputs import read_input
+from hearthstat.plans.series import read_annual_rent, read_recent_homes, read_yearly
 
 
 def align_series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes and rents paired row by row, showing where a missing or doubled year shifts them."""
-    return correlation.align_by_position(
-        annual_homes(read_input(spark, data_dir, "homes_finished")),
-        annual_rent(read_input(spark, data_dir, "rent_prices")),
-    )
+    homes = read_recent_homes(spark, data_dir)
+    return correlation.align_by_position(homes, read_annual_rent(spark, data_dir))
 
 
 def supply_rent_correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def indicator_records(documents: DataFrame, *keep: str) -> DataFrame:
     """
     items = F.transform("elements", _record_items)
     unpacked = documents.select(*keep, F.posexplode(items).alias("offset", "items"))
-    return unpacked.where(_is_record(F.col("items"))).select(
+    return unpacked.where(F.array_size("items") == len(RECORD)).select(
         *keep,
         (F.col("offset") + 1).alias("position"),
         *(F.get("items", index).alias(name) for index, name in enumerate(RECORD)),
@@ -74,7 +74,9 @@ def misshapen_elements(documents: DataFrame) -> DataFrame:
     unpacked = documents.select(
         "download_id", "dataset", F.posexplode("elements").alias("offset", "element")
     )
-    return unpacked.where(~_is_record(_record_items(F.col("element")))).select(
+    length = F.array_size(F.try_variant_get("element", "$", "array<variant>"))
+    is_object = F.try_variant_get("element", "$", "map<string, variant>").isNotNull()
+    return unpacked.where(~(length.eqNullSafe(len(RECORD)) | is_object)).select(
         "download_id",
         "dataset",
         (F.col("offset") + 1).alias("position"),
@@ -140,10 +142,6 @@ def _record_items(element: Column) -> Column:
     )
 
 
-def _is_record(items: Column) -> Column:
-    return F.array_size(items).eqNullSafe(len(RECORD))
-
-
 def _number(field: Column) -> Column:
     """A JSON number as a double. A plain cast would also accept "3.5" and true."""
     return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))

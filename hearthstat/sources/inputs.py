@@ -28,9 +28,14 @@ SCHEMAS = {
 PANEL_TABLES = {RENT: "rent_prices", STARTED: "homes_started", FINISHED: "homes_finished"}
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where the input table ``name`` lies."""
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
-    return read_table(spark, posixpath.join(data_dir, f"{name}.parquet"), SCHEMAS[name])
+    return read_table(spark, input_path(data_dir, name), SCHEMAS[name])
 
 
 def read_panels(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:

@@ -3,9 +3,12 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.sources.tables import write_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,3 +38,12 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a plan that reads them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``pin``, but as a Parquet table.
+
+    Readers can then skip columns and folders, and Spark knows the true size when it decides
+    whether a join may broadcast the rows.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "staged"), partition_by)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthstat.sources import folders
@@ -40,7 +39,7 @@ def read_table(
     if partition_by:
         fields = [declared[f.name] if f.name in partition_by else f for f in table.schema]
         table = spark.read.schema(StructType(fields)).parquet(location)
-    return table.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
+    return table.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in declared))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tables kept current from the stream of figure updates.
 
 An update counts however late it arrives, so there is no watermark. The state is one small row
-per cell, or per update for the daily counts; on a large feed, keep it in Spark's RocksDB state
-store. Each batch writes only the keys that it changed.
+per cell, or per update for the daily counts, and ``session.build_session`` keeps it in RocksDB.
+Each batch writes only the keys that it changed.
 """
 
 import posixpath

@@ -42,7 +42,7 @@ def invent(seed: int) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     dice = Dice(seed)
     indicators, indexes = _indicator_downloads(dice), _index_downloads(dice)
-    links = [(row[1], "rent") for row in indicators + indexes]
+    links = [row[1:3] for row in indicators] + [(row[1], "index") for row in indexes]
     return {
         "rent_prices": _panel(dice, lambda: f"{dice.randint(2000, 2040) / 4}"),
         "homes_started": _panel(dice, lambda: str(dice.randint(0, 30))),

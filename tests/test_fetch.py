@@ -8,7 +8,10 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from hearthstat.plans.downloads import download_sources
 from hearthstat.sources.fetch import WEB_SCHEMES, fetch_documents, fetch_one, fetch_outcomes
+from hearthstat.sources.inputs import read_input
+from tests import messy_tables
 from tests.helpers import assert_rows, table
 
 URL = "https://data.example/rent"
@@ -30,6 +33,21 @@ def test_each_address_gives_one_stored_row_whether_or_not_it_can_be_fetched(spar
     assert_rows(fetch_outcomes(fetched).drop("error"), expected)
 
 
+def test_every_attempt_is_appended_to_its_log_under_a_new_id(spark, tmp_path):
+    # The scheme is not one that is fetched, so these attempts fail without leaving the machine.
+    links = [("x://a/rent", "rent"), ("x://a/rent", "names"), ("x://a/other", None)]
+    links += [("x://b/all?n=1", "index"), ("x://b/food?from=a/b", "index")]
+    data_dir, log_dir = messy_tables.write(tmp_path, {"source_links": links}), str(tmp_path / "log")
+    for _ in range(2):
+        outcomes = download_sources(spark, data_dir, log_dir, general_url="x://b/all?n=1")
+        assert_rows(outcomes.select("ok"), [(False,)] * 4)
+
+    indicators = read_input(spark, log_dir, "indicator_downloads")
+    assert_rows(indicators.select("dataset", "body"), [("rent", None)] * 2)
+    indexes = read_input(spark, log_dir, "index_downloads").dropDuplicates(["download_id"])
+    assert_rows(indexes.select("series"), [("general",), ("food",)] * 2)
+
+
 def test_local_files_are_not_read_unless_allowed(tmp_path):
     (tmp_path / "private").write_text("not for a table")
     address = (tmp_path / "private").as_uri()
