@@ -14,6 +14,8 @@ FINISHED = "finished"
 HOMES = (STARTED, FINISHED)
 DATASETS = (RENT, *HOMES)
 MEASURES = {RENT: "amount", STARTED: "quantity", FINISHED: "quantity"}
+# The monthly consumer index, where it is named alongside the panels.
+INDEX = "index"
 
 # The publishers' codes for levels, for periods within a year and for the consumer index.
 COUNTY = "103"

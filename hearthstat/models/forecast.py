@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthstat.domain import FINISHED, LAST_YEAR, PLACE, RENT
 from hearthstat.functions.numbers import apply_percent, clamp, percent_factor
 from hearthstat.functions.years import years_before
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import pin
 
@@ -58,7 +59,7 @@ def _examples(yearly: DataFrame, rates: DataFrame) -> DataFrame:
     building = clamp(years_before(homes, 1) - years_before(homes, 2), -2.0, 2.0) * _BUILDING_SCALE
     history = {f"excess_{k}": F.zeroifnull(years_before(F.col("excess"), k)) for k in (1, 2, 3)}
     examples = pin(
-        yearly.join(rates, "year", "left")
+        join_lookup(yearly, rates, ["year"], "left")
         .withColumn("inflation", F.zeroifnull(F.ln(percent_factor(F.col("rate")))))
         .withColumn("previous", years_before(F.col(RENT)))
         .withColumn("excess", _tamed(excess))
@@ -67,7 +68,7 @@ def _examples(yearly: DataFrame, rates: DataFrame) -> DataFrame:
     )
     next_year = F.try_add("year", F.lit(1)).alias("year")
     market = examples.groupBy(next_year).agg(F.avg("excess").alias("market"))
-    return examples.join(market, "year", "left").fillna({"market": 0.0})
+    return join_lookup(examples, market, ["year"], "left").fillna({"market": 0.0})
 
 
 def _fit_by_year(examples: DataFrame, start: int, end: int) -> list[list[float]]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearthstat.domain import PLACE
 from hearthstat.functions.numbers import clamp
 from hearthstat.functions.years import yearly_growth, years_before
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import pin
 
@@ -31,7 +32,7 @@ def outpace_probabilities(
     """
     excess = F.col("excess")
     examples = pin(
-        rents.join(rates, "year", "left")
+        join_lookup(rents, rates, ["year"], "left")
         .withColumn("excess", 100 * (yearly_growth(F.col("rent")) - 1) - F.col("rate"))
         .withColumns({f"excess_{years}": years_before(excess, years) for years in (1, 2)})
         .where(present("excess", "excess_1", "excess_2"))

@@ -23,6 +23,7 @@ from hearthstat.functions.years import long_year, values_by_year
 from hearthstat.models.paths import as_matrix, as_vectors
 from hearthstat.operators.events import cap_cohorts
 from hearthstat.operators.groups import Groups
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.sources.scratch import pin
 
 YEARS_MATCHED = 6
@@ -98,7 +99,8 @@ def _cohort_members(yearly: DataFrame, events: DataFrame) -> DataFrame:
     A part of the profile is ``usable`` if at least half as many uncapped places have it as have
     the best-covered rent. A donor has all usable parts.
     """
-    places = yearly.groupBy(*PLACE).agg(*(values_by_year(F.col(c)).alias(c) for c in (RENT, FINISHED)))
+    series = [values_by_year(F.col(name)).alias(name) for name in (RENT, FINISHED)]
+    places = yearly.groupBy(*PLACE).agg(*series)
     years = [long_year("cap_year") + offset for offset in range(-YEARS_MATCHED, YEARS_ESTIMATED)]
     homes = _mean(F.array(*(F.col(FINISHED)[year] for year in years[:YEARS_MATCHED])))
     log_rents = F.transform("rents", lambda rent: F.ln(rent))
@@ -113,7 +115,7 @@ def _cohort_members(yearly: DataFrame, events: DataFrame) -> DataFrame:
     cohorts = candidates.groupBy(*_COHORT).agg(F.array(*usable).alias("usable"))
     lacking = F.zip_with("usable", "profile", lambda is_usable, value: is_usable & value.isNull())
     is_donor = ~F.array_contains(lacking, True)
-    return candidates.join(cohorts, _COHORT).where(F.col("is_capped") | is_donor)
+    return join_lookup(candidates, cohorts, _COHORT).where(F.col("is_capped") | is_donor)
 
 
 def _fit_blends(members: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _fit_blends(members: DataFrame) -> DataFrame:
     cohorts = members.groupBy(*_COHORT).agg(
         F.count_if(~F.col("is_capped")).alias("donors"), F.array(*products).alias("products")
     )
-    described = members.join(cohorts, _COHORT)
+    described = join_lookup(members, cohorts, _COHORT)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

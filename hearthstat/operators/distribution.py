@@ -67,7 +67,8 @@ def quintile_moves(rents: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YE
 def neighbourhood_premium(rents: DataFrame, places: DataFrame) -> DataFrame:
     """Each neighbourhood's rent relative to its city's, and its rank in the city, dearest first."""
     is_city, rent = F.col("area") == CITY, F.col("rent")
-    located = with_parent(rents.where(F.col("area").isin(CITY, NEIGHBOURHOOD)), places, CITY, "city")
+    both_levels = rents.where(F.col("area").isin(CITY, NEIGHBOURHOOD))
+    located = with_parent(both_levels, places, CITY, "city")
     # A city's own rent travels in the group of its neighbourhoods, which spares a skewed join.
     members = pin(
         located.withColumn("city", F.when(is_city, F.col("sub_area")).otherwise(F.col("city")))

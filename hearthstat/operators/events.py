@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import CRISIS, INTERVENTION, PANDEMIC, PLACE, RENT_CAP, Period
 from hearthstat.functions.years import long_year, period_labels, values_by_year
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import pin
 
@@ -50,12 +51,12 @@ def event_impact(rents: DataFrame, events: DataFrame) -> DataFrame:
     """Per finished event, the place's rent growth over it relative to that of its whole level."""
     rents = pin(rents)
     level_means = rents.groupBy("area", "year").agg(F.avg("rent").alias("level"))
+    rents = join_lookup(rents, level_means, ["area", "year"])
 
     def with_rents(rows: DataFrame, year: Column, when: str) -> DataFrame:
         return (
             rows.withColumn("year", year)
             .join(rents, [*PLACE, "year"])
-            .join(level_means, ["area", "year"])
             .withColumnsRenamed({"rent": f"rent_{when}", "level": f"level_{when}"})
         )
 
@@ -95,7 +96,7 @@ def cap_cohorts(places: DataFrame, events: DataFrame) -> DataFrame:
     cohorts = F.when(is_capped, F.array("cap_year")).otherwise(F.col("level_cap_years"))
     return (
         places.join(caps, list(PLACE), "left")
-        .join(levels, "area")
+        .transform(join_lookup, levels, ["area"])
         .select(*places.columns, is_capped.alias("is_capped"), F.explode(cohorts).alias("cap_year"))
     )
 
@@ -112,7 +113,8 @@ def cap_event_study(
     offsets = [offset for offset in range(-years_ahead, years_after + 1) if offset != -1]
     log_rents, cap_year = F.col("log_rents"), long_year("cap_year")
     log_growth = log_rents[cap_year + F.col("years_since")] - log_rents[cap_year - 1]
-    capped, control = F.when(F.col("is_capped"), log_growth), F.when(~F.col("is_capped"), log_growth)
+    capped = F.when(F.col("is_capped"), log_growth)
+    control = F.when(~F.col("is_capped"), log_growth)
     return (
         cap_cohorts(places, events)
         .withColumn("years_since", F.explode(F.lit(offsets)))

@@ -1,8 +1,7 @@
 """Does rent follow inflation?
 
 A price ``index`` is a monthly series of twelve-month changes in percent, so December's value is
-the inflation of its year. ``rates`` hold one such value per year. Neither carries a broadcast
-hint: Spark broadcasts them if their measured size allows, and shuffles them otherwise.
+the inflation of its year. ``rates`` hold one such value per year.
 """
 
 from collections.abc import Sequence
@@ -15,6 +14,7 @@ from hearthstat.functions.numbers import apply_percent, finite, percent_factor
 from hearthstat.functions.years import by_year, long_year, period_labels, years_before
 from hearthstat.operators.annual import monthly_index
 from hearthstat.operators.groups import Groups
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import present
 
 # A rent outruns inflation only if it does so by more than floating-point noise.
@@ -47,8 +47,9 @@ def adjust_for_inflation(
     Every rent row is paired with every row of ``month`` in its year, so a year without one
     vanishes. The adjustment is one step and is never compounded, however old the previous row is.
     """
-    pairs = Groups.of(rents.join(month_rows(index, month), "year"), keys, sized_by=rents)
-    ordered = pairs.lag("amount", ["year", "amount", "value"], "previous").rows()
+    pairs = join_lookup(rents, month_rows(index, month), ["year"])
+    places = Groups.of(pairs, keys, sized_by=rents)
+    ordered = places.lag("amount", ["year", "amount", "value"], "previous").rows()
     adjusted_price = apply_percent(F.col("previous"), F.col("value"))
     return ordered.select(*keys, "year", "amount", adjusted_price.alias("adjusted_price"))
 
@@ -56,7 +57,7 @@ def adjust_for_inflation(
 def adjust_yearly_rent(rents: DataFrame, rates: DataFrame) -> DataFrame:
     """``adjust_for_inflation`` for settled series, which have one rent and one rate per year."""
     adjusted_price = apply_percent(F.lag("rent").over(by_year()), F.col("rate"))
-    return rents.join(rates, "year").select(
+    return join_lookup(rents, rates, ["year"]).select(
         *PLACE, "year", F.col("rent").alias("amount"), adjusted_price.alias("adjusted_price")
     )
 
@@ -82,8 +83,8 @@ def deflate(rents: DataFrame, rates: DataFrame, base_year: int = FIRST_YEAR) ->
     year, real_rent = F.col("year"), F.col("real_rent")
     price_level = F.when(year == base_year, 1.0).otherwise(F.col("price_level"))
     return (
-        rents.where(year >= base_year)
-        .join(price_levels(rates, base_year), "year", "left")
+        join_lookup(rents, price_levels(rates, base_year), ["year"], "left")
+        .where(year >= base_year)
         .select(*PLACE, "year", "rent", price_level.alias("price_level"))
         .withColumn("real_rent", F.try_divide("rent", "price_level"))
         .withColumn("real_index", F.try_divide(100 * real_rent, F.first(real_rent).over(by_year())))
@@ -94,7 +95,7 @@ def track_inflation(rents: DataFrame, rates: DataFrame) -> DataFrame:
     """Per place: how often, how far and for how many years in a row rent outran inflation."""
     rent, rate, above, run = F.col("rent"), F.col("rate"), F.col("above"), F.col("run")
     compared = (
-        rents.join(rates.where(rate > -100), "year", "left")
+        join_lookup(rents, rates.where(rate > -100), ["year"], "left")
         .withColumn("ratio", F.try_divide(rent, apply_percent(years_before(rent), rate)))
         .where(present("ratio"))
         .withColumn("above", F.col("ratio") > _RATIO_ABOVE)
@@ -120,7 +121,7 @@ def cap_at_inflation(rents: DataFrame, rates: DataFrame) -> DataFrame:
     """
     starts_chain = years_before(F.col("rent")).isNull() | F.col("rate").isNull()
     chained = (
-        rents.join(rates, "year", "left")
+        join_lookup(rents, rates, ["year"], "left")
         .withColumn("starts_chain", starts_chain)
         .withColumn("chain_start", _latest_year_with(F.col("starts_chain")))
     )

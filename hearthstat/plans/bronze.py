@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import DATASETS, GENERAL_SERIES, MEASURES, NEIGHBOURHOOD, RENT
+from hearthstat.domain import DATASETS, GENERAL_SERIES, INDEX, MEASURES, NEIGHBOURHOOD, RENT
 from hearthstat.operators.downloads import bad_downloads, drop_superseded
 from hearthstat.operators.panels import stack, stack_figures
 from hearthstat.sources import documents
@@ -21,7 +21,7 @@ from hearthstat.sources.tables import write_table
 TABLES = {
     **{dataset: SCHEMAS[table] for dataset, table in PANEL_TABLES.items()},
     "neighbourhoods": "code string, name string",
-    "index": SCHEMAS["consumer_index"],
+    INDEX: SCHEMAS["consumer_index"],
 }
 
 
@@ -60,7 +60,7 @@ def bronze_index_series(spark: SparkSession, data_dir: str, root: str | None = N
             "rejects/index_downloads": partial(bad_downloads, current),
         }
     )
-    return lake.read("bronze/price_series", f"series string, {TABLES['index']}")
+    return lake.read("bronze/price_series", f"series string, {TABLES[INDEX]}")
 
 
 def build(lake: Lake, data_dir: str) -> None:
@@ -111,8 +111,8 @@ def _panel(current: DataFrame, dataset: str) -> DataFrame:
 
 
 def _neighbourhoods(current: DataFrame) -> DataFrame:
-    entries = documents.code_entries(current.where((F.col("dataset") == RENT) & documents.is_good()))
-    return entries.where(F.col("area") == NEIGHBOURHOOD).drop("area")
+    rent_documents = current.where((F.col("dataset") == RENT) & documents.is_good())
+    return documents.code_entries(rent_documents).where(F.col("area") == NEIGHBOURHOOD).drop("area")
 
 
 def _general_index(current: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import DATASETS, FINISHED, PLACE
 from hearthstat.operators.geography import with_names
+from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import is_annual, stack_figures
 from hearthstat.operators.revisions import merge_updates
 from hearthstat.plans.series import read_rates, read_yearly
@@ -75,7 +76,7 @@ def yearly_place_facts(spark: SparkSession, data_dir: str, root: str | None = No
         read_yearly(spark, data_dir)
         .where(F.coalesce(*DATASETS).isNotNull())
         .transform(with_names, read_input(spark, data_dir, "place_names"))
-        .join(read_rates(spark, data_dir), "year", "left")
+        .transform(join_lookup, read_rates(spark, data_dir), ["year"], "left")
         .select(*PLACE, "year", "name", *DATASETS, "rate")
     )
     return write_table(facts, Lake(spark, root).path("yearly_place_facts"))

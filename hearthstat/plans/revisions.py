@@ -81,4 +81,5 @@ class AdjustedRents:
             log.join(touched, list(PLACE), "semi"),
         )
         rents = pin(annual_rent(merged.withColumnRenamed("figure", "amount")))
-        self.table.replace(self.table.next_batch(), touched, adjust_for_inflation(rents, self.index))
+        adjusted = adjust_for_inflation(rents, self.index)
+        self.table.replace(self.table.next_batch(), touched, adjusted)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import FINISHED, HOMES, MEASURES, PLACE, RENT, STARTED
+from hearthstat.domain import FINISHED, HOMES, INDEX, MEASURES, PLACE, RENT, STARTED
 from hearthstat.operators.annual import annual_homes, annual_rent, monthly_index
 from hearthstat.operators.groups import sort_evenly
 from hearthstat.operators.panels import stack
@@ -15,8 +15,6 @@ from hearthstat.sources.inputs import SCHEMAS, read_input, read_panels
 from hearthstat.sources.lake import Lake
 from hearthstat.sources.tables import replace_table
 
-INDEX = "index"
-
 # The columns after the place. ``reported`` tells a reported total from a sum of quarters, which
 # the gold layer needs in order to choose between the two.
 _HOMES_COLUMNS = "year int, quantity bigint, reported boolean"

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthstat.domain import DATASETS, GENERAL_SERIES, RENT
+from hearthstat.domain import DATASETS, GENERAL_SERIES, INDEX, RENT
 from hearthstat.sources import folders
 from hearthstat.sources.inputs import SCHEMAS, input_path, read_input
 
-# What an address can be listed for, besides a panel. The names come with the rent documents.
+# An address that is listed for its names is a rent document.
 _NAMES = "names"
-_INDEX = "index"
-
 _LAST_PATH_SEGMENT = r"([^/?#]*)(?:[?#]|\z)"
 
 
@@ -33,7 +31,7 @@ def log_downloads(
     series = F.when(url == F.lit(general_url), GENERAL_SERIES).otherwise(
         F.regexp_extract(url, _LAST_PATH_SEGMENT, 1)
     )
-    indexes = links.where(dataset == _INDEX).select(url, series.alias("series")).distinct()
+    indexes = links.where(dataset == INDEX).select(url, series.alias("series")).distinct()
     _append(fetched, panels, log_dir, "indicator_downloads")
     _append(fetched, indexes, log_dir, "index_downloads")
 

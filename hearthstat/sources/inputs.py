@@ -1,11 +1,14 @@
-"""The tables that the jobs start from: ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""The tables that the jobs start from: ``<data_dir>/<name>.parquet``, a file or a folder.
+
+A stored bronze layer can serve as a ``data_dir`` too, for the tables that it holds.
+"""
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.domain import DATASETS, FINISHED, RENT, STARTED
-from hearthstat.sources.tables import read_table
+from hearthstat.domain import DATASETS, FINISHED, INDEX, RENT, STARTED
+from hearthstat.sources.tables import is_complete, read_table
 
 _PERIOD = "area string, sub_area string, year string, quarter string"
 _ATTEMPT = "fetched_at timestamp_ntz, status int, body string"
@@ -26,6 +29,7 @@ SCHEMAS = {
     "index_downloads": f"download_id bigint, url string, series string, {_ATTEMPT}",
 }
 PANEL_TABLES = {RENT: "rent_prices", STARTED: "homes_started", FINISHED: "homes_finished"}
+_BRONZE_NAMES = {**{table: name for name, table in PANEL_TABLES.items()}, "consumer_index": INDEX}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -35,7 +39,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
-    return read_table(spark, input_path(data_dir, name), SCHEMAS[name])
+    in_bronze = posixpath.join(data_dir, _BRONZE_NAMES.get(name, name))
+    path = in_bronze if is_complete(spark, in_bronze) else input_path(data_dir, name)
+    return read_table(spark, path, SCHEMAS[name])
 
 
 def read_panels(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from hearthstat.operators.groups import LARGE_GROUP_SETTING
+from hearthstat.operators.lookups import BROADCAST_SETTING
 from hearthstat.session import build_session
 from tests import messy_tables
 from tests.helpers import settings
@@ -48,9 +49,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the routes of large ones: sliced groups and shuffled joins."""
+    """Make small tables take the routes of large ones: sliced groups and salted joins."""
     changes = {
         LARGE_GROUP_SETTING: "6",
+        BROADCAST_SETTING: "1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

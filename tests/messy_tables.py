@@ -154,7 +154,7 @@ def _indicator_downloads(dice: Dice) -> list[tuple]:
 def _index_downloads(dice: Dice) -> list[tuple]:
     def entry(year: int, month: int) -> object:
         fields = {"Anyo": year, "FK_Periodo": month, "Valor": dice.choice([2, -0.5, 3.1, 1e-7])}
-        fields = {key: dice.mostly(value, [None, "12", True, 2.5, [1]]) for key, value in fields.items()}
+        fields = {key: dice.mostly(fields[key], [None, "12", True, 2.5, [1]]) for key in fields}
         return dice.mostly({**fields, "Notas": [{"texto": "early"}]}, [None, {}, "x", [1]], 0.1)
 
     def document() -> dict:
@@ -169,7 +169,8 @@ def _downloads(dice: Dice, kinds: Sequence[str], document) -> list[tuple]:
     rows = []
     for download_id in range(8 * len(kinds)):
         page = dice.mostly(dice.randrange(len(kinds)), [0], 0.3)
-        body = json.dumps(document(), ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
+        layout = {"ensure_ascii": dice.random() < 0.5, "indent": dice.choice([None, 1])}
+        body = json.dumps(document(), **layout)
         body = dice.mostly(body, [*BAD_BODIES, body[:-1], body + "x", body * 2, f"[{body}]"], 0.3)
         fetched_at = datetime(2025, 1, dice.randint(1, 4))
         status = dice.mostly(200, [None, 500], 0.2)

@@ -19,8 +19,8 @@ INDICATOR = r"""{
 
 
 def parse(spark, dataset="rent"):
-    rows = table(spark, "download_id bigint, dataset string, body string", [(1, dataset, INDICATOR)])
-    return documents.parse_indicator_documents(rows)
+    schema = "download_id bigint, dataset string, body string"
+    return documents.parse_indicator_documents(table(spark, schema, [(1, dataset, INDICATOR)]))
 
 
 def test_records_keep_their_text_and_position(spark):

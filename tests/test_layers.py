@@ -42,6 +42,11 @@ def test_each_layer_has_its_own_tables(refreshed):
         assert {path.name for path in (refreshed / folder).iterdir()} == set(layer.TABLES)
 
 
+def test_reports_can_read_a_bronze_layer(spark, messy_dir, refreshed):
+    adjusted = gold.inflation_adjusted_rent(spark, str(refreshed / "bronze"))
+    assert_matches_sql(adjusted, load_sql("full_refresh"), messy_dir)
+
+
 def test_every_bad_download_and_element_is_set_aside(spark, messy_dir, refreshed):
     _, good = run_sql(
         f"SELECT download_id, age, json_array_length(body, '$.valors')"
@@ -50,14 +55,15 @@ def test_every_bad_download_and_element_is_set_aside(spark, messy_dir, refreshed
     )
     log = read_input(spark, messy_dir, "indicator_downloads").where(f"dataset in {DATASETS}")
     rejected = spark.read.parquet(str(refreshed / "rejects/indicator_downloads"))
-    assert_rows(log.join(rejected, "download_id", "anti").select("download_id"), [r[:1] for r in good])
+    others = log.join(rejected, "download_id", "anti")
+    assert_rows(others.select("download_id"), [row[:1] for row in good])
 
     parts = ["rejects/indicator_elements", *(f"bronze/{dataset}" for dataset in DATASETS)]
     accounted_for = sum(spark.read.parquet(str(refreshed / part)).count() for part in parts)
     assert accounted_for == sum(elements for _, age, elements in good if age == 1)
 
 
-def test_a_rerun_leaves_nothing_of_the_run_before(spark, sample_dir, messy_dir, refreshed, tmp_path):
+def test_a_rerun_leaves_nothing_of_the_last_run(spark, sample_dir, messy_dir, refreshed, tmp_path):
     refresh.full_refresh(spark, sample_dir, str(tmp_path))
     refresh.full_refresh(spark, messy_dir, str(tmp_path))
     assert_same_tables(spark, tmp_path, refreshed)
@@ -78,7 +84,8 @@ def test_resuming_keeps_finished_tables_and_trusts_no_others(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Journal, "record", record_until_stopped)
         refresh.full_refresh(spark, messy_dir, str(tmp_path))
-    (tmp_path / "silver/finished/part-99999.parquet").write_text("half a file, made up for the test")
+    # A broken file, made up for the test.
+    (tmp_path / "silver/finished/part-99999.parquet").write_text("half a file")
     finished = [data_files(tmp_path / name) for name in ("bronze", "silver/rent")]
 
     refresh.full_refresh(spark, messy_dir, str(tmp_path), resume=True)
@@ -108,7 +115,7 @@ def test_silver_files_hold_each_place_in_year_order(spark, messy_dir, tmp_path):
     for dataset in DATASETS:
         files = data_files(tmp_path / "silver" / dataset)
         rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-        order = [(row["area"], row["sub_area"], row["year"] is not None, row["year"]) for row in rows]
+        order = [(r["area"], r["sub_area"], r["year"] is not None, r["year"]) for r in rows]
         assert len(files) > 1 and order == sorted(order)
 
 

@@ -62,7 +62,7 @@ def test_odd_rows_give_finite_numbers_and_no_rows_give_none(spark, messy_dir, em
 
 
 def test_paths_are_the_log_changes_of_complete_series(spark, sample_dir):
-    wide = sql_frame("yearly_rent", sample_dir).pivot(index=list(PLACE), columns="year", values=RENT)
+    wide = sql_frame("yearly_rent", sample_dir).set_index(KEY)[RENT].unstack("year")
     changes = np.log(wide.loc[:, 2005:2023].dropna()).diff(axis=1).iloc[:, 1:]
     paths = rent_paths(read_rents(spark, sample_dir))
     flat = paths.select(*PLACE, *(F.col("path")[step] for step in range(18)))
@@ -186,7 +186,8 @@ def test_the_logistic_model_is_at_its_optimum(spark, data_dir):
 def test_estimates_of_held_out_rents_are_close_despite_misprints(spark, sample_dir):
     known = read_rents(spark, sample_dir).where(F.col("year").between(2005, 2023))
     lot = F.pmod(F.hash(*KEY), F.lit(100))
-    visible = known.where(lot >= 10).withColumn(RENT, F.col(RENT) * F.when(lot == 99, 10).otherwise(1))
+    misprinted = F.col(RENT) * F.when(lot == 99, 10).otherwise(1)
+    visible = known.where(lot >= 10).withColumn(RENT, misprinted)
     estimates = estimate_missing_rents(visible)
 
     places = visible.groupBy(*PLACE).count().where("count >= 3")

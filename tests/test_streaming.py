@@ -62,7 +62,8 @@ class Feed:
 
 def test_only_a_newer_update_brings_a_withdrawn_figure_back(spark, tmp_path):
     feed = Feed(spark, tmp_path, figures.current_figures)
-    assert_rows(feed.deliver(update(1, "500"), update(9, "1", year=None)).select("figure"), [("500",)])
+    first = feed.deliver(update(1, "500"), update(9, "1", year=None))
+    assert_rows(first.select("figure"), [("500",)])
     assert_rows(feed.deliver_and_crash(update(3, None)), [])
     assert_rows(feed.deliver(update(2, "510"), update(1, "500")), [])
     assert_rows(feed.deliver(update(4, "520")), [("rent", *CITY, "2020", "-1", "520", 4, day(4))])

@@ -123,8 +123,9 @@ def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_pa
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA)
     stored.upsert(0, table(spark, SCHEMA, NEW))
+    failing = F.raise_error(F.col("key")).isNull()
     with pytest.raises(PySparkException):
-        stored.upsert(1, table(spark, SCHEMA, OLD).repartition(2), F.raise_error(F.col("key")).isNull())
+        stored.upsert(1, table(spark, SCHEMA, OLD).repartition(2), remove=failing)
     assert_rows(stored.read(), NEW)
     assert stored.next_batch() == 1
 
