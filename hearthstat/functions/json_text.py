@@ -1,5 +1,7 @@
 """Strict JSON parsing for downloaded text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ _VALUE_END = r"\s*+[,\]}]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
 
 
+def using(parsed: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(parsed)``, with ``parsed`` computed once however often the function reads it."""
+    return F.transform(F.array(parsed), function)[0]
+
+
 def quote_numbers(text: Column) -> Column:
     """Turn the numbers of a JSON text into strings, so that parsing keeps their spelling.
 
@@ -27,6 +34,15 @@ def quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(rf"\d{_VALUE_END}"), quoted).otherwise(text)
 
 
+def element_outlines(text: Column, key: str) -> Column:
+    """The elements of an object's array ``key`` with all strings emptied, to show their kinds.
+
+    An outline starts with '[' or '{' only if its element is an array or an object.
+    """
+    emptied = F.regexp_replace(F.get_json_object(text, f"$.{key}"), _STRING, '""')
+    return F.from_json(emptied, "array<string>")
+
+
 def parse_object(text: Column, *fields: str) -> Column:
     """Parse a JSON object into a struct of the declared ``fields``, such as ``"id bigint"``.
 
@@ -38,9 +54,9 @@ def parse_object(text: Column, *fields: str) -> Column:
     item = ", ".join([*fields, f"{_END} boolean"])
     parsed = F.from_json(framed, f"items array<struct<{item}>>, {_ERROR} string", _STRICT)
 
-    def is_whole(frame: Column) -> Column:
+    def first_item_if_whole(frame: Column) -> Column:
         items = frame["items"]
-        return frame[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
+        is_whole = frame[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(is_whole, F.get(items, 0))
 
-    frame = F.get(F.filter(F.array(parsed), is_whole), 0)
-    return F.get(frame["items"], 0)
+    return using(parsed, first_item_if_whole)

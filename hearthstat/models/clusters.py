@@ -19,6 +19,7 @@ from hearthstat.sources.scratch import pin
 
 _SCHEMA = "area string, sub_area string, cluster int, distance double"
 _STARTS = 16
+_DRAWS_PER_CENTRE = 8
 _MAX_PASSES = 100
 # Clusters have settled once at most this share of places is nearer to another cluster's mean.
 _SETTLED = 0.01
@@ -78,12 +79,8 @@ def _summary(paths: DataFrame, width: int, size: int) -> tuple[np.ndarray, np.nd
 def _local_kmeans(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
-    """One k-means++ start on the summary, improved until it settles. No cluster is left empty."""
-    chosen, appeal = [], weights
-    while len(chosen) < clusters and appeal.sum() > 0:
-        chosen.append(random.choice(len(points), p=appeal / appeal.sum()))
-        appeal = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    centres = points[chosen]
+    """One random start on the summary, improved until it settles. No cluster is left empty."""
+    centres = _spread_out_centres(points, weights, clusters, random)
     labels = _nearest(points, centres)
     for _ in range(_MAX_PASSES):
         members = np.eye(len(centres))[labels] * weights[:, None]
@@ -97,6 +94,21 @@ def _local_kmeans(
     return centres
 
 
+def _spread_out_centres(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++: each centre is the best of a few points drawn by their remaining cost."""
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    costs = weights * _squared_distances(points, points[chosen])[:, 0]
+    while len(chosen) < clusters and costs.sum() > 0:
+        drawn = random.choice(len(points), _DRAWS_PER_CENTRE, p=costs / costs.sum())
+        outcomes = np.minimum(costs, weights * _squared_distances(points, points[drawn]).T)
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        costs = outcomes[best]
+    return points[chosen]
+
+
 def _refine(paths: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm over all places: the final centres, and the means of their members."""
     means, _ = _lloyd_pass(paths, centres, centres)

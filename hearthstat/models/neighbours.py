@@ -24,7 +24,7 @@ from hearthstat.sources.scratch import pin
 _LOG = logging.getLogger(__name__)
 
 _PAIRS = "area string, sub_area string, peer string, distance double"
-_CURVES_PER_PASS = 10
+_CURVES_PER_PASS = 6
 _MAX_PASSES = 50
 
 
@@ -34,7 +34,7 @@ def nearest_paths(
     """Each place's nearest other places in its level, by ``position``, with true distances.
 
     The search ends when at most the share ``met_once`` of the result was found along only one
-    curve; the share of true neighbours missed is then about half of that.
+    curve; the share of true neighbours missed is then smaller still.
     """
     paths = pin(paths)
     centre, scale = _centre_and_scale(paths)

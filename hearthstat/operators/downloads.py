@@ -61,16 +61,11 @@ def describe_documents(documents: DataFrame, *keep: str) -> DataFrame:
 def merge_code_lists(documents: DataFrame) -> DataFrame:
     """One row per level and code over all good downloads, with the newest name given for it."""
     entries = code_entries(documents.where(is_good()), *FETCH_ORDER)
-    named_at = F.when(F.col("name").isNotNull(), F.col("last_seen"))
-    return (
-        entries.groupBy("area", "code", "name")
-        .agg(F.count("*").alias("downloads"), F.max(F.struct(*FETCH_ORDER)).alias("last_seen"))
-        .groupBy("area", "code")
-        .agg(
-            F.max_by("name", named_at).alias("name"),
-            F.count("name").alias("spellings"),
-            F.sum("downloads").alias("downloads"),
-        )
+    named_at = F.when(present("name"), F.struct(*FETCH_ORDER))
+    return entries.groupBy("area", "code").agg(
+        F.max_by("name", named_at).alias("name"),
+        F.count_distinct("name").alias("spellings"),
+        F.count_distinct("download_id").alias("downloads"),
     )
 
 

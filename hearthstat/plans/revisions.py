@@ -16,6 +16,7 @@ from hearthstat.sources.lake import Lake
 from hearthstat.sources.scratch import pin, stage
 from hearthstat.sources.upserts import UpsertTable
 
+# The default moment that divides "known then" from "arrived later", in UTC.
 CUT_OFF = datetime(2025, 3, 1)
 
 

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One refresh compiles more than the default hundred classes, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A record that gives a key twice keeps the last value instead of spoiling its document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the number of figures, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,11 +5,13 @@ an array of records, or 'corrupt' if it is not one complete JSON object. No docu
 fail.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.domain import PLACE, RENT
-from hearthstat.functions.json_text import parse_object, quote_numbers
+from hearthstat.functions.json_text import element_outlines, parse_object, quote_numbers, using
 
 OK = "ok"
 NO_RECORDS = "no_records"
@@ -32,9 +34,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_indicator_documents(bodies: DataFrame) -> DataFrame:
     """Add ``state``, the record ``elements`` and the ``code_lists`` to rows with a ``body``."""
-    document = parse_object(
+    document = _document(
         quote_numbers(F.col("body")),
-        f"{INDICATOR_RECORDS_KEY} array<variant>",
+        INDICATOR_RECORDS_KEY,
+        [*RECORD[:-1], "amount", "quantity"],
         f"`{CODE_LISTS_KEY}` string",
     )
     # Levels are parsed one by one, so that a misshapen level does not take the others with it.
@@ -46,7 +49,7 @@ def parse_indicator_documents(bodies: DataFrame) -> DataFrame:
 
 def parse_index_documents(bodies: DataFrame) -> DataFrame:
     """Add ``state`` and the monthly ``elements`` to rows with a ``body``."""
-    document = parse_object(F.col("body"), f"{INDEX_ENTRIES_KEY} array<variant>")
+    document = _document(F.col("body"), INDEX_ENTRIES_KEY, INDEX_ENTRY_KEYS.values())
     return _with_elements(bodies, document, INDEX_ENTRIES_KEY).drop("document")
 
 
@@ -115,6 +118,29 @@ def index_entries(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _document(text: Column, records_key: str, record_keys: Iterable[str], *fields: str) -> Column:
+    """Parse a document whose records, which may have any shape, become variants."""
+    known_keys = ", ".join(f"{key} variant" for key in record_keys)
+
+    def as_variant(record: Column, outline: Column) -> Column:
+        return (
+            F.when(outline.startswith("{"), F.to_variant_object(F.from_json(record, known_keys)))
+            .when(outline.startswith("["), F.try_parse_json(record))
+            .otherwise(record.cast("variant"))
+        )
+
+    def with_variants(document: Column) -> Column:
+        records = F.zip_with(document[records_key], element_outlines(text, records_key), as_variant)
+        return document.withField(records_key, records)
+
+    # A variant cannot hold a key twice. The rare document that has such a record is read a second
+    # time, record by record, and the key's last value counts.
+    return F.coalesce(
+        parse_object(text, f"{records_key} array<variant>", *fields),
+        using(parse_object(text, f"{records_key} array<string>", *fields), with_variants),
+    )
+
+
 def _with_elements(bodies: DataFrame, document: Column, records_key: str) -> DataFrame:
     # Filters are not pushed through a generator, so later ones cannot parse the body again.
     parsed = bodies.withColumn("document", F.explode_outer(F.array(document)))
@@ -135,10 +161,9 @@ def _record_items(element: Column) -> Column:
     def in_column_order(fields: Column) -> Column:
         return F.when(fields.isNotNull(), F.array(*(fields[key] for key in keys)))
 
-    as_object = F.array(F.try_variant_get(element, "$", "map<string, string>"))
     return F.coalesce(
         F.try_variant_get(element, "$", "array<string>"),
-        F.transform(as_object, in_column_order)[0],
+        using(F.try_variant_get(element, "$", "map<string, string>"), in_column_order),
     )
 
 

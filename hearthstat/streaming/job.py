@@ -34,12 +34,12 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        """Start the job with one of Spark's triggers; by default it runs once a minute."""
         return (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", posixpath.join(self.folder, "progress"))
             .foreachBatch(self.store)
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 

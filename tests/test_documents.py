@@ -18,9 +18,9 @@ INDICATOR = r"""{
 }"""
 
 
-def parse(spark, dataset="rent"):
+def parse(spark, dataset="rent", body=INDICATOR):
     schema = "download_id bigint, dataset string, body string"
-    return documents.parse_indicator_documents(table(spark, schema, [(1, dataset, INDICATOR)]))
+    return documents.parse_indicator_documents(table(spark, schema, [(1, dataset, body)]))
 
 
 def test_records_keep_their_text_and_position(spark):
@@ -51,6 +51,12 @@ def test_a_misshapen_level_does_not_hide_the_others(spark):
     assert_rows(documents.code_entries(parse(spark)), expected)
 
 
+def test_a_key_given_twice_keeps_its_last_value_and_spoils_nothing(spark):
+    twice = parse(spark, body=INDICATOR.replace('{"year": "2007"', '{"year": 1, "year": "2007"'))
+    for unpack in (documents.indicator_records, documents.code_entries):
+        assert_rows(unpack(twice), unpack(parse(spark)))
+
+
 def test_index_fields_that_are_no_numbers_become_null(spark):
     body = """{"Data": [
         {"Anyo": 2006, "FK_Periodo": 12, "Secreto": true, "Valor": 2},
