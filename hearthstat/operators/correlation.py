@@ -34,18 +34,17 @@ def align_by_position(
             F.max("quantity").alias("quantity"),
             F.max(F.when(is_rent, F.col("year"))).alias("rent_year"),
             F.max("amount").alias("amount"),
-            F.count("*").alias("sides"),
         )
 
     recent_homes = homes.where(F.col("year") >= since).select(*keys, "year", "quantity")
-    positions = (
+    pairs = (
         Groups.of(stack({FINISHED: recent_homes, RENT: rents}), keys)
-        .totals(homes_rows=F.count_if(~is_rent))
+        .totals(homes_rows=F.count_if(~is_rent), rent_rows=F.count_if(is_rent))
         .row_number(["dataset", "year", "quantity", "amount"], "number")
+        .where(position <= F.least("homes_rows", "rent_rows"))
         .transform(side_by_side)
         .rows()
     )
-    pairs = positions.where(F.col("sides") == 2).drop("sides")
     return pairs.withColumn("shift", long_year("homes_year") - long_year("rent_year"))
 
 
