@@ -6,7 +6,6 @@ and Krause, 2018), and only the best is refined by Lloyd's algorithm over all pl
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from hearthstat.models.paths import as_matrix, sum_over_batches
 from hearthstat.sources.scratch import pin
 
 _SCHEMA = "area string, sub_area string, cluster int, distance double"
-_STARTS = 16
+_STARTS = 24
 _DRAWS_PER_CENTRE = 8
 _MAX_PASSES = 100
 # Clusters have settled once at most this share of places is nearer to another cluster's mean.
@@ -34,10 +33,8 @@ def cluster_paths(paths: DataFrame, clusters: int = 5, summary_size: int = 2000)
     first = paths.first()
     if first is None:
         return paths.sparkSession.createDataFrame([], _SCHEMA)
-    points, weights = _summary(paths, len(first["path"]), summary_size)
-    random = np.random.default_rng(0)
-    starts = [_local_kmeans(points, weights, clusters, random) for _ in range(_STARTS)]
-    centres, means = _refine(paths, min(starts, key=partial(_cost, points, weights)))
+    summary = _summary(paths, len(first["path"]), summary_size)
+    centres, means = _refine(paths, _best_start(summary, clusters))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,8 +47,8 @@ def cluster_paths(paths: DataFrame, clusters: int = 5, summary_size: int = 2000)
     return paths.mapInArrow(assign, _SCHEMA)
 
 
-def _summary(paths: DataFrame, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` different paths, each weighted by the number of places that it stands for.
+def _summary(paths: DataFrame, width: int, size: int) -> DataFrame:
+    """Up to about ``size`` different paths, each weighted by the places that it stands for.
 
     Common and far-out paths are more likely to be drawn. The draw is a hash of the path, so it
     does not depend on how the rows are partitioned.
@@ -71,9 +68,27 @@ def _summary(paths: DataFrame, width: int, size: int) -> tuple[np.ndarray, np.nd
     importance = (1 / distinct.count() + places / counts[0] + places * far_out / scatter) / 3
     chance = F.least(size * importance, F.lit(1.0))
     draw = F.pmod(F.xxhash64("path"), F.lit(2**53)) / 2**53
-    drawn = distinct.where(draw < chance).select("path", places / chance).limit(4 * size)
-    points, weights = zip(*sorted(drawn.collect()))
-    return np.array(points), np.array(weights)
+    return distinct.where(draw < chance).select("path", (places / chance).alias("weight"))
+
+
+def _best_start(summary: DataFrame, clusters: int) -> np.ndarray:
+    """Run every start on its own copy of the summary, and return the cheapest one's centres."""
+
+    def run(copy: pa.Table) -> pa.Table:
+        start = copy["start"][0].as_py()
+        points = as_matrix(copy["path"].combine_chunks())
+        order = np.lexsort(points.T)
+        points, weights = points[order], copy["weight"].to_numpy()[order]
+        centres = _local_kmeans(points, weights, clusters, np.random.default_rng(start))
+        cost = weights @ _squared_distances(points, centres).min(axis=1)
+        return pa.table({"cost": [cost], "start": [start], "centres": [centres.tolist()]})
+
+    outcomes = (
+        summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
+        .groupBy("start")
+        .applyInArrow(run, "cost double, start bigint, centres array<array<double>>")
+    )
+    return np.array(outcomes.orderBy("cost", "start").first()["centres"])
 
 
 def _local_kmeans(
@@ -144,7 +159,3 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _squared_distances(points, centres).argmin(axis=1)
-
-
-def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    return weights @ _squared_distances(points, centres).min(axis=1)

@@ -71,7 +71,8 @@ def _within_place_products(places: pd.DataFrame) -> pd.DataFrame:
 
 def _solve(sums: pd.DataFrame) -> pd.DataFrame:
     """One level's result from its sums, which form a square with a side of years plus four."""
-    products = sums.pivot(index="left", columns="right", values="total")
+    # Two years that never met in one batch have no sum yet.
+    products = sums.pivot(index="left", columns="right", values="total").fillna(0.0)
     values = ["homes", "rent"]
     years = products.index.difference([*values, "n", "places"])
     by_year = products.loc[years, values].to_numpy()

@@ -26,7 +26,11 @@ TABLES = {
 
 
 def bronze_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the downloads into the five raw tables, and count what each of them holds."""
+    """Turn the downloads into the five raw tables, and count what each of them holds.
+
+    Each table gets a row with its number of rows, of different rows, and of rows whose figure or
+    name is ``filled``. A sudden change in these is the first sign of a broken source.
+    """
     lake = Lake(spark, root)
     build(lake, data_dir)
     return stack({name: _count_rows(read(lake, name)) for name in TABLES}, "table_name")
@@ -35,7 +39,11 @@ def bronze_load(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def bronze_indicator_records(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Unpack the indicator documents into the three raw panels, and return their rows."""
+    """Unpack the indicator documents into the three raw panels, and return their rows.
+
+    Records may be arrays or objects. Nothing is trimmed, converted or deduplicated, and numbers
+    keep the spelling they had in the document.
+    """
     lake = Lake(spark, root)
     load_indicators(lake, read_input(spark, data_dir, "indicator_downloads"))
     return stack_figures({dataset: read(lake, dataset) for dataset in DATASETS})
@@ -44,14 +52,21 @@ def bronze_indicator_records(
 def bronze_neighbourhood_names(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store and return the neighbourhood codes and names that the rent documents list."""
+    """Store and return the neighbourhood codes and names that the rent documents list.
+
+    A neighbourhood comes once for each address that lists it; ``code_lists_all_levels`` gives a
+    merged list.
+    """
     downloads = read_input(spark, data_dir, "indicator_downloads").where(F.col("dataset") == RENT)
     current = drop_superseded(documents.parse_indicator_documents(downloads))
     return write_table(_neighbourhoods(current), Lake(spark, root).path("bronze/neighbourhoods"))
 
 
 def bronze_index_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store and return the monthly rates of every downloaded price series."""
+    """Store and return the monthly rates of every downloaded price series.
+
+    Unlike ``bronze_load``, which keeps only the general index, this includes the baskets of goods.
+    """
     lake = Lake(spark, root)
     current = _current_index_documents(read_input(spark, data_dir, "index_downloads"))
     lake.store(

@@ -50,29 +50,47 @@ def inspect_documents(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def download_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How reliably each address answers, and whether its figures come from an outdated download."""
+    """How reliably each address answers, and whether its figures come from an outdated download.
+
+    The bronze layer silently falls back on an older download when the newest is bad. Such an
+    address is marked ``stale`` here.
+    """
     logs = [_indicator_documents(spark, data_dir), _index_documents(spark, data_dir)]
     return downloads.address_health(union_all(logs))
 
 
 def code_lists_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One list of place codes and their current names, from every good download."""
+    """One list of place codes and their current names, from every good download.
+
+    More than one of ``spellings`` shows a place that was renamed or is written inconsistently.
+    """
     return downloads.merge_code_lists(_indicator_documents(spark, data_dir))
 
 
 def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the latest reload of each address added or removed."""
+    """The records that the latest reload of each address added or removed.
+
+    The two newest good downloads are compared as text, so a revised figure shows as one record
+    that went and one that came.
+    """
     return downloads.changed_records(_indicator_documents(spark, data_dir))
 
 
 def index_series_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price series by year, to show how well December stands for the whole year."""
+    """Every price series by year, to show how well December stands for the whole year.
+
+    Gives the number of months with a rate, their mean, December's rate and the month of the peak.
+    """
     current = downloads.drop_superseded(_index_documents(spark, data_dir))
     return summarise_index_years(documents.index_entries(current, "series"))
 
 
 def index_rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly price rates that have changed since they were first downloaded."""
+    """The monthly price rates that have changed since they were first downloaded.
+
+    Offices publish early estimates and correct them later. A revised December moves every adjusted
+    rent of its year.
+    """
     return downloads.revised_rates(_index_documents(spark, data_dir))
 
 

@@ -45,33 +45,54 @@ _NOISE = 1e-6
 
 
 def homes_started_vs_finished(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 1: homes started and finished per year, against the means around the crisis."""
+    """Question 1: homes started and finished per year, against the means around the crisis.
+
+    One row per place and year. ``gap`` is started less finished; the two means are of finished
+    homes and repeat on all rows of the place.
+    """
     return compare_flows(read_yearly(spark, data_dir, *HOMES))
 
 
 def homes_before_after_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 1: the mean number of homes finished a year before and after the crisis."""
+    """Question 1: the mean number of homes finished a year before and after the crisis.
+
+    One row per place. The crisis year itself is in neither mean, and a year with disagreeing
+    totals counts once for each.
+    """
     return before_after_means(annual_homes(read_input(spark, data_dir, "homes_finished")))
 
 
 def rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 2: every annual rent, marked with the events of its year."""
+    """Question 2: every annual rent, marked with the events of its year.
+
+    ``labels`` joins 'crisis', 'intervention' and 'pandemic' with '|', and is null in other years.
+    """
     return _timeline(read_annual_rent(spark, data_dir))
 
 
 def supply_rent_correlation_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 2: the correlation of finished homes and rent, pairing the series row by row."""
+    """Question 2: the correlation of finished homes and rent, pairing the series row by row.
+
+    One row per place that has both series. ``r`` is null if either side of the pairs is constant.
+    """
     homes = read_recent_homes(spark, data_dir)
     return correlate_by_position(homes, read_annual_rent(spark, data_dir))
 
 
 def year_end_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 3: each year's inflation, taken as December's rate and marked with events."""
+    """Question 3: each year's inflation, taken as December's rate and marked with events.
+
+    A repeated December gives its year several rows, and a missing one gives it none.
+    """
     return year_end_rates(read_input(spark, data_dir, "consumer_index"))
 
 
 def inflation_adjusted_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 3: every actual rent beside the previous rent raised by this year's inflation."""
+    """Question 3: every actual rent beside the previous rent raised by this year's inflation.
+
+    Where ``amount`` exceeds ``adjusted_price``, rent rose faster than prices in general. Years
+    without a December rate are left out.
+    """
     index = read_input(spark, data_dir, "consumer_index")
     return adjust_for_inflation(read_annual_rent(spark, data_dir), index)
 

@@ -13,50 +13,79 @@ _SERIES = ("dataset", *PLACE)
 
 
 def annual_homes_prefer_reported(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual totals of homes that use summed quarters only where no total was reported."""
+    """Annual totals of homes that use summed quarters only where no total was reported.
+
+    ``origin`` is 'reported' or 'summed'. Unlike in the silver layer, no year has both.
+    """
     return reported_or_summed_homes(stack(read_panels(spark, data_dir, *HOMES)), _SERIES)
 
 
 def construction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running balance of homes started but not yet finished in each place."""
+    """The running balance of homes started but not yet finished in each place.
+
+    Only years with both figures count. The balance starts at zero, so it can turn negative.
+    """
     return construction.running_backlog(read_yearly(spark, data_dir, *HOMES))
 
 
 def homes_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished homes smoothed over five years, and compared with the peak so far."""
+    """Finished homes smoothed over five years, and compared with the peak so far.
+
+    A missing year shortens the mean instead of reaching further back; see ``years_used``.
+    """
     return construction.smooth_homes(read_yearly(spark, data_dir, FINISHED))
 
 
 def best_break_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year in which each place's building changed most, instead of assuming the crisis."""
+    """The year in which each place's building changed most, instead of assuming the crisis.
+
+    One row per place with at least seven known years, with the mean finished on either side.
+    """
     return construction.best_break(read_yearly(spark, data_dir, FINISHED))
 
 
 def quarterly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each place's starts and completions spread over the four quarters."""
+    """How each place's starts and completions spread over the four quarters.
+
+    ``q1`` to ``q4`` are shares of the homes in years that have all four quarters.
+    """
     quarters = quarters_side_by_side(stack(read_panels(spark, data_dir, *HOMES)), _SERIES)
     return construction.seasonal_shares(quarters, _SERIES)
 
 
 def quarters_scaled_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly finished homes, rescaled to whole numbers that add up to the reported total."""
+    """Quarterly finished homes, rescaled to whole numbers that add up to the reported total.
+
+    Covers the years with a total and four quarters that are not all zero. ``quantity`` is the
+    published figure and ``scaled`` the adjusted one.
+    """
     finished = read_input(spark, data_dir, "homes_finished")
     return construction.scale_quarters(quarters_side_by_side(finished))
 
 
 def completion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many quarters building takes in each place, from how completions follow starts."""
+    """How many quarters building takes in each place, from how completions follow starts.
+
+    Lags of up to four years are tried. ``r`` is the best lag's correlation, over ``n`` quarters.
+    """
     panels = read_panels(spark, data_dir, *HOMES)
     return construction.building_time(panels[STARTED], panels[FINISHED])
 
 
 def homes_county_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities' finished homes by county and year, with subtotals and a grand total."""
+    """Cities' finished homes by county and year, with subtotals and a grand total.
+
+    A null county or year stands for all of them. Cities without a county count as 'unknown'.
+    """
     places = read_input(spark, data_dir, "place_names")
     return geography.county_totals(read_yearly(spark, data_dir, FINISHED), places)
 
 
 def child_parent_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether neighbourhoods add up to their city, and cities to their county."""
+    """Whether neighbourhoods add up to their city, and cities to their county.
+
+    One row per parent and year. A ``difference`` is to be expected where fewer children are
+    ``reporting`` than the parent has.
+    """
     places = read_input(spark, data_dir, "place_names")
     return geography.reconcile_with_children(read_yearly(spark, data_dir, FINISHED), places)

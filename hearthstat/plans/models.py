@@ -15,32 +15,53 @@ from hearthstat.sources.inputs import read_input
 
 
 def similar_places_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every place, five places of its level whose rents moved most alike."""
+    """For every place, five places of its level whose rents moved most alike.
+
+    Only places with a rent in every year of the study take part. The search may miss a few true
+    neighbours, but the distances are exact.
+    """
     return nearest_paths(rent_paths(read_rents(spark, data_dir)))
 
 
 def rent_path_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places grouped into five kinds of rental market by how their rents moved."""
+    """Places grouped into five kinds of rental market by how their rents moved.
+
+    Only places with a rent in every year of the study take part. A large ``distance`` marks a
+    place that is untypical of its kind.
+    """
     return cluster_paths(rent_paths(read_rents(spark, data_dir)))
 
 
 def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rent as it would have been predicted a year ahead, beside the inflation baseline."""
+    """Each rent as it would have been predicted a year ahead, beside the inflation baseline.
+
+    No prediction has seen its own year, so the errors show how well the model would really do.
+    """
     yearly = read_yearly(spark, data_dir, RENT, FINISHED)
     return forecast_rents(yearly, read_rates(spark, data_dir))
 
 
 def outpace_inflation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that a rent outruns inflation, given how it did in the two years before."""
+    """The probability that a rent outruns inflation, given how it did in the two years before.
+
+    Rows that are ``held_out`` were not used for fitting, and can be used to score the model.
+    """
     return outpace_probabilities(read_rents(spark, data_dir), read_rates(spark, data_dir))
 
 
 def missing_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the rents that were suppressed or never published, from all known rents."""
+    """Estimates of the rents that were suppressed or never published, from all known rents.
+
+    One row per missing year of the study, for places with at least three rents in it.
+    """
     return estimate_missing_rents(read_rents(spark, data_dir))
 
 
 def rent_cap_synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capped place's rents beside those of a matching blend of uncapped places."""
+    """Each capped place's rents beside those of a matching blend of uncapped places.
+
+    The blend shows what the rents would have been without the cap. An ``effect`` below 1 means
+    that they were lower, and ``p_value`` says how often uncapped places stray as far.
+    """
     yearly = read_yearly(spark, data_dir, RENT, FINISHED)
     return synthetic_controls(yearly, read_input(spark, data_dir, "place_events"))

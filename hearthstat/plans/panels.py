@@ -43,7 +43,11 @@ def read_panel_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_panels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the panels, merge all published updates into them, and return the merged rows."""
+    """Store the panels, merge all published updates into them, and return the merged rows.
+
+    An updated cell ends with the one figure published last, or with none if that was a withdrawal.
+    All other rows stay as they are.
+    """
     path = Lake(spark, root).path("figures")
     write_table(stack_figures(read_panels(spark, data_dir)), path, ["dataset"])
     return merge_into_panels(path, read_input(spark, data_dir, "figure_updates"))
@@ -71,7 +75,11 @@ def dedupe_panel(spark: SparkSession, path: str, dataset: str = FINISHED) -> Dat
 
 
 def yearly_place_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish one wide table of name, rent, homes and inflation for each place and year."""
+    """Publish one wide table of name, rent, homes and inflation for each place and year.
+
+    A year is included if it has at least one of the three figures. This is the table to point a
+    dashboard at.
+    """
     facts = (
         read_yearly(spark, data_dir)
         .where(F.coalesce(*DATASETS).isNotNull())

@@ -13,7 +13,11 @@ from hearthstat.sources.lake import Lake
 
 
 def validate_panels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the sound rows with types, and store and return the others with a reason."""
+    """Store the sound rows with types, and store and return the others with a reason.
+
+    The reason is the first check that fails: 'place', 'year', 'quarter', 'missing' for a blank or
+    suppressed figure, 'unreadable', or 'range' for negative homes or a rent that is not positive.
+    """
     lake = Lake(spark, root)
     panels = read_panels(spark, data_dir)
     accepted = {
@@ -25,26 +29,44 @@ def validate_panels(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def annual_total_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years whose reported total of homes disagrees with the sum of their quarters."""
+    """The years whose reported total of homes disagrees with the sum of their quarters.
+
+    Fewer than four ``quarters`` point to a partial year, and more ``quarter_rows`` than quarters
+    to repeated rows.
+    """
     return quality.total_conflicts(read_panels(spark, data_dir, *HOMES))
 
 
 def conflicting_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods for which a place has different figures, against the panels' assumed key."""
+    """The periods for which a place has different figures, against the panels' assumed key.
+
+    Figures are compared as numbers, so mere repeats and other spellings are no conflict.
+    """
     return quality.figure_conflicts(read_panels(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of missing years inside each series, which distort year-to-year comparisons."""
+    """The runs of missing years inside each series, which distort year-to-year comparisons.
+
+    One row per dataset, place and run. A series that starts late or ends early has no gap.
+    """
     return quality.missing_year_runs(read_yearly(spark, data_dir), DATASETS)
 
 
 def place_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that only the panels or only the list of places know, with likely repairs."""
+    """The codes that only the panels or only the list of places know, with likely repairs.
+
+    Codes are compared as exact text everywhere, so a padded code splits a place in two until it is
+    repaired.
+    """
     places = read_input(spark, data_dir, "place_names")
     return quality.audit_codes(read_panels(spark, data_dir), places)
 
 
 def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rent figures far from the place's others of that year, such as slipped decimal points."""
+    """Rent figures far from the place's others of that year, such as slipped decimal points.
+
+    A figure is flagged if it is over four times, or under a quarter of, the ``typical`` one: the
+    lower median of a year with at least three figures.
+    """
     return quality.outlying_rents(read_input(spark, data_dir, "rent_prices"))

@@ -11,78 +11,127 @@ from hearthstat.sources.inputs import read_input, read_panels
 
 
 def interpolated_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's annual rents, completed from quarters and by interpolating short gaps."""
+    """Each place's annual rents, completed from quarters and by interpolating short gaps.
+
+    ``origin`` says where each rent came from. Gaps of more than five years stay empty.
+    """
     return interpolate_rent(read_input(spark, data_dir, "rent_prices"))
 
 
 def adjusted_rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One rent and one adjusted price per place and year, marked with the rent intervention."""
+    """One rent and one adjusted price per place and year, marked with the rent intervention.
+
+    This is ``inflation_adjusted_rent`` without its repeated and unreadable rows, ready to chart.
+    """
     rents, rates = read_rents(spark, data_dir), read_rates(spark, data_dir)
     return events.label_periods(inflation.adjust_yearly_rent(rents, rates), [INTERVENTION])
 
 
 def real_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rents in the prices of the study's first year, and their real change in each place."""
+    """Rents in the prices of the study's first year, and their real change in each place.
+
+    Inflation is compounded into a ``price_level``, which is null from the first year without a
+    usable rate. ``real_index`` is 100 in the place's first year.
+    """
     return inflation.deflate(read_rents(spark, data_dir), read_rates(spark, data_dir))
 
 
 def inflation_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, how far and for how long each place's rent outran inflation."""
+    """How often, how far and for how long each place's rent outran inflation.
+
+    A year is compared if the one before it has a rent too. A ``mean_ratio`` above 1 means that
+    rent grew faster than prices on average.
+    """
     return inflation.track_inflation(read_rents(spark, data_dir), read_rates(spark, data_dir))
 
 
 def inflation_capped_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's rents had no yearly rise been allowed to exceed inflation."""
+    """Each place's rents had no yearly rise been allowed to exceed inflation.
+
+    ``capped_rent`` builds on itself from ``chain_start`` on, and never exceeds the actual rent.
+    """
     return inflation.cap_at_inflation(read_rents(spark, data_dir), read_rates(spark, data_dir))
 
 
 def top_rent_rises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten places with the steepest rent rise in each level and year, with their names."""
+    """The ten places with the steepest rent rise in each level and year, with their names.
+
+    ``growth`` is the rent divided by that of the year before. Ties go to the lesser code.
+    """
     steepest = distribution.steepest_rises(read_rents(spark, data_dir))
     named = with_names(steepest, read_input(spark, data_dir, "place_names"))
     return named.select("area", "year", "position", "sub_area", "name", "rent", "growth")
 
 
 def rent_quintile_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How places moved between the cheapest and dearest fifths of their level over the study."""
+    """How places moved between the cheapest and dearest fifths of their level over the study.
+
+    Fifth 1 is the cheapest. ``share`` is the part of a starting fifth that ended in each other
+    one.
+    """
     return distribution.quintile_moves(read_rents(spark, data_dir))
 
 
 def neighbourhood_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighbourhood's rent relative to its city's, and its rank within the city."""
+    """Each neighbourhood's rent relative to its city's, and its rank within the city.
+
+    A ``premium`` of 1.2 is a fifth above the city's rent. Rank 1 is the dearest, and ties share
+    one.
+    """
     places = read_input(spark, data_dir, "place_names")
     return distribution.neighbourhood_premium(read_rents(spark, data_dir), places)
 
 
 def rent_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unequal neighbourhood rents are within each city and year."""
+    """How unequal neighbourhood rents are within each city and year.
+
+    Gives the median, the dearest over the cheapest rent, and the Gini coefficient, for cities with
+    at least two neighbourhood rents.
+    """
     places = read_input(spark, data_dir, "place_names")
     return distribution.inequality_within_cities(read_rents(spark, data_dir), places)
 
 
 def rent_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of all rent figures in each level and year."""
+    """The approximate distribution of all rent figures in each level and year.
+
+    Gives the tenth, fiftieth and ninetieth percentile of annual and quarterly figures together.
+    """
     return distribution.rent_quantiles(read_input(spark, data_dir, "rent_prices"))
 
 
 def reporting_places_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many places report each dataset in each year, and how many have so far."""
+    """About how many places report each dataset in each year, and how many have so far.
+
+    A change in coverage can pass for a trend, so check this before comparing years across places.
+    """
     return distribution.reporting_places(read_panels(spark, data_dir))
 
 
 def label_place_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's yearly rents, marked with the local events that cover them."""
+    """Each place's yearly rents, marked with the local events that cover them.
+
+    An event without a last year is still going on. Overlapping events share one row.
+    """
     local_events = read_input(spark, data_dir, "place_events")
     return events.label_local_events(read_rents(spark, data_dir), local_events)
 
 
 def event_rent_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rent change over each local event, compared with that of the place's whole level."""
+    """The rent change over each local event, compared with that of the place's whole level.
+
+    Growth runs from the year before the event to its last year. A ``relative_growth`` above 1
+    means that the place outgrew its level.
+    """
     local_events = read_input(spark, data_dir, "place_events")
     return events.event_impact(read_rents(spark, data_dir), local_events)
 
 
 def rent_cap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What rent caps did to rents, year by year, against places that never had one."""
+    """What rent caps did to rents, year by year, against places that never had one.
+
+    One row per level, cap year and year relative to it. An ``effect`` of 0.95 means that capped
+    rents ended up five percent below the course of the others.
+    """
     local_events = read_input(spark, data_dir, "place_events")
     return events.cap_event_study(read_rents(spark, data_dir), local_events)

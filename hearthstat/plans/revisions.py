@@ -21,19 +21,31 @@ CUT_OFF = datetime(2025, 3, 1)
 
 
 def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of every published figure, with the time span in which each one held."""
+    """The versions of every published figure, with the time span in which each one held.
+
+    Updates count in order of publication. One that restates the figure opens no new version, and
+    the current version has a null ``valid_to``.
+    """
     return revisions.version_history(read_input(spark, data_dir, "figure_updates"))
 
 
 def figures_as_of(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """The published figures as they were known at the cut-off, beside what they became."""
+    """The published figures as they were known at the cut-off, beside what they became.
+
+    Use it to reproduce an earlier report: an update was known only once it had been received. The
+    ``outcome`` is 'same', 'revised' or 'withdrawn'.
+    """
     return revisions.known_at(read_input(spark, data_dir, "figure_updates"), cut_off)
 
 
 def incremental_adjusted_rent(
     spark: SparkSession, data_dir: str, root: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the inflation-adjusted rents, then apply the updates before and after the cut-off."""
+    """Store the inflation-adjusted rents, then apply the updates before and after the cut-off.
+
+    Each batch recomputes only the places that it touches, yet the result equals a full run over
+    the merged panel. Use ``AdjustedRents`` to apply batches of your own.
+    """
     adjusted = AdjustedRents(
         Lake(spark, root),
         read_input(spark, data_dir, "rent_prices"),

@@ -27,7 +27,11 @@ TABLES = {
 
 
 def silver_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the four raw tables into typed, ordered ones, and summarise what each holds."""
+    """Turn the four raw tables into typed, ordered ones, and summarise what each holds.
+
+    Each table gets a row with its size, how many of its figures are readable, their total and its
+    span of years.
+    """
     lake = Lake(spark, root)
     build(lake, read_raw(spark, data_dir))
     return _summarise(lake)
@@ -41,7 +45,10 @@ def silver_from_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_annual_rent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store and return every place's reported annual rents as numbers."""
+    """Store and return every place's reported annual rents as numbers.
+
+    Quarterly rents are left out. An unreadable year or amount becomes null and its row stays.
+    """
     lake = Lake(spark, root)
     build(lake, read_panels(spark, data_dir, RENT))
     return read(lake, RENT)

@@ -10,31 +10,50 @@ from hearthstat.plans.series import read_annual_rent, read_recent_homes, read_ye
 
 
 def align_series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes and rents paired row by row, showing where a missing or doubled year shifts them."""
+    """Homes and rents paired row by row, showing where a missing or doubled year shifts them.
+
+    These are the pairs behind the gold correlation. ``shift`` is 0 where both are of the same
+    year.
+    """
     homes = read_recent_homes(spark, data_dir)
     return correlation.align_by_position(homes, read_annual_rent(spark, data_dir))
 
 
 def supply_rent_correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's correlation of homes and rent over their common years, and its significance."""
+    """Each place's correlation of homes and rent over their common years, and its significance.
+
+    ``significant`` is a two-sided t-test at five percent, and is null below three years.
+    """
     return correlation.correlate_by_year(read_yearly(spark, data_dir, RENT, FINISHED))
 
 
 def lagged_supply_rent_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each place's finished homes are related to rent growth up to five years later."""
+    """Whether each place's finished homes are related to rent growth up to five years later.
+
+    New homes take time to weigh on a market. One row per place and lag with at least three years.
+    """
     return correlation.correlate_with_lags(read_yearly(spark, data_dir, RENT, FINISHED))
 
 
 def supply_rent_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the places of a level that finish more homes see slower rent growth, by year."""
+    """Whether the places of a level that finish more homes see slower rent growth, by year.
+
+    A negative ``rho`` says that they do. Ranks keep a few very large places from deciding it.
+    """
     return correlation.correlate_ranks(read_yearly(spark, data_dir, RENT, FINISHED))
 
 
 def correlation_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often chance alone would give each place so strong a correlation of homes and rent."""
+    """How often chance alone would give each place so strong a correlation of homes and rent.
+
+    Unlike the t-test, this assumes no normal distribution. It needs five years that vary.
+    """
     return permutation_test(read_yearly(spark, data_dir, RENT, FINISHED))
 
 
 def supply_effect_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How rent responds to finished homes in each level, net of place and year effects."""
+    """How rent responds to finished homes in each level, net of place and year effects.
+
+    ``effect`` is roughly the percent change in rent that goes with one percent more homes.
+    """
     return two_way_effect(read_yearly(spark, data_dir, RENT, FINISHED))

@@ -1,5 +1,8 @@
 """Parsing and unpacking JSON documents. All documents here are made up for the tests."""
 
+import json
+import random
+
 from hearthstat.plans.downloads import inspect_documents
 from hearthstat.sources import documents
 from tests.helpers import assert_rows, table
@@ -57,6 +60,46 @@ def test_a_key_given_twice_keeps_its_last_value_and_spoils_nothing(spark):
         assert_rows(unpack(twice), unpack(parse(spark)))
 
 
+def damaged_documents(count):
+    """The sample with a few characters cut, doubled or put in, and some extreme documents."""
+    dice = random.Random(5)
+    for _ in range(count):
+        start = dice.randrange(len(INDICATOR))
+        end = start + dice.choice([0, 0, 1, 1, 3, 9, -9])
+        yield INDICATOR[:start] + dice.choice(["", "", *'{}[]",:\\0.e-\n\'x']) + INDICATOR[end:]
+    for value in ("1e999", "9" * 2000, "[" * 200 + "]" * 200, r'"\u0000"', '{"a":1,"a":2}'):
+        yield f'{{"x": {value}, "Àmbits": {value}, "valors": [{value}, {{"x": {value}}}]}}'
+
+
+def read_with_python(body):
+    """A document's state and the positions and figures of its records."""
+    try:
+        document = json.loads(body, parse_int=str, parse_float=str)
+    except ValueError:
+        return "corrupt", []
+    if not isinstance(document, dict):
+        return "corrupt", []
+    if not isinstance(document.get("valors"), list):
+        return "no_records", []
+    return "ok", [
+        (position, element[4] if isinstance(element, list) else element.get("amount"))
+        for position, element in enumerate(document["valors"], 1)
+        if isinstance(element, dict) or isinstance(element, list) and len(element) == 5
+    ]
+
+
+def test_damaged_documents_are_read_as_python_reads_them(spark):
+    expected = {body: read_with_python(body) for body in damaged_documents(3000)}
+    bodies = table(spark, "body string, dataset string", [(body, "rent") for body in expected])
+    parsed = documents.parse_indicator_documents(bodies)
+    assert_rows(parsed.select("body", "state"), [(body, expected[body][0]) for body in expected])
+    assert_rows(
+        documents.indicator_records(parsed, "body").select("body", "position", "figure"),
+        [(body, *record) for body, (_, records) in expected.items() for record in records],
+    )
+    assert documents.code_entries(parsed).count() > 0
+
+
 def test_index_fields_that_are_no_numbers_become_null(spark):
     body = """{"Data": [
         {"Anyo": 2006, "FK_Periodo": 12, "Secreto": true, "Valor": 2},

@@ -21,7 +21,7 @@ from hearthstat.operators.distribution import reporting_places
 from hearthstat.plans import models, rents, supply
 from hearthstat.plans.series import read_rates, read_rents, read_yearly
 from hearthstat.plans.sql import load_sql
-from tests.helpers import assert_rows, run_sql, table
+from tests.helpers import assert_rows, run_sql, settings, table
 
 PATHS = "area string, sub_area string, path array<double>"
 YEARLY = "area string, sub_area string, year int, rent double, finished bigint"
@@ -210,14 +210,16 @@ def test_the_two_way_effect_equals_least_squares_with_all_constants(spark, data_
     assert_rows(supply.supply_effect_two_way(spark, data_dir), expected)
 
 
-def test_the_two_way_effect_needs_variation_but_no_common_years(spark):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_the_two_way_effect_needs_variation_but_no_common_years(spark, batch_size):
     rows = []
     for place, year in itertools.product(range(6), range(3)):
         homes, year = (place * year) % 5, 2005 + year + 10 * (place % 2)
         rows.append(("split", str(place), year, (1 + place) * year * (1 + homes) ** -0.25, homes))
         rows.append(("flat", str(place), year, 500.0 + homes, place))
-    result = two_way_effect(table(spark, YEARLY, rows))
-    assert_rows(result, [("split", 18, 6, -0.25), ("flat", 18, 6, None)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        result = two_way_effect(table(spark, YEARLY, rows))
+        assert_rows(result, [("split", 18, 6, -0.25), ("flat", 18, 6, None)])
 
 
 def test_permutation_p_values_are_close_to_those_of_all_reorderings(spark):
