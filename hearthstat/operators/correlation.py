@@ -42,8 +42,7 @@ def align_by_position(
         .totals(homes_rows=F.count_if(~is_rent), rent_rows=F.count_if(is_rent))
         .row_number(["dataset", "year", "quantity", "amount"], "number")
         .where(position <= F.least("homes_rows", "rent_rows"))
-        .transform(side_by_side)
-        .rows()
+        .rows(then=side_by_side)
     )
     return pairs.withColumn("shift", long_year("homes_year") - long_year("rent_year"))
 

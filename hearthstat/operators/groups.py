@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +37,11 @@ Step = Callable[[DataFrame], DataFrame]
 def sort_evenly(rows: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
     """Sort a table, nulls first. Unlike ``orderBy`` this also splits a flood of equal rows.
 
-    Equal rows are told apart by the partition they come from. Unlike a random salt, that stays
-    the same when a lost task is run again.
+    Equal rows are told apart by their place in the input. For a lost task to send them the same
+    way again, ``rows`` must come in a repeatable order, as they do from files or a checkpoint.
     """
     count = [] if partitions is None else [partitions]
-    marked = rows.withColumn("_origin", F.spark_partition_id())
+    marked = rows.withColumn("_origin", F.monotonically_increasing_id())
     ranges = marked.repartitionByRange(*count, *columns, "_origin").drop("_origin")
     return ranges.sortWithinPartitions(*columns)
 
@@ -57,6 +58,7 @@ class Groups:
 
     keys: list[str]
     small: DataFrame
+    # Starts from a checkpoint, and every method leaves these rows in a repeatable order.
     large: DataFrame | None
 
     @classmethod
@@ -71,24 +73,23 @@ class Groups:
         if large_keys is None:
             return cls(keys, rows, None)
         if not keys:
-            return cls(keys, rows.where(F.lit(False)), rows)
+            return cls(keys, rows.where(F.lit(False)), pin(rows))
         listed = F.broadcast(large_keys)
         return cls(keys, rows.join(listed, keys, "anti"), pin(rows.join(listed, keys, "semi")))
 
-    def rows(self) -> DataFrame:
-        """All rows, with the columns added so far."""
-        return self.small if self.large is None else self.small.unionByName(self.large)
+    def rows(self, then: Step = lambda rows: rows) -> DataFrame:
+        """All rows, with the columns added so far.
 
-    def transform(self, step: Step) -> Groups:
-        """Apply a step that treats each group on its own, and keeps the key columns.
-
-        An aggregation applied here reuses the partitioning that a window gave the small groups.
+        ``then`` is a last step that treats each group on its own. An aggregation given here, and
+        not applied afterwards, reuses the partitioning that a window gave the small groups.
         """
-        return self._apply(step, step)
+        small = then(self.small)
+        return small if self.large is None else small.unionByName(then(self.large))
 
     def where(self, condition: Column) -> Groups:
         """Keep the rows that meet ``condition``."""
-        return self.transform(lambda rows: rows.where(condition))
+        keep = methodcaller("where", condition)
+        return self._apply(keep, keep)
 
     def totals(self, **aggregates: Column) -> Groups:
         """Repeat aggregates of each group on all of its rows."""
@@ -141,7 +142,11 @@ class Groups:
                 .groupBy(*self.keys, value)
                 .agg(F.min("_number").alias("_first"), F.count("*").alias("_ties"))
             )
-            in_slice = Window.partitionBy(*self.keys, _SLICE, value)
+            in_slice = (
+                Window.partitionBy(*self.keys, _SLICE, value)
+                .orderBy(_SERIAL)
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            )
             counts = {
                 below: F.coalesce("_first", F.min("_number").over(in_slice)) - 1,
                 ties: F.coalesce("_ties", F.count("*").over(in_slice)),

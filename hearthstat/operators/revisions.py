@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.domain import CELL
+from hearthstat.domain import CELL, MEASURES
 from hearthstat.functions.numbers import to_double
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import present
@@ -32,16 +32,15 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return winners.select(*CELL, "winner.*")
 
 
-def merge_updates(figures: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all rows of each updated cell by its winning figure, or by none if withdrawn.
-
-    ``figures`` are raw panel rows from ``panels.stack_figures``.
-    """
+def merge_updates(panel: DataFrame, updates: DataFrame, dataset: str) -> DataFrame:
+    """Give each updated cell of a raw panel one row with its figure, or none if it is withdrawn."""
+    period = [key for key in CELL if key != "dataset"]
+    winners = winning_updates(updates.where(F.col("dataset") == dataset))
     # Staged winners are broadcast if they are few. If not, they enter the join through a shuffle
     # of their own, which lets adaptive execution split a cell with very many stored rows.
-    winners = stage(winning_updates(updates).select(*CELL, "figure", "withdrawn"))
-    untouched = figures.join(winners, list(CELL), "anti")
-    return untouched.unionByName(winners.where(~F.col("withdrawn")).drop("withdrawn"))
+    changes = stage(winners.select(*period, F.col("figure").alias(MEASURES[dataset]), "withdrawn"))
+    untouched = panel.join(changes, period, "anti")
+    return untouched.unionByName(changes.where(~F.col("withdrawn")).drop("withdrawn"))
 
 
 def version_history(updates: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ TOPICS: dict[str, list[Job]] = {
         panels.partitioned_panel_store,
         panels.dedupe_panel,
         panels.upsert_panels,
+        panels.merge_into_panels,
         panels.yearly_place_facts,
         revisions.incremental_adjusted_rent,
         revisions.figure_history,

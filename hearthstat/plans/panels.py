@@ -1,5 +1,8 @@
 """Jobs that store, tidy and publish the panels."""
 
+import posixpath
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from hearthstat.operators.panels import is_annual, stack_figures
 from hearthstat.operators.revisions import merge_updates
 from hearthstat.plans.series import read_rates, read_yearly
 from hearthstat.sources.inputs import PANEL_TABLES, SCHEMAS, read_input, read_panels
-from hearthstat.sources.lake import Lake
+from hearthstat.sources.lake import Lake, run_together
 from hearthstat.sources.tables import read_table, replace_table, write_table
 
 STORE_SCHEMA = (
@@ -48,25 +51,27 @@ def upsert_panels(spark: SparkSession, data_dir: str, root: str | None = None) -
     An updated cell ends with the one figure published last, or with none if that was a withdrawal.
     All other rows stay as they are.
     """
-    path = Lake(spark, root).path("figures")
-    write_table(stack_figures(read_panels(spark, data_dir)), path, ["dataset"])
-    return merge_into_panels(path, read_input(spark, data_dir, "figure_updates"))
+    lake = Lake(spark, root)
+    panels = read_panels(spark, data_dir)
+    lake.store({f"merged/{dataset}": partial(panels.get, dataset) for dataset in DATASETS})
+    return merge_into_panels(spark, data_dir, lake.path("merged"))
 
 
-def merge_into_panels(path: str, updates: DataFrame) -> DataFrame:
-    """Merge updates into panels stored by ``upsert_panels``; all three change, or none does.
+def merge_into_panels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Merge the updates into the three panels stored in ``folder``, such as a bronze layer.
 
-    The stored rows do not say when they were published, so ``updates`` have to include the
-    newest update of every cell that they touch.
+    After a stop every panel is whole, either old or new, and running again finishes the merge.
+    The stored rows do not say when they were published, so the updates have to include the newest
+    one of every cell that they touch.
     """
-    relevant = updates.where(F.col("dataset").isin(*DATASETS))
-    return replace_table(
-        updates.sparkSession,
-        path,
-        STORE_SCHEMA,
-        lambda figures: merge_updates(figures, relevant),
-        partition_by=["dataset"],
-    )
+    updates = read_input(spark, data_dir, "figure_updates")
+
+    def merge(dataset: str) -> DataFrame:
+        path, schema = posixpath.join(folder, dataset), SCHEMAS[PANEL_TABLES[dataset]]
+        return replace_table(spark, path, schema, lambda old: merge_updates(old, updates, dataset))
+
+    merged = run_together(spark, [partial(merge, dataset) for dataset in DATASETS])
+    return stack_figures(dict(zip(DATASETS, merged)))
 
 
 def dedupe_panel(spark: SparkSession, path: str, dataset: str = FINISHED) -> DataFrame:

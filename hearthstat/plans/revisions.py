@@ -9,7 +9,7 @@ from hearthstat.domain import PLACE, RENT
 from hearthstat.operators import revisions
 from hearthstat.operators.annual import annual_rent
 from hearthstat.operators.inflation import adjust_for_inflation
-from hearthstat.operators.panels import is_annual, stack_figures
+from hearthstat.operators.panels import is_annual
 from hearthstat.plans import gold
 from hearthstat.sources.inputs import read_input
 from hearthstat.sources.lake import Lake
@@ -90,9 +90,10 @@ class AdjustedRents:
 
         touched = stage(winners.select(*PLACE).distinct())
         merged = revisions.merge_updates(
-            stack_figures({RENT: self.panel}).join(touched, list(PLACE), "semi"),
+            self.panel.join(touched, list(PLACE), "semi"),
             log.join(touched, list(PLACE), "semi"),
+            RENT,
         )
-        rents = pin(annual_rent(merged.withColumnRenamed("figure", "amount")))
+        rents = pin(annual_rent(merged))
         adjusted = adjust_for_inflation(rents, self.index)
         self.table.replace(self.table.next_batch(), touched, adjusted)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Tables have only a few folders each, so a task can write them without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # One refresh compiles more than the default hundred classes, and a stream reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the number of figures, so it is kept off the heap.

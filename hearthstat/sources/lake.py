@@ -13,12 +13,11 @@ from hearthstat.sources.scratch import new_folder
 from hearthstat.sources.tables import TableError, is_complete, read_table, write_table
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, and raise a failure once all have ended."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 class Journal:

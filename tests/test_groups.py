@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators import groups
 from hearthstat.operators.groups import LARGE_GROUP_SETTING, Groups, sort_evenly
+from hearthstat.sources.scratch import pin
 from tests.helpers import assert_rows, settings, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -78,7 +79,14 @@ def test_estimated_sizes_tell_large_groups_from_small_ones(spark):
         assert Groups.of(keyed.where("key >= 0"), ["key"]).large is None
 
 
+def test_no_task_gets_most_of_a_large_group_even_from_one_input_partition(rows):
+    divided = Groups.of(rows.coalesce(1), ["key"])
+    for result in (divided.lag("value", ORDER, "before"), divided.rank("value", "below", "ties")):
+        sizes = result.rows().withColumn("task", F.spark_partition_id()).toPandas()["task"]
+        assert sizes.value_counts(normalize=True).max() < 0.2
+
+
 def test_sorting_splits_copies_of_one_row_and_keeps_the_order(rows):
-    ordered = sort_evenly(rows, "key", "value")
+    ordered = sort_evenly(pin(rows.coalesce(1)), "key", "value")
     assert ordered.collect() == sorted(rows.collect())
     assert largest_partition_share(ordered) < 0.25

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hearthstat.plans import panels, silver
 from hearthstat.sources import folders
-from hearthstat.sources.inputs import read_input
 from hearthstat.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from hearthstat.sources.tables import TableError, read_table, replace_table, write_table
 from hearthstat.sources.upserts import UpsertTable
@@ -98,8 +97,7 @@ def test_deduplicating_compares_exact_text(spark, tmp_path):
 
 def test_merging_the_same_updates_again_changes_nothing(spark, messy_dir, tmp_path):
     once = panels.upsert_panels(spark, messy_dir, str(tmp_path)).collect()
-    updates = read_input(spark, messy_dir, "figure_updates")
-    assert_rows(panels.merge_into_panels(str(tmp_path / "figures"), updates), once)
+    assert_rows(panels.merge_into_panels(spark, messy_dir, str(tmp_path / "merged")), once)
 
 
 def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_path):
