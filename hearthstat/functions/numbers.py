@@ -20,6 +20,12 @@ def to_int(text: Column) -> Column:
     return digits.try_cast("int")
 
 
+def to_year(text: Column) -> Column:
+    """``to_int``, but quicker for four plain digits, which need no pattern match."""
+    number = text.try_cast("int")
+    return F.coalesce(F.when((F.octet_length(text) == 4) & (number >= 1000), number), to_int(text))
+
+
 def to_double(text: Column) -> Column:
     """Read a finite double written with a decimal point and an optional exponent."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.domain import MEASURES, PLACE, QUARTERS, WHOLE_YEAR
-from hearthstat.functions.numbers import to_double, to_int
+from hearthstat.functions.numbers import to_double, to_int, to_year
 
-_READERS = {"year": to_int, "amount": to_double, "quantity": lambda text: to_int(text).cast("long")}
+_READERS = {
+    "year": to_year,
+    "amount": to_double,
+    "quantity": lambda text: to_int(text).cast("long"),
+}
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -57,4 +61,8 @@ def typed(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
 
 def dated(panel: DataFrame) -> DataFrame:
     """The typed rows that have a place and a readable year."""
-    return typed(panel).where(present("year"))
+    numbers = [name for name in panel.columns if name in _READERS]
+    texts = [name for name in panel.columns if name not in _READERS]
+    # Spark would copy the parsing into every filter on a number, but not through a generator.
+    parsed_once = typed(panel).select(*texts, F.stack(F.lit(1), *numbers).alias(*numbers))
+    return parsed_once.where(present("year")).select(*panel.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.domain import CELL, MEASURES, PLACE, QUARTERS, RENT
-from hearthstat.functions.numbers import quotient, to_double, to_int
+from hearthstat.functions.numbers import quotient, to_double, to_int, to_year
 from hearthstat.functions.years import by_year, long_year
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import (
@@ -16,7 +16,6 @@ from hearthstat.operators.panels import (
     present,
     stack,
     stack_figures,
-    typed,
     union_all,
 )
 
@@ -26,7 +25,8 @@ _NO_FIGURE = r"\A\s*+(?:\.\.)?\s*+\z"
 
 def accepted_rows(panel: DataFrame, dataset: str) -> DataFrame:
     """The rows of a raw panel that pass every check, with numeric year, quarter and figure."""
-    accepted = typed(panel.where(_rejection_reason(dataset).isNull()))
+    in_periods = dated(panel.where(is_annual() | is_quarterly()))
+    accepted = in_periods.where(_in_range(F.col(MEASURES[dataset]), dataset))
     return accepted.withColumn("quarter", F.col("quarter").cast("int"))
 
 
@@ -146,15 +146,18 @@ def outlying_rents(panel: DataFrame, factor: float = 4.0, min_figures: int = 3)
     return outliers.select(*PLACE, "year", "quarter", "amount", "typical")
 
 
+def _in_range(figure: Column, dataset: str) -> Column:
+    return figure > 0 if dataset == RENT else figure >= 0
+
+
 def _rejection_reason(dataset: str) -> Column:
     text = F.col(MEASURES[dataset])
     figure = to_double(text) if dataset == RENT else to_int(text)
-    in_range = figure > 0 if dataset == RENT else figure >= 0
     return (
         F.when(~present(*PLACE), "place")
-        .when(to_int(F.col("year")).isNull(), "year")
+        .when(to_year(F.col("year")).isNull(), "year")
         .when(~(is_annual() | is_quarterly()).eqNullSafe(True), "quarter")
-        .when(in_range, None)
+        .when(_in_range(figure, dataset), None)
         .when(text.isNull() | text.rlike(_NO_FIGURE), "missing")
         .when(figure.isNull(), "unreadable")
         .otherwise("range")

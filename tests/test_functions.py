@@ -1,5 +1,6 @@
 """Column expressions: reading numbers, JSON text, correlation and calendar helpers."""
 
+import itertools
 import json
 import math
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import CRISIS, INTERVENTION, PANDEMIC
 from hearthstat.functions.json_text import parse_object, quote_numbers
-from hearthstat.functions.numbers import to_double, to_int
+from hearthstat.functions.numbers import to_double, to_int, to_year
 from hearthstat.functions.statistics import correlation_p_value, pearson
 from hearthstat.functions.years import period_labels, years_before
 from tests.helpers import assert_rows, settings, table
@@ -59,6 +60,12 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
     assert_rows(read_numbers(spark, texts), map(as_python, texts))
 
 
+def test_the_quick_way_to_read_years_differs_for_no_text_of_four_characters(spark):
+    texts = map("".join, itertools.product("019.+-e \x00\x7fé", repeat=4))
+    rows, text = table(spark, "text string", zip(texts)), F.col("text")
+    assert_rows(rows.where(~to_year(text).eqNullSafe(to_int(text))), [])
+
+
 def test_quoting_keeps_the_spelling_of_numbers_and_leaves_strings_alone(spark):
     text = r'{"a 1, ": [750.50, -0, 1E+3 , 12345678901234567890.10], "b\\": "x\" 2]", "c":{"d":0}}'
     long_text = '["' + r"\n1," * 200_000 + '", ' + '"x",' * 200_000 + "1.10]"
