@@ -1,5 +1,7 @@
 """The three housing questions for one chosen place."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def single_city_study(
     """
     raw = silver.read_raw(spark, data_dir)
     raw.update({dataset: select_place(raw[dataset], area, code) for dataset in DATASETS})
-    lake = Lake(spark, Lake(spark, root).path(f"places/{area}-{code}"))
+    folder = quote(f"{area}-{code}", safe="")
+    lake = Lake(spark, Lake(spark, root).path(f"places/{folder}"))
     silver.build(lake, raw, keys=())
 
     rent, started, finished, index = (silver.read(lake, name, keys=()) for name in silver.TABLES)

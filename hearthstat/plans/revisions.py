@@ -59,7 +59,11 @@ def incremental_adjusted_rent(
 
 
 class AdjustedRents:
-    """The stored inflation-adjusted rents of a raw rent ``panel`` and its updates so far."""
+    """The stored inflation-adjusted rents of a raw rent ``panel`` and its updates so far.
+
+    The panel and the index must stay the same for the life of the table; after reloading either,
+    start again in a new lake.
+    """
 
     def __init__(self, lake: Lake, panel: DataFrame, index: DataFrame):
         self.panel = panel.where(is_annual())

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.domain import DATASETS, FINISHED, INDEX, RENT, STARTED
-from hearthstat.sources.tables import is_complete, read_table
+from hearthstat.sources.tables import is_readable, read_table
 
 _PERIOD = "area string, sub_area string, year string, quarter string"
 _ATTEMPT = "fetched_at timestamp_ntz, status int, body string"
@@ -40,7 +40,7 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
     in_bronze = posixpath.join(data_dir, _BRONZE_NAMES.get(name, name))
-    path = in_bronze if is_complete(spark, in_bronze) else input_path(data_dir, name)
+    path = in_bronze if is_readable(spark, in_bronze) else input_path(data_dir, name)
     return read_table(spark, path, SCHEMAS[name])
 
 

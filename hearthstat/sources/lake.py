@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.sources import folders
 from hearthstat.sources.scratch import new_folder
-from hearthstat.sources.tables import TableError, is_complete, read_table, write_table
+from hearthstat.sources.tables import TableError, is_readable, read_table, write_table
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
@@ -63,7 +63,7 @@ class Lake:
     def is_done(self, *tables: str) -> bool:
         """Whether the journalled run has completed all of ``tables``."""
         return self.journal is not None and all(
-            self.journal.has(table) and is_complete(self.spark, self.path(table))
+            self.journal.has(table) and is_readable(self.spark, self.path(table))
             for table in tables
         )
 
@@ -76,7 +76,7 @@ class Lake:
         """Read a table, refusing one whose last write did not finish."""
         if table in self._stored:
             return self._stored[table]
-        if not is_complete(self.spark, self.path(table)):
+        if not is_readable(self.spark, self.path(table)):
             raise TableError(f"The table {table} under {self.root} is missing or half-written")
         return read_table(self.spark, self.path(table), schema)
 

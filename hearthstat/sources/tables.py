@@ -1,6 +1,7 @@
 """Parquet tables: checked reads, overwrites, and replacing a table that is being read."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -12,9 +13,12 @@ from hearthstat.sources import folders
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# What an unfinished write can leave in a table's folder.
+_LEFT_BY_SPARK = re.compile(r"(part-|_|\.spark-staging-|\w+=).*|\..*\.crc")
+
 
 class TableError(Exception):
-    """A table that a job needs is missing, incomplete or lacks a column."""
+    """A table that a job needs is missing, incomplete or not what the job expects."""
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -22,6 +26,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return folders.exists(spark, posixpath.join(path, COMPLETE_MARKER))
 
 
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether ``read_table`` finds a whole table, if only one that waits to be swapped in."""
+    return is_complete(spark, path) or _staged_table(spark, path) is not None
+
+
 def read_table(
     spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,8 +52,15 @@ def read_table(
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the whole table at ``path`` and return its stored rows."""
+    """Overwrite the whole table at ``path`` and return its stored rows.
+
+    A path that holds anything but a table, finished or not, is refused and left as it is.
+    """
     spark = rows.sparkSession
+    if not is_complete(spark, path):
+        for name in folders.children(spark, path):
+            if not _LEFT_BY_SPARK.fullmatch(name):
+                raise TableError(f"Will not overwrite {path}: {name} is no part of a table")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     # Some clusters switch off the marker that Spark normally leaves.
@@ -69,7 +85,11 @@ def replace_table(
     """
     path = path.rstrip("/")
     _finish_swap(spark, path)
-    replacement = transform(read_table(spark, path, schema, partition_by))
+    table = read_table(spark, path, schema, partition_by)
+    unknown = sorted(set(_open(spark, path, table.schema).columns) - set(table.columns))
+    if unknown:
+        raise TableError(f"Replacing {path} would lose the column(s) {', '.join(unknown)}")
+    replacement = transform(table)
     write_table(replacement, f"{path}.staged/{uuid.uuid4().hex}", partition_by)
     _finish_swap(spark, path)
     return spark.read.schema(replacement.schema).parquet(path).select(*replacement.columns)

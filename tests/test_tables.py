@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.plans import panels, silver
 from hearthstat.sources import folders
+from hearthstat.sources.lake import Lake
 from hearthstat.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from hearthstat.sources.tables import TableError, read_table, replace_table, write_table
 from hearthstat.sources.upserts import UpsertTable
@@ -44,6 +45,21 @@ def test_overwriting_leaves_no_old_folders_and_codes_stay_text(spark, path):
     assert_rows(read_table(spark, path, SCHEMA, ["key"]), [("0105", 2), ("105", 3)])
 
 
+def test_a_path_that_is_no_table_is_never_overwritten(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for location in (tmp_path, notes):
+        with pytest.raises(TableError, match="notes.txt is no part of a table"):
+            write_table(table(spark, SCHEMA, OLD), str(location))
+    assert notes.read_text() == "keep me"
+
+
+def test_replacing_refuses_to_lose_a_column(spark, path):
+    with pytest.raises(TableError, match="would lose the column.* value"):
+        replace_table(spark, path, "key string", distinct)
+    assert_rows(spark.read.parquet(path), OLD)
+
+
 def test_replacing_keeps_the_old_table_and_can_be_repeated(spark, path):
     assert_rows(replace_table(spark, path, SCHEMA, distinct), NEW)
     assert_rows(spark.read.parquet(f"{path}.previous/*"), OLD)
@@ -76,6 +92,7 @@ def test_a_restart_completes_an_interrupted_swap(spark, path, monkeypatch, renam
         replace_table(spark, path, SCHEMA, distinct)
 
     assert_rows(read_table(spark, path, SCHEMA), visible)
+    assert_rows(Lake(spark, str(Path(path).parent)).read("table", SCHEMA), visible)
     replace_table(spark, path, SCHEMA, lambda rows: rows)
     assert_rows(spark.read.parquet(path), NEW)
 
