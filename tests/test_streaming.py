@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hearthstat.sources.inputs import SCHEMAS
+from hearthstat.plans import feeds
+from hearthstat.sources.inputs import SCHEMAS, input_path
 from hearthstat.streaming import figures
 from hearthstat.streaming.downloads import record_history
 from hearthstat.streaming.job import read_arrivals
@@ -125,3 +126,26 @@ def test_the_history_keeps_superseded_records_once_and_sets_bad_downloads_aside(
     assert_rows(history, [(1, 1, "rent", *record), (2, 2, "rent", *record)])
     rejects = spark.read.parquet(str(tmp_path / "job" / "rejects"))
     assert_rows(rejects.select("download_id", "state"), [(3, "corrupt")])
+
+
+@pytest.mark.parametrize(
+    ("run", "source"),
+    [
+        (feeds.update_record_history, "indicator_downloads"),
+        (feeds.update_current_figures, "figure_updates"),
+        (feeds.update_annual_homes, "figure_updates"),
+        (feeds.update_adjusted_rent, "figure_updates"),
+        (feeds.update_daily_counts, "figure_updates"),
+        (feeds.update_revision_alerts, "figure_updates"),
+    ],
+)
+def test_two_scheduled_runs_equal_one_run_over_everything(spark, messy_dir, tmp_path, run, source):
+    if run is feeds.update_adjusted_rent:
+        run = partial(run, data_dir=messy_dir)
+    rows, landing = pq.read_table(input_path(messy_dir, source)), tmp_path / "landing"
+    landing.mkdir()
+    for half in (0, 1):
+        pq.write_table(rows[half::2], landing / f"{half}.parquet")
+        in_steps = run(spark, str(landing), str(tmp_path / "in_steps"))
+    assert not in_steps.isEmpty()
+    assert_rows(in_steps, run(spark, str(landing), str(tmp_path / "at_once")))
