@@ -18,15 +18,17 @@ def log_downloads(
 ) -> None:
     """Append the attempts that ``fetch_documents`` stored to the two logs in ``log_dir``.
 
-    ``links`` say which dataset each address holds. A price series is named after the last part
-    of its address's path, except that ``general_url`` is the general consumer index.
+    ``links`` say which dataset each address holds. An address listed for several panels is logged
+    as, say, 'finished|rent', which the bronze layer does not load: a guess could turn rents into
+    homes. A price series is named after the last part of its address's path, except that
+    ``general_url`` is the general consumer index.
     """
     url, dataset = F.col("url"), F.col("dataset")
     panels = (
         links.replace(_NAMES, RENT, "dataset")
         .where(dataset.isin(*DATASETS))
         .groupBy(url)
-        .agg(F.min(dataset).alias("dataset"))
+        .agg(F.array_join(F.array_sort(F.collect_set(dataset)), "|").alias("dataset"))
     )
     series = F.when(url == F.lit(general_url), GENERAL_SERIES).otherwise(
         F.regexp_extract(url, _LAST_PATH_SEGMENT, 1)

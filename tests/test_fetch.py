@@ -48,6 +48,14 @@ def test_every_attempt_is_appended_to_its_log_under_a_new_id(spark, tmp_path):
     assert_rows(indexes.select("series"), [("general",), ("food",)] * 2)
 
 
+def test_the_panel_of_an_address_listed_for_two_is_not_guessed(spark, tmp_path):
+    links = [("x://a/both", "names"), ("x://a/both", "finished")]
+    log_dir = str(tmp_path / "log")
+    download_sources(spark, messy_tables.write(tmp_path, {"source_links": links}), log_dir)
+    logged = read_input(spark, log_dir, "indicator_downloads")
+    assert_rows(logged.select("dataset"), [("finished|rent",)])
+
+
 def test_local_files_are_not_read_unless_allowed(tmp_path):
     (tmp_path / "private").write_text("not for a table")
     address = (tmp_path / "private").as_uri()
