@@ -34,7 +34,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``.
 
-    The jobs also run on any other session, and never change its settings.
+    The jobs also run on any other session. They leave its settings as they found them, but give
+    it a checkpoint folder if it has none.
     """
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

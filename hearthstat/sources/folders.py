@@ -9,6 +9,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that it lies on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

@@ -1,31 +1,34 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import posixpath
-import tempfile
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.sources import folders
 from hearthstat.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may go without the setting; it gets a temporary
-    folder.
+    Without the setting it is a folder for this application on Spark's default file system. A
+    cluster whose default file system is each machine's own disk is refused.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hearthstat-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if folder:
+        return folder
+    folder = folders.qualify(spark, f"/tmp/hearthstat-{context.applicationId}")
+    if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return folder
 
 
@@ -35,8 +38,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for a plan that reads them repeatedly."""
-    shared_folder(rows.sparkSession)
+    """Compute ``rows`` once into a reliable checkpoint, for a plan that reads them repeatedly.
+
+    A Spark context that has no checkpoint folder yet is given the shared folder.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -44,6 +52,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``pin``, but as a Parquet table.
 
     Readers can then skip columns and folders, and Spark knows the true size when it decides
-    whether a join may broadcast the rows.
+    whether a join may broadcast the rows. The shuffles that led to the table are released.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "staged"), partition_by)
+    spark = rows.sparkSession
+    with _releasing_shuffles(spark):
+        return write_table(rows, new_folder(spark, "staged"), partition_by)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
