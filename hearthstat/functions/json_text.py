@@ -1,11 +1,14 @@
 """Strict JSON parsing for downloaded text."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "_end_of_text"
+# The keys of the frame around a text are random, so that no text can imitate or replace them.
+_ITEMS = f"items_{secrets.token_hex(16)}"
+_END = f"end_{secrets.token_hex(16)}"
 _ERROR = "_parse_error"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -25,6 +28,12 @@ def using(parsed: Column, function: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(parsed), function)[0]
 
 
+def is_braced(text: Column) -> Column:
+    """Whether a text opens and closes as an object does. Most broken downloads do not."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def quote_numbers(text: Column) -> Column:
     """Turn the numbers of a JSON text into strings, so that parsing keeps their spelling.
 
@@ -50,12 +59,12 @@ def parse_object(text: Column, *fields: str) -> Column:
     types. ``from_json`` alone ignores whatever follows the first value, so the text is parsed
     as the first item of an array whose second item has to be an end mark.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     item = ", ".join([*fields, f"{_END} boolean"])
-    parsed = F.from_json(framed, f"items array<struct<{item}>>, {_ERROR} string", _STRICT)
+    parsed = F.from_json(framed, f"{_ITEMS} array<struct<{item}>>, {_ERROR} string", _STRICT)
 
     def first_item_if_whole(frame: Column) -> Column:
-        items = frame["items"]
+        items = frame[_ITEMS]
         is_whole = frame[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
         return F.when(is_whole, F.get(items, 0))
 

@@ -5,7 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numbers import clamp
+from hearthstat.functions.numbers import clamp, finite
+
+# Squares of magnitudes between these bounds neither overflow nor vanish. Powers of two bring any
+# other double between them without rounding.
+_LEAST_SAFE, _GREATEST_SAFE = 2.0**-450, 2.0**450
+_SHRINK, _ENLARGE = 2.0**-600, 2.0**650
 
 
 def pair_count(x: Column, y: Column) -> Column:
@@ -18,10 +23,24 @@ def pearson(x: Column, y: Column) -> Column:
 
     Spark's ``corr`` fails on a constant side in ANSI mode, and merging partial aggregates can
     leave such a side a tiny variance, so constancy is judged from the extremes.
+
+    ``y`` may be of any size: its moments are taken at three scales in the same pass, and its
+    greatest magnitude picks one. ``x`` is meant to be a count or a rank. If either still
+    overflows, the result is null.
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    magnitude = F.greatest(-F.min(y), F.max(y))
+
+    def r_with(scaled: Column) -> Column:
+        spread = finite(F.stddev_pop(x) * F.stddev_pop(scaled))
+        return F.try_divide(finite(F.covar_pop(x, scaled)), spread)
+
+    r = (
+        F.when(magnitude > _GREATEST_SAFE, r_with(y * _SHRINK))
+        .when(magnitude < _LEAST_SAFE, r_with(y * _ENLARGE))
+        .otherwise(r_with(y))
+    )
     return F.when(both_vary, clamp(r, -1.0, 1.0))
 
 

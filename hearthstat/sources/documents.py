@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.domain import PLACE, RENT
-from hearthstat.functions.json_text import element_outlines, parse_object, quote_numbers, using
+from hearthstat.functions.json_text import (
+    element_outlines,
+    is_braced,
+    parse_object,
+    quote_numbers,
+    using,
+)
 
 OK = "ok"
 NO_RECORDS = "no_records"
@@ -142,12 +148,13 @@ def _document(text: Column, records_key: str, record_keys: Iterable[str], *field
 
 
 def _with_elements(bodies: DataFrame, document: Column, records_key: str) -> DataFrame:
+    braced = is_braced(F.col("body"))
     # Filters are not pushed through a generator, so later ones cannot parse the body again.
-    parsed = bodies.withColumn("document", F.explode_outer(F.array(document)))
+    parsed = bodies.withColumn("document", F.explode_outer(F.array(F.when(braced, document))))
     elements = F.col("document")[records_key]
     state = (
         F.when(elements.isNotNull(), OK)
-        .when(parse_object(F.col("body")).isNotNull(), NO_RECORDS)
+        .when(braced & parse_object(F.col("body")).isNotNull(), NO_RECORDS)
         .otherwise(CORRUPT)
     )
     return parsed.withColumns({"state": state, "elements": elements})

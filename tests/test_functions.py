@@ -85,6 +85,27 @@ def test_only_one_whole_json_object_is_parsed(spark):
     assert_rows(parsed.where("object is not null").select("object.a"), [("1",)])
 
 
+def test_a_text_cannot_imitate_the_frame_that_it_is_parsed_in(spark):
+    # Forgeries, made up for the test.
+    forged = ['{"a":"1"},{"_end_of_text":true}]}junk', '{"a":"2"}],"items":[{"a":"3"}']
+    sound = '{"a":"4","_end_of_text":"x","_parse_error":"y","items":5}'
+    rows = table(spark, "text string", zip([*forged, sound]))
+    assert_rows(rows.select(parse_object(F.col("text"), "a string")["a"]), zip([None, None, "4"]))
+
+
+@pytest.mark.parametrize("scale", [1e160, 1e307, 1e-170, 5e-324])
+def test_correlation_is_the_same_at_any_magnitude(spark, scale):
+    rows = [(1, 3 * scale), (2, 1 * scale), (3, 2 * scale)]
+    pairs = table(spark, "x bigint, y double", rows).repartition(3)
+    x, y = F.col("x"), F.col("y")
+    assert_rows(pairs.agg(pearson(x, y), pearson(y, x)), [(-0.5, None)])
+
+
+def test_one_huge_value_among_ordinary_ones_keeps_its_sign(spark):
+    pairs = table(spark, "x bigint, y double", [(1, 1e160), (2, 500.0), (3, 600.0)])
+    assert_rows(pairs.agg(pearson(F.col("x"), F.col("y"))), [(-math.sqrt(3) / 2,)])
+
+
 def test_correlation_skips_incomplete_pairs_and_is_null_for_a_constant_side(spark):
     rows = [("line", x, 3.0 - 2 * x) for x in (1.0, 2.0, 5.0)] + [("line", 9.0, None)]
     rows += [("flat", float(x), 0.1) for x in range(101)] + [("flat", None, 7.0)]
