@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
+import posixpath
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +32,30 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def modification_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each name directly inside a folder was last changed."""
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location)
+    return {status.getPath().getName(): status.getModificationTime() for status in statuses}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}.draft")
+    system, location = _locate(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it, unless the file exists."""
     system, location = _locate(spark, path)

@@ -61,10 +61,15 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files as it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    """Have Spark drop an action's shuffle files as it ends, not at a later garbage collection.
+
+    Of several threads, only the one that switched the setting on switches it off again.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

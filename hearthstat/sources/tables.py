@@ -1,5 +1,6 @@
 """Parquet tables: checked reads, overwrites, and replacing a table that is being read."""
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -54,13 +55,15 @@ def read_table(
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the whole table at ``path`` and return its stored rows.
 
-    A path that holds anything but a table, finished or not, is refused and left as it is.
+    A path that holds anything but a table, finished or not, is refused and left as it is. A
+    replacement that was still waiting to be swapped in is out of date now, and is retired.
     """
     spark = rows.sparkSession
     if not is_complete(spark, path):
         for name in folders.children(spark, path):
             if not _LEFT_BY_SPARK.fullmatch(name):
                 raise TableError(f"Will not overwrite {path}: {name} is no part of a table")
+    _retire_staged(spark, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     # Some clusters switch off the marker that Spark normally leaves.
@@ -81,7 +84,8 @@ def replace_table(
     written in full to ``<path>.staged`` and only then swapped in, while the old one is kept in
     ``<path>.previous``. Wherever the job stops, ``read_table`` finds a whole table, and the
     next call finishes the swap before it transforms again. ``transform`` should therefore
-    change nothing when it is applied twice. A table must have one writer at a time.
+    change nothing when it is applied twice. A staged table is named after the files it was made
+    from, and is never swapped over any others. A table must have one writer at a time.
     """
     path = path.rstrip("/")
     _finish_swap(spark, path)
@@ -90,7 +94,8 @@ def replace_table(
     if unknown:
         raise TableError(f"Replacing {path} would lose the column(s) {', '.join(unknown)}")
     replacement = transform(table)
-    write_table(replacement, f"{path}.staged/{uuid.uuid4().hex}", partition_by)
+    attempt = f"{_fingerprint(spark, path)}-{uuid.uuid4().hex}"
+    write_table(replacement, f"{path}.staged/{attempt}", partition_by)
     _finish_swap(spark, path)
     return spark.read.schema(replacement.schema).parquet(path).select(*replacement.columns)
 
@@ -108,24 +113,47 @@ def _open(spark: SparkSession, location: str, declared: StructType) -> DataFrame
     return spark.read.schema(declared).parquet(location)
 
 
-def _staged_table(spark: SparkSession, path: str) -> str | None:
-    """The finished replacement that waits to be swapped in, if there is one."""
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever the table is written anew."""
+    listing = folders.modification_times(spark, path)
+    return hashlib.sha256(repr(sorted(listing.items())).encode()).hexdigest()[:16]
+
+
+def _finished_attempts(spark: SparkSession, path: str) -> list[str]:
     staging = f"{path.rstrip('/')}.staged"
     attempts = (f"{staging}/{name}" for name in folders.children(spark, staging))
-    return next((attempt for attempt in attempts if is_complete(spark, attempt)), None)
+    return [attempt for attempt in attempts if is_complete(spark, attempt)]
+
+
+def _staged_table(spark: SparkSession, path: str) -> str | None:
+    """The finished replacement that waits to be swapped in, unless the table has changed since."""
+    for attempt in _finished_attempts(spark, path):
+        made_from = posixpath.basename(attempt).split("-")[0]
+        if not folders.exists(spark, path) or made_from == _fingerprint(spark, path):
+            return attempt
+    return None
+
+
+def _retire_staged(spark: SparkSession, path: str) -> None:
+    """Put replacements that must not be swapped in beside the table's earlier versions."""
+    for attempt in _finished_attempts(spark, path):
+        name = f"{posixpath.basename(attempt)}-unused"
+        folders.rename(spark, attempt, f"{path.rstrip('/')}.previous/{name}")
 
 
 def _finish_swap(spark: SparkSession, path: str) -> None:
     staged = _staged_table(spark, path)
-    if staged is None:
-        return
-    if folders.exists(spark, path):
-        folders.rename(spark, path, f"{path}.previous/{posixpath.basename(staged)}")
-    folders.rename(spark, staged, path)
+    if staged is not None:
+        if folders.exists(spark, path):
+            folders.rename(spark, path, f"{path}.previous/{posixpath.basename(staged)}")
+        folders.rename(spark, staged, path)
+    _retire_staged(spark, path)
 
 
 def _readable_location(spark: SparkSession, path: str) -> str:
-    location = path if folders.exists(spark, path) else _staged_table(spark, path)
-    if location is None:
+    if is_complete(spark, path):
+        return path
+    location = _staged_table(spark, path) or path
+    if not folders.exists(spark, location):
         raise TableError(f"There is no table at {path}")
     return location
