@@ -6,11 +6,22 @@ the place has, so it needs no protection against skew.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthstat.domain import PLACE, Period
 
+# What holds a value per year, or per two years, in one task refuses a calendar longer than this.
+MAX_YEARS = 1000
+
+
+def calendar(rows: DataFrame, most: int = MAX_YEARS) -> list[int]:
+    """The different years of a table in order, after checking that they are not too many."""
+    found = rows.select("year").where(F.col("year").isNotNull()).distinct().take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"The table has more than {most} different years; validate it first")
+    return sorted(year for (year,) in found)
+
 
 def long_year(column: str = "year") -> Column:
     """A year as a 64-bit number, so that arithmetic on a mistyped year cannot overflow."""

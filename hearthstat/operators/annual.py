@@ -9,7 +9,7 @@ than its number of different results.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.domain import MEASURES, PLACE, QUARTERS, RENT, WHOLE_YEAR
@@ -31,14 +31,8 @@ def annual_homes(panel: DataFrame, keys: Sequence[str] = PLACE, ordered: bool =
     ``reported`` tells whether the office itself gave that total. With ``ordered`` the result is
     sorted, by the same shuffle that removes the repeats.
     """
-    reported, quantity = F.col("reported"), F.col("quantity")
     figure = [*keys, "year", "quantity"]
-    candidates = (
-        _homes_rows(panel, keys)
-        .groupBy(*keys, "year", "reported", F.when(reported, quantity).alias("total"))
-        .agg(F.sum(F.when(~reported, quantity)).alias("summed"))
-        .select(*keys, "year", F.coalesce("total", "summed").alias("quantity"), "reported")
-    )
+    candidates = _candidate_totals(panel, keys)
     if ordered:
         candidates = candidates.repartitionByRange(*figure)
     figures = candidates.groupBy(*figure).agg(F.bool_or("reported").alias("reported"))
@@ -47,16 +41,13 @@ def annual_homes(panel: DataFrame, keys: Sequence[str] = PLACE, ordered: bool =
 
 def reported_or_summed_homes(panel: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Every distinct reported total, and the sum of quarters only for years without one."""
-    rows = _homes_rows(panel, keys).where(present("year"))
-    reported = rows.where("reported").select(*keys, "year", "quantity").distinct()
-    summed = (
-        rows.groupBy(*keys, "year")
-        .agg(F.sum("quantity").alias("quantity"), F.bool_or("reported").alias("has_total"))
-        .where(~F.col("has_total"))
-        .drop("has_total")
-    )
-    return reported.withColumn("origin", F.lit("reported")).unionByName(
-        summed.withColumn("origin", F.lit("summed"))
+    reported = F.col("reported")
+    origin = F.when(reported, "reported").otherwise("summed")
+    return (
+        _candidate_totals(panel, keys)
+        .withColumn("has_total", F.bool_or(reported).over(Window.partitionBy(*keys, "year")))
+        .where(F.when(present("year"), reported | ~F.col("has_total")))
+        .select(*keys, "year", "quantity", origin.alias("origin"))
     )
 
 
@@ -143,6 +134,17 @@ def interpolate_rent(panel: DataFrame, longest_gap: int = 5) -> DataFrame:
     )
 
 
+def _candidate_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each year's distinct reported totals and its sum of quarters, from one scan."""
+    reported, quantity = F.col("reported"), F.col("quantity")
+    return (
+        _homes_rows(panel, keys)
+        .groupBy(*keys, "year", "reported", F.when(reported, quantity).alias("total"))
+        .agg(F.sum(F.when(~reported, quantity)).alias("summed"))
+        .select(*keys, "year", F.coalesce("total", "summed").alias("quantity"), "reported")
+    )
+
+
 def _homes_rows(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Typed homes rows. One with a null quarter is neither a total nor a part, and is dropped."""
     rows = typed(panel.where(present("quarter")), keys)

@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 from hearthstat.domain import FINISHED, FIRST_YEAR, PLACE, RENT
 from hearthstat.functions.statistics import correlation_p_value, pair_count, pearson
 from hearthstat.functions.years import long_year, yearly_growth, years_before
-from hearthstat.operators.groups import Groups
+from hearthstat.operators.groups import Groups, LargeKeys
 from hearthstat.operators.panels import present, stack
 from hearthstat.sources.scratch import pin
 
 
 def align_by_position(
-    homes: DataFrame, rents: DataFrame, keys: Sequence[str] = PLACE, since: int = FIRST_YEAR
+    homes: DataFrame,
+    rents: DataFrame,
+    keys: Sequence[str] = PLACE,
+    since: int = FIRST_YEAR,
+    large: LargeKeys | None = None,
 ) -> DataFrame:
     """Pair the i-th annual homes row from ``since`` on with the i-th annual rent of any year.
 
     Both series are ordered by year and value, and the tail of the longer one is left out. A
-    missing or doubled year moves all later pairs apart, by ``shift`` years.
+    missing or doubled year moves all later pairs apart, by ``shift`` years. Pass the ``large``
+    places if they are known already.
     """
     is_rent = F.col("dataset") == RENT
     # One numbering runs through a place's homes and then its rents, so one shuffle serves both.
@@ -38,7 +43,7 @@ def align_by_position(
 
     recent_homes = homes.where(F.col("year") >= since).select(*keys, "year", "quantity")
     pairs = (
-        Groups.of(stack({FINISHED: recent_homes, RENT: rents}), keys)
+        Groups.of(stack({FINISHED: recent_homes, RENT: rents}), keys, large)
         .totals(homes_rows=F.count_if(~is_rent), rent_rows=F.count_if(is_rent))
         .row_number(["dataset", "year", "quantity", "amount"], "number")
         .where(position <= F.least("homes_rows", "rent_rows"))
@@ -48,10 +53,14 @@ def align_by_position(
 
 
 def correlate_by_position(
-    homes: DataFrame, rents: DataFrame, keys: Sequence[str] = PLACE, since: int = FIRST_YEAR
+    homes: DataFrame,
+    rents: DataFrame,
+    keys: Sequence[str] = PLACE,
+    since: int = FIRST_YEAR,
+    large: LargeKeys | None = None,
 ) -> DataFrame:
     """Pearson's ``r`` over the ``n`` pairs of ``align_by_position`` that have both values."""
-    pairs = align_by_position(homes, rents, keys, since)
+    pairs = align_by_position(homes, rents, keys, since, large)
     return pairs.groupBy(*keys).agg(*_correlation(F.col("quantity"), F.col("amount")))
 
 

@@ -5,12 +5,13 @@
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.domain import CRISIS, INTERVENTION, PANDEMIC, PLACE, RENT_CAP, Period
-from hearthstat.functions.years import long_year, period_labels, values_by_year
-from hearthstat.operators.lookups import join_lookup
+from hearthstat.functions.years import calendar, long_year, period_labels, values_by_year
+from hearthstat.operators.lookups import BROADCAST_ROWS, join_lookup
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import pin
 
@@ -32,6 +33,7 @@ def label_local_events(rents: DataFrame, events: DataFrame) -> DataFrame:
     cheap.
     """
     rents = pin(rents)
+    years = np.array(calendar(rents, most=BROADCAST_ROWS), np.int32)
 
     def covers(year: Column) -> Column:
         return year.between(F.col("first_year"), F.coalesce("last_year", year))
@@ -39,7 +41,7 @@ def label_local_events(rents: DataFrame, events: DataFrame) -> DataFrame:
     labels = F.array_sort(F.collect_set("label"))
     labelled = (
         events.where(present(*PLACE, "label", "first_year"))
-        .withColumn("calendar", rents.agg(F.collect_set("year")).scalar())
+        .withColumn("calendar", F.lit(years).cast("array<int>"))
         .select(*PLACE, "label", F.explode(F.filter("calendar", covers)).alias("year"))
         .groupBy(*PLACE, "year")
         .agg(F.size(labels).cast("long").alias("events"), F.array_join(labels, "|").alias("labels"))

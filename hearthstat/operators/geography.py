@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import CITY, COUNTY, FINISHED, PLACE
 from hearthstat.operators.panels import present, union_all
+from hearthstat.sources.scratch import stage
 
 UNKNOWN_COUNTY = "unknown"
 
@@ -40,27 +41,31 @@ def county_totals(yearly: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_with_children(yearly: DataFrame, places: DataFrame) -> DataFrame:
-    """Per parent and year, its own finished homes beside the sum over its children."""
+def parents_of(places: DataFrame) -> DataFrame:
+    """Each place that has a parent, with that ``parent`` as a struct of area and sub_area."""
     parent = F.struct(F.col("parent_area").alias("area"), F.col("parent_code").alias("sub_area"))
-    parents = (
-        _by_place(places)
-        .where(present("parent_area", "parent_code"))
-        .groupBy(*PLACE)
-        .agg(F.min(parent).alias("parent"))
-    )
-    families = parents.select("parent.*").groupBy(*PLACE).agg(F.count("*").alias("children"))
+    listed = _by_place(places).where(present("parent_area", "parent_code"))
+    return listed.groupBy(*PLACE).agg(F.min(parent).alias("parent"))
+
 
-    known = yearly.where(present(FINISHED))
-    as_child = known.join(parents, list(PLACE)).select("parent.*", "year", FINISHED)
-    as_parent = known.join(families, list(PLACE), "semi").withColumnRenamed(FINISHED, "own")
+def reconcile_with_children(yearly: DataFrame, places: DataFrame) -> DataFrame:
+    """Per parent and year, its own finished homes beside the sum over its children.
+
+    Each yearly row is read once, and then counts both for its own place and for its parent.
+    """
+    parents = stage(parents_of(places))
+    families = parents.select("parent.*").groupBy(*PLACE).agg(F.count("*").alias("children"))
+    roles = F.array_compact(F.array(F.struct(*PLACE), "parent"))
+    homes, as_child = F.col(FINISHED), F.col("role") == 1
     totals = (
-        union_all([as_child, as_parent])
-        .groupBy(*PLACE, "year")
+        yearly.where(present(FINISHED))
+        .join(parents, list(PLACE), "left")
+        .select("year", FINISHED, F.posexplode(roles).alias("role", "counts_for"))
+        .groupBy("counts_for.area", "counts_for.sub_area", "year")
         .agg(
-            F.count(FINISHED).alias("reporting"),
-            F.sum(FINISHED).alias("child_total"),
-            F.max("own").alias("own_total"),
+            F.count_if(as_child).alias("reporting"),
+            F.sum(F.when(as_child, homes)).alias("child_total"),
+            F.max(F.when(~as_child, homes)).alias("own_total"),
         )
         .where(F.col("reporting") > 0)
     )

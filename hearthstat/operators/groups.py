@@ -16,16 +16,12 @@ from operator import methodcaller
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthstat.operators.lookups import BROADCAST_ROWS, BROADCAST_SETTING
 from hearthstat.sources.scratch import pin
 
 LARGE_GROUP_SETTING = "spark.hearthstat.largeGroupRows"
 LARGE_GROUP_ROWS = 100_000
 
-# Only this many groups are sliced, the largest first. Any other holds less than a ten-thousandth
-# of the rows and goes through the plain window. Every table broadcast here therefore has at most
-# two rows for each of these groups plus two for each shuffle partition.
-MAX_LARGE_GROUPS = 10_000
-
 # A group on the limit is seen about this often when sizes are estimated.
 _SIGHTINGS = 200
 _SLICE = "_slice"
@@ -46,6 +42,36 @@ def sort_evenly(rows: DataFrame, *columns: str, partitions: int | None = None) -
     return ranges.sortWithinPartitions(*columns)
 
 
+@dataclass(frozen=True)
+class LargeKeys:
+    """The keys of all groups above the size limit, if any, and whether they are ``few``.
+
+    Every side table of ``Groups`` has at most two rows for each large group plus two for each
+    shuffle partition, so it may be broadcast if the groups are few.
+    """
+
+    table: DataFrame | None
+    few: bool = True
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> LargeKeys:
+        """Read the keys of ``rows`` at once. The result can serve several uses of ``Groups``.
+
+        Sizes are estimated, which spares a shuffle of all keys. The estimate only chooses a
+        group's route; both routes process every row and give the same result.
+        """
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+        few = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+        fraction = min(1.0, _SIGHTINGS / limit)
+        sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        large = sizes.where(F.col("_rows") > limit * fraction)
+        largest = large.orderBy(F.desc("_rows")).limit(few + 1).toArrow()
+        if largest.num_rows > few:
+            return cls(pin(large.drop("_rows")), few=False)
+        return cls(spark.createDataFrame(largest).drop("_rows") if largest.num_rows else None)
+
+
 @dataclass(frozen=True)
 class Groups:
     """The rows of a table, grouped by non-null ``keys`` and divided into small and large groups.
@@ -60,22 +86,24 @@ class Groups:
     small: DataFrame
     # Starts from a checkpoint, and every method leaves these rows in a repeatable order.
     large: DataFrame | None
+    few_large: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
-        """Find the large groups and set their rows apart.
+    def of(cls, rows: DataFrame, keys: Sequence[str], large: LargeKeys | None = None) -> Groups:
+        """Set the rows of the large groups apart.
 
-        This reads ``rows`` at once, so pin them if they are costly to make. The sizes are taken
-        from ``sized_by`` if that table is cheaper to read and its groups are about as large.
+        This reads ``rows`` at once to find them, so pin rows that are costly to make, or pass the
+        ``large`` keys of a cheaper table whose groups are about the same size.
         """
         keys = list(keys)
-        large_keys = _large_group_keys(rows if sized_by is None else sized_by, keys)
-        if large_keys is None:
+        large = large or LargeKeys.of(rows, keys)
+        if large.table is None:
             return cls(keys, rows, None)
         if not keys:
             return cls(keys, rows.where(F.lit(False)), pin(rows))
-        listed = F.broadcast(large_keys)
-        return cls(keys, rows.join(listed, keys, "anti"), pin(rows.join(listed, keys, "semi")))
+        listed = F.broadcast(large.table) if large.few else large.table
+        apart = pin(rows.join(listed, keys, "semi"))
+        return cls(keys, rows.join(listed, keys, "anti"), apart, large.few)
 
     def rows(self, then: Step = lambda rows: rows) -> DataFrame:
         """All rows, with the columns added so far.
@@ -86,6 +114,14 @@ class Groups:
         small = then(self.small)
         return small if self.large is None else small.unionByName(then(self.large))
 
+    def sorted_rows(self, order: Sequence[str]) -> DataFrame:
+        """All rows, with each group's together and in order. The groups come in no order."""
+        dealt = self.small.repartition(*self.keys) if self.keys else self.small.repartition(1)
+        small = dealt.sortWithinPartitions(*self.keys, *order)
+        if self.large is None:
+            return small
+        return small.unionByName(sort_evenly(self.large, *self.keys, *order))
+
     def where(self, condition: Column) -> Groups:
         """Keep the rows that meet ``condition``."""
         keep = methodcaller("where", condition)
@@ -103,7 +139,7 @@ class Groups:
             totals = rows.groupBy(*self.keys).agg(*named)
             if not self.keys:
                 return rows.withColumns({name: totals.select(name).scalar() for name in aggregates})
-            return rows.join(F.broadcast(totals), self.keys)
+            return self._join(rows, totals, self.keys)
 
         return self._apply(whole, sliced)
 
@@ -137,8 +173,9 @@ class Groups:
 
         def sliced(rows: DataFrame) -> DataFrame:
             numbered = self._numbered(self._slices(rows, [value]), "_number")
+            edge_values = self._edge_values(numbered, value)
             on_cuts = (
-                numbered.join(self._edge_values(numbered, value), [*self.keys, value], "semi")
+                self._join(numbered, edge_values, [*self.keys, value], "semi")
                 .groupBy(*self.keys, value)
                 .agg(F.min("_number").alias("_first"), F.count("*").alias("_ties"))
             )
@@ -152,8 +189,7 @@ class Groups:
                 ties: F.coalesce("_ties", F.count("*").over(in_slice)),
             }
             return (
-                _one_task_per_slice(numbered)
-                .join(F.broadcast(on_cuts), [*self.keys, value], "left")
+                _one_task_per_slice(self._join(numbered, on_cuts, [*self.keys, value], "left"))
                 .withColumns(counts)
                 .drop(_SLICE, _SERIAL, "_number", "_first", "_ties")
             )
@@ -162,7 +198,18 @@ class Groups:
 
     def _apply(self, whole: Step, sliced: Step) -> Groups:
         large = None if self.large is None else sliced(self.large)
-        return Groups(self.keys, whole(self.small), large)
+        return Groups(self.keys, whole(self.small), large, self.few_large)
+
+    def _join(
+        self, rows: DataFrame, side: DataFrame, on: list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join a side table to the rows of the large groups, keeping their order repeatable.
+
+        With many groups it is a shuffle join, in which adaptive execution splits the hot keys.
+        """
+        if self.few_large:
+            return rows.join(F.broadcast(side), on, how)
+        return pin(rows.join(pin(side), on, how))
 
     def _slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Sort the rows into numbered slices, within which ``_serial`` goes up in steps of one.
@@ -182,7 +229,7 @@ class Groups:
             .agg(F.count("*").alias("_rows"), F.max(_SERIAL).alias("_last"))
             .select(*each_slice, (so_far - F.col("_last")).alias("_offset"))
         )
-        numbered = slices.join(F.broadcast(offsets), each_slice)
+        numbered = self._join(slices, offsets, each_slice)
         return numbered.withColumn(name, F.col(_SERIAL) + F.col("_offset")).drop("_offset")
 
     def _edge_values(self, slices: DataFrame, value: str) -> DataFrame:
@@ -190,7 +237,7 @@ class Groups:
         edges = slices.groupBy(*self.keys, _SLICE).agg(
             F.array(F.min(value), F.max(value)).alias("_edges")
         )
-        return F.broadcast(edges.select(*self.keys, F.explode("_edges").alias(value)))
+        return edges.select(*self.keys, F.explode("_edges").alias(value))
 
     def _neighbour(
         self, shift: str, edge: Callable[..., Column], column: str, order: Sequence[str], name: str
@@ -211,8 +258,7 @@ class Groups:
                 .select(*each_slice, shifted(self.keys, [_SLICE], F.lit(None)).alias("_across"))
             )
             return (
-                _one_task_per_slice(slices)
-                .join(F.broadcast(across_cuts), each_slice)
+                _one_task_per_slice(self._join(slices, across_cuts, each_slice))
                 .withColumn(name, shifted(each_slice, [_SERIAL], F.col("_across")))
                 .drop(_SLICE, _SERIAL, "_across")
             )
@@ -227,18 +273,3 @@ def _slice_count(rows: DataFrame) -> int:
 
 def _one_task_per_slice(slices: DataFrame) -> DataFrame:
     return slices.repartitionById(_slice_count(slices), _SLICE)
-
-
-def _large_group_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys of the groups above the size limit, or None if there are none.
-
-    Sizes are estimated, which spares a shuffle of all keys. The estimate only chooses a group's
-    route; both routes process every row and give the same result.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    fraction = min(1.0, _SIGHTINGS / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > limit * fraction)
-    found = large.orderBy(F.desc("_rows")).limit(MAX_LARGE_GROUPS).toArrow()
-    return spark.createDataFrame(found).drop("_rows") if found.num_rows else None

@@ -13,7 +13,7 @@ from hearthstat.domain import CRISIS, DECEMBER, FIRST_YEAR, PANDEMIC, PLACE
 from hearthstat.functions.numbers import apply_percent, finite, percent_factor
 from hearthstat.functions.years import by_year, long_year, period_labels, years_before
 from hearthstat.operators.annual import monthly_index
-from hearthstat.operators.groups import Groups
+from hearthstat.operators.groups import Groups, LargeKeys
 from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import present
 
@@ -40,18 +40,25 @@ def year_end_rates(index: DataFrame, since: int = FIRST_YEAR) -> DataFrame:
 
 
 def adjust_for_inflation(
-    rents: DataFrame, index: DataFrame, keys: Sequence[str] = PLACE, month: int = DECEMBER
+    rents: DataFrame,
+    index: DataFrame,
+    keys: Sequence[str] = PLACE,
+    month: int = DECEMBER,
+    large: LargeKeys | None = None,
+    with_rate: bool = False,
 ) -> DataFrame:
     """Each annual rent beside ``adjusted_price``: the rent before it raised by its year's rate.
 
     Every rent row is paired with every row of ``month`` in its year, so a year without one
     vanishes. The adjustment is one step and is never compounded, however old the previous row is.
+    Pass the ``large`` places if they are known already.
     """
     pairs = join_lookup(rents, month_rows(index, month), ["year"])
-    places = Groups.of(pairs, keys, sized_by=rents)
+    places = Groups.of(pairs, keys, large or LargeKeys.of(rents, keys))
     ordered = places.lag("amount", ["year", "amount", "value"], "previous").rows()
     adjusted_price = apply_percent(F.col("previous"), F.col("value"))
-    return ordered.select(*keys, "year", "amount", adjusted_price.alias("adjusted_price"))
+    rate = [F.col("value").alias("rate")] if with_rate else []
+    return ordered.select(*keys, "year", "amount", *rate, adjusted_price.alias("adjusted_price"))
 
 
 def adjust_yearly_rent(rents: DataFrame, rates: DataFrame) -> DataFrame:

@@ -11,8 +11,19 @@ BROADCAST_ROWS = 50_000
 _SALTS = 64
 
 
+def broadcast_copy(table: DataFrame, row_weight: int = 1) -> DataFrame | None:
+    """Compute a table and return it ready for broadcast, or None if it has too many rows.
+
+    A row that holds a long array counts as ``row_weight`` ordinary ones.
+    """
+    spark = table.sparkSession
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS))) // row_weight
+    found = table.limit(limit + 1).toArrow()
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows <= limit else None
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_weight: int = 1
 ) -> DataFrame:
     """An inner or left join that never sends all rows of one key to one task.
 
@@ -20,11 +31,9 @@ def join_lookup(
     are not shuffled at all. Otherwise the join is salted: the lookup is repeated, and each
     partition of ``rows`` meets one of the copies.
     """
-    spark = lookup.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    found = lookup.limit(limit + 1).toArrow()
-    if found.num_rows <= limit:
-        return rows.join(F.broadcast(spark.createDataFrame(found)), list(keys), how)
+    small = broadcast_copy(lookup, row_weight)
+    if small is not None:
+        return rows.join(small, list(keys), how)
 
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)

@@ -8,22 +8,24 @@
 on its own, straight from the raw tables, by the function of the same name.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import FINISHED, HOMES, PLACE, RENT, STARTED
+from hearthstat.domain import CRISIS, FINISHED, HOMES, PANDEMIC, PLACE, RENT, STARTED
 from hearthstat.operators.annual import annual_homes, settle_years
 from hearthstat.operators.construction import before_after_means, compare_flows
 from hearthstat.operators.correlation import correlate_by_position
 from hearthstat.operators.events import label_periods
+from hearthstat.operators.groups import LargeKeys
 from hearthstat.operators.inflation import adjust_for_inflation, year_end_rates
-from hearthstat.operators.panels import present, union_all
+from hearthstat.operators.panels import present, stack, union_all
 from hearthstat.plans import silver
-from hearthstat.plans.series import read_annual_rent, read_recent_homes, read_yearly
-from hearthstat.sources.inputs import read_input
-from hearthstat.sources.lake import Lake
+from hearthstat.plans.series import read_annual_rent, read_homes_and_rent, read_yearly
+from hearthstat.sources.inputs import read_input, read_panels
+from hearthstat.sources.lake import Lake, run_together
 
 _PLACE = "area string, sub_area string"
 TABLES = {
@@ -62,6 +64,16 @@ def homes_before_after_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
     return before_after_means(annual_homes(read_input(spark, data_dir, "homes_finished")))
 
 
+def homes_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question 1: every annual total of homes started and finished, marked with its year's event.
+
+    ``label`` is 'crisis', 'pandemic' or null. A year whose totals disagree has a row for each.
+    """
+    homes = annual_homes(stack(read_panels(spark, data_dir, *HOMES)), ["dataset", *PLACE])
+    labelled = label_periods(homes.where(present("year")).drop("reported"), [CRISIS, PANDEMIC])
+    return labelled.withColumnRenamed("labels", "label")
+
+
 def rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: every annual rent, marked with the events of its year.
 
@@ -75,8 +87,8 @@ def supply_rent_correlation_by_position(spark: SparkSession, data_dir: str) -> D
 
     One row per place that has both series. ``r`` is null if either side of the pairs is constant.
     """
-    homes = read_recent_homes(spark, data_dir)
-    return correlate_by_position(homes, read_annual_rent(spark, data_dir))
+    homes, rents, large = read_homes_and_rent(spark, data_dir)
+    return correlate_by_position(homes, rents, large=large)
 
 
 def year_end_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +128,27 @@ def build(lake: Lake) -> None:
     """Store all gold tables from the lake's silver tables."""
     rent, started, finished, index = (silver.read(lake, name) for name in silver.TABLES)
     flows = settle_years({STARTED: started, FINISHED: finished})
-    builders = {
-        "homes_started_vs_finished": partial(compare_flows, flows),
-        "homes_before_after_crisis": partial(before_after_means, finished),
-        "rent_timeline": partial(_timeline, rent),
-        "supply_rent_correlation_by_position": partial(correlate_by_position, finished, rent),
-        "year_end_inflation": partial(year_end_rates, index),
-        "inflation_adjusted_rent": partial(adjust_for_inflation, rent, index),
-    }
-    lake.store({f"gold/{name}": builder for name, builder in builders.items()})
+
+    def store(**builders: Callable[[], DataFrame]) -> None:
+        lake.store({f"gold/{name}": builder for name, builder in builders.items()})
+
+    def store_plain_tables() -> None:
+        store(
+            homes_started_vs_finished=partial(compare_flows, flows),
+            homes_before_after_crisis=partial(before_after_means, finished),
+            rent_timeline=partial(_timeline, rent),
+            year_end_inflation=partial(year_end_rates, index),
+        )
+
+    def store_ordered_tables() -> None:
+        large = LargeKeys.of(union_all([rent, finished]).select(*PLACE), PLACE)
+        correlate = partial(correlate_by_position, finished, rent, large=large)
+        store(
+            supply_rent_correlation_by_position=correlate,
+            inflation_adjusted_rent=partial(adjust_for_inflation, rent, index, large=large),
+        )
+
+    run_together(lake.spark, [store_ordered_tables, store_plain_tables])
 
 
 def read(lake: Lake, name: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """The yearly series that most reports start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthstat.domain import FIRST_YEAR
+from hearthstat.domain import FINISHED, PLACE, RENT
 from hearthstat.operators.annual import annual_homes, annual_rent, yearly_figures, yearly_rent
+from hearthstat.operators.groups import LargeKeys
 from hearthstat.operators.inflation import yearly_rates
+from hearthstat.operators.panels import is_annual, present, union_all
 from hearthstat.sources.inputs import read_input, read_panels
-from hearthstat.sources.scratch import pin
 
 
 def read_annual_rent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +15,17 @@ def read_annual_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_rent(read_input(spark, data_dir, "rent_prices"))
 
 
-def read_recent_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every annual total of finished homes in the years of the study, computed once."""
-    homes = annual_homes(read_input(spark, data_dir, "homes_finished"))
-    return pin(homes.where(F.col("year") >= FIRST_YEAR))
+def read_homes_and_rent(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, LargeKeys]:
+    """The annual finished homes and rents as in the silver layer, and the places with very many.
+
+    Places are sized by their raw annual rows, which takes neither parsing nor summing.
+    """
+    panels = read_panels(spark, data_dir, FINISHED, RENT)
+    annual_rows = union_all(panels.values()).where(is_annual() & present(*PLACE))
+    large = LargeKeys.of(annual_rows.select(*PLACE), PLACE)
+    return annual_homes(panels[FINISHED]), annual_rent(panels[RENT]), large
 
 
 def read_yearly(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:

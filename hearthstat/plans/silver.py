@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import FINISHED, HOMES, INDEX, MEASURES, PLACE, RENT, STARTED
 from hearthstat.operators.annual import annual_homes, annual_rent, monthly_index
-from hearthstat.operators.groups import sort_evenly
+from hearthstat.operators.groups import Groups, sort_evenly
 from hearthstat.operators.panels import stack
 from hearthstat.plans import bronze
 from hearthstat.sources.inputs import SCHEMAS, read_input, read_panels
@@ -91,7 +91,7 @@ def _refine(name: str, raw: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame
     if name == INDEX:
         return sort_evenly(monthly_index(raw), "year", "month")
     if name == RENT:
-        return sort_evenly(annual_rent(raw, keys), *keys, "year", "amount")
+        return Groups.of(annual_rent(raw, keys), keys).sorted_rows(["year", "amount"])
     return annual_homes(raw, keys, ordered=True)
 
 

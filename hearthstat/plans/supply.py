@@ -6,7 +6,7 @@ from hearthstat.domain import FINISHED, RENT
 from hearthstat.models.fixed_effects import two_way_effect
 from hearthstat.models.permutation import permutation_test
 from hearthstat.operators import correlation
-from hearthstat.plans.series import read_annual_rent, read_recent_homes, read_yearly
+from hearthstat.plans.series import read_homes_and_rent, read_yearly
 
 
 def align_series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def align_series_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the pairs behind the gold correlation. ``shift`` is 0 where both are of the same
     year.
     """
-    homes = read_recent_homes(spark, data_dir)
-    return correlation.align_by_position(homes, read_annual_rent(spark, data_dir))
+    homes, rents, large = read_homes_and_rent(spark, data_dir)
+    return correlation.align_by_position(homes, rents, large=large)
 
 
 def supply_rent_correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

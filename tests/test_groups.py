@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hearthstat.operators import groups
 from hearthstat.operators.groups import LARGE_GROUP_SETTING, Groups, sort_evenly
+from hearthstat.operators.lookups import BROADCAST_SETTING
 from hearthstat.sources.scratch import pin
 from tests.helpers import assert_rows, settings, table
 
@@ -63,10 +63,12 @@ def test_chained_steps_equal_plain_windows(rows, keys):
     assert_rows(result.select(*expected.columns), expected)
 
 
-def test_groups_beyond_the_listed_ones_take_the_plain_window(rows, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_LARGE_GROUPS", 1)
-    divided = Groups.of(rows, ["key"])
-    assert_rows(divided.large.select("key").distinct(), [("hot",)])
+@pytest.mark.parametrize("broadcast_rows", [1, 2])
+def test_all_large_groups_are_sliced_however_many_they_are(spark, rows, broadcast_rows):
+    with settings(spark, {BROADCAST_SETTING: str(broadcast_rows)}):
+        divided = Groups.of(rows, ["key"])
+    assert divided.few_large == (broadcast_rows == 2)
+    assert_rows(divided.large.select("key").distinct(), [("hot",), ("warm",)])
     number = F.row_number().over(Window.partitionBy("key").orderBy("value"))
     assert_rows(divided.row_number(["value"], "number").rows(), rows.withColumn("number", number))
 
