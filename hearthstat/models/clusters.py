@@ -1,8 +1,8 @@
 """Kinds of rental market: k-means on rent paths.
 
-One random start often ends in a poor optimum, and every start costs many passes over the data.
-Many starts are therefore tried on a small weighted summary (a lightweight coreset; Bachem, Lucic
-and Krause, 2018), and only the best is refined by Lloyd's algorithm over all places.
+One random start often ends in a poor optimum, so many are run side by side. They are seeded by
+k-means++ and improved by Lloyd's algorithm on all paths, and they share every pass over the data.
+``centres`` is an array of starts × clusters × steps, with NaN for a centre that is not yet placed.
 """
 
 from collections.abc import Iterator
@@ -17,29 +17,27 @@ from hearthstat.models.paths import as_matrix, sum_over_batches
 from hearthstat.sources.scratch import pin
 
 _SCHEMA = "area string, sub_area string, cluster int, distance double"
-_STARTS = 24
-_DRAWS_PER_CENTRE = 8
-_MAX_PASSES = 100
+_MAX_PASSES = 500
 # Clusters have settled once at most this share of places is nearer to another cluster's mean.
 _SETTLED = 0.01
 
 
-def cluster_paths(paths: DataFrame, clusters: int = 5, summary_size: int = 2000) -> DataFrame:
+def cluster_paths(paths: DataFrame, clusters: int = 5, starts: int = 32) -> DataFrame:
     """Each place's ``cluster``, and the ``distance`` of its path from that cluster's mean path.
 
     All clusters are used if there are that many different paths.
     """
     paths = pin(paths)
-    first = paths.first()
-    if first is None:
+    different = paths.select("path").distinct().take(clusters)
+    if not different:
         return paths.sparkSession.createDataFrame([], _SCHEMA)
-    summary = _summary(paths, len(first["path"]), summary_size)
-    centres, means = _refine(paths, _best_start(summary, clusters))
+    unplaced = np.full((starts, len(different), len(different[0]["path"])), np.nan)
+    centres, means = _best_start(paths, unplaced)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch["path"])
-            labels = _nearest(matrix, centres)
+            labels = _squared_distances(matrix, centres).argmin(axis=1)
             distances = np.linalg.norm(matrix - means[labels], axis=1)
             places = {name: batch[name] for name in PLACE}
             yield pa.record_batch({**places, "cluster": np.int32(labels), "distance": distances})
@@ -47,115 +45,88 @@ def cluster_paths(paths: DataFrame, clusters: int = 5, summary_size: int = 2000)
     return paths.mapInArrow(assign, _SCHEMA)
 
 
-def _summary(paths: DataFrame, width: int, size: int) -> DataFrame:
-    """Up to about ``size`` different paths, each weighted by the places that it stands for.
-
-    Common and far-out paths are more likely to be drawn. The draw is a hash of the path, so it
-    does not depend on how the rows are partitioned.
+def _best_start(paths: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run every start until it settles; return the cheapest one's centres and cluster means."""
+    earlier, settled = np.full_like(centres, np.nan), []
+    for number in range(_MAX_PASSES):
+        lacking = np.isnan(centres).any(axis=(1, 2))
+        if lacking.any():
+            centres[lacking] = _place_next_centre(paths, centres[lacking], number)
+            earlier[lacking] = np.nan
+            continue
+        means, moved, costs = _lloyd_pass(paths, centres, earlier)
+        done = moved <= _SETTLED
+        settled += zip(costs[done], earlier[done], centres[done], strict=True)
+        earlier, centres = centres[~done], means[~done]
+        if not len(centres):
+            # Rounding hides the order in which partitions happened to be added.
+            return min(settled, key=lambda outcome: float(f"{outcome[0]:.8e}"))[1:]
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
+
+
+def _place_next_centre(paths: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray:
+    """Give each start one more centre, drawn by its squared distance from those it has.
+
+    Every place runs an exponential race at that speed. Its luck is a hash of the place, so the
+    winner does not depend on how the rows are partitioned.
     """
+    lots = F.transform(
+        F.sequence(F.lit(1), F.lit(len(centres))),
+        lambda start: (F.pmod(F.xxhash64(start, F.lit(seed), *PLACE), 2**52) + 1) / 2**52,
+    )
 
-    def moments(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = as_matrix(batch["path"])
-        return np.stack([np.ones_like(matrix), matrix, matrix**2]).sum(axis=1)
-
-    counts, sums, squares = sum_over_batches(paths.select("path"), moments, (3, width))
-    mean = sums / counts
-    scatter = max(float((squares - sums * mean).sum()), 1e-12)
-
-    distinct = pin(paths.groupBy("path").agg(F.count("*").alias("places")))
-    places = F.col("places")
-    far_out = sum((F.col("path")[step] - float(mean[step])) ** 2 for step in range(width))
-    importance = (1 / distinct.count() + places / counts[0] + places * far_out / scatter) / 3
-    chance = F.least(size * importance, F.lit(1.0))
-    draw = F.pmod(F.xxhash64("path"), F.lit(2**53)) / 2**53
-    return distinct.where(draw < chance).select("path", (places / chance).alias("weight"))
-
-
-def _best_start(summary: DataFrame, clusters: int) -> np.ndarray:
-    """Run every start on its own copy of the summary, and return the cheapest one's centres."""
-
-    def run(copy: pa.Table) -> pa.Table:
-        start = copy["start"][0].as_py()
-        points = as_matrix(copy["path"].combine_chunks())
-        order = np.lexsort(points.T)
-        points, weights = points[order], copy["weight"].to_numpy()[order]
-        centres = _local_kmeans(points, weights, clusters, np.random.default_rng(start))
-        cost = weights @ _squared_distances(points, centres).min(axis=1)
-        return pa.table({"cost": [cost], "start": [start], "centres": [centres.tolist()]})
-
-    outcomes = (
-        summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, waits = as_matrix(batch["path"]), -np.log(as_matrix(batch["lots"])).T
+            gaps = np.array([_squared_distances(matrix, own).min(axis=1) for own in centres])
+            speeds = np.where(np.isfinite(gaps), gaps, 1.0)
+            times = np.divide(waits, speeds, out=np.full_like(waits, np.inf), where=speeds > 0)
+            first = batch["path"].take(times.argmin(axis=1))
+            starts = np.arange(len(centres))
+            yield pa.record_batch({"start": starts, "time": times.min(axis=1), "path": first})
+
+    winners = (
+        paths.select("path", lots.alias("lots"))
+        .mapInArrow(race, "start bigint, time double, path array<double>")
         .groupBy("start")
-        .applyInArrow(run, "cost double, start bigint, centres array<array<double>>")
+        .agg(F.min(F.struct("time", "path"))["path"])
     )
-    return np.array(outcomes.orderBy("cost", "start").first()["centres"])
-
-
-def _local_kmeans(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """One random start on the summary, improved until it settles. No cluster is left empty."""
-    centres = _spread_out_centres(points, weights, clusters, random)
-    labels = _nearest(points, centres)
-    for _ in range(_MAX_PASSES):
-        members = np.eye(len(centres))[labels] * weights[:, None]
-        means = members.T @ points / members.sum(axis=0)[:, None]
-        before, labels = labels, _nearest(points, means)
-        if len(np.unique(labels)) < len(centres):
-            break
-        centres = means
-        if weights[labels != before].sum() <= _SETTLED * weights.sum():
-            break
-    return centres
-
-
-def _spread_out_centres(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: each centre is the best of a few points drawn by their remaining cost."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = weights * _squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < clusters and costs.sum() > 0:
-        drawn = random.choice(len(points), _DRAWS_PER_CENTRE, p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * _squared_distances(points, points[drawn]).T)
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        costs = outcomes[best]
-    return points[chosen]
-
-
-def _refine(paths: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm over all places: the final centres, and the means of their members."""
-    means, _ = _lloyd_pass(paths, centres, centres)
-    for _ in range(_MAX_PASSES):
-        next_means, moved = _lloyd_pass(paths, means, centres)
-        if moved <= _SETTLED or np.isnan(next_means).any():
-            break
-        centres, means = means, next_means
-    return centres, means
+    placed = centres.copy()
+    for start, path in winners.collect():
+        placed[start, np.isnan(centres[start, :, 0]).argmax()] = path
+    return placed
 
 
 def _lloyd_pass(
     paths: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The mean path nearest each centre (NaN if none is), and the share that changed cluster."""
-    clusters, width = centres.shape
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step of every start, whose ``centres`` are the means of the ``earlier`` centres' members.
+
+    Returns the mean path nearest each centre (NaN if none is), the share of places that changed
+    cluster (all, without earlier centres), and the cost of the earlier clusters.
+    """
+    starts, clusters, width = centres.shape
+
+    def totals_of_start(matrix: np.ndarray, now: np.ndarray, before: np.ndarray) -> np.ndarray:
+        squares = _squared_distances(matrix, now)
+        labels, old_labels = squares.argmin(axis=1), _squared_distances(matrix, before).argmin(1)
+        moved = (labels != old_labels) | np.isnan(before).any()
+        costs = squares[np.arange(len(matrix)), old_labels]
+        terms = np.column_stack([np.ones(len(matrix)), moved, costs, matrix])
+        return np.eye(clusters)[labels].T @ terms
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         matrix = as_matrix(batch["path"])
-        labels = _nearest(matrix, centres)
-        moved = labels != _nearest(matrix, earlier)
-        return np.eye(clusters)[labels].T @ np.column_stack([np.ones(len(matrix)), moved, matrix])
+        return np.array([totals_of_start(matrix, *own) for own in zip(centres, earlier)])
 
-    sums = sum_over_batches(paths.select("path"), totals, (clusters, 2 + width))
-    members = np.where(sums[:, :1] > 0, sums[:, :1], np.nan)
-    return sums[:, 2:] / members, sums[:, 1].sum() / sums[:, 0].sum()
+    sums = sum_over_batches(paths.select("path"), totals, (starts, clusters, 3 + width))
+    places, moved, costs = sums[:, :, :3].sum(axis=1).T
+    members = np.where(sums[:, :, :1] > 0, sums[:, :, :1], np.nan)
+    return sums[:, :, 3:] / members, moved / places, costs
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point to each centre of one start; infinite to a centre that is not placed."""
     differences = points[:, None, :] - centres
-    return np.einsum("ijk,ijk->ij", differences, differences)
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(points, centres).argmin(axis=1)
+    squares = np.einsum("ijk,ijk->ij", differences, differences)
+    return np.where(np.isnan(squares), np.inf, squares)

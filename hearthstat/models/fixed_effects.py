@@ -2,8 +2,9 @@
 
 This is least squares with a constant for every place and every year. Subtracting each place's
 means removes the place constants, however many there are. What remains has one term per calendar
-year, and is solved exactly from its sums of products (the Frisch-Waugh-Lovell theorem), so one
-pass suffices even when places have different years.
+year, whose constants are solved exactly from their sums of products, even when places have
+different years. A second pass takes both kinds of constant out of homes and rent, and the effect
+is the slope between what is left of them (the Frisch-Waugh-Lovell theorem).
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.domain import FINISHED, FIRST_YEAR, PLACE, RENT
+from hearthstat.functions.years import calendar
 from hearthstat.operators.correlation import paired_years
+from hearthstat.operators.lookups import join_lookup
+from hearthstat.sources.scratch import pin
 
-# With less squared variation left in homes, absolutely or as a share, there is nothing to fit.
+# With no more squared variation than this left in homes, there is nothing to fit.
 _LEAST_VARIATION = 1e-6
-_LEAST_SHARE = 1e-12
+_VALUES = ["homes", "rent"]
 
 
 def two_way_effect(yearly: DataFrame, since: int = FIRST_YEAR) -> DataFrame:
@@ -26,64 +30,72 @@ def two_way_effect(yearly: DataFrame, since: int = FIRST_YEAR) -> DataFrame:
 
     ``effect`` is null if the place and year constants alone explain the homes.
     """
-    observations = F.collect_list(
-        F.struct("year", F.log1p(FINISHED).alias("homes"), F.ln(RENT).alias("rent"))
-    )
-    places = (
+    observations = pin(
         paired_years(yearly, since)
         .where(F.col(FINISHED) >= 0)
-        .groupBy(*PLACE)
-        .agg(*(observations[name].alias(name) for name in ("year", "homes", "rent")))
+        .select(*PLACE, "year", F.log1p(FINISHED).alias("homes"), F.ln(RENT).alias("rent"))
     )
+    homes, rent = (F.col(name) - F.col(f"{name}_of_year") for name in _VALUES)
+    n = F.count("*")
+    variation = F.sum("variation")
     return (
-        places.mapInPandas(_partial_sums, "area string, left string, right string, total double")
-        .groupBy("area", "left", "right")
-        .agg(F.sum("total").alias("total"))
+        join_lookup(observations, _year_constants(observations), ["area", "year"])
+        .groupBy(*PLACE)
+        .agg(
+            n.alias("n"),
+            (n * F.var_pop(homes)).alias("variation"),
+            (n * F.covar_pop(homes, rent)).alias("covariation"),
+        )
         .groupBy("area")
-        .applyInPandas(_solve, "area string, n bigint, places bigint, effect double")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("places"),
+            F.when(variation > _LEAST_VARIATION, F.sum("covariation") / variation).alias("effect"),
+        )
     )
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for area, places in batch.groupby("area"):
-            sums = _within_place_products(places).rename_axis(index="left").reset_index()
-            yield sums.melt("left", var_name="right", value_name="total").assign(area=area)
+def _year_constants(observations: DataFrame) -> DataFrame:
+    """Per level and year, the constants of homes and of rent beside those of the places."""
+    years = np.array(calendar(observations))
 
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for area, places in batch.groupby("area"):
+                sums = _normal_equations(places, years)
+                row, column = np.nonzero((sums != 0) | np.eye(*sums.shape, dtype=bool))
+                cells = {"row": row, "column": column, "total": sums[row, column]}
+                yield pd.DataFrame({"area": area, **cells})
 
-def _within_place_products(places: pd.DataFrame) -> pd.DataFrame:
-    """Sums of products of the year indicators, homes and rent, each less its place's mean.
-
-    The numbers of observations and places ride along on the diagonal.
-    """
-    sizes = places["year"].map(len).to_numpy()
-    place = np.repeat(np.arange(len(places)), sizes)
-    years, year = np.unique(np.concatenate(places["year"].to_numpy()), return_inverse=True)
-    values = [np.concatenate(places[name].to_numpy()) for name in ("homes", "rent")]
-    terms = np.column_stack([np.eye(len(years))[year], *values])
-    terms -= (np.add.reduceat(terms, sizes.cumsum() - sizes) / sizes[:, None])[place]
+    def solve(cells: pd.DataFrame) -> pd.DataFrame:
+        sums = np.zeros((len(years), len(years) + len(_VALUES)))
+        sums[cells["row"], cells["column"]] = cells["total"]
+        homes, rent = np.linalg.lstsq(*np.hsplit(sums, [len(years)]), rcond=1e-13)[0].T
+        constants = {"year": years, "homes_of_year": homes, "rent_of_year": rent}
+        return pd.DataFrame({"area": cells["area"].iloc[0], **constants})
 
-    products = np.pad(terms.T @ terms, (0, 2))
-    products[-2, -2], products[-1, -1] = len(terms), len(places)
-    names = [*map(str, years), "homes", "rent", "n", "places"]
-    return pd.DataFrame(products, index=names, columns=names)
+    series = F.collect_list(F.struct("year", *_VALUES))
+    return (
+        observations.groupBy(*PLACE)
+        .agg(*(series[name].alias(name) for name in ("year", *_VALUES)))
+        .mapInPandas(partial_sums, "area string, row int, column int, total double")
+        .groupBy("area", "row", "column")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("area")
+        .applyInPandas(solve, "area string, year int, homes_of_year double, rent_of_year double")
+    )
 
 
-def _solve(sums: pd.DataFrame) -> pd.DataFrame:
-    """One level's result from its sums, which form a square with a side of years plus four."""
-    # Two years that never met in one batch have no sum yet.
-    products = sums.pivot(index="left", columns="right", values="total").fillna(0.0)
-    values = ["homes", "rent"]
-    years = products.index.difference([*values, "n", "places"])
-    by_year = products.loc[years, values].to_numpy()
-    year_effects = np.linalg.lstsq(products.loc[years, years], by_year, rcond=1e-13)[0]
-    variation, covariation = products.loc["homes", values] - by_year[:, 0] @ year_effects
-    varies = variation > max(_LEAST_VARIATION, _LEAST_SHARE * products.loc["homes", "homes"])
-    return pd.DataFrame(
-        {
-            "area": [sums["area"].iloc[0]],
-            "n": [int(products.loc["n", "n"])],
-            "places": [int(products.loc["places", "places"])],
-            "effect": [covariation / variation if varies else None],
-        }
-    )
+def _normal_equations(places: pd.DataFrame, years: np.ndarray) -> np.ndarray:
+    """Sums of each year's indicator times the indicators, homes and rent, all less place means."""
+    sizes = places["year"].map(len).to_numpy()
+    place = np.repeat(np.arange(len(places)), sizes)
+    year = np.searchsorted(years, np.concatenate(places["year"].to_numpy()))
+    has_year = np.zeros((len(places), len(years)))
+    has_year[place, year] = 1
+    sums = [np.diag(has_year.sum(axis=0)) - has_year.T @ (has_year / sizes[:, None])]
+    for name in _VALUES:
+        values = np.concatenate(places[name].to_numpy())
+        deviations = values - (np.bincount(place, values) / sizes)[place]
+        sums.append(np.bincount(year, deviations, len(years)))
+    return np.column_stack(sums)

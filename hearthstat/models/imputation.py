@@ -27,8 +27,11 @@ _PRIOR_PLACES = 20
 
 # A rent this many times away from its place's median is taken for a misprint and not learned from.
 _MISPRINT_FACTOR = 5.0
-_MAX_PASSES = 25
-_SETTLED = 1e-3
+_MAX_PASSES = 1000
+# The model has settled once a pass moves no mean log rent by more than the first figure, and the
+# variance in no direction by more than the second, as a share of itself.
+_MEAN_SETTLED = 1e-3
+_VARIANCE_SETTLED = 0.02
 
 
 def estimate_missing_rents(
@@ -41,7 +44,7 @@ def estimate_missing_rents(
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            expected, _ = _expect(as_matrix(batch["log_rents"]), mean, covariance)
+            expected, _ = fill_in(as_matrix(batch["log_rents"]), mean, covariance)
             yield batch.append_column("expected", as_vectors(expected))
 
     filled = places.mapInArrow(fill, f"{places.schema.toDDL()}, expected array<double>")
@@ -53,37 +56,18 @@ def estimate_missing_rents(
     )
 
 
-def _learn(places: DataFrame, years: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of log rents, with one pass over the places for each step."""
+def prior_covariance(years: int, trend_variance: float = 0.0) -> np.ndarray:
+    """How log rents are assumed to vary before any data is seen, if wanted with a trend each."""
     steps = np.arange(years)
-    prior = (
+    return (
         _LEVEL_VARIANCE
+        + trend_variance * np.outer(steps, steps)
         + _STEP_VARIANCE * np.minimum.outer(steps, steps)
         + _NOISE_VARIANCE * np.eye(years)
     )
-    mean, covariance = np.zeros(years), prior
-    for _ in range(_MAX_PASSES):
-        expected_moments = partial(_expected_moments, mean=mean, covariance=covariance)
-        moments = sum_over_batches(places, expected_moments, (1 + years, 1 + years))
-        count, before = moments[0, 0], mean
-        mean = moments[0, 1:] / max(count, 1)
-        scatter = moments[1:, 1:] - count * np.outer(mean, mean)
-        covariance = (scatter + _PRIOR_PLACES * prior) / (count + _PRIOR_PLACES)
-        if np.abs(mean - before).max() < _SETTLED:
-            break
-    return mean, covariance
 
 
-def _expected_moments(
-    batch: pa.RecordBatch, mean: np.ndarray, covariance: np.ndarray
-) -> np.ndarray:
-    """The expected sums of products of (1, log rents) over a batch of places."""
-    expected, uncertainty = _expect(as_matrix(batch["log_rents"]), mean, covariance)
-    terms = np.column_stack([np.ones(len(expected)), expected])
-    return terms.T @ terms + np.pad(uncertainty, (1, 0))
-
-
-def _expect(
+def fill_in(
     log_rents: np.ndarray, mean: np.ndarray, covariance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows with their unknown values filled in, and the summed covariance of those values."""
@@ -98,3 +82,30 @@ def _expect(
     spread = np.linalg.inv(np.where(unknown_pairs, precision, np.eye(len(mean)))) * unknown_pairs
     filling = np.einsum("ijk,ik->ij", spread, deviations @ precision)
     return mean + deviations - filling, spread.sum(axis=0)
+
+
+def _learn(places: DataFrame, years: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of log rents, with one pass over the places for each step."""
+    prior = prior_covariance(years)
+    mean, covariance = np.zeros(years), prior
+    for _ in range(_MAX_PASSES):
+        expected_moments = partial(_expected_moments, mean=mean, covariance=covariance)
+        moments = sum_over_batches(places, expected_moments, (1 + years, 1 + years))
+        count, old_mean, old_covariance = moments[0, 0], mean, covariance
+        mean = moments[0, 1:] / max(count, 1)
+        scatter = moments[1:, 1:] - count * np.outer(mean, mean)
+        covariance = (scatter + _PRIOR_PLACES * prior) / (count + _PRIOR_PLACES)
+        stretches = np.linalg.eigvals(np.linalg.solve(old_covariance, covariance))
+        mean_settled = np.abs(mean - old_mean).max() < _MEAN_SETTLED
+        if mean_settled and np.abs(stretches - 1).max() < _VARIANCE_SETTLED:
+            return mean, covariance
+    raise ArithmeticError(f"The model of rents did not settle in {_MAX_PASSES} passes")
+
+
+def _expected_moments(
+    batch: pa.RecordBatch, mean: np.ndarray, covariance: np.ndarray
+) -> np.ndarray:
+    """The expected sums of products of (1, log rents) over a batch of places."""
+    expected, uncertainty = fill_in(as_matrix(batch["log_rents"]), mean, covariance)
+    terms = np.column_stack([np.ones(len(expected)), expected])
+    return terms.T @ terms + np.pad(uncertainty, (1, 0))

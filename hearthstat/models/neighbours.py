@@ -1,61 +1,167 @@
 """Places whose rents moved alike: approximate nearest neighbours among rent paths.
 
-The places of a level are sorted along a randomly turned Z-order curve, which tends to keep close
-paths together (Zhang, Li and Jestes, 2012). The order is cut into blocks of a fixed size, and
-neighbours are found exactly within each block. The work per curve is thus linear in the number
-of places, even if many of them share one path. Curves are added until hardly any neighbour has
-been met only once, which means that hardly any has been missed (Good, 1953).
+The places of a level are sorted along a few randomly turned Z-order curves, which tend to keep
+close paths together (Zhang, Li and Jestes, 2012). Each order is cut into blocks of a fixed size,
+and neighbours are found exactly within each block. That work is linear in the number of places,
+even if many of them share one path.
+
+The blocks of one curve then stay as the places' *homes*. A neighbour's neighbour is likely to be
+a neighbour (Dong, Charikar and Li, 2011), so a place visits the homes of those that it has not yet
+searched. A place without such leads takes no further part. The search ends when an exact check of
+some places against all others finds that enough true neighbours are known.
 """
 
-import logging
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.domain import PLACE
 from hearthstat.functions.numbers import quotient
-from hearthstat.models.paths import as_matrix
+from hearthstat.models.paths import as_matrix, sum_over_batches
 from hearthstat.operators.groups import Groups
 from hearthstat.sources.scratch import pin
 
-_LOG = logging.getLogger(__name__)
-
 _PAIRS = "area string, sub_area string, peer string, distance double"
-_CURVES_PER_PASS = 6
-_MAX_PASSES = 50
+_CURVES_PER_PASS = 3
+_CHECKED_PLACES = 400
+_VISITORS_AT_A_TIME = 1024
+_MAX_PASSES = 100
 
 
 def nearest_paths(
-    paths: DataFrame, peers: int = 5, block_size: int = 1024, met_once: float = 0.06
+    paths: DataFrame, peers: int = 5, block_size: int = 2048, min_recall: float = 0.96
 ) -> DataFrame:
     """Each place's nearest other places in its level, by ``position``, with true distances.
 
-    The search ends when at most the share ``met_once`` of the result was found along only one
-    curve; the share of true neighbours missed is then smaller still.
+    At least ``min_recall`` of the checked places' peers are among their true nearest.
     """
     paths = pin(paths)
+    for best in islice(_ever_better(paths, peers, block_size), _MAX_PASSES):
+        if _recall(paths, best, peers) >= min_recall:
+            return best.select(*PLACE, "position", "peer", "distance")
+    raise ArithmeticError(f"The search for similar places did not settle in {_MAX_PASSES} passes")
+
+
+def _ever_better(paths: DataFrame, peers: int, block_size: int) -> Iterator[DataFrame]:
+    """The best peers known after each pass. When all leads are used up, new curves give more."""
     centre, scale = _centre_and_scale(paths)
-    nearest_first = Window.partitionBy(*PLACE).orderBy("distance", "peer")
     best = None
-    for seed in range(_MAX_PASSES):
-        blocks = _blocks(pin(_along_curves(paths, centre, scale, seed)), block_size)
-        found = _search_blocks(blocks, peers).withColumn("meetings", F.lit(1))
-        candidates = found if best is None else found.unionByName(best.drop("position"))
-        best = pin(
-            candidates.repartition(*PLACE)
-            .groupBy(*PLACE, "peer")
-            .agg(F.min("distance").alias("distance"), F.sum("meetings").alias("meetings"))
-            .withColumn("position", F.row_number().over(nearest_first))
-            .where(F.col("position") <= peers)
+    for seed in count():
+        blocks = pin(_blocks(pin(_along_curves(paths, centre, scale, seed)), block_size))
+        found = blocks.groupBy("area", "curve", "block").applyInArrow(
+            lambda block: _search(block, block, peers), _PAIRS
         )
-        if _share_met_once(best) <= met_once:
-            break
-    else:
-        _LOG.warning("The search for similar places had not settled after %d passes", _MAX_PASSES)
-    return best.select(*PLACE, "position", "peer", "distance")
+        yield (best := _keep_nearest(found, best, peers))
+
+        homes = blocks.where(F.col("curve") == 0).drop("curve")
+        visited = homes.select(*PLACE, "block")
+        while not (visits := pin(_leads(best, homes).subtract(visited))).isEmpty():
+            yield (best := _keep_nearest(_visit(visits, homes, best, peers), best, peers))
+            visited = visited.union(visits)
+
+
+def _keep_nearest(found: DataFrame, best: DataFrame | None, peers: int) -> DataFrame:
+    candidates = found if best is None else found.unionByName(best.drop("position"))
+    nearest_first = Window.partitionBy(*PLACE).orderBy("distance", "peer")
+    return pin(
+        candidates.repartition(*PLACE)
+        .groupBy(*PLACE, "peer")
+        .agg(F.min("distance").alias("distance"))
+        .withColumn("position", F.row_number().over(nearest_first))
+        .where(F.col("position") <= peers)
+    )
+
+
+def _leads(best: DataFrame, homes: DataFrame) -> DataFrame:
+    """(area, sub_area, block) for the homes of each place's peers, and of their peers."""
+
+    def of_peers(blocks: DataFrame) -> DataFrame:
+        joined = best.join(blocks.withColumnRenamed("sub_area", "peer"), ["area", "peer"])
+        return joined.select(*PLACE, "block")
+
+    near = pin(of_peers(homes.drop("path")).distinct())
+    return near.union(of_peers(near))
+
+
+def _visit(visits: DataFrame, homes: DataFrame, best: DataFrame, peers: int) -> DataFrame:
+    """The residents of the visited blocks that are nearer than a visitor's farthest peer.
+
+    A much-visited block receives its visitors in several parties, each in a task of its own.
+    """
+    reach = best.groupBy(*PLACE).agg(F.max("distance").alias("reach"))
+    # Nothing can be nearer than an identical path.
+    seekers = homes.drop("block").join(reach.where(F.col("reach") > 0), list(PLACE))
+    parties = F.ceil(F.count("*") / (16 * _VISITORS_AT_A_TIME)).alias("parties")
+    sizes = pin(visits.groupBy("area", "block").agg(parties))
+    visitors = (
+        visits.join(sizes, ["area", "block"])
+        .join(seekers, list(PLACE))
+        .withColumn("party", F.pmod(F.xxhash64("sub_area"), F.col("parties")))
+    )
+    residents = homes.join(sizes, ["area", "block"]).withColumn(
+        "party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    )
+    # Fresh column names keep apart two sides that come from the same table.
+    guests, hosts = (
+        side.toDF(*side.columns).groupBy("area", "block", "party") for side in (visitors, residents)
+    )
+    return guests.cogroup(hosts).applyInArrow(lambda a, b: _search(a, b, peers), _PAIRS)
+
+
+def _search(visitors: pa.Table, block: pa.Table, peers: int) -> pa.Table:
+    """Each visitor's nearest other places in a block, within its ``reach`` if it has one."""
+    block = block.sort_by("sub_area")
+    seeking, points = (as_matrix(side["path"].combine_chunks()) for side in (visitors, block))
+    seeking = seeking.reshape(-1, points.shape[1])
+    # One more is taken, since a place may meet itself.
+    wanted = min(peers + 1, len(points))
+    middle = points.mean(axis=0)
+    centred = points - middle
+    nearest = np.empty((len(seeking), wanted), int)
+    for start in range(0, len(seeking), _VISITORS_AT_A_TIME):
+        some = slice(start, start + _VISITORS_AT_A_TIME)
+        # Squared distances, less a term that is the same along each row.
+        remoteness = (centred**2).sum(axis=1) - 2 * (seeking[some] - middle) @ centred.T
+        nearest[some] = remoteness.argpartition(wanted - 1, axis=1)[:, :wanted]
+
+    place, peer = np.repeat(np.arange(len(seeking)), wanted), nearest.ravel()
+    distances = np.linalg.norm(seeking[place] - points[peer], axis=1)
+    if "reach" in visitors.column_names:
+        nearer = distances < visitors["reach"].to_numpy()[place]
+        place, peer, distances = place[nearer], peer[nearer], distances[nearer]
+    places = {name: visitors[name].take(place) for name in PLACE}
+    pairs = pa.table({**places, "peer": block["sub_area"].take(peer), "distance": distances})
+    return pairs.filter(pc.not_equal(pairs["sub_area"], pairs["peer"]))
+
+
+def _recall(paths: DataFrame, best: DataFrame, peers: int) -> float:
+    """The share of true neighbours among the peers of a fixed number of places, by brute force."""
+    chosen = paths.orderBy(F.xxhash64(*PLACE), *PLACE).limit(_CHECKED_PLACES)
+    checked = (
+        best.join(F.broadcast(chosen), list(PLACE))
+        .groupBy(*PLACE, "path")
+        .agg(F.collect_list("distance").alias("distances"))
+        .collect()
+    )
+
+    def count_nearer(batch: pa.RecordBatch) -> np.ndarray:
+        points, counts = as_matrix(batch["path"]), np.zeros((len(checked), peers))
+        levels = batch.select(["area"]).to_pandas().groupby("area").indices
+        for row, (area, _, path, distances) in enumerate(checked):
+            true = np.linalg.norm(points[levels.get(area, [])] - path, axis=1)
+            counts[row, : len(distances)] = (true[:, None] * (1 + 1e-12) < distances).sum(axis=0)
+        return counts
+
+    if not checked:
+        return 1.0
+    nearer = sum_over_batches(paths, count_nearer, (len(checked), peers))
+    # The place itself is one of those that are nearer than its peer.
+    return 1 - (nearer > peers).sum() / sum(len(place["distances"]) for place in checked)
 
 
 def _centre_and_scale(paths: DataFrame) -> tuple[np.ndarray, float]:
@@ -106,33 +212,3 @@ def _blocks(located: DataFrame, size: int) -> DataFrame:
     )
     block = quotient(F.least(F.col("number") - 1, F.col("places") - size // 2), F.lit(size))
     return ordered.select(*PLACE, "path", "curve", block.alias("block"))
-
-
-def _search_blocks(blocks: DataFrame, peers: int) -> DataFrame:
-    """Each place's nearest ``peers`` within each of its blocks."""
-
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("sub_area")
-        points = as_matrix(block["path"].combine_chunks())
-        wanted = min(peers, len(points) - 1)
-        centred = points - points.mean(axis=0)
-        # Squared distances, less a term that is the same along each row.
-        remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-        np.fill_diagonal(remoteness, np.inf)
-        place = np.repeat(np.arange(len(points)), wanted)
-        peer = remoteness.argpartition(wanted, axis=1)[:, :wanted].ravel()
-        return pa.table(
-            {
-                **{name: block[name].take(place) for name in PLACE},
-                "peer": block["sub_area"].take(peer),
-                "distance": np.linalg.norm(points[place] - points[peer], axis=1),
-            }
-        )
-
-    return blocks.groupBy("area", "curve", "block").applyInArrow(search, _PAIRS)
-
-
-def _share_met_once(best: DataFrame) -> float:
-    # Nothing can be nearer than an identical path, however seldom it was met.
-    doubtful = (F.col("meetings") == 1) & (F.col("distance") > 0)
-    return best.agg(F.avg(doubtful.cast("double"))).first()[0] or 0.0

@@ -28,7 +28,8 @@ def rent_paths(rents: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR)
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each. Nulls become NaN."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

@@ -1,8 +1,6 @@
 """A permutation test of each place's correlation between finished homes and rent."""
 
-import math
 from collections.abc import Iterator
-from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +21,8 @@ def permutation_test(
 ) -> DataFrame:
     """Per place: ``r``, and as ``p_value`` the share of reorderings of its rents that reach |r|.
 
-    A short series is tried in every order, a longer one in ``draws`` seeded random orders. The
-    default leaves a standard error of at most 0.012.
+    Every series is tried in ``draws`` seeded random orders. The default leaves a standard error of
+    at most 0.012.
     """
     in_year_order = F.array_sort(F.collect_list(F.struct("year", FINISHED, RENT)))
     places = (
@@ -53,8 +51,6 @@ def permutation_test(
 
 def _orders(length: int, draws: int) -> np.ndarray:
     """One order per row, starting with the observed one, which keeps a p-value above zero."""
-    if math.factorial(length) <= draws:
-        return np.array(list(permutations(range(length))))
     orders = np.tile(np.arange(length), (draws, 1))
     orders[1:] = np.random.default_rng(length).permuted(orders[1:], axis=1)
     return orders
@@ -70,5 +66,6 @@ def _p_values(homes: np.ndarray, rents: np.ndarray, orders: np.ndarray) -> pa.Ar
 
 def _standardised(rows: np.ndarray) -> np.ndarray:
     """Rows of mean 0 and length 1, whose dot products are correlations."""
-    centred = rows - rows.mean(axis=1, keepdims=True)
+    scaled = rows / np.abs(rows).max(axis=1, keepdims=True)
+    centred = scaled - scaled.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)

@@ -1,168 +1,268 @@
 """What a capped place's rents would have been without the cap: a synthetic control.
 
-The control is a blend of *donors*, the never-capped places of the same level. Its weights sum to
-one and minimise the mismatch with the place's rents and home building before the cap, plus a
-penalty on their squares; they may be negative (Doudchenko and Imbens, 2016). Such a blend depends
-on the donors only through their sums of products. Every capped place can therefore draw on all
-donors, and no pairs of places are ever formed.
-
-For the placebo test each donor is treated as if it had been capped and is blended from the other
-donors. The p-value is the share of places whose mean gap is at least that of the capped place.
+The control is a blend of *donors*: all never-capped places of the same level that have a rent. Its
+weights sum to one and minimise the mismatch with all of the place's rents before the cap and with
+its home building, plus a penalty on their squares; they may be negative (Doudchenko and Imbens,
+2016). Such a blend depends on the donors only through their sums of products. Every capped place
+can therefore draw on all donors, and no pairs of places are ever formed.
+
+A donor's missing rents, and any misprints, are first filled in from the common course of rents
+and from its own level and trend. A place's *profile* is its home building before the cap, followed
+by its log rent in each year of the calendar.
+
+For the placebo test each donor is treated as if it had been capped in the same years, and is
+blended from the other donors. Only rents that were really published are matched or compared.
 """
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.domain import FINISHED, PLACE, RENT
-from hearthstat.functions.years import long_year, values_by_year
-from hearthstat.models.paths import as_matrix, as_vectors
-from hearthstat.operators.events import cap_cohorts
+from hearthstat.domain import FINISHED, PLACE, RENT, RENT_CAP
+from hearthstat.functions.years import calendar, values_by_year
+from hearthstat.models.imputation import fill_in, prior_covariance
+from hearthstat.models.paths import as_matrix, as_vectors, sum_over_batches
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.lookups import join_lookup
+from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import pin
 
-YEARS_MATCHED = 6
-YEARS_ESTIMATED = 4
+# Every row is fitted with a matrix of years × years.
+MAX_YEARS = 200
 
-# A place's profile is its home building before the cap, then its log rent in each year from
-# YEARS_MATCHED before the cap on. Building is scaled down to weigh about as much as one rent.
+# Building is scaled down to weigh about as much as one rent.
 _BUILDING_SCALE = 0.02
-_MATCHED = 1 + YEARS_MATCHED
-_WIDTH = _MATCHED + YEARS_ESTIMATED
+_TREND_VARIANCE = 0.02**2
 _PENALTY = 0.005
+_CELLS_AT_A_TIME = 2_000_000
 _COHORT = ["area", "cap_year"]
 
 
 def synthetic_controls(yearly: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per capped place and year around its cap.
+    """One row for every rent of every capped place.
 
-    ``yearly`` has the columns ``rent`` and ``finished``. ``effect`` is the rent divided by the
-    ``synthetic_rent``. These repeat on all rows of a place: the number of ``donors``;
-    ``match_error``, the root mean square gap in ln(rent) before the cap; ``mean_effect``, the
-    geometric mean effect from the cap on; and that effect's placebo ``p_value``. Estimates are
-    null for a place without earlier rents or donors, and in years that few donors report.
+    ``yearly`` has the columns ``rent`` and ``finished``. ``in_force`` says whether any of the
+    place's caps covers the year, and ``effect`` is the rent divided by the ``synthetic_rent``.
+    These repeat on all rows of a place: the number of ``donors``; ``match_error``, the root mean
+    square gap in ln(rent) before the first cap; ``mean_effect``, the geometric mean effect over
+    the years in force; the number of donors that could serve as ``placebos``; and the ``p_value``,
+    the share of those and the place itself whose mean gap is at least as large. Estimates are null
+    for a place without earlier rents or donors, and in a year in which no donor has a rent.
     """
-    gaps = F.zip_with("profile", "synthetic", lambda actual, synthetic: actual - synthetic)
-    gaps_before, gaps_after = F.slice(gaps, 2, YEARS_MATCHED), F.slice(gaps, _MATCHED + 1, _WIDTH)
+    members, years = _cohort_members(yearly, events)
+    gaps = F.zip_with("log_rents", "synthetic", lambda actual, synthetic: actual - synthetic)
+    before = F.filter(gaps, lambda _, at: F.get(years, at) < F.col("cap_year"))
+    in_force = F.filter(gaps, lambda _, at: F.array_contains("spell", F.get(years, at)))
     fitted = pin(
-        _fit_blends(_cohort_members(yearly, events))
-        .drop("tilt")
-        .withColumn("match_error", F.sqrt(_mean(F.transform(gaps_before, lambda gap: gap * gap))))
-        .withColumn("mean_gap", _mean(gaps_after))
+        _fit_blends(members, years)
+        .withColumn("spell", F.explode("spells"))
+        .withColumn("match_error", F.sqrt(_mean(F.transform(before, lambda gap: gap * gap))))
+        .withColumn("mean_gap", _mean(in_force))
+        .where(F.col("is_capped") | present("mean_gap"))
         .withColumn("gap_size", F.coalesce(F.abs("mean_gap"), F.lit(float("inf"))))
+        .withColumn("spell", F.array_join("spell", ","))
+        .withColumn("synthetic", F.when(F.col("is_capped"), F.map_from_arrays(years, "synthetic")))
+        .drop("spells", "log_rents", "profile", "tilt")
     )
     capped = (
-        Groups.of(fitted, _COHORT)
+        Groups.of(fitted, [*_COHORT, "spell"])
+        .totals(placebos=F.count_if(~F.col("is_capped")))
         .rank("gap_size", "places_below", "places_level")
         .where(F.col("is_capped"))
         .rank("gap_size", "capped_below", "capped_level")
         .rows()
     )
-    donors, step = F.col("donors"), F.col("step")
-    placebos_as_large = donors - (F.col("places_below") - F.col("capped_below"))
-    p_value = F.when(F.col("mean_gap").isNotNull(), (1 + placebos_as_large) / (1 + donors))
-    return capped.withColumn("step", F.explode(F.lit(list(range(1, _WIDTH))))).select(
+    placebos, year = F.col("placebos"), F.col("year").cast("int")
+    placebos_as_large = placebos - (F.col("places_below") - F.col("capped_below"))
+    p_value = F.when(present("mean_gap"), (1 + placebos_as_large) / (1 + placebos))
+    synthetic = F.col("synthetic")[year]
+    rents = capped.select("*", F.explode("rents").alias("year", "rent")).where(present("rent"))
+    return rents.select(
         *PLACE,
         "cap_year",
-        F.try_add("cap_year", step - _MATCHED).alias("year"),
-        F.get("rents", step - 1).alias("rent"),
-        F.exp(F.get("synthetic", step)).alias("synthetic_rent"),
-        F.exp(F.get(gaps, step)).alias("effect"),
-        donors,
+        year,
+        _is_covered(year).alias("in_force"),
+        "rent",
+        F.exp(synthetic).alias("synthetic_rent"),
+        F.exp(F.ln("rent") - synthetic).alias("effect"),
+        "donors",
         "match_error",
         F.exp("mean_gap").alias("mean_effect"),
+        placebos,
         p_value.alias("p_value"),
     )
 
 
 def blend_weights(yearly: DataFrame, events: DataFrame, area: str, sub_area: str) -> DataFrame:
-    """The ``weight`` of every donor in the synthetic control of one capped place."""
-    members = _cohort_members(yearly.where(F.col("area") == area), events)
+    """Every donor's ``weight`` in the control of one capped place, and its completed ``rents``."""
+    members, years = _cohort_members(yearly, events)
+    members = members.where(F.col("area") == area)
     is_target = F.col("is_capped") & (F.col("sub_area") == sub_area)
-    target = _fit_blends(members).where(is_target).first()
+    target = _fit_blends(members, years).where(is_target).first()
     if target is None:
-        raise ValueError(f"The place ({area}, {sub_area}) has no rent cap or no figures")
+        raise ValueError(f"The place ({area}, {sub_area}) has no rent cap or no rents")
     donors = members.where(~F.col("is_capped") & (F.col("cap_year") == target["cap_year"]))
-    leaning = sum(F.zeroifnull(F.col("profile")[i]) * t for i, t in enumerate(target["tilt"]))
+    leaning = sum(F.col("profile")[at] * tilt for at, tilt in enumerate(target["tilt"]))
     even_share = donors.agg(F.try_divide(1 - F.sum(leaning), F.count("*"))).scalar()
-    return donors.select(*PLACE, (even_share + leaning).alias("weight"))
+    rents = F.transform(years, lambda _, at: F.exp(F.col("profile")[at + 1]))
+    return donors.select(
+        *PLACE,
+        (even_share + leaning).alias("weight"),
+        F.map_from_arrays(years, rents).alias("rents"),
+    )
 
 
-def _cohort_members(yearly: DataFrame, events: DataFrame) -> DataFrame:
-    """The capped places and donors of each cohort, with their ``rents`` and ``profile``.
+def _cohort_members(yearly: DataFrame, events: DataFrame) -> tuple[DataFrame, Column]:
+    """The capped places and donors of each level and first year of a cap; and the calendar.
 
-    A part of the profile is ``usable`` if at least half as many uncapped places have it as have
-    the best-covered rent. A donor has all usable parts.
+    A member's ``spells`` are the sets of capped years for which its mean gap is needed: a capped
+    place's own, and for a donor all those of the cohort.
     """
-    series = [values_by_year(F.col(name)).alias(name) for name in (RENT, FINISHED)]
-    places = yearly.groupBy(*PLACE).agg(*series)
-    years = [long_year("cap_year") + offset for offset in range(-YEARS_MATCHED, YEARS_ESTIMATED)]
-    homes = _mean(F.array(*(F.col(FINISHED)[year] for year in years[:YEARS_MATCHED])))
-    log_rents = F.transform("rents", lambda rent: F.ln(rent))
-    candidates = pin(
-        cap_cohorts(places, events)
-        .withColumn("rents", F.array(*(F.col(RENT)[year] for year in years)))
-        .withColumn("profile", F.concat(F.array(F.log1p(homes) * _BUILDING_SCALE), log_rents))
-        .drop(RENT, FINISHED)
+    caps = (
+        events.where((F.col("label") == RENT_CAP) & present(*PLACE, "first_year"))
+        .groupBy(*PLACE)
+        .agg(
+            F.min("first_year").alias("cap_year"),
+            F.collect_set(F.struct("first_year", "last_year")).alias("caps"),
+        )
     )
-    counts = [F.count(F.when(~F.col("is_capped"), F.col("profile")[i])) for i in range(_WIDTH)]
-    usable = [2 * count >= F.greatest(*counts[1:], F.lit(1)) for count in counts]
-    cohorts = candidates.groupBy(*_COHORT).agg(F.array(*usable).alias("usable"))
-    lacking = F.zip_with("usable", "profile", lambda is_usable, value: is_usable & value.isNull())
-    is_donor = ~F.array_contains(lacking, True)
-    return join_lookup(candidates, cohorts, _COHORT).where(F.col("is_capped") | is_donor)
-
-
-def _fit_blends(members: DataFrame) -> DataFrame:
-    """Add each member's number of ``donors``, ``synthetic`` profile and blend ``tilt``."""
-    terms = [F.lit(1.0), *(F.zeroifnull(F.col("profile")[i]) for i in range(_WIDTH))]
-    is_donor = (~F.col("is_capped")).cast("double")
-    products = [F.sum(is_donor * a * b) for a, b in combinations_with_replacement(terms, 2)]
-    cohorts = members.groupBy(*_COHORT).agg(
-        F.count_if(~F.col("is_capped")).alias("donors"), F.array(*products).alias("products")
+    rents, homes = (values_by_year(F.col(name)) for name in (RENT, FINISHED))
+    places = pin(
+        yearly.groupBy(*PLACE)
+        .agg(rents.alias("rents"), homes.alias("homes"))
+        .where(F.exists(F.map_values("rents"), F.isnotnull))
+        .join(caps, list(PLACE), "left")
+        .withColumn("is_capped", present("cap_year"))
+    )
+    is_capped = F.col("is_capped")
+    donor_rents = places.where(~is_capped).select(F.explode("rents").alias("year", "rent"))
+    known_years = calendar(donor_rents.where(present("rent")), MAX_YEARS)
+    years = F.lit(np.array(known_years, np.int32))
+    places = places.withColumn("log_rents", F.transform(years, lambda y: F.ln(F.col("rents")[y])))
+
+    spell = F.filter(years, _is_covered)
+    as_published = {"spells": F.array(spell), "filled": F.col("log_rents")}
+    capped = places.where(is_capped).withColumns(as_published)
+    cohorts = capped.groupBy(*_COHORT).agg(F.collect_set(spell).alias("spells"))
+    donors = places.where(~is_capped).select(*PLACE, "is_capped", "homes", "log_rents")
+    donors = join_lookup(_fill_holes(donors, known_years), cohorts, ["area"])
+    earlier_homes = F.map_values(F.map_filter("homes", lambda year, _: year < F.col("cap_year")))
+    members = pin(
+        capped.unionByName(donors, allowMissingColumns=True)
+        .withColumn("building", F.log1p(_mean(earlier_homes)) * _BUILDING_SCALE)
+        .drop("homes")
+    )
+    usual = members.groupBy(*_COHORT).agg(F.zeroifnull(F.avg("building")).alias("usual"))
+    profile = F.array_prepend("filled", F.coalesce("building", "usual"))
+    described = join_lookup(members, usual, _COHORT).withColumn("profile", profile)
+    return described.drop("filled", "usual"), years
+
+
+def _fill_holes(donors: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Add ``filled``: the log rents, with every missing one estimated."""
+    if not years:
+        return donors.withColumn("filled", F.col("log_rents"))
+
+    def steps(batch: pa.RecordBatch) -> np.ndarray:
+        log_rents = as_matrix(batch["log_rents"])
+        changes = np.diff(log_rents, axis=1, prepend=log_rents[:, :1])
+        return np.stack([np.isfinite(changes).sum(axis=0), np.nansum(changes, axis=0)])
+
+    counts, sums = sum_over_batches(donors.select("log_rents"), steps, (2, len(years)))
+    course = np.cumsum(sums / np.maximum(counts, 1))
+    covariance = prior_covariance(len(years), _TREND_VARIANCE)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_pieces(batches):
+            log_rents, _ = fill_in(as_matrix(batch["log_rents"]), course, covariance)
+            yield batch.append_column("filled", as_vectors(log_rents))
+
+    return donors.mapInArrow(fill, f"{donors.schema.toDDL()}, filled array<double>")
+
+
+def _fit_blends(members: DataFrame, years: Column) -> DataFrame:
+    """Add each member's number of ``donors``, ``synthetic`` log rents and blend ``tilt``."""
+    partial_sums = members.select(*_COHORT, "is_capped", "log_rents", "profile").mapInArrow(
+        _sum_donors, "area string, cap_year int, sums array<double>"
+    )
+    cohorts = (
+        partial_sums.select(*_COHORT, F.posexplode("sums").alias("cell", "value"))
+        .groupBy(*_COHORT, "cell")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(*_COHORT)
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"].alias("sums"))
+    )
+    earlier = F.zip_with(years, "log_rents", lambda year, x: F.when(year < F.col("cap_year"), x))
+    described = (
+        join_lookup(members, cohorts, _COHORT, row_weight=MAX_YEARS)
+        .withColumn("target", F.array_prepend(earlier, F.col("building")))
+        .withColumn("donors", F.col("sums")[0].cast("long"))
     )
-    described = join_lookup(members, cohorts, _COHORT)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            synthetic, tilt = _blend(
-                *(as_matrix(batch[name]) for name in ("profile", "usable", "products")),
-                is_donor=~batch["is_capped"].to_numpy(zero_copy_only=False),
-            )
-            batch = batch.drop_columns(["usable", "products"])
+        for batch in _in_pieces(batches):
+            synthetic, tilt = _blend(batch)
+            batch = batch.drop_columns(["sums", "target"])
             batch = batch.append_column("synthetic", as_vectors(synthetic))
             yield batch.append_column("tilt", as_vectors(tilt))
 
-    kept = described.drop("usable", "products").schema.toDDL()
+    kept = described.drop("sums", "target").schema.toDDL()
     return described.mapInArrow(fit, f"{kept}, synthetic array<double>, tilt array<double>")
 
 
-def _blend(
-    profiles: np.ndarray, usable: np.ndarray, products: np.ndarray, is_donor: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's synthetic profile, and the tilt that defines its blend.
+def _donor_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """What each row adds to its cohort: (1, profile), and its published years. Zeros if capped."""
+    is_donor = ~batch["is_capped"].to_numpy(zero_copy_only=False)[:, None]
+    terms = np.column_stack([np.ones(len(batch)), np.nan_to_num(as_matrix(batch["profile"]))])
+    return terms * is_donor, np.isfinite(as_matrix(batch["log_rents"])) & is_donor
+
+
+def _sum_donors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and cohort: the donors' sums of products, then how many published each year."""
+    for batch in batches:
+        terms, published = _donor_terms(batch)
+        for rows in batch.select(_COHORT).to_pandas().groupby(_COHORT).indices.values():
+            sums = np.append(terms[rows].T @ terms[rows], published[rows].sum(axis=0))
+            yield batch.select(_COHORT).take(rows[:1]).append_column("sums", as_vectors(sums[None]))
+
+
+def _blend(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's synthetic log rents, and the tilt that defines its blend of the other donors.
 
     A donor's weight is 1 / donors + tilt · (its profile - the donors' mean profile).
     """
-    moments = np.empty((len(profiles), 1 + _WIDTH, 1 + _WIDTH))
-    rows, columns = np.triu_indices(1 + _WIDTH)
-    moments[:, rows, columns] = moments[:, columns, rows] = products
-    own = np.column_stack([np.ones(len(profiles)), np.nan_to_num(profiles)]) * is_donor[:, None]
-    moments -= own[:, :, None] * own[:, None, :]
-
-    donors = moments[:, 0, :1]
-    means = moments[:, 0, 1:] / np.maximum(donors, 1)
+    own, own_years = _donor_terms(batch)
+    side = own.shape[1]
+    products, published = np.split(as_matrix(batch["sums"]), [side * side], axis=1)
+    moments = products.reshape(-1, side, side) - own[:, :, None] * own[:, None, :]
+    means = moments[:, 0, 1:] / np.maximum(moments[:, 0, :1], 1)
     scatter = moments[:, 1:, 1:] - moments[:, 0, 1:, None] * means[:, None, :]
-    matched = usable & np.isfinite(profiles) & (np.arange(_WIDTH) < _MATCHED)
-    system = scatter * (matched[:, :, None] & matched[:, None, :]) + _PENALTY * np.eye(_WIDTH)
-    tilt = np.linalg.solve(system, np.where(matched, profiles - means, 0.0)[:, :, None])
-    can_estimate = usable & (donors > 0) & matched[:, 1:].any(axis=1, keepdims=True)
-    return np.where(can_estimate, means + (scatter @ tilt)[:, :, 0], np.nan), tilt[:, :, 0]
+
+    target, usable = as_matrix(batch["target"]), published - own_years > 0
+    matched = np.isfinite(target)
+    matched[:, 1:] &= usable
+    system = scatter * (matched[:, :, None] & matched[:, None, :]) + _PENALTY * np.eye(side - 1)
+    tilt = np.linalg.solve(system, np.where(matched, target - means, 0.0)[:, :, None])
+    synthetic = (means + (scatter @ tilt)[:, :, 0])[:, 1:]
+    can_estimate = usable & matched[:, 1:].any(axis=1, keepdims=True)
+    return np.where(can_estimate, synthetic, np.nan), tilt[:, :, 0]
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a matrix for each of their rows fits in memory."""
+    for batch in batches:
+        size = _CELLS_AT_A_TIME // (len(batch["log_rents"][0]) + 2) ** 2
+        yield from (batch.slice(start, size) for start in range(0, len(batch), size))
+
+
+def _is_covered(year: Column) -> Column:
+    """Whether one of the row's ``caps`` is in force in ``year``."""
+    return F.exists(
+        "caps", lambda cap: year.between(cap["first_year"], F.coalesce(cap["last_year"], year))
+    )
 
 
 def _mean(values: Column) -> Column:

@@ -9,6 +9,7 @@ from hearthstat.models.imputation import estimate_missing_rents
 from hearthstat.models.neighbours import nearest_paths
 from hearthstat.models.outpace import outpace_probabilities
 from hearthstat.models.paths import rent_paths
+from hearthstat.models.repeat_index import repeat_rent_indexes
 from hearthstat.models.synthetic_control import synthetic_controls
 from hearthstat.plans.series import read_rates, read_rents, read_yearly
 from hearthstat.sources.inputs import read_input
@@ -57,6 +58,16 @@ def missing_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_missing_rents(read_rents(spark, data_dir))
 
 
+def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly rent index for every city and county, from changes within its own places.
+
+    It starts at 100, and does not move when a dear or cheap place starts or stops reporting. Few
+    ``pairs`` mark a quarter whose value rests on little.
+    """
+    panel, places = (read_input(spark, data_dir, name) for name in ("rent_prices", "place_names"))
+    return repeat_rent_indexes(panel, places)
+
+
 def rent_cap_synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capped place's rents beside those of a matching blend of uncapped places.
 

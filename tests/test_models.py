@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthstat.domain import FINISHED, PLACE, RENT
+from hearthstat.models import clusters, imputation, neighbours
 from hearthstat.models.clusters import cluster_paths
 from hearthstat.models.fixed_effects import two_way_effect
 from hearthstat.models.forecast import forecast_rents
@@ -45,6 +47,7 @@ def sql_frame(name, data_dir):
     [
         models.similar_places_approx,
         models.rent_path_clusters,
+        models.repeat_rent_index,
         models.rent_forecast,
         models.outpace_inflation_model,
         models.missing_rent_estimates,
@@ -114,11 +117,10 @@ def best_kmeans_cost(points, starts=60):
     return min(costs)
 
 
-@pytest.mark.parametrize("summary_size", [60, 2000])
-def test_clusters_are_settled_repeatable_and_nearly_optimal(spark, sample_dir, summary_size):
+def test_clusters_are_settled_repeatable_and_nearly_optimal(spark, sample_dir):
     paths = rent_paths(read_rents(spark, sample_dir))
-    result = cluster_paths(paths, summary_size=summary_size)
-    assert_rows(cluster_paths(paths.repartition(3), summary_size=summary_size), result)
+    result = cluster_paths(paths)
+    assert_rows(cluster_paths(paths.repartition(3)), result)
 
     found = result.join(paths, list(PLACE)).toPandas()
     points, labels = np.stack(found["path"]), found["cluster"].to_numpy()
@@ -133,10 +135,27 @@ def test_clusters_are_settled_repeatable_and_nearly_optimal(spark, sample_dir, s
 @pytest.mark.parametrize("different", [1, 3, 5])
 def test_rare_paths_get_their_own_clusters_beside_a_flood_of_copies(spark, different):
     rows = [("105", str(i), [float(i if i < different else 0), 1.0]) for i in range(3000)]
-    result = cluster_paths(table(spark, PATHS, rows), summary_size=50)
+    result = cluster_paths(table(spark, PATHS, rows))
     assert_rows(result.agg(F.count_distinct("cluster"), F.max("distance")), [(different, 0.0)])
 
 
+@pytest.mark.parametrize(
+    ("module", "passes", "fit"),
+    [
+        (clusters, 7, lambda rents: cluster_paths(rent_paths(rents))),
+        (neighbours, 1, lambda rents: nearest_paths(rent_paths(rents), block_size=12)),
+        (imputation, 2, estimate_missing_rents),
+    ],
+)
+def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch, module, passes, fit):
+    random = np.random.default_rng(0)
+    cells = [*itertools.product(map(str, range(300)), range(2005, 2024))]
+    rows = [("105", *cell, random.uniform(400, 600), 0) for cell in cells if random.random() > 0.02]
+    monkeypatch.setattr(module, "_MAX_PASSES", passes)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit(table(spark, YEARLY, rows))
+
+
 def test_the_forecast_beats_raising_rent_by_inflation(spark, sample_dir):
     forecast = models.rent_forecast(spark, sample_dir).toPandas()
     expected = sql_frame("yearly_growth", sample_dir).merge(sql_frame("yearly_rate", sample_dir))
@@ -222,6 +241,17 @@ def test_the_two_way_effect_needs_variation_but_no_common_years(spark, batch_siz
         assert_rows(result, [("split", 18, 6, -0.25), ("flat", 18, 6, None)])
 
 
+@pytest.mark.parametrize(("nudge", "fits"), [(1.001, False), (1.002, True)])
+def test_the_two_way_threshold_does_not_grow_with_the_data(spark, nudge, fits):
+    # The constants explain all but one figure, which leaves an error of ln(nudge)² / 2.
+    homes = f"bigint(id % 2 * if(id = 1, 2e9 * {nudge}, 2e9))"
+    yearly = spark.range(40_000).selectExpr(
+        "'105' area", "string(id div 2) sub_area", "int(2005 + id % 2) year", f"{homes} finished"
+    )
+    effect = two_way_effect(yearly.withColumn(RENT, F.sqrt(1 + F.col(FINISHED)))).first()["effect"]
+    assert effect == (pytest.approx(0.5) if fits else None)
+
+
 def test_permutation_p_values_are_close_to_those_of_all_reorderings(spark):
     random = np.random.default_rng(2)
     rows, exact = [("105", "constant", 2005 + i, 500.0, i) for i in range(8)], {}
@@ -241,38 +271,50 @@ def test_permutation_p_values_are_close_to_those_of_all_reorderings(spark):
     for row in result.collect():
         length, strength, share = exact[row["sub_area"]]
         assert (row["n"], abs(row["r"])) == (length, pytest.approx(strength))
-        assert row["p_value"] == pytest.approx(share, abs=1e-12 if length <= 6 else 0.04)
+        assert row["p_value"] == pytest.approx(share, abs=0.04)
 
 
 @pytest.fixture(scope="module")
 def capped_market(spark):
-    """Places with trends of their own. The cap lowers rent by a tenth in half of those capped."""
+    """Places with trends and holes of their own, 12 years before a three-year cap and 8 from it on.
+
+    While in force, the cap lowers rent by a tenth in half of the capped places.
+    """
     random = np.random.default_rng(4)
-    rows, events = [("105", "new", 2021, 500.0, None)], [("105", "new", "rent cap", 2020, None)]
+    rows = [("105", "new", 2017, 500.0, None), ("105", "lowered 0", 2030, 900.0, None)]
+    events = [("105", "new", "rent cap", 2016, None), ("105", "unmoved 40", "rent cap", 2022, 2022)]
     for place in range(400):
         kind = "lowered" if place < 40 else "unmoved" if place < 80 else "uncapped"
         level, trend = random.normal(6, 0.3), random.normal(0.04 if place < 80 else 0.01, 0.02)
-        for year in range(2012, 2023):
-            rent = math.exp(level + trend * (year - 2012) + random.normal(0, 0.004))
-            rent *= 0.9 if kind == "lowered" and year >= 2020 else 1
-            if random.random() > 0.03:
-                rows.append(("105", f"{kind} {place}", year, rent, int(random.poisson(20))))
+        holes = random.choice(range(2004, 2024), 2 if place < 80 else 5)
+        for year in sorted(set(range(2004, 2024)) - set(holes)):
+            rent = math.exp(level + trend * (year - 2004) + random.normal(0, 0.004))
+            rent *= 0.9 if kind == "lowered" and 2016 <= year <= 2018 else 1
+            rows.append(("105", f"{kind} {place}", year, rent, int(random.poisson(20))))
         if kind != "uncapped":
-            events.append(("105", f"{kind} {place}", "rent cap", 2020, None))
+            events.append(("105", f"{kind} {place}", "rent cap", 2016, 2018))
     return table(spark, YEARLY, rows), table(spark, "place_events", events)
 
 
 def test_synthetic_controls_recover_a_known_effect_and_placebos_find_no_other(capped_market):
-    result = synthetic_controls(*capped_market).toPandas()
-    assert len(result) == 81 * 10 and not result.duplicated(KEY).any()
-    unknowable = result[(result["year"] == 2023) | (result["sub_area"] == "new")]
-    assert unknowable["synthetic_rent"].isna().all()
-
-    places = result[result["year"] == 2020].set_index("sub_area")
+    estimates = synthetic_controls(*capped_market)
+    capped_rents = capped_market[0].where(~F.col("sub_area").startswith("uncapped"))
+    assert_rows(estimates.select(*KEY, RENT), capped_rents.drop(FINISHED))
+
+    result = estimates.toPandas()
+    unknowable = (result["year"] == 2030) | (result["sub_area"] == "new")
+    assert result["synthetic_rent"].isna().equals(unknowable) and (result["donors"] == 320).all()
+    capped_again = (result["sub_area"] == "unmoved 40") & (result["year"] == 2022)
+    assert result["in_force"].equals(result["year"].between(2016, 2018) | capped_again)
+    assert result.loc[result["year"] > 2018, "effect"].mean() == pytest.approx(1.0, abs=0.005)
+
+    places = result.groupby("sub_area").first()
+    in_force = np.log(result["effect"]).where(result["in_force"]).groupby(result["sub_area"])
+    assert np.allclose(places["mean_effect"], np.exp(in_force.mean()), equal_nan=True)
     lowered, unmoved = (places.filter(like=kind, axis=0) for kind in ("lowered", "unmoved"))
     assert places["match_error"].max() < 0.01
     assert lowered["mean_effect"].mean() == pytest.approx(0.9, abs=0.005)
-    assert (lowered["p_value"] == 1 / (1 + lowered["donors"])).all()
+    assert (lowered["p_value"] == 1 / (1 + lowered["placebos"])).all()
     assert unmoved["mean_effect"].mean() == pytest.approx(1.0, abs=0.005)
     assert 0.35 < unmoved["p_value"].mean() < 0.65 and unmoved["p_value"].max() <= 1
 
@@ -281,16 +323,51 @@ def test_the_blend_weights_reproduce_the_synthetic_rents(capped_market):
     yearly, events = capped_market
     weights = blend_weights(yearly, events, "105", "lowered 7")
     assert weights.where(~F.col("sub_area").startswith("uncapped")).isEmpty()
-    assert_rows(weights.agg(F.sum("weight")), [(1.0,)])
+    assert_rows(weights.agg(F.count("*"), F.sum("weight")), [(320, 1.0)])
+    place = synthetic_controls(yearly, events).where("sub_area = 'lowered 7'")
     blended = (
-        weights.join(yearly.where("year >= 2014"), list(PLACE))
+        weights.select("weight", F.explode("rents").alias("year", RENT))
         .groupBy("year")
         .agg(F.exp(F.sum(F.col("weight") * F.ln(RENT))))
+        .join(place, "year", "semi")
     )
-    place = synthetic_controls(yearly, events).where("sub_area = 'lowered 7' and year < 2023")
     assert_rows(place.select("year", "synthetic_rent"), blended)
 
 
+def test_a_capped_place_without_donors_keeps_its_rows(spark):
+    yearly = table(spark, YEARLY, [("105", "1", 2019, 500.0, 3), ("105", "1", 2020, 510.0, None)])
+    events = table(spark, "place_events", [("105", "1", "rent cap", 2020, None)])
+    result = synthetic_controls(yearly, events).select("year", "in_force", "effect", "donors")
+    assert_rows(result, [(2019, False, None, 0), (2020, True, None, 0)])
+
+
+@both_tables
+def test_the_repeat_index_equals_least_squares_over_single_pairs(spark, data_dir):
+    _, listed = run_sql("FROM place_names WHERE parent_area || parent_code IS NOT NULL", data_dir)
+    parents = {row[:2]: row[3:] for row in sorted(listed, key=lambda row: row[3:], reverse=True)}
+    figures = sql_frame("typed_figures", data_dir).query("dataset == 'rent' and amount > 0")
+    figures = figures[figures["quarter"].isin(list("1234"))].dropna(subset="year")
+    figures["period"] = figures["year"].astype(int) * 4 + figures["quarter"].astype(int) - 1
+    pairs = defaultdict(list)
+    for place, rows in figures.groupby(list(PLACE)):
+        series = np.log(rows.groupby("period")["amount"].max()).items()
+        for (start, before), (end, after) in itertools.pairwise(series if place in parents else []):
+            pairs[parents[place]].append((start, end, after - before))
+
+    expected = []
+    for parent, own in pairs.items():
+        linked, size = {min(own)[0]}, 0
+        while size < (size := len(linked)):
+            linked |= {period for pair in own if linked & {*pair[:2]} for period in pair[:2]}
+        periods, (starts, ends, changes) = sorted(linked), map(np.array, zip(*own))
+        design = (ends[:, None] == periods) * 1.0 - (starts[:, None] == periods)
+        levels = [0.0, *np.linalg.lstsq(design[:, 1:], changes)[0]]
+        for period, count, level in zip(periods, np.abs(design).sum(axis=0), levels):
+            year, quarter = divmod(period, 4)
+            expected.append((*parent, year, quarter + 1, int(count), 100 * math.exp(level)))
+    assert_rows(models.repeat_rent_index(spark, data_dir), expected)
+
+
 @both_tables
 def test_approximate_quantiles_stand_near_their_true_positions(spark, data_dir):
     figures = sql_frame("typed_figures", data_dir).query("dataset == 'rent' and amount > 0")
