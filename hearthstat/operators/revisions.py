@@ -1,7 +1,7 @@
 """Corrections, new figures and withdrawals that the office publishes one cell at a time.
 
 A cell's updates take effect in order of publication, however late or often they arrive.
-``winning_updates``, ``first_and_last_figures`` and ``daily_counts`` work on streams as well.
+``winning_updates``, ``winning_rates`` and ``first_and_last_figures`` work on streams as well.
 """
 
 from datetime import datetime
@@ -9,13 +9,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.domain import CELL, MEASURES
+from hearthstat.domain import CELL, GENERAL_SERIES, MEASURES
 from hearthstat.functions.numbers import to_double
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import stage
 
 PUBLICATION_ORDER = ("published_at", "update_id")
+MONTH = ("year", "month")
+FEED_DAY = ("dataset", "published_on")
 
 # A revision has to pass its threshold by more than floating-point noise.
 _NOISE = 1e-6
@@ -43,6 +45,19 @@ def merge_updates(panel: DataFrame, updates: DataFrame, dataset: str) -> DataFra
     return untouched.unionByName(changes.where(~F.col("withdrawn")).drop("withdrawn"))
 
 
+def winning_rates(updates: DataFrame, series: str = GENERAL_SERIES) -> DataFrame:
+    """The last published update of each month of one price series, withdrawals included."""
+    winner = F.max(F.struct(*PUBLICATION_ORDER, "withdrawn", "value")).alias("winner")
+    dated = updates.where((F.col("series") == series) & present(*MONTH))
+    return dated.groupBy(*MONTH).agg(winner).select(*MONTH, "winner.*")
+
+
+def apply_winning_rates(index: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give each updated month of an index one row with its rate, or none if it is withdrawn."""
+    published = winners.where(~F.col("withdrawn")).select(*MONTH, "value")
+    return index.join(winners, list(MONTH), "anti").unionByName(published)
+
+
 def version_history(updates: DataFrame) -> DataFrame:
     """One row per update that changed its cell, with the time span in which it held."""
     withdrawn = F.col("withdrawn")
@@ -114,19 +129,27 @@ def is_large_revision(threshold: float = 0.1) -> Column:
     return F.abs(last - first) - F.abs(first) * threshold > _NOISE
 
 
-def daily_counts(updates: DataFrame, late_after_hours: int = 24) -> DataFrame:
-    """Distinct updates, withdrawals and late arrivals per dataset and day of publication."""
+def distinct_deliveries(updates: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Each update once, with what it adds to the counts of its dataset and day of publication.
+
+    Repeated deliveries are merged before the shuffle, so no id can crowd a task.
+    """
     deadline = F.col("published_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    return (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("dataset", F.to_date("published_at").alias("published_on"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if(F.col("received_at") > deadline).alias("late"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
+    return updates.select(
+        "update_id",
+        "dataset",
+        F.to_date("published_at").alias("published_on"),
+        F.lit(1).cast("long").alias("updates"),
+        F.col("withdrawn").cast("long").alias("withdrawals"),
+        (F.col("received_at") > deadline).cast("long").alias("late"),
+        F.col("received_at").alias("last_received"),
+    ).distinct()
+
+
+def daily_counts(parts: DataFrame) -> DataFrame:
+    """Add up ``distinct_deliveries``, and any counts made earlier, per dataset and day."""
+    sums = [F.sum(name).alias(name) for name in ("updates", "withdrawals", "late")]
+    return parts.groupBy(*FEED_DAY).agg(*sums, F.max("last_received").alias("last_received"))
 
 
 def _update() -> Column:

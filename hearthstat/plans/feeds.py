@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.plans.series import read_annual_rent
 from hearthstat.sources.inputs import read_input
 from hearthstat.streaming import figures
 from hearthstat.streaming.downloads import record_history
+from hearthstat.streaming.index import index_revisions
 from hearthstat.streaming.job import read_arrivals
 
 
@@ -31,6 +33,15 @@ def update_adjusted_rent(
     return figures.adjusted_rent(_updates(spark, landing), folder, index).catch_up()
 
 
+def update_index_revisions(
+    spark: SparkSession, landing: str, folder: str, data_dir: str
+) -> DataFrame:
+    """Bring the consumer index and the adjusted rents up to date with newly landed rates."""
+    updates = read_arrivals(spark, landing, "index_updates")
+    rents, index = read_annual_rent(spark, data_dir), read_input(spark, data_dir, "consumer_index")
+    return index_revisions(updates, folder, rents, index).catch_up()
+
+
 def update_daily_counts(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Bring the feed's daily counts of updates, withdrawals and late arrivals up to date."""
     return figures.daily_update_counts(_updates(spark, landing), folder).catch_up()

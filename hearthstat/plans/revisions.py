@@ -1,24 +1,35 @@
 """Reports on the published updates, and keeping a result current as they come in."""
 
+import posixpath
+from collections.abc import Sequence
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import PLACE, RENT
+from hearthstat.domain import CELL, PLACE, RENT
 from hearthstat.operators import revisions
 from hearthstat.operators.annual import annual_rent
 from hearthstat.operators.inflation import adjust_for_inflation
-from hearthstat.operators.panels import is_annual
+from hearthstat.operators.panels import is_annual, present
 from hearthstat.plans import gold
-from hearthstat.sources.inputs import read_input
+from hearthstat.sources import versions
+from hearthstat.sources.inputs import SCHEMAS, read_input
 from hearthstat.sources.lake import Lake
 from hearthstat.sources.scratch import pin, stage
+from hearthstat.sources.tables import TableError
 from hearthstat.sources.upserts import UpsertTable
 
 # The default moment that divides "known then" from "arrived later", in UTC.
 CUT_OFF = datetime(2025, 3, 1)
 
+_GENERATIONS = "incremental"
+_WINNERS = (
+    "dataset string, area string, sub_area string, year string, quarter string,"
+    " published_at timestamp_ntz, update_id bigint, withdrawn boolean, figure string"
+)
+
 
 def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of every published figure, with the time span in which each one held.
@@ -44,60 +55,84 @@ def incremental_adjusted_rent(
     """Store the inflation-adjusted rents, then apply the updates before and after the cut-off.
 
     Each batch recomputes only the places that it touches, yet the result equals a full run over
-    the merged panel. Use ``AdjustedRents`` to apply batches of your own.
+    the merged panel. Every run starts a new generation under ``root``, so nothing of an earlier
+    one is mixed in. ``revise_adjusted_rent`` applies further batches.
     """
-    adjusted = AdjustedRents(
+    adjusted = AdjustedRents.start(
         Lake(spark, root),
         read_input(spark, data_dir, "rent_prices"),
         read_input(spark, data_dir, "consumer_index"),
     )
-    adjusted.initialise()
     updates = read_input(spark, data_dir, "figure_updates")
     adjusted.apply(updates.where(revisions.received_before(cut_off)))
     adjusted.apply(updates.where(~revisions.received_before(cut_off)))
     return adjusted.table.read()
 
 
+def revise_adjusted_rent(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Apply the updates in ``data_dir`` as one more batch to the adjusted rents under ``root``."""
+    adjusted = AdjustedRents.resume(Lake(spark, root))
+    adjusted.apply(read_input(spark, data_dir, "figure_updates"))
+    return adjusted.table.read()
+
+
 class AdjustedRents:
-    """The stored inflation-adjusted rents of a raw rent ``panel`` and its updates so far.
+    """One generation of stored inflation-adjusted rents, with all that they were computed from.
 
-    The panel and the index must stay the same for the life of the table; after reloading either,
-    start again in a new lake.
+    A generation keeps its own copy of the annual rents and the index, so reloading either cannot
+    leave it half old and half new. Rents, winning updates and results all lie in buckets by place,
+    and a batch reads only the buckets that it touches.
     """
 
-    def __init__(self, lake: Lake, panel: DataFrame, index: DataFrame):
-        self.panel = panel.where(is_annual())
-        self.index = index
-        self.log_path = lake.path("incremental/rent_updates")
-        self.table = UpsertTable(
-            lake.spark,
-            lake.path("incremental/adjusted_rent"),
-            PLACE,
-            gold.TABLES["inflation_adjusted_rent"],
-        )
-
-    def initialise(self) -> None:
-        """Store the result for the panel as it is, unless the table has been started already."""
-        if self.table.next_batch() == 0:
-            self.table.upsert(0, adjust_for_inflation(annual_rent(self.panel), self.index))
+    def __init__(self, spark: SparkSession, folder: str):
+        def by_place(name: str, keys: Sequence[str], schema: str) -> UpsertTable:
+            return UpsertTable(spark, posixpath.join(folder, name), keys, schema, PLACE)
+
+        self.lake = Lake(spark, folder)
+        self.panel = by_place("annual_rows", PLACE, SCHEMAS["rent_prices"])
+        self.winners = by_place("winners", CELL, _WINNERS)
+        self.table = by_place("adjusted_rent", PLACE, gold.TABLES["inflation_adjusted_rent"])
+
+    @classmethod
+    def start(cls, lake: Lake, panel: DataFrame, index: DataFrame) -> Self:
+        """Begin a new generation with the result for a raw rent ``panel`` as it is."""
+        folder = versions.begin(lake.spark, lake.path(_GENERATIONS))
+        new = cls(lake.spark, folder)
+        new.lake.store({"index": lambda: index})
+        new.panel.upsert(0, panel.where(is_annual() & present(*PLACE)))
+        new.table.upsert(0, new._adjust(new.panel.read()))
+        versions.publish(lake.spark, folder)
+        return new
+
+    @classmethod
+    def resume(cls, lake: Lake) -> Self:
+        """The latest generation that was started in full."""
+        generations = versions.published(lake.spark, lake.path(_GENERATIONS))
+        if not generations:
+            raise TableError(f"There are no adjusted rents under {lake.root}")
+        return cls(lake.spark, generations[-1])
 
     def apply(self, updates: DataFrame) -> None:
-        """Recompute and replace the places whose annual rents ``updates`` touch.
+        """Recompute and replace the places whose annual rents ``updates`` change.
 
-        Winners of earlier batches are logged and compete again, so an older update that arrives
-        late undoes nothing. For the same reason a batch can be applied again after a stop.
+        An update counts only if it was published after its cell's stored winner, so an older one
+        undoes nothing and a repeated batch writes nothing. The winners are stored last; after a
+        stop, apply the same batch again.
         """
         annual = updates.where((F.col("dataset") == RENT) & is_annual())
-        winners = pin(revisions.winning_updates(annual))
-        winners.write.mode("append").parquet(self.log_path)
-        log = winners.sparkSession.read.schema(winners.schema).parquet(self.log_path)
-
-        touched = stage(winners.select(*PLACE).distinct())
+        offered = stage(revisions.winning_updates(annual))
+        stored = self.winners.read(offered.select(*PLACE).distinct())
+        winners = stage(revisions.winning_updates(offered.unionByName(stored)))
+        newer = stage(winners.join(stored, [*CELL, *revisions.PUBLICATION_ORDER], "anti"))
+        if newer.isEmpty():
+            return
+        touched = newer.select(*PLACE).distinct()
         merged = revisions.merge_updates(
-            self.panel.join(touched, list(PLACE), "semi"),
-            log.join(touched, list(PLACE), "semi"),
-            RENT,
+            self.panel.read(touched), winners.join(touched, list(PLACE), "semi"), RENT
         )
-        rents = pin(annual_rent(merged))
-        adjusted = adjust_for_inflation(rents, self.index)
-        self.table.replace(self.table.next_batch(), touched, adjusted)
+        self.table.replace(self.table.next_batch(), touched, self._adjust(pin(merged)))
+        self.winners.upsert(self.winners.next_batch(), newer)
+
+    def _adjust(self, panel: DataFrame) -> DataFrame:
+        index = self.lake.read("index", SCHEMAS["consumer_index"])
+        return adjust_for_inflation(annual_rent(panel), index)

@@ -24,6 +24,11 @@ SCHEMAS = {
         f"update_id bigint, dataset string, {_PERIOD}, figure string, withdrawn boolean,"
         " published_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "index_updates": (
+        "update_id bigint, series string, year bigint, month bigint, value double,"
+        " withdrawn boolean, published_at timestamp_ntz, received_at timestamp_ntz"
+    ),
+    "source_series": "url string, series string",
     "source_links": "url string, dataset string",
     "indicator_downloads": f"download_id bigint, url string, dataset string, {_ATTEMPT}",
     "index_downloads": f"download_id bigint, url string, series string, {_ATTEMPT}",

@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts without being rewritten."""
 
+import json
 import posixpath
 from collections.abc import Sequence
 
@@ -8,20 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthstat.sources import folders
-from hearthstat.sources.tables import is_complete, write_table
+from hearthstat.sources.tables import write_table
 
+BUCKETS_SETTING = "spark.hearthstat.upsertBuckets"
+
+_BUCKET = "bucket"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_COMMITS = "commits"
+
+# For each bucket, the batch folders that hold its rows, oldest first.
+LiveFolders = dict[str, list[str]]
 
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it names.
 
-    A batch is written to a folder of its own, ``<batch>-changes``, so its cost depends on its
-    size and not on the table's. It counts once it is complete, and writing it again is
-    harmless. Reading drops the rows that a later batch replaced. To keep that cheap, every
-    ``compact_every`` batches are folded into a ``<batch>-snapshot``; folders before the newest
-    snapshot are no longer read and can be left to a retention rule.
+    Rows lie in buckets, by a hash of the key columns in ``bucket_by``, and are sorted within. A
+    batch writes only its own rows, to ``<batch>-changes``. Reading some keys opens only their
+    buckets, and drops the rows that a later batch replaced. A bucket that has gathered more than
+    ``compact_every`` batches is folded into ``<batch>-snapshot``; no other bucket is touched.
+
+    A batch counts once ``commits/<batch>.json`` lists every bucket's live folders, and a batch
+    that counts is never written again. Folders that the last commit does not list can be left to
+    a retention rule. The first batch fixes the number of buckets: the setting
+    ``spark.hearthstat.upsertBuckets``, or else the number of shuffle partitions. A ``bucket``
+    expression over ``bucket_by`` replaces the hash, for example to give each day its own.
     """
 
     def __init__(
@@ -30,6 +43,8 @@ class UpsertTable:
         path: str,
         keys: Sequence[str],
         schema: str,
+        bucket_by: Sequence[str] | None = None,
+        bucket: Column | None = None,
         compact_every: int = 16,
     ):
         self.spark = spark
@@ -37,19 +52,32 @@ class UpsertTable:
         self.keys = list(keys)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.bucket_by = list(bucket_by or keys)
+        self.bucket = bucket
         self.compact_every = compact_every
 
     def next_batch(self) -> int:
-        """The number after that of the last complete batch."""
-        live = self._live_folders()
-        return int(live[-1].split("-")[0]) + 1 if live else 0
+        """The number after that of the last batch that counts."""
+        names = folders.children(self.spark, posixpath.join(self.path, _COMMITS))
+        return max((int(name[:12]) + 1 for name in names if name[:12].isdigit()), default=0)
 
     def upsert(self, batch: int, rows: DataFrame, remove: Column | None = None) -> DataFrame:
         """Store ``rows`` and return their keys. A row that meets ``remove`` only clears its key."""
-        changes = self._write(batch, _CHANGES, rows, F.lit(False) if remove is None else remove)
-        if len(self._live_folders()) > self.compact_every:
-            self._write(batch, _SNAPSHOT, self.read(), F.lit(False))
-        return changes.select(*self.keys)
+        if batch < self.next_batch():
+            # A stream saves its state only for a batch whose rows have been computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            buckets, live = self._last_commit()
+            for bucket in self._write(batch, _CHANGES, buckets, rows, remove):
+                live.setdefault(bucket, []).append(_folder_name(batch, _CHANGES))
+            crowded = {b: names for b, names in live.items() if len(names) > self.compact_every}
+            if crowded:
+                filled = self._write(batch, _SNAPSHOT, buckets, self._current(crowded))
+                live = {b: names for b, names in live.items() if b not in crowded}
+                live |= {bucket: [_folder_name(batch, _SNAPSHOT)] for bucket in filled}
+            commit = json.dumps({"buckets": buckets, "live": live})
+            folders.write_text(self.spark, self._commit_path(batch), commit)
+        return self._scan([_folder_name(batch, _CHANGES)]).select(*self.keys)
 
     def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
         """Clear all of ``keys`` and store ``rows``, of which some keys may have none."""
@@ -58,36 +86,75 @@ class UpsertTable:
         self.upsert(batch, changes, remove=F.col("_cleared").isNotNull())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of a table of some key columns."""
-        live = self._live_folders()
+        """The current rows, or only those that match a row of a table of some key columns.
+
+        ``matching`` must have the columns of ``bucket_by``, and is read at once for its buckets.
+        """
+        buckets, live = self._last_commit()
+        if matching is not None and live:
+            found = matching.select(self._bucket_of(buckets).cast("string")).distinct().collect()
+            live = {bucket: live[bucket] for (bucket,) in found if bucket in live}
+        return self._current(live, matching)
+
+    def _current(self, live: LiveFolders, matching: DataFrame | None = None) -> DataFrame:
+        def leaves(skip: int) -> list[str]:
+            return [f"{name}/{_BUCKET}={b}" for b, names in live.items() for name in names[skip:]]
+
         if not live:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self._scan(live).where(~F.col("_removed"))
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields()]
+            return self.spark.range(0).select(*nulls)
+        rows = self._scan(leaves(0)).where(~F.col("_removed"))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
-        if len(live) > 1:
-            # The oldest folder is usually the largest, and replaces nothing.
-            later = self._scan(live[1:]).select(*self.keys, "_batch").distinct().alias("later")
+        # A bucket's oldest folder is usually its largest, and replaces nothing.
+        if leaves(1):
+            later = self._scan(leaves(1)).select(*self.keys, "_batch").distinct().alias("later")
             replaced = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
             replaced.append(F.col("row._batch") < F.col("later._batch"))
             rows = rows.alias("row").join(later, replaced, "anti")
         return rows.select(*self.columns)
 
-    def _live_folders(self) -> list[str]:
-        """The complete folders from the newest snapshot on, oldest first."""
-        live = []
-        for name in reversed(folders.children(self.spark, self.path)):
-            if is_complete(self.spark, posixpath.join(self.path, name)):
-                live.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live
+    def _write(
+        self, batch: int, kind: str, buckets: int, rows: DataFrame, remove: Column | None = None
+    ) -> list[str]:
+        """Write a batch folder and return the buckets in it. Rebalancing splits a hot bucket."""
+        folder = posixpath.join(self.path, _folder_name(batch, kind))
+        marked = rows.select(
+            *self.columns,
+            F.lit(batch).cast("long").alias("_batch"),
+            (F.lit(False) if remove is None else remove).alias("_removed"),
+            self._bucket_of(buckets).alias(_BUCKET),
+        )
+        laid_out = marked.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.bucket_by)
+        write_table(laid_out, folder, [_BUCKET])
+        names = folders.children(self.spark, folder)
+        return [name.partition("=")[2] for name in names if name.startswith(f"{_BUCKET}=")]
+
+    def _bucket_of(self, buckets: int) -> Column:
+        if self.bucket is not None:
+            return self.bucket
+        # Equal numbers of different types have different hashes.
+        typed = [F.col(name).cast(self._fields()[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _last_commit(self) -> tuple[int, LiveFolders]:
+        batch = self.next_batch() - 1
+        if batch < 0:
+            conf = self.spark.conf
+            return int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions"))), {}
+        commit = json.loads(folders.read_text(self.spark, self._commit_path(batch)))
+        return commit["buckets"], commit["live"]
+
+    def _commit_path(self, batch: int) -> str:
+        return posixpath.join(self.path, _COMMITS, f"{batch:012d}.json")
+
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _removed boolean")
         return reader.parquet(*(posixpath.join(self.path, name) for name in names))
 
-    def _write(self, batch: int, kind: str, rows: DataFrame, removed: Column) -> DataFrame:
-        marks = [F.lit(batch).cast("long").alias("_batch"), removed.alias("_removed")]
-        folder = posixpath.join(self.path, f"{batch:012d}-{kind}")
-        return write_table(rows.select(*self.columns, *marks), folder)
+
+def _folder_name(batch: int, kind: str) -> str:
+    return f"{batch:012d}-{kind}"

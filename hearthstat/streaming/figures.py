@@ -1,8 +1,8 @@
 """Tables kept current from the stream of figure updates.
 
 An update counts however late it arrives, so there is no watermark. The state is one small row
-per cell, or per update for the daily counts, and ``session.build_session`` keeps it in RocksDB.
-Each batch writes only the keys that it changed.
+per cell, and ``session.build_session`` keeps it in RocksDB. Each batch reads only the buckets of
+the places or days that it touches, and writes only the keys that it changed.
 """
 
 import posixpath
@@ -15,11 +15,16 @@ from hearthstat.domain import CELL, FINISHED, HOMES, MEASURES, PLACE, RENT, STAR
 from hearthstat.operators import revisions
 from hearthstat.operators.annual import yearly_figures, yearly_rent
 from hearthstat.operators.inflation import adjust_yearly_rent, yearly_rates
-from hearthstat.operators.panels import is_annual
+from hearthstat.operators.panels import is_annual, union_all
+from hearthstat.sources.scratch import stage
 from hearthstat.sources.upserts import UpsertTable
 from hearthstat.streaming.job import StreamJob
 
 _PLACE_YEAR = "area string, sub_area string, year int"
+_DAILY = (
+    "dataset string, published_on date, updates bigint, withdrawals bigint, late bigint,"
+    " last_received timestamp_ntz"
+)
 
 
 def current_figures(updates: DataFrame, folder: str) -> StreamJob:
@@ -39,9 +44,31 @@ def revision_alerts(updates: DataFrame, folder: str, threshold: float = 0.1) ->
 
 
 def daily_update_counts(updates: DataFrame, folder: str) -> StreamJob:
-    """Updates, withdrawals and late arrivals per dataset and day of publication."""
-    counts = revisions.daily_counts(updates)
-    return _mirror(counts, folder, ["dataset", "published_on"], counts.columns)
+    """Updates, withdrawals and late arrivals per dataset and day of publication.
+
+    The job holds no state in Spark. The ids counted so far are stored by day of publication, which
+    a repeated delivery shares with its original, so a batch looks up only its own days.
+    """
+    spark, day = updates.sparkSession, "published_on"
+    counts = UpsertTable(spark, posixpath.join(folder, "table"), revisions.FEED_DAY, _DAILY, [day])
+    seen = UpsertTable(
+        spark,
+        posixpath.join(folder, "seen"),
+        [day, "update_id"],
+        f"{day} date, update_id bigint",
+        bucket_by=[day],
+        bucket=F.unix_date(day),
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        delivered = stage(revisions.distinct_deliveries(batch))
+        fresh = stage(delivered.join(seen.read(delivered.select(*seen.keys)), seen.keys, "anti"))
+        so_far = counts.read(fresh.select(*counts.keys).distinct())
+        # The counts go first: a batch repeated in between then still finds its own ids new.
+        counts.upsert(number, revisions.daily_counts(union_all([so_far, fresh])))
+        seen.upsert(number, fresh)
+
+    return StreamJob(folder, updates, store, counts.read)
 
 
 def annual_homes(updates: DataFrame, folder: str) -> StreamJob:
@@ -94,7 +121,7 @@ def _recompute_places(
     """
     spark = updates.sparkSession
     cell_schema = ", ".join(f"{name} string" for name in (*CELL, "figure"))
-    cells = UpsertTable(spark, posixpath.join(folder, "cells"), CELL, cell_schema)
+    cells = UpsertTable(spark, posixpath.join(folder, "cells"), CELL, cell_schema, PLACE)
     table = UpsertTable(spark, posixpath.join(folder, "table"), PLACE, schema)
 
     def store(winners: DataFrame, number: int) -> None:

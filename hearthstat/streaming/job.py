@@ -25,7 +25,7 @@ class StreamJob:
 
     Progress and state are saved in ``<folder>/progress``, so a job made again with the same
     folder carries on where it stopped. Spark then repeats the last batch under the same number,
-    and ``store`` overwrites what that batch wrote, so nothing is lost or doubled.
+    and ``store`` makes each number count once, so nothing is lost or doubled.
     """
 
     folder: str

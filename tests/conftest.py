@@ -8,6 +8,7 @@ import pytest
 from hearthstat.operators.groups import LARGE_GROUP_SETTING
 from hearthstat.operators.lookups import BROADCAST_SETTING
 from hearthstat.session import build_session
+from hearthstat.sources.upserts import UpsertTable
 from tests import messy_tables
 from tests.helpers import settings
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of some five hundred places."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -47,6 +50,21 @@ def empty_dir(tmp_path_factory) -> str:
     return messy_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def buckets_read(monkeypatch) -> set[str]:
+    """The bucket folders whose files the reads of upsert tables have put into a plan."""
+    seen, read = set(), UpsertTable.read
+
+    def watched(table, matching=None):
+        rows = read(table, matching)
+        own = (file for file in rows.inputFiles() if f"{table.path}/" in file)
+        seen.update(Path(file).parent.name for file in own)
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read", watched)
+    return seen
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the routes of large ones: sliced groups and salted joins."""

@@ -54,6 +54,8 @@ def invent(seed: int) -> dict[str, list[tuple]]:
         "source_links": [*links, (None, "rent"), ("https://retired.example/", None)],
         "indicator_downloads": indicators,
         "index_downloads": indexes,
+        "source_series": [*(row[1:3] for row in indexes), (indexes[0][1], None), (None, "general")],
+        "index_updates": _index_updates(dice),
     }
 
 
@@ -130,6 +132,19 @@ def _figure_updates(dice: Dice) -> list[tuple]:
     return dice.with_repeats(rows)
 
 
+def _index_updates(dice: Dice) -> list[tuple]:
+    rows = []
+    for update_id in dice.sample(range(10_000), 70):
+        series = dice.mostly("general", ["food", "General"], 0.2)
+        year = dice.mostly(dice.randint(2001, 2024), [None, 2**31 - 1, 2**32 + 2010], 0.1)
+        month = dice.mostly(12, [None, 0, 2, 13], 0.3)
+        value, withdrawn = dice.mostly(dice.randint(-20, 40) / 10, [None], 0.1), dice.random() < 0.3
+        published = datetime(2025, 2, dice.randint(1, 5))
+        received = published + timedelta(days=dice.choice([0, 1, 60]))
+        rows.append((update_id, series, year, month, value, withdrawn, published, received))
+    return dice.with_repeats(rows)
+
+
 def _indicator_downloads(dice: Dice) -> list[tuple]:
     def element() -> object:
         figure = dice.choice(["700.50", "12", 12, 700.25])

@@ -1,6 +1,8 @@
 """The bronze, silver and gold jobs: what they store, reruns and restarts."""
 
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 
 from hearthstat.domain import DATASETS, PLACE
 from hearthstat.operators.revisions import received_before
-from hearthstat.plans import bronze, city, gold, quality, refresh, silver
+from hearthstat.plans import bronze, city, gold, quality, refresh, revisions, silver
 from hearthstat.plans.revisions import CUT_OFF, AdjustedRents
 from hearthstat.plans.sql import load_sql
 from hearthstat.sources.inputs import read_input, read_panels
@@ -115,8 +117,11 @@ def test_silver_files_hold_each_place_in_year_order(spark, messy_dir, tmp_path):
     for dataset in DATASETS:
         files = data_files(tmp_path / "silver" / dataset)
         rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-        order = [(r["area"], r["sub_area"], r["year"] is not None, r["year"]) for r in rows]
-        assert len(files) > 1 and order == sorted(order)
+        runs = [(place, list(run)) for place, run in groupby(rows, itemgetter(*PLACE))]
+        assert len(files) > 1 and len(runs) == len(dict(runs))
+        for _, run in runs:
+            order = [(row["year"] is not None, row["year"]) for row in run]
+            assert order == sorted(order)
 
 
 def test_silver_checks_all_inputs_before_it_writes(spark, tmp_path):
@@ -152,19 +157,28 @@ def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, messy_dir, tmp
 @pytest.fixture
 def adjusted(spark, messy_dir, tmp_path):
     inputs = (read_input(spark, messy_dir, name) for name in ("rent_prices", "consumer_index"))
-    adjusted = AdjustedRents(Lake(spark, str(tmp_path)), *inputs)
-    adjusted.initialise()
-    return adjusted
+    return AdjustedRents.start(Lake(spark, str(tmp_path)), *inputs)
 
 
-def test_update_batches_can_come_in_any_order_and_twice(spark, messy_dir, adjusted):
+def test_update_batches_can_come_in_any_order_and_twice(spark, messy_dir, adjusted, tmp_path):
     updates, early = read_input(spark, messy_dir, "figure_updates"), received_before(CUT_OFF)
-    for batch in (~early, early, early):
+    for batch in (~early, early):
         adjusted.apply(updates.where(batch))
+    stored = data_files(tmp_path)
+    adjusted.apply(updates.where(early))
+    revisions.revise_adjusted_rent(spark, messy_dir, str(tmp_path))
+    assert data_files(tmp_path) == stored
     assert_matches_sql(adjusted.table.read(), load_sql("incremental_adjusted_rent"), messy_dir)
 
 
-def test_an_update_batch_writes_only_the_places_it_touches(spark, adjusted):
+def test_a_rerun_on_other_tables_under_the_same_root_starts_afresh(spark, messy_dir, tmp_path):
+    other_dir, root = messy_tables.write(tmp_path, messy_tables.invent(seed=2)), str(tmp_path / "a")
+    revisions.incremental_adjusted_rent(spark, other_dir, root)
+    result = revisions.incremental_adjusted_rent(spark, messy_dir, root)
+    assert_matches_sql(result, load_sql("incremental_adjusted_rent"), messy_dir)
+
+
+def test_an_update_batch_reads_and_writes_only_the_place_it_touches(spark, adjusted, buckets_read):
     moment = datetime(2025, 1, 1)
     update = (1, "rent", "105", "1", "2010", "-1", "600", False, moment, moment)
     before = data_files(Path(adjusted.table.path))
@@ -172,3 +186,4 @@ def test_an_update_batch_writes_only_the_places_it_touches(spark, adjusted):
     added = set(data_files(Path(adjusted.table.path))) - set(before)
     assert all(file.exists() for file in before)
     assert_rows(spark.read.parquet(*map(str, added)).select(*PLACE).distinct(), [("105", "1")])
+    assert len(buckets_read) == 1

@@ -13,6 +13,7 @@ from hearthstat.plans import feeds
 from hearthstat.sources.inputs import SCHEMAS, input_path
 from hearthstat.streaming import figures
 from hearthstat.streaming.downloads import record_history
+from hearthstat.streaming.index import index_revisions
 from hearthstat.streaming.job import read_arrivals
 from tests.helpers import arrow_table, assert_rows, table
 
@@ -103,6 +104,57 @@ def test_an_update_counts_once_however_much_later_it_comes_again(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("dataset", ["started", "rent"])
+def test_an_update_of_one_place_reads_one_bucket(spark, tmp_path, buckets_read, dataset):
+    index = table(spark, "consumer_index", [(2020, 12, 2.0)])
+    jobs = {"started": figures.annual_homes, "rent": partial(figures.adjusted_rent, index=index)}
+    feed, template = Feed(spark, tmp_path, jobs[dataset]), update(1, "5", dataset)
+    feed.deliver(*((n, dataset, "105", str(n), *template[4:]) for n in range(100)))
+    assert len(buckets_read) == 8
+    buckets_read.clear()
+    feed.land((100, *update(2, "6", dataset)[1:]))
+    feed.job().start(availableNow=True).awaitTermination()
+    assert len(buckets_read) == 1
+
+
+def test_daily_counts_look_up_only_the_ids_of_the_days_in_a_batch(spark, tmp_path, buckets_read):
+    feed = Feed(spark, tmp_path, figures.daily_update_counts)
+    feed.deliver(*(update(number, "1") for number in range(1, 21)))
+    buckets_read.clear()
+    feed.land(*[update(7, "1")] * 1000)
+    query = feed.job().start(availableNow=True)
+    query.awaitTermination()
+    assert buckets_read == {f"bucket={(day(7) - datetime(1970, 1, 1)).days}"}
+    assert not query.lastProgress["stateOperators"]
+    assert_rows(feed.job().read().select("updates"), [(1,)] * 20)
+
+
+def test_a_december_that_comes_or_goes_changes_the_next_pair_too(spark, tmp_path):
+    def rate(number, year, value, month=12, series="general"):
+        return (number, series, year, month, value, value is None, day(number), day(number))
+
+    def assert_years(result, *expected):
+        assert_rows(result.select("year", "rate", "adjusted_price"), expected)
+
+    amounts = {2018: 100.0, 2019: 200.0, 2020: 300.0, 2021: 400.0}
+    schema = "area string, sub_area string, year int, amount double"
+    rents = table(spark, schema, [(*CITY, *pair) for pair in amounts.items()])
+    decembers = [(2018, 12, 1.0), (2019, 12, 2.0), (2021, 12, 10.0), (2021, 12, 20.0)]
+    job = partial(index_revisions, rents=rents, index=table(spark, "consumer_index", decembers))
+    feed, first = Feed(spark, tmp_path, job, "index_updates"), (2018, 1.0, None)
+
+    unmoved = feed.deliver(rate(1, 2019, 9.0, month=11), rate(2, 2019, 9.0, series="food"))
+    assert_years(unmoved, first, (2019, 2.0, 102.0), (2021, 10.0, 220.0), (2021, 20.0, 480.0))
+    revised = feed.deliver_and_crash(rate(5, 2021, 50.0))
+    assert_years(revised, first, (2019, 2.0, 102.0), (2021, 50.0, 300.0))
+    written = spark.read.parquet(str(max((tmp_path / "job/table").glob("*-changes"))))
+    assert_rows(written.select("year").distinct(), [(2021,)])
+    withdrawn = feed.deliver(rate(6, 2019, None), rate(3, 2021, 7.0))
+    assert_years(withdrawn, first, (2021, 50.0, 150.0))
+    appeared = feed.deliver_and_crash(rate(7, 2020, 5.0), rate(4, 2019, 8.0))
+    assert_years(appeared, first, (2020, 5.0, 105.0), (2021, 50.0, 450.0))
+
+
 def test_a_late_first_release_clears_an_alert(spark, tmp_path):
     feed = Feed(spark, tmp_path, figures.revision_alerts)
     assert_rows(feed.deliver(update(2, "100"), update(3, "110")), [])
@@ -135,12 +187,13 @@ def test_the_history_keeps_superseded_records_once_and_sets_bad_downloads_aside(
         (feeds.update_current_figures, "figure_updates"),
         (feeds.update_annual_homes, "figure_updates"),
         (feeds.update_adjusted_rent, "figure_updates"),
+        (feeds.update_index_revisions, "index_updates"),
         (feeds.update_daily_counts, "figure_updates"),
         (feeds.update_revision_alerts, "figure_updates"),
     ],
 )
 def test_two_scheduled_runs_equal_one_run_over_everything(spark, messy_dir, tmp_path, run, source):
-    if run is feeds.update_adjusted_rent:
+    if run in (feeds.update_adjusted_rent, feeds.update_index_revisions):
         run = partial(run, data_dir=messy_dir)
     rows, landing = pq.read_table(input_path(messy_dir, source)), tmp_path / "landing"
     landing.mkdir()

@@ -12,7 +12,8 @@ from hearthstat.sources import folders
 from hearthstat.sources.lake import Lake
 from hearthstat.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from hearthstat.sources.tables import TableError, read_table, replace_table, write_table
-from hearthstat.sources.upserts import UpsertTable
+from hearthstat.sources.upserts import BUCKETS_SETTING, UpsertTable
+from tests import messy_tables
 from tests.helpers import assert_rows, settings, table
 
 SCHEMA = "key string, value int"
@@ -97,6 +98,51 @@ def test_a_restart_completes_an_interrupted_swap(spark, path, monkeypatch, renam
     assert_rows(spark.read.parquet(path), NEW)
 
 
+def stop_before_the_swap(monkeypatch, job):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "rename", stop)
+        job()
+
+
+def overwrite_with_spark_alone(rows, location):
+    rows.write.mode("overwrite").parquet(location)
+
+
+@pytest.mark.parametrize("reload", [write_table, overwrite_with_spark_alone])
+@pytest.mark.parametrize(
+    ("job", "name", "row"),
+    [
+        (panels.dedupe_panel, "homes_finished", lambda n: ("105", "1", "2005", "1", str(n))),
+        (silver.type_index_in_place, "consumer_index", lambda n: (2005, n, 1.0)),
+    ],
+)
+def test_a_stopped_replacement_is_not_swapped_over_a_reloaded_table(
+    spark, tmp_path, monkeypatch, job, name, row, reload
+):
+    location = str(tmp_path / name)
+    write_table(table(spark, name, [row(1)] * 2), location)
+    stop_before_the_swap(monkeypatch, lambda: job(spark, location))
+    reload(table(spark, name, [row(2), row(3)]), location)
+    assert_rows(job(spark, location), [row(2), row(3)])
+
+
+def test_a_stopped_merge_leaves_nothing_in_the_next_run(spark, messy_dir, tmp_path, monkeypatch):
+    root, rent = str(tmp_path / "lake"), ("105", "1", "2005", "-1", "500")
+    stop_before_the_swap(monkeypatch, lambda: panels.upsert_panels(spark, messy_dir, root))
+    reloaded = messy_tables.write(tmp_path, {"rent_prices": [rent]})
+    assert_rows(panels.upsert_panels(spark, reloaded, root), [("rent", *rent)])
+
+
+def test_a_half_written_table_is_refused_even_with_a_replacement_waiting(spark, path, monkeypatch):
+    stop_before_the_swap(monkeypatch, lambda: replace_table(spark, path, SCHEMA, distinct))
+    Path(path, "_SUCCESS").unlink()
+    with pytest.raises(TableError, match="half-written"):
+        Lake(spark, str(Path(path).parent)).read("table", SCHEMA)
+
+
 def test_the_index_is_stored_in_numeric_order_under_its_own_name(spark, tmp_path):
     rows = [(2006, 10, 1.0), (2006, 2, 2.0), (2**40, 1, 3.0), (2005, None, None), (2005, 12, 4.0)]
     location = str(tmp_path / "index")
@@ -118,7 +164,7 @@ def test_merging_the_same_updates_again_changes_nothing(spark, messy_dir, tmp_pa
 
 
 def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
+    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, bucket=F.lit(0), compact_every=2)
     assert_rows(stored.read(), [])
     batches = [
         ([("a", 1), ("a", 2), ("b", 3), ("c", 4)], [("a", 1), ("a", 2), ("b", 3), ("c", 4)]),
@@ -135,6 +181,19 @@ def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_pa
     assert_rows(stored.read(matching=table(spark, "key string", zip("bc"))), [("b", 7)])
 
 
+def test_reading_and_compacting_touch_only_the_buckets_of_the_keys(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
+    others = [(str(number), number) for number in range(100)]
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        stored.upsert(0, table(spark, SCHEMA, others))
+    for number in (1, 2, 3):
+        changed = stored.upsert(number, table(spark, SCHEMA, [("a", number)]))
+        assert len({Path(file).parent.name for file in stored.read(changed).inputFiles()}) == 1
+    assert len(list(tmp_path.glob("*0-changes/bucket=*"))) == 5
+    assert len(list(tmp_path.glob("*-snapshot/bucket=*"))) == 1
+    assert_rows(stored.read(), [*others, ("a", 3)])
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA)
     stored.upsert(0, table(spark, SCHEMA, NEW))
@@ -149,7 +208,13 @@ def test_intermediate_folders_lie_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "x")).is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_the_setting_only_a_file_system_that_is_shared_will_do(monkeypatch):
+    def folder_of(master, file_system):
+        monkeypatch.setattr(folders, "qualify", lambda _, path: file_system + path)
+        context = SimpleNamespace(master=master, applicationId="7", getCheckpointDir=lambda: None)
+        return shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+    assert folder_of("yarn", "hdfs://store") == "hdfs://store/tmp/hearthstat-7"
+    assert folder_of("local[2]", "file:") == "file:/tmp/hearthstat-7"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder_of("yarn", "file:")
