@@ -6,7 +6,7 @@ never stop a load; they are listed under ``<root>/rejects``.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.domain import DATASETS, GENERAL_SERIES, INDEX, MEASURES, NEIGHBOURHOOD, RENT
@@ -68,7 +68,7 @@ def bronze_index_series(spark: SparkSession, data_dir: str, root: str | None = N
     Unlike ``bronze_load``, which keeps only the general index, this includes the baskets of goods.
     """
     lake = Lake(spark, root)
-    current = _current_index_documents(read_input(spark, data_dir, "index_downloads"))
+    current = _current_index_documents(read_input(spark, data_dir, "index_downloads"), F.lit(True))
     lake.store(
         {
             "bronze/price_series": partial(documents.index_entries, current, "series"),
@@ -97,7 +97,7 @@ def load_indicators(lake: Lake, downloads: DataFrame) -> None:
     outputs = {
         **{f"bronze/{dataset}": partial(_panel, dataset=dataset) for dataset in DATASETS},
         "bronze/neighbourhoods": _neighbourhoods,
-        "rejects/indicator_downloads": bad_downloads,
+        "rejects/indicator_downloads": partial(_rejected_downloads, downloads=downloads),
         "rejects/indicator_elements": documents.misshapen_elements,
     }
     if lake.is_done(*outputs):
@@ -112,12 +112,22 @@ def load_index(lake: Lake, downloads: DataFrame) -> None:
     outputs = {"bronze/index": _general_index, "rejects/index_downloads": bad_downloads}
     if lake.is_done(*outputs):
         return
-    current = _current_index_documents(downloads)
+    current = _current_index_documents(downloads, F.col("series") == GENERAL_SERIES)
     lake.store({table: partial(unpack, current) for table, unpack in outputs.items()})
 
 
-def _current_index_documents(downloads: DataFrame) -> DataFrame:
-    return pin(drop_superseded(documents.parse_index_documents(downloads).drop("body")))
+def _current_index_documents(downloads: DataFrame, wanted: Column) -> DataFrame:
+    """Only the ``wanted`` downloads carry their entries through the shuffle."""
+    parsed = documents.parse_index_documents(downloads).drop("body")
+    return pin(drop_superseded(parsed.withColumn("elements", F.when(wanted, F.col("elements")))))
+
+
+def _rejected_downloads(current: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The bad downloads, and those that belong to no one panel, with the reason as ``state``."""
+    dataset = F.col("dataset")
+    reason = F.when(dataset.contains("|"), "several_datasets").otherwise("unknown_dataset")
+    unplaced = downloads.where(~dataset.isin(*DATASETS)).withColumn("state", reason)
+    return bad_downloads(current).unionByName(bad_downloads(unplaced))
 
 
 def _panel(current: DataFrame, dataset: str) -> DataFrame:

@@ -16,6 +16,7 @@ from hearthstat.plans import (
     panels,
     quality,
     refresh,
+    releases,
     rents,
     revisions,
     silver,
@@ -26,6 +27,7 @@ Job = Callable[..., DataFrame]
 
 TOPICS: dict[str, list[Job]] = {
     "Layers": [
+        refresh.refresh_from_sources,
         refresh.full_refresh,
         bronze.bronze_load,
         bronze.bronze_indicator_records,
@@ -38,11 +40,15 @@ TOPICS: dict[str, list[Job]] = {
         silver.type_index_in_place,
         gold.gold_report,
         gold.gold_from_silver,
+        releases.publish_release,
+        releases.release_changes,
+        releases.gold_release_changes,
     ],
     "The three questions": [
         city.single_city_study,
         gold.homes_started_vs_finished,
         gold.homes_before_after_crisis,
+        gold.homes_timeline,
         gold.rent_timeline,
         gold.supply_rent_correlation_by_position,
         gold.year_end_inflation,
@@ -64,6 +70,7 @@ TOPICS: dict[str, list[Job]] = {
         panels.merge_into_panels,
         panels.yearly_place_facts,
         revisions.incremental_adjusted_rent,
+        revisions.revise_adjusted_rent,
         revisions.figure_history,
         revisions.figures_as_of,
     ],
@@ -116,6 +123,7 @@ TOPICS: dict[str, list[Job]] = {
         models.rent_forecast,
         models.outpace_inflation_model,
         models.missing_rent_estimates,
+        models.repeat_rent_index,
         models.rent_cap_synthetic_control,
     ],
     "Streams": [
@@ -123,6 +131,7 @@ TOPICS: dict[str, list[Job]] = {
         feeds.update_current_figures,
         feeds.update_annual_homes,
         feeds.update_adjusted_rent,
+        feeds.update_index_revisions,
         feeds.update_daily_counts,
         feeds.update_revision_alerts,
     ],

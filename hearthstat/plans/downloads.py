@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from hearthstat.operators import downloads
 from hearthstat.operators.inflation import summarise_index_years
 from hearthstat.operators.panels import union_all
-from hearthstat.sources import documents
-from hearthstat.sources.download_log import log_downloads
-from hearthstat.sources.fetch import fetch_documents, fetch_outcomes
-from hearthstat.sources.inputs import read_input
+from hearthstat.sources import documents, folders
+from hearthstat.sources.download_log import (
+    classify_addresses,
+    log_downloads,
+    require_general_series,
+)
+from hearthstat.sources.fetch import fetch_documents, fetch_outcomes, through_mirror
+from hearthstat.sources.inputs import input_path, read_input
 from hearthstat.sources.lake import Lake
-from hearthstat.sources.scratch import new_folder
+from hearthstat.sources.scratch import new_folder, stage
 from hearthstat.sources.tables import write_table
 
 
@@ -21,15 +25,23 @@ def download_sources(
     log_dir: str,
     general_url: str | None = None,
     timeout: float = 30.0,
+    mirror: str | None = None,
 ) -> DataFrame:
     """Fetch every listed web address into the download logs, and return how each fetch went.
 
-    ``log_dir`` then serves as the ``data_dir`` of ``full_refresh``. ``general_url`` is the
-    address of the general consumer index, unless its path ends in 'general'.
+    ``log_dir`` then serves as the ``data_dir`` of ``full_refresh``. The optional table
+    ``source_series`` or ``general_url`` says which price series is the general consumer index; if
+    none is, the job stops before it fetches anything. ``mirror`` is the URI of a folder to fetch
+    from instead, in which each body is named by the SHA-256 of its address.
     """
+    has_names = folders.exists(spark, input_path(data_dir, "source_series"))
+    names = read_input(spark, data_dir, "source_series") if has_names else None
     links = read_input(spark, data_dir, "source_links")
-    fetched = fetch_documents(links, new_folder(spark, "fetched"), timeout=timeout)
-    log_downloads(fetched, links, log_dir, general_url)
+    addresses = stage(classify_addresses(links, names, general_url))
+    require_general_series(addresses)
+    route = through_mirror(mirror) if mirror else {}
+    fetched = fetch_documents(addresses, new_folder(spark, "fetched"), timeout=timeout, **route)
+    log_downloads(fetched, addresses, log_dir)
     return fetch_outcomes(fetched)
 
 

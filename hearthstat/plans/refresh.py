@@ -4,13 +4,35 @@ Each layer reads only what the one before it stored, and every completed table i
 run's journal.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.plans import bronze, gold, silver
+from hearthstat.plans import bronze, downloads, gold, silver
 from hearthstat.sources.lake import Journal, Lake
 from hearthstat.sources.scratch import new_folder
 
 
+def refresh_from_sources(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    general_url: str | None = None,
+    timeout: float = 30.0,
+    mirror: str | None = None,
+) -> DataFrame:
+    """Fetch the listed addresses, rebuild all three layers, and return the adjusted rents.
+
+    This is ``download_sources`` into ``<root>/logs``, followed by ``full_refresh``. Every address
+    ends in bronze or, with a reason, under ``<root>/rejects``. One that fails today keeps the
+    figures of its last good download under the same root.
+    """
+    root = root or new_folder(spark, "lake")
+    log_dir = posixpath.join(root, "logs")
+    downloads.download_sources(spark, data_dir, log_dir, general_url, timeout, mirror)
+    return full_refresh(spark, log_dir, root)
+
+
 def full_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, resume: bool = False
 ) -> DataFrame:

@@ -7,35 +7,71 @@ from pyspark.sql.types import StructType
 from hearthstat.domain import DATASETS, GENERAL_SERIES, INDEX, RENT
 from hearthstat.sources import folders
 from hearthstat.sources.inputs import SCHEMAS, input_path, read_input
+from hearthstat.sources.tables import TableError
+
+UNLISTED = "unlisted"
 
-# An address that is listed for its names is a rent document.
 _NAMES = "names"
 _LAST_PATH_SEGMENT = r"([^/?#]*)(?:[?#]|\z)"
 
 
-def log_downloads(
-    fetched: DataFrame, links: DataFrame, log_dir: str, general_url: str | None = None
-) -> None:
-    """Append the attempts that ``fetch_documents`` stored to the two logs in ``log_dir``.
+def classify_addresses(
+    links: DataFrame, series_names: DataFrame | None = None, general_url: str | None = None
+) -> DataFrame:
+    """Each address once, with the ``dataset`` and the price ``series`` to log it under.
+
+    An address listed only for its names is a rent document. One listed for several panels gets a
+    dataset such as 'finished|rent', and one listed for nothing known gets 'unlisted'. The bronze
+    layer rejects both, since a guess could turn rents into homes.
 
-    ``links`` say which dataset each address holds. An address listed for several panels is logged
-    as, say, 'finished|rent', which the bronze layer does not load: a guess could turn rents into
-    homes. A price series is named after the last part of its address's path, except that
-    ``general_url`` is the general consumer index.
+    A price series is the general consumer index if ``series_names`` ever call it that, or if it
+    is at ``general_url``. Any other takes its least name, or else the last part of its path.
     """
-    url, dataset = F.col("url"), F.col("dataset")
-    panels = (
-        links.replace(_NAMES, RENT, "dataset")
-        .where(dataset.isin(*DATASETS))
+    url, dataset, listed = F.col("url"), F.col("dataset"), F.col("listed")
+    rows = links.withColumn("name", F.lit(None).cast("string"))
+    if series_names is not None:
+        known = series_names.join(links, "url", "semi").withColumnRenamed("series", "name")
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    addresses = (
+        rows.where(url.isNotNull())
         .groupBy(url)
-        .agg(F.array_join(F.array_sort(F.collect_set(dataset)), "|").alias("dataset"))
+        .agg(
+            F.collect_set(F.when(dataset.isin(*DATASETS, _NAMES, INDEX), dataset)).alias("listed"),
+            F.bool_or(F.col("name") == GENERAL_SERIES).alias("is_general"),
+            F.min("name").alias("name"),
+        )
     )
-    series = F.when(url == F.lit(general_url), GENERAL_SERIES).otherwise(
-        F.regexp_extract(url, _LAST_PATH_SEGMENT, 1)
+    panels = F.sort_array(F.array_intersect(listed, F.lit(list(DATASETS))))
+    is_index = F.array_contains(listed, INDEX)
+    logged_as = (
+        F.when(F.size(panels) > 0, F.array_join(panels, "|"))
+        .when(F.array_contains(listed, _NAMES), RENT)
+        .when(~is_index, UNLISTED)
     )
-    indexes = links.where(dataset == INDEX).select(url, series.alias("series")).distinct()
-    _append(fetched, panels, log_dir, "indicator_downloads")
-    _append(fetched, indexes, log_dir, "index_downloads")
+    series = F.when(F.col("is_general") | (url == F.lit(general_url)), GENERAL_SERIES).otherwise(
+        F.coalesce("name", F.regexp_extract(url, _LAST_PATH_SEGMENT, 1))
+    )
+    columns = {"dataset": logged_as, "series": F.when(is_index, series)}
+    return addresses.withColumns(columns).select(url, *columns)
+
+
+def require_general_series(addresses: DataFrame) -> None:
+    """Stop if price series are listed but none is the one that rents are adjusted by."""
+    has_general = addresses.agg(F.bool_or(F.col("series") == GENERAL_SERIES)).first()[0]
+    if has_general is False:
+        raise TableError(
+            f"No index address is the general consumer index. Name it '{GENERAL_SERIES}' in"
+            " source_series, or pass its address as general_url"
+        )
+
+
+def log_downloads(fetched: DataFrame, addresses: DataFrame, log_dir: str) -> None:
+    """Append the attempts that ``fetch_documents`` stored to the two logs in ``log_dir``.
+
+    Each of the classified ``addresses`` ends in at least one of them.
+    """
+    _append(fetched, addresses.where("dataset IS NOT NULL"), log_dir, "indicator_downloads")
+    _append(fetched, addresses.where("series IS NOT NULL"), log_dir, "index_downloads")
 
 
 def _append(fetched: DataFrame, addresses: DataFrame, log_dir: str, log: str) -> None:

@@ -66,6 +66,12 @@ def fetch_documents(
     return write_table(fetched.withColumn("fetched_at", now_in_utc), path)
 
 
+def through_mirror(folder: str) -> dict:
+    """The options of ``fetch_documents`` that read each body from ``<folder>/<SHA-256 of url>``."""
+    location = F.concat(F.lit(f"{folder.rstrip('/')}/"), F.sha2("url", 256))
+    return {"location": location, "schemes": [urlsplit(folder).scheme]}
+
+
 def fetch_one(url: str, location: str, schemes: Collection[str], timeout: float) -> dict:
     """Fetch one address. Any failure is returned in ``error`` instead of being raised."""
     try:

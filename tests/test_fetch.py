@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import json
 import ssl
 import urllib.request
 from urllib.error import HTTPError, URLError
@@ -9,8 +10,10 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from hearthstat.plans.downloads import download_sources
+from hearthstat.plans.refresh import refresh_from_sources
 from hearthstat.sources.fetch import WEB_SCHEMES, fetch_documents, fetch_one, fetch_outcomes
 from hearthstat.sources.inputs import read_input
+from hearthstat.sources.tables import TableError
 from tests import messy_tables
 from tests.helpers import assert_rows, table
 
@@ -43,17 +46,54 @@ def test_every_attempt_is_appended_to_its_log_under_a_new_id(spark, tmp_path):
         assert_rows(outcomes.select("ok"), [(False,)] * 4)
 
     indicators = read_input(spark, log_dir, "indicator_downloads")
-    assert_rows(indicators.select("dataset", "body"), [("rent", None)] * 2)
+    assert_rows(indicators.select("dataset", "body"), [("rent", None), ("unlisted", None)] * 2)
     indexes = read_input(spark, log_dir, "index_downloads").dropDuplicates(["download_id"])
     assert_rows(indexes.select("series"), [("general",), ("food",)] * 2)
 
 
-def test_the_panel_of_an_address_listed_for_two_is_not_guessed(spark, tmp_path):
-    links = [("x://a/both", "names"), ("x://a/both", "finished")]
-    log_dir = str(tmp_path / "log")
-    download_sources(spark, messy_tables.write(tmp_path, {"source_links": links}), log_dir)
-    logged = read_input(spark, log_dir, "indicator_downloads")
-    assert_rows(logged.select("dataset"), [("finished|rent",)])
+def test_index_addresses_without_the_general_series_stop_the_job(spark, tmp_path):
+    tables = {
+        "source_links": [("x://b/CODE1", "index"), ("x://b/CODE2", "index")],
+        "source_series": [("x://b/CODE1", "General"), ("x://b/retired", "general")],
+    }
+    with pytest.raises(TableError, match="No index address is the general consumer index"):
+        download_sources(spark, messy_tables.write(tmp_path, tables), str(tmp_path / "log"))
+    assert not (tmp_path / "log").exists()
+
+
+def test_every_address_ends_in_bronze_or_in_the_rejects(spark, tmp_path):
+    def panel(*figures):
+        return {"valors": [["105", "1", str(2020 + n), "-1", x] for n, x in enumerate(figures)]}
+
+    def index(rate):
+        return {"Data": [{"Anyo": year, "FK_Periodo": 12, "Valor": rate} for year in (2020, 2021)]}
+
+    sources = {
+        "x://rent": (["names"], panel("500", "600")),
+        "x://started": (["started", "names"], panel("7")),
+        "x://both": (["rent", "finished"], panel("8")),
+        "x://other": ([None, "permits"], panel("9")),
+        "x://gone": (["finished"], None),
+        "x://CODE1": (["index"], index(10)),
+        "x://general": (["index"], index(50)),
+    }
+    mirror, root = tmp_path / "mirror", tmp_path / "lake"
+    mirror.mkdir()
+    for url, (_, body) in sources.items():
+        if body:
+            (mirror / hashlib.sha256(url.encode()).hexdigest()).write_text(json.dumps(body))
+    tables = {
+        "source_links": [(url, name) for url, (listed, _) in sources.items() for name in listed],
+        "source_series": [("x://CODE1", "all"), ("x://CODE1", "general"), ("x://general", "food")],
+    }
+    data_dir = messy_tables.write(tmp_path, tables)
+
+    adjusted = refresh_from_sources(spark, data_dir, str(root), mirror=mirror.as_uri())
+    assert_rows(adjusted, [("105", "1", 2020, 500.0, None), ("105", "1", 2021, 600.0, 550.0)])
+    assert_rows(spark.read.parquet(str(root / "bronze/started")).select("quantity"), [("7",)])
+    reasons = [("x://both", "several_datasets"), ("x://other", "unknown_dataset")]
+    rejects = spark.read.parquet(str(root / "rejects/indicator_downloads"))
+    assert_rows(rejects.select("url", "state"), [*reasons, ("x://gone", "corrupt")])
 
 
 def test_local_files_are_not_read_unless_allowed(tmp_path):
