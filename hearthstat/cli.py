@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -14,13 +14,13 @@ from hearthstat.sources.tables import TableError
 _CONVERTERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, then store its result or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, output, rows = (options.pop(key) for key in ("job", "output", "show"))
     spark = SparkSession.getActiveSession() or build_session(f"hearthstat {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except TableError as error:
         raise SystemExit(f"hearthstat: {error}") from error
     if output:
@@ -29,10 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthstat", description="Housing statistics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         _add_parameters(command, job)
         command.add_argument("--output", help="store the result as Parquet in this new folder")
