@@ -7,6 +7,7 @@ cluster's shared folder and read back, so a lost executor never costs more than
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthstat.cli import main
 from hearthstat.llm import recipe
 from hearthstat.llm.bpe import encode_documents, tokenizer_path
 from hearthstat.llm.language_id import identify_languages, train_language_model
@@ -82,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
