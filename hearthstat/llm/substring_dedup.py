@@ -68,9 +68,9 @@ def repeated_intervals(
     repeats = (
         texts.mapInArrow(deal, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id bigint, starts array<int>")
+        .applyInArrow(_repeats_in_bucket, "doc_id bigint, start int")
     )
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
+    starts = F.sort_array(F.collect_list("start"))
     return repeats.groupBy("doc_id").agg(_merge(starts, window).alias("intervals"))
 
 
@@ -103,17 +103,17 @@ def _repeats_in_bucket(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     waiting = 0
     for batch in source:
         windows, known = _unpack(batch)
-        yield _by_document(windows[:, known])
+        yield _places(windows[:, known])
         held.append(windows[:, ~known])
         waiting += held[-1].shape[1]
         if waiting > held[0].shape[1]:
             pool = np.concatenate(held, axis=1)
             repeat = _is_repeat(pool)
-            yield _by_document(pool[:, repeat])
+            yield _places(pool[:, repeat])
             held, waiting = [pool[:, ~repeat]], 0
     if waiting:
         pool = np.concatenate(held, axis=1)
-        yield _by_document(pool[:, _is_repeat(pool)])
+        yield _places(pool[:, _is_repeat(pool)])
 
 
 def _is_repeat(windows: np.ndarray) -> np.ndarray:
@@ -129,11 +129,8 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
     return repeat
 
 
-def _by_document(windows: np.ndarray) -> pa.RecordBatch:
-    _, doc_ids, starts = windows[:, np.argsort(windows[1])]
-    bounds = batches.run_bounds(doc_ids)
-    lists = pa.ListArray.from_arrays(bounds, starts.astype(np.int32))
-    return pa.record_batch({"doc_id": doc_ids[bounds[:-1]], "starts": lists})
+def _places(windows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": windows[1], "start": windows[2].astype(np.int32)})
 
 
 def _pack(windows: np.ndarray, parcels: np.ndarray) -> pa.RecordBatch:
