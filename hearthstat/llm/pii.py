@@ -11,7 +11,7 @@ import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.columns import indices, let, matches, running, spare_name, total
@@ -72,21 +72,20 @@ ENTITY_KINDS = (
 )
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2, stem_length: int = 3
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.95, stem_length: int = 3) -> DataFrame:
     """``docs`` with ``text`` sanitised, and ``spans`` (kind, start, end) of what was changed.
 
     Entities become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. In the documents that hold
     an entity, a term that discloses more than ``max_disclosure`` of it is generalised to its
     first ``stem_length`` characters and ``*`` if that is vague enough, and else becomes
-    ``[REMOVED]``. Term and entity must meet in ``min_texts`` different texts, since a single
-    meeting is no evidence. Documents without an entity are neither changed nor shuffled.
+    ``[REMOVED]``. A term is a run of letters and digits in any case. A threshold of 1 hides no
+    term. Documents without an entity are neither changed nor shuffled.
 
     Spans count code points of the original text, exclude their end, and are ordered by start and
     then as ``ENTITY_KINDS``. Spans of different kinds may overlap, and are then hidden under the
-    first one's placeholder. Every row comes back, repeated or not; a null or empty text is left as
-    it is and has no spans. A column already named ``spans`` is replaced; no other one is read.
+    first one's placeholder. Every row comes back and counts, repeated or not, and an empty table
+    stays empty. Texts of any length are read whole; a null or empty one is left as it is and has no
+    spans. A column already named ``spans`` is replaced; no other one is read.
     """
     text = F.col("text")
     found, key, terms = (spare_name(docs, name) for name in ("found", "text_key", "term_edits"))
@@ -99,7 +98,7 @@ def sanitise(
         )
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    term_edits = _term_edits(docs, texts, max_disclosure, min_texts, stem_length).toDF(key, terms)
+    term_edits = _term_edits(docs, texts, max_disclosure, stem_length).toDF(key, terms)
     all_edits = F.sort_array(F.concat(found, F.coalesce(terms, _no_edits())))
     changed = (
         exposed.join(term_edits, key, "left")
@@ -125,52 +124,52 @@ def _edits_of_kind(text: Column, kind: EntityKind, rank: int) -> Column:
 
 
 def _term_edits(
-    docs: DataFrame, texts: DataFrame, max_disclosure: float, min_texts: int, stem_length: int
+    docs: DataFrame, texts: DataFrame, max_disclosure: float, stem_length: int
 ) -> DataFrame:
     """Per text that has any, the edits of terms that disclose one of its entities."""
     corpus_size = docs.count()
-    vocabulary = stage(_vocabulary(docs).where(F.col("with_term") >= min_texts))
-    blanked = _rewrite(F.col("text"), F.col("found"), _blanks)
-    uses = stage(
-        texts.select("text_no", "copies", F.inline(let(blanked, lambda t: _located(t, _TERM))))
-        .withColumn("term", F.lower("match"))
-        .drop("match")
-    )
 
-    def discloses(together: Column, with_term: Column) -> Column:
-        information = F.log(corpus_size / F.col("with_entity"))
-        mutual = information + F.log(F.least(together / with_term, F.lit(1.0)))
-        return mutual > max_disclosure * information
-
-    # No term meets an entity more often than the entity occurs, which rules out common terms
-    # before any pair is counted.
-    suspects = pin(
-        _entity_holders(texts, min_texts)
-        .join(uses.select("text_no", "copies", "term").distinct(), "text_no")
-        .join(vocabulary, "term")
-        .where(discloses(F.col("with_entity"), F.col("with_term")))
+    def discloses(with_entity: str, with_term: str, with_both: str | None = None) -> Column:
+        """The test, from numbers of documents. Without ``with_both`` it assumes the worst."""
+        information = F.log(corpus_size / F.col(with_entity))
+        certainty = F.least(F.col(with_both or with_entity) / F.col(with_term), F.lit(1.0))
+        return information + F.log(certainty) > max_disclosure * information
+
+    vocabulary = stage(_repeated_terms(docs))
+    holders = stage(_entity_holders(texts))
+    outside_entities = _rewrite(F.col("text"), F.col("found"), _blanks)
+    # Only terms that are rare enough to disclose anything are ever paired with an entity.
+    rare_terms = stage(
+        texts.join(holders.where("is_rarest").select("text_no", "with_commonest"), "text_no")
+        .select("text_no", "copies", "with_commonest", _each_term(outside_entities))
+        .join(vocabulary, "term", "left")
+        .fillna({"with_term": 1})
+        .where(discloses("with_commonest", "with_term"))
+    )
+    meetings = _meetings(holders, rare_terms)
+    risks = stage(
+        meetings.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"))
+        .where(discloses("with_entity", "with_term", "with_both"))
     )
+
     stem = F.left(F.col("term"), F.lit(stem_length)).alias("stem")
     # A stem is at least as common as its most common term, so its disclosure is never understated.
-    stems = pin(vocabulary.groupBy(stem).agg(F.max("with_term").alias("with_stem")))
-    stem_is_safe = (F.length("term") > stem_length) & ~discloses(
-        F.col("with_entity"), F.col("with_stem")
-    )
-    risks = pin(
-        suspects.groupBy("entity", "with_entity", "term", "with_term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= min_texts) & discloses(F.col("together"), F.col("with_term")))
+    stems = stage(vocabulary.groupBy(stem).agg(F.max("with_term").alias("with_stem")))
+    stem_is_safe = F.col("with_stem").isNotNull() & ~discloses("with_commonest", "with_stem")
+    replacement = F.when(stem_is_safe, F.concat("stem", F.lit("*"))).otherwise("[REMOVED]")
+    hidden = stage(
+        meetings.join(risks, ["entity", "term"], "semi")
         .select("*", stem)
-        .join(stems, "stem")
-        .select("entity", "term", stem_is_safe.alias("stem_is_safe"))
+        .join(stems, "stem", "left")
+        .select("text_no", "term", replacement.alias("replacement"))
+        .distinct()
     )
-    replacement = F.when(F.col("generalise"), F.concat(stem, F.lit("*"))).otherwise("[REMOVED]")
-    edit = _edit(F.col("start"), F.col("end"), len(ENTITY_KINDS), TERM_KIND, replacement)
+    edit = _edit(F.col("start"), F.col("end"), len(ENTITY_KINDS), TERM_KIND, F.col("replacement"))
     return stage(
-        suspects.join(risks, ["entity", "term"])
-        .groupBy("text_no", "term")
-        .agg(F.every("stem_is_safe").alias("generalise"))
-        .join(uses, ["text_no", "term"])
+        texts.select("text_no", F.inline(let(outside_entities, lambda text: _located(text, _TERM))))
+        .withColumn("term", F.lower("match"))
+        .join(hidden, ["text_no", "term"])
         .groupBy("text_no")
         .agg(F.collect_list(edit).alias("edits"))
         .join(texts, "text_no")
@@ -178,18 +177,40 @@ def _term_edits(
     )
 
 
-def _vocabulary(docs: DataFrame) -> DataFrame:
-    """How many documents of the whole corpus have each term."""
-    terms = F.array_distinct(F.transform(matches(F.col("text"), _TERM), lambda t: F.lower(t)))
-    listed = docs.select(F.explode(terms).alias("term"))
-    return listed.groupBy("term").agg(F.count("*").alias("with_term"))
+def _meetings(holders: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row for each text in which an entity meets a term that might disclose it.
+
+    An entity's longest text, often a directory of thousands, is only probed for the terms that the
+    entity meets elsewhere. A term that it meets nowhere else would disclose that text's rarest
+    entity at least as much, and that one is paired with all terms.
+    """
+    entity = ["entity", "with_entity", "longest"]
+    is_paired = F.col("is_rarest") | (F.col("text_no") != F.col("longest"))
+    paired = stage(holders.where(is_paired).select("text_no", *entity).join(terms, "text_no"))
+    probes = (
+        paired.groupBy(*entity, "term")
+        .agg(F.bool_or(F.col("text_no") == F.col("longest")).alias("is_known"))
+        .where(~F.col("is_known"))
+        .select(*entity, "term", F.col("longest").alias("text_no"))
+    )
+    return paired.unionByName(stage(probes.join(terms, ["text_no", "term"])))
+
+
+def _repeated_terms(docs: DataFrame) -> DataFrame:
+    """How many documents of the whole corpus have each term, for terms that several have."""
+    counts = docs.select(_each_term(F.col("text"))).groupBy("term").count()
+    return counts.where(F.col("count") > 1).withColumnRenamed("count", "with_term")
 
 
-def _entity_holders(texts: DataFrame, min_texts: int) -> DataFrame:
-    """(text_no, entity, with_entity) for the entities that enough texts hold.
+def _each_term(text: Column) -> Column:
+    terms = F.transform(matches(text, _TERM), lambda term: F.lower(term))
+    return F.explode(F.array_distinct(terms)).alias("term")
 
-    Entities held by exactly the same texts have the same statistics and count as one. A page of
-    ten thousand addresses is therefore not paired with its terms ten thousand times.
+
+def _entity_holders(texts: DataFrame) -> DataFrame:
+    """Each text with each of its entities, and how that entity compares with its others.
+
+    Entities held by exactly the same texts have the same statistics and count as one.
     """
 
     def identities(kind: EntityKind) -> Column:
@@ -197,14 +218,22 @@ def _entity_holders(texts: DataFrame, min_texts: int) -> DataFrame:
         return F.transform(valid, lambda m: F.concat(F.lit(f"{kind.name}:"), kind.identity(m)))
 
     named = F.array_distinct(F.concat(*map(identities, ENTITY_KINDS)))
-    mentions = pin(texts.select("text_no", "copies", F.explode(named).alias("identity")))
+    size = F.struct(F.octet_length("text"), "text_no").alias("size")
+    mentions = pin(texts.select("text_no", "copies", size, F.explode(named).alias("identity")))
     entities = mentions.groupBy("identity").agg(
         F.bit_xor(F.xxhash64("text_no")).alias("entity"),
         F.sum("copies").alias("with_entity"),
-        F.count("*").alias("texts"),
+        F.max("size")["text_no"].alias("longest"),
+    )
+    in_text = Window.partitionBy("text_no")
+    return (
+        mentions.join(pin(entities), "identity")
+        .select("text_no", "entity", "with_entity", "longest")
+        .repartition("text_no")
+        .distinct()
+        .withColumn("with_commonest", F.max("with_entity").over(in_text))
+        .withColumn("is_rarest", F.rank().over(in_text.orderBy("with_entity", "entity")) == 1)
     )
-    held = mentions.join(pin(entities.where(F.col("texts") >= min_texts)), "identity")
-    return held.select("text_no", "entity", "with_entity").distinct()
 
 
 def _located(text: Column, pattern: str) -> Column:

@@ -1,9 +1,12 @@
 """Every address, number and name in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
+import pytest
+
 from hearthstat.llm import reports
 from hearthstat.llm.pii import sanitise
 from tests.helpers import assert_rows
@@ -60,12 +63,10 @@ def test_entities_that_touch_overlap_or_nearly_match(spark, tmp_path):
 
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
-    rows = [(n, f"write to the market number {n}") for n in range(10, 110)]
+    rows = [(n, f"write to the market and stall{n}") for n in range(10, 110)]
     rows += [
         (1, "write to Marwenna Quillfeather: mq@mail.example"),
         (2, "😀 QUILLFEATHER (MQ@mail.example) and marwenna, the market"),
-        (3, "write to Onceonly: solo@mail.example"),
-        (4, "write to Onceonly: solo@mail.example"),
     ]
     cleaned = sanitise(frame(spark, rows))
     assert not uses_python(cleaned)
@@ -73,38 +74,58 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert texts == dict(rows) | {
         1: "write to mar* [REMOVED]: [EMAIL]",
         2: "😀 [REMOVED] ([EMAIL]) and mar*, the market",
-        3: "write to Onceonly: [EMAIL]",
-        4: "write to Onceonly: [EMAIL]",
     }
     spans = cleaned.where("doc_id = 2").selectExpr("inline(spans)")
     assert_rows(spans, [("term", 2, 14), ("email", 16, 31), ("term", 37, 45)])
 
 
-def test_the_disclosure_threshold_decides(spark):
-    # The entity is in 2 of 128 documents (6 bits), the term in 8: it discloses 4 of the 6 bits.
-    rows = [(0, "a zed 10.0.0.1"), (1, "b zed 10.0.0.1")]
-    rows += [(n, "zed" if n < 8 else "other") for n in range(2, 128)]
-    for threshold, expected in [(0.65, "a [REMOVED] [IP]"), (0.68, "a zed [IP]")]:
-        cleaned = sanitise(frame(spark, rows), threshold).where("doc_id IN (0, 2)")
-        assert_rows(cleaned.select("doc_id", "text"), [(0, expected), (2, "zed")])
+@pytest.mark.parametrize("threshold", [0.47, 0.83, 1.0])
+def test_hidden_terms_equal_mutual_information_over_all_pairs(spark, threshold):
+    rng = random.Random(1)
+
+    def some(prefix, kinds, most):
+        popularity = [1 / rank for rank in range(1, kinds + 1)]
+        drawn = rng.choices(range(kinds), popularity, k=rng.randrange(most))
+        return {f"{prefix}{n}" for n in drawn}
+
+    docs = [(some("x@y.e", 40, 5), some("t", 300, 25)) for _ in range(150)]
+    docs += rng.choices(docs, k=30)
+
+    def disclosure(entity, term):
+        with_entity = sum(entity in entities for entities, _ in docs)
+        with_term = [entity in entities for entities, terms in docs if term in terms]
+        return 1 + math.log(sum(with_term) / len(with_term)) / math.log(len(docs) / with_entity)
+
+    expected = [
+        (doc_id, term)
+        for doc_id, (entities, terms) in enumerate(docs)
+        for term in terms
+        if any(disclosure(entity, term) > threshold for entity in entities)
+    ]
+    texts = [" ".join(sorted(entities | terms)) for entities, terms in docs]
+    cleaned = sanitise(frame(spark, enumerate(texts)), threshold)
+    spans = cleaned.selectExpr("doc_id", "inline(spans)").where("kind = 'term'").collect()
+    assert sorted((s.doc_id, texts[s.doc_id][s.start : s.end]) for s in spans) == sorted(expected)
+    assert bool(expected) == (threshold < 1)
 
 
-def test_very_long_runs_and_pages_full_of_entities(spark):
-    listing = " ".join(f"name{n} user{n}@mail.example" for n in range(3000))
-    rows = [(1, "a" * 300_000 + "@ " + "1 " * 200_000 + "x@y" + ".z" * 100_000)]
-    rows += [(2, listing), (3, listing + " end"), *((n, "plain") for n in range(4, 50))]
-    counts = sanitise(frame(spark, rows)).where("doc_id < 4").selectExpr("doc_id", "size(spans)")
-    assert_rows(counts, [(1, 1), (2, 6000), (3, 6000)])
+def test_very_long_runs_and_a_directory_of_entities_that_also_stand_elsewhere(spark):
+    entries = [f"name{n} user{n}@mail.example" for n in range(3000)]
+    rows = [(-1, "a" * 300_000 + "@ " + "1 " * 200_000 + "x@y" + ".z" * 100_000)]
+    rows += [(-2, " ".join(entries)), *((n, f"1 {entry}") for n, entry in enumerate(entries))]
+    counts = sanitise(frame(spark, rows)).where("doc_id < 1").selectExpr("doc_id", "size(spans)")
+    assert_rows(counts, [(-1, 2), (-2, 6000), (0, 2)])
 
 
 def test_odd_rows_and_clashing_columns(spark):
     both = "\ufeffcall +30569309025904 now"
-    rows = [(1, both), (1, both), (None, "x@y.z"), (2, None), (3, "")]
+    rows = [(1, both), (1, both), (None, "x@y.z"), (2, None), (3, ""), (4, "call now")]
     docs = with_columns_named(frame(spark, rows), "found text_key term_edits spans copies term")
     cleaned = sanitise(docs)
     assert cleaned.columns == docs.columns
     hidden = (1, "\ufeffcall [PHONE] now", 2, "extra")
     rest = [(None, "[EMAIL]", 1, "extra"), (2, None, 0, "extra"), (3, "", 0, "extra")]
+    rest += [(4, "call now", 0, "extra")]
     assert_rows(cleaned.selectExpr("doc_id", "text", "size(spans)", "found"), [hidden] * 2 + rest)
 
 
