@@ -2,39 +2,40 @@
 
 import json
 import posixpath
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthstat.sources import folders
-from hearthstat.sources.tables import write_table
+from hearthstat.sources.tables import TableError, write_table
 
 BUCKETS_SETTING = "spark.hearthstat.upsertBuckets"
+LEAST_BUCKETS = 1024
 
-_BUCKET = "bucket"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
 _COMMITS = "commits"
+# Each batch has two layers: its changes, and a snapshot of the buckets that it compacted.
+_KINDS = ("changes", "snapshot")
 
-# For each bucket, the batch folders that hold its rows, oldest first.
-LiveFolders = dict[str, list[str]]
+# For each data file, the buckets whose rows in it still count.
+LiveFiles = dict[str, list[int]]
 
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it names.
 
-    Rows lie in buckets, by a hash of the key columns in ``bucket_by``, and are sorted within. A
-    batch writes only its own rows, to ``<batch>-changes``. Reading some keys opens only their
-    buckets, and drops the rows that a later batch replaced. A bucket that has gathered more than
-    ``compact_every`` batches is folded into ``<batch>-snapshot``; no other bucket is touched.
+    Rows fall into buckets by a hash of the key columns in ``bucket_by``, and are stored in that
+    order: a large batch gives each bucket files of its own, and a small one makes a single file. A
+    batch writes only its own rows, to ``<batch>-changes``. Reading some keys opens only the files
+    of their buckets, and drops the rows that a later batch replaced. A bucket that has gathered
+    more than ``compact_every`` batches is folded into ``<batch>-snapshot``; no other is touched.
 
-    A batch counts once ``commits/<batch>.json`` lists every bucket's live folders, and a batch
-    that counts is never written again. Folders that the last commit does not list can be left to
-    a retention rule. The first batch fixes the number of buckets: the setting
-    ``spark.hearthstat.upsertBuckets``, or else the number of shuffle partitions. A ``bucket``
-    expression over ``bucket_by`` replaces the hash, for example to give each day its own.
+    A batch counts once ``commits/<batch>.json`` lists the live files, and repeating the last batch
+    writes nothing. Files that the last commit does not list can be left to a retention rule. The
+    first batch fixes the number of buckets: the setting ``spark.hearthstat.upsertBuckets``, or
+    else the number of shuffle partitions, but at least ``LEAST_BUCKETS``.
     """
 
     def __init__(
@@ -44,16 +45,14 @@ class UpsertTable:
         keys: Sequence[str],
         schema: str,
         bucket_by: Sequence[str] | None = None,
-        bucket: Column | None = None,
         compact_every: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.fields = StructType.fromDDL(schema)
         self.bucket_by = list(bucket_by or keys)
-        self.bucket = bucket
         self.compact_every = compact_every
 
     def next_batch(self) -> int:
@@ -63,21 +62,23 @@ class UpsertTable:
 
     def upsert(self, batch: int, rows: DataFrame, remove: Column | None = None) -> DataFrame:
         """Store ``rows`` and return their keys. A row that meets ``remove`` only clears its key."""
-        if batch < self.next_batch():
+        last, changes = self.next_batch() - 1, batch * len(_KINDS)
+        if batch < last:
+            raise TableError(f"{self.path} is already past batch {batch}; start in a new folder")
+        if batch == last:
             # A stream saves its state only for a batch whose rows have been computed.
             rows.write.format("noop").mode("overwrite").save()
         else:
             buckets, live = self._last_commit()
-            for bucket in self._write(batch, _CHANGES, buckets, rows, remove):
-                live.setdefault(bucket, []).append(_folder_name(batch, _CHANGES))
-            crowded = {b: names for b, names in live.items() if len(names) > self.compact_every}
+            live |= self._write(changes, buckets, rows, remove)
+            depths = Counter(bucket for bucket, _ in _layers(live))
+            crowded = {bucket for bucket, depth in depths.items() if depth > self.compact_every}
             if crowded:
-                filled = self._write(batch, _SNAPSHOT, buckets, self._current(crowded))
-                live = {b: names for b, names in live.items() if b not in crowded}
-                live |= {bucket: [_folder_name(batch, _SNAPSHOT)] for bucket in filled}
+                snapshot = self._write(changes + 1, buckets, self._current(_only(live, crowded)))
+                live = _only(live, depths.keys() - crowded) | snapshot
             commit = json.dumps({"buckets": buckets, "live": live})
             folders.write_text(self.spark, self._commit_path(batch), commit)
-        return self._scan([_folder_name(batch, _CHANGES)]).select(*self.keys)
+        return self._scan([_folder_name(changes)]).select(*self.keys)
 
     def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
         """Clear all of ``keys`` and store ``rows``, of which some keys may have none."""
@@ -92,69 +93,85 @@ class UpsertTable:
         """
         buckets, live = self._last_commit()
         if matching is not None and live:
-            found = matching.select(self._bucket_of(buckets).cast("string")).distinct().collect()
-            live = {bucket: live[bucket] for (bucket,) in found if bucket in live}
+            wanted = matching.select(self._bucket_of(buckets)).distinct().collect()
+            live = _only(live, {bucket for (bucket,) in wanted})
         return self._current(live, matching)
 
-    def _current(self, live: LiveFolders, matching: DataFrame | None = None) -> DataFrame:
-        def leaves(skip: int) -> list[str]:
-            return [f"{name}/{_BUCKET}={b}" for b, names in live.items() for name in names[skip:]]
-
+    def _current(self, live: LiveFiles, matching: DataFrame | None = None) -> DataFrame:
         if not live:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields()]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields]
             return self.spark.range(0).select(*nulls)
-        rows = self._scan(leaves(0)).where(~F.col("_removed"))
+        oldest = dict(sorted(_layers(live), reverse=True))
+        by_bucket = ",".join(str(oldest.get(bucket, 0)) for bucket in range(max(oldest) + 1))
+        own_oldest = F.get(F.split(F.lit(by_bucket), ",").cast("array<long>"), "_bucket")
+        in_buckets = f"_bucket IN ({', '.join(map(str, oldest))})"
+
+        counts = (F.col("_layer") >= own_oldest) & ~F.col("_removed")
+        rows = self._scan(live).where(in_buckets).where(counts)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
-        # A bucket's oldest folder is usually its largest, and replaces nothing.
-        if leaves(1):
-            later = self._scan(leaves(1)).select(*self.keys, "_batch").distinct().alias("later")
+        # A bucket's oldest layer is usually its largest, and replaces nothing.
+        newer = [file for file in live if any(oldest[b] < _layer_of(file) for b in live[file])]
+        if newer:
+            later = self._scan(newer).where(in_buckets).select(*self.keys, "_layer").distinct()
             replaced = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
-            replaced.append(F.col("row._batch") < F.col("later._batch"))
-            rows = rows.alias("row").join(later, replaced, "anti")
-        return rows.select(*self.columns)
+            replaced.append(F.col("row._layer") < F.col("later._layer"))
+            rows = rows.alias("row").join(later.alias("later"), replaced, "anti")
+        return rows.select(*self.fields.names)
 
     def _write(
-        self, batch: int, kind: str, buckets: int, rows: DataFrame, remove: Column | None = None
-    ) -> list[str]:
-        """Write a batch folder and return the buckets in it. Rebalancing splits a hot bucket."""
-        folder = posixpath.join(self.path, _folder_name(batch, kind))
+        self, layer: int, buckets: int, rows: DataFrame, remove: Column | None = None
+    ) -> LiveFiles:
+        """Write one layer. Rebalancing joins small buckets and splits a hot one."""
         marked = rows.select(
-            *self.columns,
-            F.lit(batch).cast("long").alias("_batch"),
+            *self.fields.names,
+            F.lit(layer).cast("long").alias("_layer"),
             (F.lit(False) if remove is None else remove).alias("_removed"),
-            self._bucket_of(buckets).alias(_BUCKET),
+            self._bucket_of(buckets).alias("_bucket"),
         )
-        laid_out = marked.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.bucket_by)
-        write_table(laid_out, folder, [_BUCKET])
-        names = folders.children(self.spark, folder)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{_BUCKET}=")]
+        laid_out = marked.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
+        folder = _folder_name(layer)
+        write_table(laid_out, posixpath.join(self.path, folder))
+        files = self._scan([folder]).groupBy("_metadata.file_name").agg(F.collect_set("_bucket"))
+        return {f"{folder}/{name}": held for name, held in files.collect()}
 
     def _bucket_of(self, buckets: int) -> Column:
-        if self.bucket is not None:
-            return self.bucket
         # Equal numbers of different types have different hashes.
-        typed = [F.col(name).cast(self._fields()[name].dataType) for name in self.bucket_by]
-        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+        typed = [F.col(name).cast(self.fields[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
 
-    def _last_commit(self) -> tuple[int, LiveFolders]:
+    def _last_commit(self) -> tuple[int, LiveFiles]:
         batch = self.next_batch() - 1
         if batch < 0:
-            conf = self.spark.conf
-            return int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions"))), {}
+            usual = max(LEAST_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            return int(self.spark.conf.get(BUCKETS_SETTING, str(usual))), {}
         commit = json.loads(folders.read_text(self.spark, self._commit_path(batch)))
         return commit["buckets"], commit["live"]
 
     def _commit_path(self, batch: int) -> str:
         return posixpath.join(self.path, _COMMITS, f"{batch:012d}.json")
 
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _removed boolean")
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        marks = "_layer bigint, _removed boolean, _bucket int"
+        reader = self.spark.read.schema(f"{self.schema}, {marks}")
         return reader.parquet(*(posixpath.join(self.path, name) for name in names))
 
 
-def _folder_name(batch: int, kind: str) -> str:
-    return f"{batch:012d}-{kind}"
+def _folder_name(layer: int) -> str:
+    batch, kind = divmod(layer, len(_KINDS))
+    return f"{batch:012d}-{_KINDS[kind]}"
+
+
+def _layer_of(file: str) -> int:
+    batch, kind = posixpath.dirname(file).split("-")
+    return int(batch) * len(_KINDS) + _KINDS.index(kind)
+
+
+def _layers(live: LiveFiles) -> set[tuple[int, int]]:
+    """Every (bucket, layer) that still counts."""
+    return {(bucket, _layer_of(file)) for file, buckets in live.items() for bucket in buckets}
+
+
+def _only(live: LiveFiles, buckets: set[int]) -> LiveFiles:
+    kept = {file: sorted(buckets.intersection(held)) for file, held in live.items()}
+    return {file: held for file, held in kept.items() if held}

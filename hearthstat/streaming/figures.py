@@ -21,6 +21,7 @@ from hearthstat.sources.upserts import UpsertTable
 from hearthstat.streaming.job import StreamJob
 
 _PLACE_YEAR = "area string, sub_area string, year int"
+_SEEN = "published_on date, update_id bigint"
 _DAILY = (
     "dataset string, published_on date, updates bigint, withdrawals bigint, late bigint,"
     " last_received timestamp_ntz"
@@ -51,14 +52,7 @@ def daily_update_counts(updates: DataFrame, folder: str) -> StreamJob:
     """
     spark, day = updates.sparkSession, "published_on"
     counts = UpsertTable(spark, posixpath.join(folder, "table"), revisions.FEED_DAY, _DAILY, [day])
-    seen = UpsertTable(
-        spark,
-        posixpath.join(folder, "seen"),
-        [day, "update_id"],
-        f"{day} date, update_id bigint",
-        bucket_by=[day],
-        bucket=F.unix_date(day),
-    )
+    seen = UpsertTable(spark, posixpath.join(folder, "seen"), [day, "update_id"], _SEEN, [day])
 
     def store(batch: DataFrame, number: int) -> None:
         delivered = stage(revisions.distinct_deliveries(batch))

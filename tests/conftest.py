@@ -1,6 +1,7 @@
 """One local Spark session and the folders of input tables that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -51,18 +52,20 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def buckets_read(monkeypatch) -> set[str]:
-    """The bucket folders whose files the reads of upsert tables have put into a plan."""
+def buckets_read(spark, monkeypatch):
+    """The buckets to which the plans of all reads of upsert tables restrict their scans."""
     seen, read = set(), UpsertTable.read
 
     def watched(table, matching=None):
         rows = read(table, matching)
-        own = (file for file in rows.inputFiles() if f"{table.path}/" in file)
-        seen.update(Path(file).parent.name for file in own)
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        for listed in re.findall(r"_bucket#\d+ IN \((.*?)\)", plan):
+            seen.update(listed.split(","))
         return rows
 
     monkeypatch.setattr(UpsertTable, "read", watched)
-    return seen
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "2000"}):
+        yield seen
 
 
 @pytest.fixture

@@ -164,7 +164,7 @@ def test_merging_the_same_updates_again_changes_nothing(spark, messy_dir, tmp_pa
 
 
 def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, bucket=F.lit(0), compact_every=2)
+    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
     assert_rows(stored.read(), [])
     batches = [
         ([("a", 1), ("a", 2), ("b", 3), ("c", 4)], [("a", 1), ("a", 2), ("b", 3), ("c", 4)]),
@@ -181,17 +181,26 @@ def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_pa
     assert_rows(stored.read(matching=table(spark, "key string", zip("bc"))), [("b", 7)])
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_reading_and_compacting_touch_only_the_buckets_of_the_keys(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
-    others = [(str(number), number) for number in range(100)]
-    with settings(spark, {BUCKETS_SETTING: "5"}):
-        stored.upsert(0, table(spark, SCHEMA, others))
-    for number in (1, 2, 3):
-        changed = stored.upsert(number, table(spark, SCHEMA, [("a", number)]))
-        assert len({Path(file).parent.name for file in stored.read(changed).inputFiles()}) == 1
-    assert len(list(tmp_path.glob("*0-changes/bucket=*"))) == 5
-    assert len(list(tmp_path.glob("*-snapshot/bucket=*"))) == 1
-    assert_rows(stored.read(), [*others, ("a", 3)])
+    others = [(str(number), number) for number in range(400)]
+    with settings(spark, {BUCKETS_SETTING: "40"}):
+        stored.upsert(0, table(spark, SCHEMA, [*others, ("a", 0)]))
+    assert len(stored.read().inputFiles()) == 8
+    for number, value, files in [(1, 1, 2), (2, None, 1), (3, 3, 2)]:
+        stored.upsert(number, table(spark, SCHEMA, [("a", value)]), F.col("value").isNull())
+        assert len(stored.read(table(spark, "key string", ["a"])).inputFiles()) == files
+        assert_rows(stored.read(), others + [("a", value)] * (value is not None))
+    snapshots = spark.read.parquet(str(tmp_path / "*-snapshot"))
+    assert snapshots.select("_bucket").distinct().count() == 1
+
+
+def test_a_stream_that_lost_its_progress_cannot_write_over_later_batches(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["key"], SCHEMA)
+    stored.upsert(1, table(spark, SCHEMA, NEW))
+    with pytest.raises(TableError, match="already past batch 0"):
+        stored.upsert(0, table(spark, SCHEMA, OLD))
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
