@@ -13,7 +13,7 @@ from hearthstat.domain import CRISIS, INTERVENTION, PANDEMIC, PLACE, RENT_CAP, P
 from hearthstat.functions.years import calendar, long_year, period_labels, values_by_year
 from hearthstat.operators.lookups import BROADCAST_ROWS, join_lookup
 from hearthstat.operators.panels import present
-from hearthstat.sources.scratch import pin
+from hearthstat.sources.scratch import pin, stage
 
 _EVENT = (*PLACE, "label", "first_year", "last_year")
 
@@ -90,9 +90,11 @@ def cap_cohorts(places: DataFrame, events: DataFrame) -> DataFrame:
     """Put a table with one row per place into cohorts, one for each level and ``cap_year``.
 
     A capped place is in its own cohort, with ``is_capped`` set. A place that never had a cap is
-    a control in every cohort of its level, which has at most one for each calendar year.
+    a control in every cohort of its level, which has at most one for each year of a checked
+    calendar.
     """
-    caps = cap_years(events)
+    caps = stage(cap_years(events))
+    calendar(caps.withColumnRenamed("cap_year", "year"))
     levels = caps.groupBy("area").agg(F.collect_set("cap_year").alias("level_cap_years"))
     is_capped = F.col("cap_year").isNotNull()
     cohorts = F.when(is_capped, F.array("cap_year")).otherwise(F.col("level_cap_years"))
