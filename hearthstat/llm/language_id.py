@@ -42,7 +42,8 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _BYTES_PER_STEP = 1 << 16
 _SNIPPET_WORDS = 6
-_SAMPLE_SLICES = 1024
+_SPARSE = np.dtype([("slot", "<u2"), ("value", "<f4")])
+_SLOTS_PER_DRAW = 4
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else ord(" ") for c in range(256))
 
 Side = tuple[str, ...]
@@ -84,11 +85,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
-    At most ``sample_per_language`` distinct texts of each language are used, those with the least
+    At most ``sample_per_language`` distinct texts of each language are used, chosen by their
     hashes, so neither the order of rows nor copies matter. A family brings no more than that to
     a duel. Each machine is fitted in a task of its own.
     """
-    sample = stage(_sample(labelled, sample_per_language))
+    sample = _sample(labelled, sample_per_language)
+    sample = stage(add_columns(sample, _describe, "whole binary, snippet binary").drop("text"))
     labels = sample.select("lang").distinct().take(MAX_LANGUAGES + 1)
     languages = sorted(label for (label,) in labels)
     groups = _group_by_family(languages, families)
@@ -120,9 +122,10 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, in place of any columns of those names.
 
-    Only ``text`` is looked at, all of it, so repeated rows get equal answers. A text that is null
-    or has no letter is ``und`` with a score of 0, and so is every text if the model has learned
-    no language. An exact tie goes to the language that sorts first.
+    Only ``text`` is looked at, however long, so repeated rows get equal answers. A text that is
+    null or has no letter is ``und`` with a score of 0, and so is every text if the model has
+    learned no language. An exact tie goes to the language that sorts first. An empty table stays
+    empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.families, dict(model.duels), model.weights)
@@ -155,18 +158,17 @@ def text_features(text: str) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """(lang, draw, text) of each language's distinct texts with the least hashes.
+    """(lang, draw, text) of a pseudo-random choice of each language's distinct texts.
 
-    Only hashes are ranked, and first within slices of a language, so that no task sees all the
-    texts of a dominant one.
+    A language has a fixed number of slots, and each slot keeps the least hash that falls into it.
+    That is decided before the shuffle, so no task sees all the texts of a dominant language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("lot"))
-    lots = drawn.select("lang", "lot").distinct()
-    for among in (["lang", F.pmod("lot", _SAMPLE_SLICES)], ["lang"]):
-        draw = F.row_number().over(Window.partitionBy(*among).orderBy("lot"))
-        lots = lots.withColumn("draw", draw).where(F.col("draw") <= per_language)
-    winners = stage(lots)
+    slot = F.pmod("lot", _SLOTS_PER_DRAW * per_language).alias("slot")
+    lots = drawn.groupBy("lang", slot).agg(F.min("lot").alias("lot"))
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy("slot"))
+    winners = stage(lots.withColumn("draw", draw).where(F.col("draw") <= per_language))
     if winners.count() > MAX_LANGUAGES * per_language:
         raise ValueError("Too many language labels for one model")
     chosen = drawn.join(F.broadcast(winners), ["lang", "lot"])
@@ -183,19 +185,33 @@ def _group_by_family(
     return tuple(map(tuple, groups.values()))
 
 
+def _describe(batch: pa.RecordBatch) -> list[pa.Array]:
+    """The sparse features of each whole text, and of a few of its words to teach short texts.
+
+    Their size is bounded, however long the texts are.
+    """
+
+    def sparse(text: str) -> bytes:
+        features = text_features(text)
+        slots = np.flatnonzero(features)
+        return np.rec.fromarrays([slots, features[slots]], _SPARSE).tobytes()
+
+    def snippet(text: str, draw: int) -> str:
+        words, random = text.split(), np.random.default_rng(draw)
+        start = random.integers(len(words))
+        return " ".join(words[start : start + 1 + random.integers(_SNIPPET_WORDS)])
+
+    texts = batch["text"].to_pylist()
+    snippets = map(snippet, texts, batch["draw"].to_pylist())
+    return [pa.array(map(sparse, some), pa.binary()) for some in (texts, snippets)]
+
+
 def _fit_duel(rows: pa.Table) -> pa.Table:
-    """Fit one machine on whole texts, and on a few words of each so that short texts fare well."""
-    rows = rows.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    random = np.random.default_rng(0)
     examples = []
-    for text, sign in zip(rows["text"].to_pylist(), rows["sign"].to_pylist(), strict=True):
-        words = text.split()
-        start = random.integers(len(words))
-        snippet = " ".join(words[start : start + 1 + random.integers(_SNIPPET_WORDS)])
-        for features in map(text_features, (text, snippet)):
-            slots = np.flatnonzero(features).astype(np.uint16)
-            examples.append((slots, sign * features[slots]))
-    weights = _fit_svm(examples, random).astype(np.float32)
+    for row in rows.sort_by([("lang", "ascending"), ("draw", "ascending")]).to_pylist():
+        for features in (np.frombuffer(row[name], _SPARSE) for name in ("whole", "snippet")):
+            examples.append((features["slot"], row["sign"] * features["value"]))
+    weights = _fit_svm(examples, np.random.default_rng(0)).astype(np.float32)
     return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
 
