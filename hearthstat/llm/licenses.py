@@ -6,6 +6,7 @@ the template's distinct words that it has. The join is exact: it finds every blo
 the threshold, and the filters of Xiao et al. (2008) only spare it the hopeless pairs.
 """
 
+import json
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -13,17 +14,18 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm.columns import ascii_lower, indices, let, matches, or_empty
 from hearthstat.sources.scratch import stage
 
-# Templates are broadcast, so their total length is limited.
-MAX_TEMPLATE_WORDS = 20_000
+# The templates are broadcast, each once for every word of its prefix.
+MAX_TEMPLATES = 100
+MAX_TEMPLATE_WORDS = 200
 
 _SEPARATOR = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_INDEX = "label string, family string, template array<long>, rank long, needed int, template_at int"
 
 
 @dataclass(frozen=True)
@@ -93,16 +95,19 @@ def scan_licenses(
     starts in its middle. ``labels`` are those of the places, and of each family's best match: by
     containment, then overlap, then the greater label. ``score`` is the best containment, or 0.
 
-    A null text counts as empty, and has no words, places or matches. Each row is scanned on its
-    own, so ids may be null or repeated. Other columns are not read.
+    Texts of any length are scanned whole. A null text counts as empty, and has no words, places or
+    matches. Each row is scanned on its own, so ids may be null or repeated, and an empty table
+    gives no rows. Other columns are not read.
     """
     wordings = [_split(template.text) for template in templates]
     if not wordings or not all(wordings) or not all(map(_split, phrases)):
         raise ValueError("There must be a template, and every template and phrase needs a word")
-    if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS or not 0 < min_containment <= 1:
-        raise ValueError(f"Need at most {MAX_TEMPLATE_WORDS} words and a containment in (0, 1]")
-    vocabulary = sorted({word for wording in wordings for word in wording})
     stride = max(map(len, wordings))
+    if len(wordings) > MAX_TEMPLATES or stride > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"One scan takes {MAX_TEMPLATES} templates of {MAX_TEMPLATE_WORDS} words")
+    if not 0 < min_containment <= 1:
+        raise ValueError("The containment threshold must lie in (0, 1]")
+    vocabulary = sorted({word for wording in wordings for word in wording})
 
     scanned = stage(_scan(docs, phrases, vocabulary, stride))
     blocks = scanned.select("row_no", F.posexplode("blocks").alias("block_no", "tokens"))
@@ -195,13 +200,16 @@ def _containment_join(
         # Prefix filter: whatever has enough of a template has one of its rarest words.
         for at, rank in enumerate(ranks[: len(ranks) - needed + 1]):
             entries.append({**shared, "rank": rank, "needed": needed, "template_at": at})
-    index = F.broadcast(blocks.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
+    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_INDEX}>>")
+    index = F.broadcast(blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     least_needed = min(entry["needed"] for entry in entries)
+    prefix_words = sorted({order[entry["rank"] - 1] for entry in entries})
 
     ranks = F.transform("tokens", lambda token: F.array_position(F.lit(list(order)), token))
     size, needed = F.size("ranks"), F.col("needed")
     probes = (
         blocks.where(F.size("tokens") >= least_needed)
+        .where(F.exists("tokens", lambda token: token.isin(prefix_words)))
         .select("row_no", "block_no", F.sort_array(ranks).alias("ranks"))
         .select("*", F.posexplode(F.slice("ranks", 1, size - least_needed + 1)).alias("at", "rank"))
     )
