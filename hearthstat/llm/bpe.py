@@ -48,7 +48,7 @@ def encode_documents(
     ``tokenizer_file`` is a BPE tokenizer in the JSON format of the tokenizers library, and the ids
     equal that library's. The file is read where the job starts and sent to the executors. A null
     text counts as empty and has no tokens. Every row gives one row, whether its id is null or
-    repeated. Other columns are not read.
+    repeated, so an empty table gives none. Other columns are not read.
     """
     if leaf_characters < 1:
         raise ValueError("A leaf must hold at least one character")

@@ -31,9 +31,10 @@ def plan_mix(
     size; the excess is shared among the others. ``copies`` says how often the mix takes a
     document, and brings each source as near its target as whole documents in lot order can.
 
-    A size is a number of words, 0 for a null text. Null is a source like any other, and a null or
-    negative weight counts as 0. Lots depend only on ``seed``, ``doc_id`` and ``text``, so reruns
-    agree and repeated rows share one fate. The results of an empty table are empty.
+    A size is a number of words, 0 for a null or empty text; no text is cut, however long. Null is a
+    source like any other, and a null or negative weight counts as 0. Lots depend only on ``seed``,
+    ``doc_id`` and ``text``, so reruns agree, and repeated rows or tied lots share one fate. An
+    empty table stays empty.
     """
     size = count_matches(or_empty("text"), WORD)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _LOT_BITS)

@@ -37,7 +37,9 @@ def find_near_duplicates(
 
     Documents are linked if ``minhash`` calls their shingle sets similar. A null text or one
     without words is linked with nothing. So is a row without an id, which is kept and has a null
-    component. Rows that share an id are one node of the graph. Other columns are not read.
+    component. Rows that share an id are one node of the graph. Texts of any length are read whole,
+    a similarity exactly at the threshold links, and an empty table gives no rows. Other columns are
+    not read.
     """
     minhash = minhash or MinHash()
     texts = docs.select(F.col("doc_id").cast("long"), "text")

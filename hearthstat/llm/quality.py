@@ -104,7 +104,8 @@ def score_quality(
     A text fails outright if it has fewer than ten words, or more than a fifth of them in repeated
     windows. Any other is kept if ``p_good`` is at least ``min_probability``. A null or empty text
     has no words and so fails. Rows are judged one by one, so ids may be null or repeated, and
-    every row counts in the fit. Columns other than ``doc_id`` and ``text`` are not read.
+    every row counts in the fit. Texts of any length are read whole, and an empty table gives no
+    rows. Columns other than ``doc_id`` and ``text`` are not read.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"There must be between 1 and {MAX_RULES} rules")

@@ -35,7 +35,8 @@ def remove_repeated_passages(
 
     Adds ``intervals``, ``n_words`` (before the cut) and ``n_removed``, in place of any columns of
     those names. A word goes with the white space that follows it, and all else stays as it was.
-    Every row comes back; a null text stays null and has no words.
+    Every row comes back, so an empty table stays empty. Texts of any length are read whole; a null
+    or empty one has no words and is left as it is.
     """
     cuts = stage(repeated_intervals(docs, window, bucket_text_bytes))
     no_cuts = F.array().cast(cuts.schema["intervals"].dataType)

@@ -33,7 +33,8 @@ def top_k_inner_products(
     Ties go to the smaller ``vec_id``. If both sides hold whole numbers, scores are exact longs
     that stop at the ends of the long range; otherwise they are doubles. A shorter vector counts
     as padded with zeros. Rows with a null id, a null vector, or a null or non-finite component
-    take no part. Of rows that share an id, only the greatest vector counts.
+    take no part. Of rows that share an id, only the greatest vector counts. If either side is
+    empty, so is the result.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1, and fan_in at least 2")
@@ -84,8 +85,7 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
 def _dealt(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
     """Put each vector in one part of its own side, facing every part of the other."""
     return vectors.select(
-        F.col("vec_id").alias("vec_id"),
-        F.col("embedding").alias("embedding"),
+        "*",
         F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1))).alias(other),
     )
