@@ -6,12 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
 _ROW_OVERHEAD = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen their size.
+
+    By default a batch of texts takes up to 64 MB, several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def slices(
@@ -21,8 +31,11 @@ def slices(
     for batch in batches:
         if len(batch):
             weights = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD
-            for start, end in pairwise(run_bounds(np.cumsum(weights, dtype=np.int64) // size)):
+            offsets = offsets_of(weights)
+            pieces = offsets[:-1] * max(1, round(offsets[-1] / size)) // offsets[-1]
+            for start, end in pairwise(run_bounds(pieces)):
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def add_columns(
@@ -32,6 +45,7 @@ def add_columns(
 
     As with ``withColumns``, a column of the same name is replaced where it stands.
     """
+    limit_batch_bytes(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = {field.name.lower(): field for field in [*docs.schema, *added]}
     names = [field.name for field in fields.values()]

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.llm.batches import slices
+from hearthstat.llm.batches import limit_batch_bytes, slices
 from hearthstat.llm.codec import ID_TYPE, Codec, halves
 from hearthstat.llm.columns import or_empty
 
@@ -52,6 +52,7 @@ def encode_documents(
     """
     if leaf_characters < 1:
         raise ValueError("A leaf must hold at least one character")
+    limit_batch_bytes(docs.sparkSession)
     definition = _share_tokenizer(docs.sparkSession, tokenizer_file)
     schema = "doc_id bigint, n_tokens bigint, token_ids binary" + ", decoded string" * with_decoded
 
@@ -105,6 +106,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Special tokens are kept. Other columns are not read.
     """
+    limit_batch_bytes(encoded.sparkSession)
     definition = _share_tokenizer(encoded.sparkSession, tokenizer_file)
 
     def decode(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.llm.batches import slices
+from hearthstat.llm.batches import limit_batch_bytes, slices
 from hearthstat.llm.columns import spare_name
 from hearthstat.llm.components import connected_components
 from hearthstat.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, MinHash
@@ -42,6 +42,7 @@ def find_near_duplicates(
     not read.
     """
     minhash = minhash or MinHash()
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def sketch(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,7 @@ def repeated_intervals(
     """
     if window < 1:
         raise ValueError("A window must hold at least one word")
+    batches.limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text_bytes + 1
 
