@@ -37,12 +37,17 @@ class MinHash:
         if shingle_words < 1 or coordinates < 1 or not 0 < similarity <= 1:
             raise ValueError("Need a word per shingle, a coordinate and a similarity in (0, 1]")
         self.shingle_words = shingle_words
-        self.similarity = Fraction(str(similarity))
+        self.similarity = Fraction(similarity).limit_denominator()
         self.min_collisions = _binomial_quantile(coordinates, similarity, miss_chance)
         if not self.min_collisions:
             raise ValueError(f"{coordinates} coordinates are too few for so low a similarity")
         self._salts = scramble(np.arange(1, coordinates + 1, dtype=np.uint64)) | 1
 
+    def is_enough(self, shared, size, other_size):
+        """Whether sets with ``shared`` common elements are similar; numbers, arrays or columns."""
+        union = size + other_size - shared
+        return shared * self.similarity.denominator >= union * self.similarity.numerator
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted hashes, with A to Z in lower case.
 
@@ -84,12 +89,14 @@ class MinHash:
 
         Each document merges only the posting lists of its ``prefix``. Its other lists, the long
         ones, are skipped and merely probed for the candidates so found. Candidates with enough
-        collisions are confirmed on their full sets, unless they are connected already.
+        collisions are confirmed on their full sets, unless they are connected already or have too
+        many shingles that nothing else in the tile has.
         """
         sets = self.shingle_sets(tile["text"].combine_chunks())
         rows = np.flatnonzero([len(shingles) for shingles in sets])
         tile, sets = tile.take(rows), [sets[row] for row in rows]
         signatures = np.array([self.signature(shingles) for shingles in sets])
+        sizes, common = _sizes_and_common(sets)
         before = tile["component"].to_numpy()
         now = before.copy()
         postings: dict[int, int] = defaultdict(int)
@@ -101,6 +108,8 @@ class MinHash:
                 postings[key] |= 1 << probe
             candidates = _set_bits(merged)
             candidates = candidates[now[candidates] != now[probe]]
+            at_best = np.minimum(common[candidates], common[probe])
+            candidates = candidates[self.is_enough(at_best, sizes[candidates], sizes[probe])]
             collisions = (signatures[candidates] == signatures[probe]).sum(axis=1)
             enough = np.count_nonzero(collisions >= self.min_collisions)
             for other in candidates[np.argsort(-collisions)[:enough]].tolist():
@@ -113,8 +122,14 @@ class MinHash:
 
     def _are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
-        union = len(left) + len(right) - shared
-        return shared * self.similarity.denominator >= union * self.similarity.numerator
+        return self.is_enough(shared, len(left), len(right))
+
+
+def _sizes_and_common(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's size, and how many of its elements are in any of the others."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return sizes, np.diff(batches.offsets_of(holders[which] > 1)[batches.offsets_of(sizes)])
 
 
 def _binomial_quantile(trials: int, chance: float, tail: float) -> int:

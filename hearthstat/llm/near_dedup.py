@@ -7,7 +7,8 @@
 3. Documents are first compared within their *family*: those whose prefix lists lead back to the
    same earliest document. That connects even a huge group of copies with linear work.
 4. Prefix lists that still hold several components are then compared in full, so no link between
-   components is lost. Lists within one component cost nothing.
+   components is lost. Lists within one component cost nothing, and documents that provably have
+   too little in common with other components, such as pages from one template, stay out.
 
 All comparing happens in tiles of a bounded size, which return merges instead of pairs.
 """
@@ -61,9 +62,11 @@ def find_near_duplicates(
         .join(texts, "doc_id")
         .dropDuplicates(["doc_id", "text"])
         .withColumn("weight", counts_as / block_documents)
+        .withColumn("member", F.monotonically_increasing_id())
     )
     within = connected_components(_link_within_families(members, minhash))
-    across = _link_across_components(_with_root(members, within, "component"), minhash)
+    unsettled = _unsettled(stage(_with_root(members, within, "component")), minhash)
+    across = _link_across_components(unsettled, minhash)
 
     copied = leaders.where(F.col("doc_id") != F.col("last_copy"))
     copied = pin(copied.select("set_key", F.col("doc_id").alias("leader")))
@@ -123,29 +126,66 @@ def _link_within_families(members: DataFrame, minhash: MinHash) -> DataFrame:
     return _link(dealt.withColumn("component", F.col("doc_id")), tile, minhash)
 
 
+def _unsettled(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could still be linked to another component.
+
+    A member can share no more shingles with an outsider than its ``reach``: the number that occur
+    in any other component. It ``is_core`` if that would do for a partner like itself. Of two
+    similar documents, at least one is core.
+    """
+
+    def list_shingles(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(source):
+            sets = [shingles.view("int64") for shingles in minhash.shingle_sets(batch["text"])]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+    exposed = members.join(_crossing(members, "prefix"), "member", "semi")
+    sets = stage(
+        exposed.select("member", "component", "text").mapInArrow(
+            list_shingles, "member bigint, component bigint, shingles array<bigint>"
+        )
+    )
+    reach, size = F.col("reach"), F.col("size")
+    hopeful = _crossing(sets, "shingles").where(minhash.is_enough(reach, size, reach))
+    marked = hopeful.select("member", minhash.is_enough(reach, size, size).alias("is_core"))
+    return stage(members.join(marked, "member"))
+
+
+def _crossing(members: DataFrame, items: str) -> DataFrame:
+    """Per member that has any, the ``reach`` of its ``size`` items that other components have."""
+    held = members.select(
+        "member", "component", F.size(items).alias("size"), F.explode(items).alias("item")
+    )
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = stage(held.groupBy("item").agg(is_shared).where("is_shared"))
+    counted = held.join(shared, "item", "semi").groupBy("member", "size").count()
+    return counted.withColumnRenamed("count", "reach")
+
+
 def _link_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Compare every two documents that share a prefix key and are not connected yet.
 
-    Documents move in *parties*: a large component of a family, or all the rest of that family.
-    Two parties meet if a key holds different components in them, and each sends only the
-    documents with such a key. Every block of one side is then tiled with every block of the other.
+    Documents move in *parties*: a large component of a family, or all the rest of that family,
+    with the core documents apart. Two parties meet if one is core and a key holds different
+    components in them, and each sends only the documents with such a key. Every block of one side
+    is then tiled with every block of the other.
     """
     loads = members.groupBy("family", "component").agg(F.sum("weight").alias("load"))
     large = pin(loads.where(F.col("load") >= 0.25))
-    party = F.xxhash64("family", F.when(F.col("load").isNotNull(), F.col("component")))
+    party = F.xxhash64("family", "is_core", F.when(F.col("load").isNotNull(), F.col("component")))
     members = stage(members.join(large, ["family", "component"], "left").withColumn("party", party))
 
     postings = members.select("*", F.explode("prefix").alias("key"))
     visits = pin(
         postings.join(_meetings(postings), ["key", "party"])
-        .select("doc_id", "weight", "party", "host")
+        .select("member", "weight", "party", "host")
         .distinct()
     )
     sides = pin(visits.groupBy("party", "host").agg(_blocks_needed().alias("blocks")))
     facing = sides.toDF("host", "party", "host_blocks")
     dealt = (
         visits.join(pin(sides.join(facing, ["party", "host"])), ["party", "host"])
-        .join(members, ["doc_id", "weight", "party"])
+        .join(members.drop("party"), "member")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
     )
     own = F.xxhash64("party", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
@@ -154,12 +194,13 @@ def _link_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
-    """(key, party, host) wherever the two, which may be the same, differ in a component."""
+    """(key, party, host) wherever the two, which may be the same, have to be compared."""
     sole = F.when(F.min("component") == F.max("component"), F.min("component"))
-    present = pin(postings.groupBy("key", "party").agg(sole.alias("sole")))
-    hosts = present.toDF("key", "host", "host_sole")
-    connected = F.coalesce(F.col("sole") == F.col("host_sole"), F.lit(False))
-    return pin(present.join(hosts, "key").where(~connected).select("key", "party", "host"))
+    present = pin(postings.groupBy("key", "party", "is_core").agg(sole.alias("sole")))
+    cores = present.where("is_core").drop("is_core").toDF("key", "core", "core_sole")
+    connected = F.coalesce(F.col("sole") == F.col("core_sole"), F.lit(False))
+    both_ways = F.stack(F.lit(2), "party", "core", "core", "party").alias("party", "host")
+    return pin(present.join(cores, "key").where(~connected).select("key", both_ways))
 
 
 def _link(dealt: DataFrame, tile: Column, minhash: MinHash) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthstat.llm import reports
+from hearthstat.llm import near_dedup, reports
 from hearthstat.llm.components import connected_components
 from hearthstat.llm.minhash import MinHash
 from hearthstat.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -67,6 +67,22 @@ def test_the_threshold_itself_links_and_long_texts_are_read_whole(spark):
     assert_rows(found, [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 6)])
 
 
+def test_pages_from_one_template_and_two_similar_groups_are_not_paired_up(spark, monkeypatch):
+    template, tiled = numbered("shared", 100), []
+    texts = [f"{template} {numbered(f'own{n}_', 15)}" for n in range(200)]
+    texts += [f"{template} {numbered(f'group{n % 2}_', 15)} own{n}" for n in range(200)]
+    link = near_dedup._link
+
+    def counted(dealt, *rest):
+        tiled.append(dealt.count())
+        return link(dealt, *rest)
+
+    monkeypatch.setattr(near_dedup, "_link", counted)
+    found = find_near_duplicates(frame(spark, enumerate(texts)), MinHash(4), block_documents=40)
+    assert_rows(found, brute_force(enumerate(texts), 4))
+    assert sum(tiled) <= 2 * len(texts)
+
+
 def test_collisions_follow_the_binomial_law():
     minhash = MinHash(1)
     texts = [numbered(f"t{n}_", size) for n in range(400) for size in (100, 80)]
