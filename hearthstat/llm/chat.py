@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm.columns import indices, let, matches, or_empty, running
 
+TURNS_PER_PART = 1024
+
 # What stands between a control string's first character and its rest in the text that each level
 # escapes: level 1 takes the control strings themselves, level 2 also their look-alikes.
 _ESCAPE_LEVELS = {1: "", 2: r"\\*+"}
@@ -105,40 +107,47 @@ class ChatTemplate:
         return read
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Per ``conv_id``: the ``formatted`` text, its ``loss_spans`` and ``n_escaped`` turns.
+def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a turn is formatted in."""
+    return F.floor(turn / turns_per_part)
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Per ``conv_id`` and ``part``: the ``formatted`` text, its ``loss_spans`` and ``n_escaped``.
+
+    A part is a well-formed text of its own, and holds a range of ``turns_per_part`` turn numbers.
+    An ordinary conversation is the one part 0, while an endless one is spread over many tasks.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text`` and no other column. Turns are ordered by
-    ``turn`` with nulls last, then by role and text, and a repeated row is a turn of its own. A
-    null role or text counts as empty. Rows without a ``conv_id`` form one conversation.
+    ``turn``, then by role and text, and a repeated row is a turn of its own. Turns without a number
+    come last, in a null part. A null role or text counts as empty. Rows without a ``conv_id`` form
+    one conversation. Texts of any length are kept whole, and an empty table gives no rows.
 
     A loss span covers the text of one turn of the loss role, as it stands in ``formatted``:
     [start, end) in code points and [byte_start, byte_end) in UTF-8.
-
-    Turns are rendered and checked where they lie. Only the final joining brings a conversation
-    together, whose text has to fit in one row in any case.
     """
     template = template or ChatTemplate()
-    role, text = F.col("role"), F.col("text")
-
-    def attempt(level: int) -> Column:
-        def if_identical(rendered: Column) -> Column:
-            recovered = template.parse(F.concat(F.lit(template.begin), rendered))
-            result = F.struct(rendered.alias("rendered"), F.lit(level).alias("level"))
-            return F.when(recovered == F.array(_turn(role, text)), result)
-
-        return let(template.render_turn(role, text, level), if_identical)
-
-    give_up = F.raise_error("This chat template cannot render a turn so that it parses back")
-    settled = F.coalesce(*map(attempt, [0, *_ESCAPE_LEVELS]), give_up)
     source = turns.select("conv_id", "turn", *(or_empty(n).alias(n) for n in ("role", "text")))
-    rendered = source.select("*", F.inline(F.array(settled)))
-    in_order = F.struct(F.isnull("turn"), "turn", "role", "text", "rendered", "level")
-    gathered = rendered.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(in_order)).alias("turns")
+    part = part_of(F.col("turn"), turns_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "level")))
+
+    def render(turn: Column) -> Column:
+        at_level = [
+            F.when(turn["level"] == level, template.render_turn(turn["role"], turn["text"], level))
+            for level in (0, *_ESCAPE_LEVELS)
+        ]
+        return turn.withField("rendered", F.coalesce(*at_level)).dropFields("text")
+
+    gathered = (
+        source.withColumn("level", _settled_level(F.col("role"), F.col("text"), template))
+        .groupBy("conv_id", part)
+        .agg(F.transform(in_order, render).alias("turns"))
     )
     return gathered.select(
         "conv_id",
+        "part",
         F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")).alias("formatted"),
         _loss_spans(F.col("turns"), template).alias("loss_spans"),
         F.size(F.array_remove("turns.level", 0)).alias("n_escaped"),
@@ -158,6 +167,17 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate) ->
     return let(formatted.cast("binary"), cut)
 
 
+def _settled_level(role: Column, text: Column, template: ChatTemplate) -> Column:
+    """The lowest level of escaping at which a turn parses back to exactly its source."""
+
+    def if_identical(level: int) -> Column:
+        rendered = F.concat(F.lit(template.begin), template.render_turn(role, text, level))
+        return F.when(let(rendered, template.parse) == F.array(_turn(role, text)), level)
+
+    give_up = F.raise_error("This chat template cannot render a turn so that it parses back")
+    return F.coalesce(*map(if_identical, (0, *_ESCAPE_LEVELS)), give_up)
+
+
 def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
     opener, closer = map(F.lit, template.roles[template.loss_role])
     pieces = F.array_prepend(turns["rendered"], template.begin)

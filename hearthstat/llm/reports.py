@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm.bpe import encode_documents, tokenizer_path
-from hearthstat.llm.chat import ChatTemplate, format_conversations, loss_texts
-from hearthstat.llm.columns import SPACE, or_empty
+from hearthstat.llm.chat import ChatTemplate, format_conversations, loss_texts, part_of
+from hearthstat.llm.columns import SPACE, broadcast_if_small, or_empty
 from hearthstat.llm.language_id import identify_languages, train_language_model
 from hearthstat.llm.licenses import scan_licenses
 from hearthstat.llm.minhash import MinHash
@@ -20,6 +20,7 @@ from hearthstat.llm.recipe import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, TOKENI
 from hearthstat.llm.substring_dedup import remove_repeated_passages
 from hearthstat.llm.tables import read_corpus_table
 from hearthstat.llm.top_k import quantise, top_k_inner_products
+from hearthstat.sources.scratch import stage
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +84,31 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns and the loss text of each conversation, read back from its formatted text."""
-    template, formatted = ChatTemplate(), F.col("formatted")
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        template.parse(formatted).alias("turns"),
-        F.array_join(loss_texts(formatted, F.col("loss_spans"), template), "").alias("loss"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+    return conversation_digests(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """``formatted_conversations`` for any table of turns.
+
+    Parts are read back where they lie. A digest cannot be computed piece by piece, so the rare
+    conversation of several parts is brought together for that alone.
+    """
+    beyond_first = turns.where(~part_of(F.col("turn")).eqNullSafe(0))
+    spread = broadcast_if_small(stage(beyond_first.select("conv_id").distinct().toDF("spread_id")))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    is_spread = F.col("conv_id").eqNullSafe(F.col("spread_id"))
+    whole, parts = (_read_back(turns.join(spread, is_spread, how)) for how in ("anti", "semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    joined = parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
     )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back.select(
+    return joined.unionByName(whole.drop("part")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _digest(F.array_join(lines, "")).alias("turns_sha256"),
+        "n_turns",
+        _digest(F.col("lines")).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         _digest(F.col("loss")).alias("loss_sha256"),
         "formatted_chars",
@@ -136,5 +148,34 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir), minhash)
 
 
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Format the turns, and recover each part's ``lines`` and ``loss`` text from the result."""
+    template, formatted = ChatTemplate(), F.col("formatted")
+    parsed = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return parsed.select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(loss_texts(formatted, F.col("loss_spans"), template), "").alias("loss"),
+    )
+
+
 def _digest(value: Column) -> Column:
     return F.sha2(value, 256)
+
+
+REPORTS = (
+    languages,
+    text_quality,
+    license_notices,
+    near_duplicates,
+    repeated_passages,
+    personal_data,
+    source_mix,
+    token_counts,
+    formatted_conversations,
+    nearest_vectors,
+)

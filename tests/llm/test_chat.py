@@ -73,7 +73,9 @@ def test_only_conflicting_content_is_escaped(spark):
 def test_very_long_texts_and_conversations(spark):
     rows = [(1, 0, "assistant", "[<" * 200_000 + "</s>")]
     rows += [(2, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(20_000)]
-    assert_round_trip(frame(spark, rows, TURNS), rows)
+    turns = frame(spark, rows, TURNS)
+    assert_round_trip(turns, rows)
+    assert_rows(format_conversations(turns).groupBy("conv_id").count(), [(1, 1), (2, 20)])
 
 
 def test_malformed_text_does_not_parse(spark):
