@@ -41,6 +41,12 @@ def test_unusable_vectors_take_no_part(spark, tmp_path):
     assert_rows(report, [(0, 1, 1, 256 * 128 - 128)])
 
 
+def test_finite_components_of_any_size_take_part(spark, tmp_path):
+    vectors = [(0, [1.0]), (1, [3e38]), (2, [-3e38]), (3, [])]
+    report = reports.nearest_vectors(spark, write(tmp_path, "embeddings", vectors))
+    assert_rows(report, [(0, 1, 1, 2**63 - 1), (0, 2, 3, 0), (0, 3, 2, -(2**63))])
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     queries = frame(spark, [(0, [2**30, 1])], WHOLE)
     candidates = frame(spark, [(1, [2**30, 0]), (2, [2**30, 1]), (3, [2**62, 0])], WHOLE)
