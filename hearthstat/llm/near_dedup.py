@@ -178,8 +178,9 @@ def _link_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     postings = members.select("*", F.explode("prefix").alias("key"))
     visits = pin(
         postings.join(_meetings(postings), ["key", "party"])
-        .select("member", "weight", "party", "host")
-        .distinct()
+        .groupBy("member", "weight", "party")
+        .agg(F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts"))
+        .select("member", "weight", "party", F.explode("hosts").alias("host"))
     )
     sides = pin(visits.groupBy("party", "host").agg(_blocks_needed().alias("blocks")))
     facing = sides.toDF("host", "party", "host_blocks")
@@ -194,13 +195,14 @@ def _link_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
-    """(key, party, host) wherever the two, which may be the same, have to be compared."""
+    """Per key and party, the ``hosts`` that it has to be compared with, perhaps itself too."""
     sole = F.when(F.min("component") == F.max("component"), F.min("component"))
     present = pin(postings.groupBy("key", "party", "is_core").agg(sole.alias("sole")))
     cores = present.where("is_core").drop("is_core").toDF("key", "core", "core_sole")
     connected = F.coalesce(F.col("sole") == F.col("core_sole"), F.lit(False))
     both_ways = F.stack(F.lit(2), "party", "core", "core", "party").alias("party", "host")
-    return pin(present.join(cores, "key").where(~connected).select("key", both_ways))
+    met = present.join(cores, "key").where(~connected).select("key", both_ways)
+    return pin(met.groupBy("key", "party").agg(F.sort_array(F.collect_set("host")).alias("hosts")))
 
 
 def _link(dealt: DataFrame, tile: Column, minhash: MinHash) -> DataFrame:
