@@ -13,8 +13,8 @@ from hearthstat.llm.batches import from_binary, offsets_of, to_binary
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 2000
 
 # How many tokens on each side of a join a window must leave as they were.
@@ -34,7 +34,7 @@ class Codec:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._first_reach = 32 + 2 * max(map(len, added), default=0)
         self._by_word = self._ignores_white_space() and all(len(t.split()) == 1 for t in added)
-        self._words: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
         self._tokens: pa.Array | None = None
 
     @staticmethod
@@ -110,21 +110,22 @@ class Codec:
         return bool(self._tokenizer.model.end_of_word_suffix) and np.array_equal(spaced, apart)
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._words]
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            some = new[at : at + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            packed = to_binary(np.array(encoding.ids, ID_TYPE), bounds)
-            self._words.update(zip(some, packed.to_numpy(zero_copy_only=False), strict=True))
-        encoded = pa.array([self._words[word] for word in words], pa.binary())
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del self._words[word]
-        return encoded
+        """The ids of distinct words, which are remembered in a table of a bounded size."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _KNOWN.empty_table()
+        distinct = distinct.cast(pa.string())
+        rows = pc.index_in(distinct, self._known["word"]).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._known = pa.concat_tables([self._known, *map(self._look_up, calls)])
+        return self._known["ids"].take(rows).combine_chunks()
+
+    def _look_up(self, words: pa.Array) -> pa.Table:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.table([words, to_binary(np.array(encoding.ids, ID_TYPE), bounds)], schema=_KNOWN)
 
 
 def halves(text: str, limit: int) -> list[str]:
