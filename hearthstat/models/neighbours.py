@@ -28,6 +28,7 @@ from hearthstat.sources.scratch import pin
 
 _PAIRS = "area string, sub_area string, peer string, distance double"
 _CURVES_PER_PASS = 3
+_VISITS_PER_LAYOUT = 2
 _CHECKED_PLACES = 400
 _VISITORS_AT_A_TIME = 1024
 _MAX_PASSES = 100
@@ -48,7 +49,7 @@ def nearest_paths(
 
 
 def _ever_better(paths: DataFrame, peers: int, block_size: int) -> Iterator[DataFrame]:
-    """The best peers known after each pass. When all leads are used up, new curves give more."""
+    """The best peers known after each pass. Leads soon dwindle, so new curves then give more."""
     centre, scale = _centre_and_scale(paths)
     best = None
     for seed in count():
@@ -60,7 +61,8 @@ def _ever_better(paths: DataFrame, peers: int, block_size: int) -> Iterator[Data
 
         homes = blocks.where(F.col("curve") == 0).drop("curve")
         visited = homes.select(*PLACE, "block")
-        while not (visits := pin(_leads(best, homes).subtract(visited))).isEmpty():
+        for _ in range(_VISITS_PER_LAYOUT):
+            visits = pin(_leads(best, homes).subtract(visited))
             yield (best := _keep_nearest(_visit(visits, homes, best, peers), best, peers))
             visited = visited.union(visits)
 
