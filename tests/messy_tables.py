@@ -176,10 +176,10 @@ def _index_downloads(dice: Dice) -> list[tuple]:
         entries = [entry(year, month) for year in range(2004, 2010) for month in (1, 6, 12, 13)]
         return {"Data": dice.mostly(dice.with_repeats(entries), [None, []], 0.1)}
 
-    return _downloads(dice, ["general", "general", "food", "fuel"], document)
+    return _downloads(dice, ["general", "general", "food", "fuel"], document, first_page=-1)
 
 
-def _downloads(dice: Dice, kinds: Sequence[str], document) -> list[tuple]:
+def _downloads(dice: Dice, kinds: Sequence[str], document, first_page: int = 0) -> list[tuple]:
     """Attempts at one address for each of ``kinds``; a third of them go to the first address."""
     rows = []
     for download_id in range(8 * len(kinds)):
@@ -189,6 +189,6 @@ def _downloads(dice: Dice, kinds: Sequence[str], document) -> list[tuple]:
         body = dice.mostly(body, [*BAD_BODIES, body[:-1], body + "x", body * 2, f"[{body}]"], 0.3)
         fetched_at = datetime(2025, 1, dice.randint(1, 4))
         status = dice.mostly(200, [None, 500], 0.2)
-        url = f"https://data.example/?page={page}"
+        url = f"https://data.example/?page={first_page + page}"
         rows.append((download_id, url, kinds[page], fetched_at, status, body))
     return rows
