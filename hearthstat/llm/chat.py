@@ -14,10 +14,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.llm.columns import indices, let, matches, or_empty, running
+from hearthstat.llm.columns import indices, keys_with_more_rows, let, matches, or_empty, running
+from hearthstat.operators.groups import Groups
 
 TURNS_PER_PART = 1024
 
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+
 # What stands between a control string's first character and its rest in the text that each level
 # escapes: level 1 takes the control strings themselves, level 2 also their look-alikes.
 _ESCAPE_LEVELS = {1: "", 2: r"\\*+"}
@@ -107,31 +110,26 @@ class ChatTemplate:
         return read
 
 
-def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a turn is formatted in."""
-    return F.floor(turn / turns_per_part)
-
-
 def format_conversations(
     turns: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Per ``conv_id`` and ``part``: the ``formatted`` text, its ``loss_spans`` and ``n_escaped``.
 
-    A part is a well-formed text of its own, and holds a range of ``turns_per_part`` turn numbers.
-    An ordinary conversation is the one part 0, while an endless one is spread over many tasks.
+    A conversation of up to ``turns_per_part`` turns is the one part 0. A longer one ``is_split``
+    into parts of that many turns, each a well-formed text of its own, and spread over many tasks.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text`` and no other column. Turns are ordered by
     ``turn``, then by role and text, and a repeated row is a turn of its own. Turns without a number
-    come last, in a null part. A null role or text counts as empty. Rows without a ``conv_id`` form
-    one conversation. Texts of any length are kept whole, and an empty table gives no rows.
+    come last. A null role or text counts as empty. Rows without a ``conv_id`` form one
+    conversation. Texts of any length are kept whole, and an empty table gives no rows.
 
     A loss span covers the text of one turn of the loss role, as it stands in ``formatted``:
     [start, end) in code points and [byte_start, byte_end) in UTF-8.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
     template = template or ChatTemplate()
-    source = turns.select("conv_id", "turn", *(or_empty(n).alias(n) for n in ("role", "text")))
-    part = part_of(F.col("turn"), turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "level")))
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "level")))
 
     def render(turn: Column) -> Column:
         at_level = [
@@ -141,13 +139,15 @@ def format_conversations(
         return turn.withField("rendered", F.coalesce(*at_level)).dropFields("text")
 
     gathered = (
-        source.withColumn("level", _settled_level(F.col("role"), F.col("text"), template))
-        .groupBy("conv_id", part)
+        _dealt_into_parts(turns, turns_per_part)
+        .withColumn("level", _settled_level(F.col("role"), F.col("text"), template))
+        .groupBy("conv_id", "part", "is_split")
         .agg(F.transform(in_order, render).alias("turns"))
     )
     return gathered.select(
         "conv_id",
         "part",
+        "is_split",
         F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")).alias("formatted"),
         _loss_spans(F.col("turns"), template).alias("loss_spans"),
         F.size(F.array_remove("turns.level", 0)).alias("n_escaped"),
@@ -167,6 +167,27 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate) ->
     return let(formatted.cast("binary"), cut)
 
 
+def _dealt_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part``. Only long conversations are sorted, across the cluster."""
+    source = turns.select(
+        "conv_id",
+        # Unlike null ids themselves, structs of them are equal in a join.
+        F.struct("conv_id").alias("conversation"),
+        F.isnull("turn").alias("is_unnumbered"),
+        "turn",
+        *(or_empty(name).alias(name) for name in ("role", "text")),
+    )
+    too_long = keys_with_more_rows(source, "conversation", turns_per_part)
+    groups = Groups.of(source, ["conversation"], too_long)
+    whole = groups.small.withColumns({"part": F.lit(0).cast("long"), "is_split": F.lit(False)})
+    if groups.large is None:
+        return whole
+    numbered = groups.row_number(_TURN_ORDER, "number").large
+    part = F.floor((F.col("number") - 1) / turns_per_part)
+    split = numbered.withColumns({"part": part, "is_split": F.lit(True)})
+    return whole.unionByName(split.drop("number"))
+
+
 def _settled_level(role: Column, text: Column, template: ChatTemplate) -> Column:
     """The lowest level of escaping at which a turn parses back to exactly its source."""
 

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.operators.groups import LargeKeys
 from hearthstat.operators.lookups import BROADCAST_ROWS, BROADCAST_SETTING
+from hearthstat.sources.scratch import stage
 
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
@@ -85,5 +87,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if stored.count() <= _broadcast_limit(stored) else stored
+
+
+def keys_with_more_rows(rows: DataFrame, key: str, limit: int) -> LargeKeys:
+    """The values of ``key`` that more than ``limit`` rows have, by an exact count."""
+    keys = stage(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    count = keys.count()
+    return LargeKeys(keys if count else None, few=count <= _broadcast_limit(keys))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm.bpe import encode_documents, tokenizer_path
-from hearthstat.llm.chat import ChatTemplate, format_conversations, loss_texts, part_of
-from hearthstat.llm.columns import SPACE, broadcast_if_small, or_empty
+from hearthstat.llm.chat import ChatTemplate, format_conversations, loss_texts
+from hearthstat.llm.columns import SPACE, or_empty
 from hearthstat.llm.language_id import identify_languages, train_language_model
 from hearthstat.llm.licenses import scan_licenses
 from hearthstat.llm.minhash import MinHash
@@ -20,7 +20,6 @@ from hearthstat.llm.recipe import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, TOKENI
 from hearthstat.llm.substring_dedup import remove_repeated_passages
 from hearthstat.llm.tables import read_corpus_table
 from hearthstat.llm.top_k import quantise, top_k_inner_products
-from hearthstat.sources.scratch import stage
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +94,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     Parts are read back where they lie. A digest cannot be computed piece by piece, so the rare
     conversation of several parts is brought together for that alone.
     """
-    beyond_first = turns.where(~part_of(F.col("turn")).eqNullSafe(0))
-    spread = broadcast_if_small(stage(beyond_first.select("conv_id").distinct().toDF("spread_id")))
-    turns = turns.select("conv_id", "turn", "role", "text")
-    is_spread = F.col("conv_id").eqNullSafe(F.col("spread_id"))
-    whole, parts = (_read_back(turns.join(spread, is_spread, how)) for how in ("anti", "semi"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    read, is_split = _read_back(turns), F.col("is_split")
+    whole, parts = read.where(~is_split), read.where(is_split)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
     joined = parts.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
     )
-    return joined.unionByName(whole.drop("part")).select(
+    return joined.unionByName(whole.drop("part", "is_split")).select(
         "conv_id",
         "n_turns",
         _digest(F.col("lines")).alias("turns_sha256"),
@@ -156,6 +152,7 @@ def _read_back(turns: DataFrame) -> DataFrame:
     return parsed.select(
         "conv_id",
         "part",
+        "is_split",
         F.size("turns").alias("n_turns"),
         F.length(formatted).alias("formatted_chars"),
         F.array_join(lines, "").alias("lines"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hearthstat.llm.chat import ChatTemplate, format_conversations
 from hearthstat.llm.reports import conversation_digests
 from hearthstat.llm.tables import SCHEMAS, read_corpus_table
-from tests.helpers import assert_rows
+from hearthstat.operators.lookups import BROADCAST_SETTING
+from tests.helpers import assert_rows, settings
 from tests.llm.corpus import frame, uses_python, with_columns_named
 
 TURNS = SCHEMAS["conversations"]
@@ -78,6 +79,26 @@ def test_very_long_texts_and_conversations(spark):
     assert_rows(format_conversations(turns).groupBy("conv_id").count(), [(1, 1), (2, 20)])
 
 
+def test_a_short_conversation_is_one_text_however_its_turns_are_numbered(spark):
+    rows = [(1, -5, "system", "a"), (1, 10**12, "user", "b"), (1, None, "assistant", "c")]
+    found = format_conversations(frame(spark, rows, TURNS)).select("part", "formatted")
+    assert_rows(found, [(0, "<s>[SYS]a[/SYS][INST]b[/INST][REPLY]c</s>")])
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1", "1000"])
+def test_floods_of_repeated_tied_and_unnumbered_turns_are_split(spark, broadcast_rows):
+    rows = [(1, 7, "assistant", "again")] * 2500 + [(2, 0, "user", "once")]
+    rows += [(3, n, "user", "just fits") for n in range(1024)]
+    rows += [(None, (None, 0)[n % 2], "assistant", f"reply {n}") for n in range(1025)]
+    turns = frame(spark, rows, TURNS)
+    with settings(spark, {BROADCAST_SETTING: broadcast_rows}):
+        n_turns = F.size(ChatTemplate().parse(F.col("formatted")))
+        parts = format_conversations(turns).select("conv_id", "part", n_turns)
+        full = [(1, 0, 1024), (1, 1, 1024), (3, 0, 1024), (None, 0, 1024)]
+        assert_rows(parts, [*full, (1, 2, 452), (2, 0, 1), (None, 1, 1)])
+        assert_round_trip(turns, rows)
+
+
 def test_malformed_text_does_not_parse(spark):
     texts = ["[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>[INST]a[/INST]b", None]
     parsed = frame(spark, enumerate(texts)).select(ChatTemplate().parse(F.col("text")))
