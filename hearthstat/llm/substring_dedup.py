@@ -6,7 +6,8 @@ to about a million windows, so a window is mistaken for another with a chance of
 whatever the size of the corpus.
 
 Inside tasks, windows are the columns of a matrix whose rows are fingerprint, document and start.
-They cross the shuffle packed by bucket, at some eleven bytes each.
+They cross the shuffle packed by bucket, at some eleven bytes each. Where one id has several texts,
+the high bits of a start say which of these *versions* it lies in.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm import batches
-from hearthstat.llm.columns import let
+from hearthstat.llm.columns import broadcast_if_small, keys_with_more_rows, let, spare_name
 from hearthstat.llm.hashing import hash_runs, hash_words, scramble
+from hearthstat.operators.groups import Groups
 from hearthstat.sources.scratch import stage
 
 BUCKET_TEXT_BYTES = 4 << 20
 
+_START_BITS = 32
 _PACKED = "bucket bigint, known boolean, first_doc bigint, fingerprints binary, places binary"
 _VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
@@ -38,12 +41,14 @@ def remove_repeated_passages(
     Every row comes back, so an empty table stays empty. Texts of any length are read whole; a null
     or empty one has no words and is left as it is.
     """
-    cuts = stage(repeated_intervals(docs, window, bucket_text_bytes))
+    version = spare_name(docs, "version")
+    versioned = _with_version(docs.drop("intervals"), version)
+    cuts = stage(_intervals(versioned, version, window, bucket_text_bytes))
     no_cuts = F.array().cast(cuts.schema["intervals"].dataType)
     marked = (
-        docs.drop("intervals")
-        .join(cuts, "doc_id", "left")
+        versioned.join(cuts, ["doc_id", version], "left")
         .withColumn("intervals", F.coalesce("intervals", no_cuts))
+        .drop(version)
     )
     return batches.add_columns(marked, _cut_batch, "text string, n_words bigint, n_removed bigint")
 
@@ -51,16 +56,43 @@ def remove_repeated_passages(
 def repeated_intervals(
     docs: DataFrame, window: int = 20, bucket_text_bytes: int = BUCKET_TEXT_BYTES
 ) -> DataFrame:
-    """Per affected ``doc_id``, the maximal ``intervals`` [start, end) of words to remove.
+    """Per affected ``doc_id`` and ``version``, the maximal ``intervals`` [start, end) of words.
 
     A window of words is repeated if the same words also start earlier: in a document with a
     smaller id, or further up in the same one. Texts shorter than a window and rows without an id
-    take no part. Rows that share an id are one document, so a repeated row does not cut itself.
+    take no part. A repeated row does not cut itself. Different texts under one id are documents
+    of their own, with versions from 0 in the order of their code points.
     """
+    versioned = _with_version(docs.select("doc_id", "text"), "version")
+    return _intervals(versioned, "version", window, bucket_text_bytes)
+
+
+def _with_version(docs: DataFrame, version: str) -> DataFrame:
+    """``docs`` with the number of smaller texts that have the same id."""
+    shared_ids = keys_with_more_rows(docs.where(F.col("doc_id").isNotNull()), "doc_id", 1).table
+    if shared_ids is None:
+        return docs.withColumn(version, F.lit(0).cast("long"))
+    texts = docs.select("doc_id", "text").dropna()
+    rivals = stage(texts.join(broadcast_if_small(shared_ids), "doc_id", "semi").distinct())
+    numbered = Groups.of(rivals, ["doc_id"]).row_number(["text"], "number").rows()
+    text_hash = spare_name(docs, "text_hash")
+    later = numbered.where(F.col("number") > 1).select(
+        "doc_id", F.xxhash64("text").alias(text_hash), (F.col("number") - 1).alias(version)
+    )
+    return (
+        docs.withColumn(text_hash, F.xxhash64("text"))
+        .join(broadcast_if_small(stage(later)), ["doc_id", text_hash], "left")
+        .fillna({version: 0})
+        .drop(text_hash)
+    )
+
+
+def _intervals(docs: DataFrame, version: str, window: int, bucket_text_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold at least one word")
     batches.limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(version).alias("version"), "text")
+    texts = texts.dropna()
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text_bytes + 1
 
     def deal(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,10 +102,11 @@ def repeated_intervals(
     repeats = (
         texts.mapInArrow(deal, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id bigint, start int")
+        .applyInArrow(_repeats_in_bucket, "doc_id bigint, version bigint, start int")
     )
     starts = F.sort_array(F.collect_list("start"))
-    return repeats.groupBy("doc_id").agg(_merge(starts, window).alias("intervals"))
+    by_text = repeats.groupBy("doc_id", F.col("version").alias(version))
+    return by_text.agg(_merge(starts, window).alias("intervals"))
 
 
 def _deal_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
@@ -87,12 +120,12 @@ def _deal_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Record
     starts = batches.positions_in_runs(counts)
     firsts = np.repeat(bounds[:-1], counts) + starts
     fingerprints, routes = (hash_runs(lane, firsts, firsts + window) for lane in words)
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+    doc_ids, versions = (np.repeat(batch[key].to_numpy(), counts) for key in ("doc_id", "version"))
 
-    windows = np.stack([fingerprints.view(np.int64), doc_ids, starts])
+    windows = np.stack([fingerprints.view(np.int64), doc_ids, versions << _START_BITS | starts])
     known = _is_repeat(windows)
     windows[0, known] = 0
-    routes[known] = doc_ids[known].view(np.uint64)
+    routes[known] = (doc_ids[known] + versions[known]).view(np.uint64)
     parcels = (scramble(routes) % buckets).astype(np.int64) * 2 + known
     # Sorting keys with the position in their low bits is a stable sort, and far faster.
     order = np.sort(parcels << 32 | np.arange(len(parcels))) & 0xFFFFFFFF
@@ -132,7 +165,8 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
 
 
 def _places(windows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": windows[1], "start": windows[2].astype(np.int32)})
+    versions, starts = windows[2] >> _START_BITS, windows[2].astype(np.int32)
+    return pa.record_batch({"doc_id": windows[1], "version": versions, "start": starts})
 
 
 def _pack(windows: np.ndarray, parcels: np.ndarray) -> pa.RecordBatch:

@@ -70,5 +70,21 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_rows(cut, [(*row, "extra") for row in kept])
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b c"), (2, "a b c d"), (2, "p q r s"), (2, "p q r s"), (2, "x q r s"), (2, None)]
+    cut = remove_repeated_passages(with_columns_named(frame(spark, rows), "version text_hash"), 3)
+    kept = [(1, "a b c"), (2, "d"), (2, "p q r s"), (2, "p q r s"), (2, "x "), (2, None)]
+    assert_rows(cut.select("doc_id", "text", "version"), [(*row, "extra") for row in kept])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_id_with_a_third_of_all_texts(spark):
+    rng = random.Random(0)
+    texts = [(n if n % 3 else 100, " ".join(rng.choices("abcd", k=30))) for n in range(300)]
+    cut = remove_repeated_passages(frame(spark, texts), 7, 2000).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, row.text.strip().encode()) for row in cut]
+    assert sorted(found) == sorted(brute_force(texts, 7))
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
