@@ -45,8 +45,9 @@ def remove_repeated_passages(
     versioned = _with_version(docs.drop("intervals"), version)
     cuts = stage(_intervals(versioned, version, window, bucket_text_bytes))
     no_cuts = F.array().cast(cuts.schema["intervals"].dataType)
+    # The cuts grow with the corpus, and take far more room than their files: never broadcast them.
     marked = (
-        versioned.join(cuts, ["doc_id", version], "left")
+        versioned.join(cuts.hint("merge"), ["doc_id", version], "left")
         .withColumn("intervals", F.coalesce("intervals", no_cuts))
         .drop(version)
     )

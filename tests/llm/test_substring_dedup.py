@@ -86,5 +86,10 @@ def test_one_id_with_a_third_of_all_texts(spark):
     assert sorted(found) == sorted(brute_force(texts, 7))
 
 
+def test_the_cuts_are_not_broadcast_however_few(spark):
+    cut = remove_repeated_passages(frame(spark, [(1, "a b"), (2, "a b")]), 2)
+    assert "Broadcast" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
