@@ -134,6 +134,26 @@ def interpolate_rent(panel: DataFrame, longest_gap: int = 5) -> DataFrame:
     )
 
 
+def slumps(rents: DataFrame) -> DataFrame:
+    """One row for each run of years in which a place's ``yearly_rent`` was below its record."""
+    year, rent = F.col("year"), F.col("rent")
+    at_record = rent == F.col("peak_rent")
+    trough = F.min(F.struct(rent, year))
+    return (
+        rents.withColumn("peak_rent", F.max(rent).over(by_year()))
+        .withColumn("peak_year", F.max(F.when(at_record, year)).over(by_year()))
+        .withColumn("next_year", F.lead(year).over(by_year()))
+        .where(~at_record)
+        .groupBy(*PLACE, "peak_year", "peak_rent")
+        .agg(
+            trough["year"].alias("trough_year"),
+            trough["rent"].alias("trough_rent"),
+            (1 - trough["rent"] / F.col("peak_rent")).alias("depth"),
+            F.max_by("next_year", year).alias("recovery_year"),
+        )
+    )
+
+
 def _candidate_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each year's distinct reported totals and its sum of quarters, from one scan."""
     reported, quantity = F.col("reported"), F.col("quantity")

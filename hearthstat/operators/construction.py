@@ -19,6 +19,9 @@ from hearthstat.operators.panels import dated, is_quarterly, present, union_all
 # Scores and correlations this close to the best are ties, which the earliest candidate wins.
 _TIE = 1e-9
 
+# Every quarter of a seasonal pattern starts with this many homes, so a short history counts little.
+_PRIOR_HOMES = 5
+
 
 def compare_flows(
     yearly: DataFrame, keys: Sequence[str] = PLACE, break_year: int = BREAK_YEAR
@@ -126,6 +129,30 @@ def seasonal_shares(quarters: DataFrame, keys: Sequence[str] = PLACE) -> DataFra
     )
 
 
+def project_years(quarters: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+    """Scale up each year that has some quarters and no total, by the pattern of earlier years."""
+    values = [F.col(name) for name in QUARTER_COLUMNS]
+    earlier = by_year(keys).rowsBetween(Window.unboundedPreceding, -1)
+    histories = (F.sum(F.when(present(*QUARTER_COLUMNS), value)).over(earlier) for value in values)
+    pattern = [F.coalesce(homes, F.lit(0)) + _PRIOR_HOMES for homes in histories]
+
+    def over_published(parts: Sequence[Column | int]) -> Column:
+        pairs = zip(values, parts, strict=True)
+        return sum(F.when(value.isNotNull(), part).otherwise(0) for value, part in pairs)
+
+    figures = {
+        "quarters": over_published([1] * len(values)),
+        "published": over_published(values),
+        "usual_share": over_published(pattern) / sum(pattern),
+    }
+    estimate = F.col("published") / F.col("usual_share")
+    return (
+        quarters.withColumns(figures)
+        .where(~present("total") & F.col("quarters").between(1, len(values) - 1))
+        .select(*keys, "year", *figures, estimate.alias("estimate"))
+    )
+
+
 def scale_quarters(quarters: DataFrame) -> DataFrame:
     """Share each reported total among its quarters in whole homes, by largest remainder."""
     values = [F.col(name) for name in QUARTER_COLUMNS]

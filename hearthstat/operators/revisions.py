@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.domain import CELL, GENERAL_SERIES, MEASURES
-from hearthstat.functions.numbers import to_double
+from hearthstat.functions.numbers import to_double, to_year
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import stage
@@ -129,6 +129,24 @@ def is_large_revision(threshold: float = 0.1) -> Column:
     return F.abs(last - first) - F.abs(first) * threshold > _NOISE
 
 
+def revision_summary(updates: DataFrame) -> DataFrame:
+    """Per dataset and year, how the cells' last figures differ from their first."""
+    first, last = F.col("first_figure"), F.col("last_figure")
+    larger = F.greatest(F.abs(first), F.abs(last))
+    change = F.when(last == first, 0.0).otherwise(last / larger - first / larger)
+    return (
+        first_and_last_figures(updates)
+        .groupBy("dataset", to_year(F.col("year")).alias("year"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.count_if(last > first).alias("raised"),
+            F.count_if(last < first).alias("lowered"),
+            F.count_if(is_large_revision()).alias("large"),
+            F.avg(change).alias("bias"),
+        )
+    )
+
+
 def distinct_deliveries(updates: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Each update once, with what it adds to the counts of its dataset and day of publication.
 

@@ -73,6 +73,7 @@ TOPICS: dict[str, list[Job]] = {
         revisions.revise_adjusted_rent,
         revisions.figure_history,
         revisions.figures_as_of,
+        revisions.revision_bias,
     ],
     "Data quality": [
         quality.validate_panels,
@@ -84,6 +85,7 @@ TOPICS: dict[str, list[Job]] = {
     ],
     "Home building": [
         homes.annual_homes_prefer_reported,
+        homes.provisional_annual_homes,
         homes.construction_backlog,
         homes.homes_moving_average,
         homes.best_break_year,
@@ -95,6 +97,7 @@ TOPICS: dict[str, list[Job]] = {
     ],
     "Rents": [
         rents.interpolated_rent,
+        rents.rent_slumps,
         rents.adjusted_rent_timeline,
         rents.real_rent,
         rents.inflation_tracking,

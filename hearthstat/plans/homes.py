@@ -20,6 +20,17 @@ def annual_homes_prefer_reported(spark: SparkSession, data_dir: str) -> DataFram
     return reported_or_summed_homes(stack(read_panels(spark, data_dir, *HOMES)), _SERIES)
 
 
+def provisional_annual_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated totals for the years of which only one to three quarters are published.
+
+    The plain sum of such a year looks like a collapse in building. ``estimate`` divides it by the
+    ``usual_share`` of those quarters in the place's earlier complete years, or by an even share
+    where it has none. Years with a reported total need no estimate and get no row.
+    """
+    quarters = quarters_side_by_side(stack(read_panels(spark, data_dir, *HOMES)), _SERIES)
+    return construction.project_years(quarters, _SERIES)
+
+
 def construction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running balance of homes started but not yet finished in each place.
 

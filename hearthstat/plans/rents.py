@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.domain import INTERVENTION
 from hearthstat.operators import distribution, events, inflation
-from hearthstat.operators.annual import interpolate_rent
+from hearthstat.operators.annual import interpolate_rent, slumps
 from hearthstat.operators.geography import with_names
 from hearthstat.plans.series import read_rates, read_rents
 from hearthstat.sources.inputs import read_input, read_panels
@@ -18,6 +18,16 @@ def interpolated_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_rent(read_input(spark, data_dir, "rent_prices"))
 
 
+def rent_slumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of a place's rent from a record: how deep it went, and when it was made up.
+
+    The peak is the last year at the record, the trough the first year at the lowest rent after it,
+    and ``depth`` the share that was lost. ``recovery_year`` is the first known year back at the
+    peak's rent or above, and null while the slump lasts.
+    """
+    return slumps(read_rents(spark, data_dir))
+
+
 def adjusted_rent_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rent and one adjusted price per place and year, marked with the rent intervention.
 

@@ -49,6 +49,17 @@ def figures_as_of(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OF
     return revisions.known_at(read_input(spark, data_dir, "figure_updates"), cut_off)
 
 
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether first releases run high or low, for each dataset and year that they describe.
+
+    Each cell's first readable figure in the updates is compared with its last. ``large`` counts
+    changes of more than a tenth. ``bias`` is the mean change as a share of the larger of the two
+    figures, which a slipped decimal point cannot dominate; it is positive where first releases
+    were too low. Unreadable years are counted under a null year.
+    """
+    return revisions.revision_summary(read_input(spark, data_dir, "figure_updates"))
+
+
 def incremental_adjusted_rent(
     spark: SparkSession, data_dir: str, root: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:

@@ -420,3 +420,34 @@ def test_reload_changes(report):
     log += [download(4, "broken"), download(5, {"valors": [same]}, "x://once")]
     result = report("reload_changes", indicator_downloads=log)
     assert_rows(result, [("x://a", *blank, 2, 1), ("x://a", *same[:4], "5.0", 0, 1)])
+
+
+def test_provisional_annual_homes(report):
+    finished = quarters(2018, 6) + quarters(2019, 5, 15, 25, 35) + quarters(2020, 3, 6, "..", -1)
+    finished += quarters(2021, 9) + annual(2021, 50) + quarters(2022, 100, 0, 0, 0)
+    finished += quarters(2023, None, None, None, 8) + annual(2023, "..") + quarters(2024, "..")
+    started = quarters(2020, 0, 0, 0)
+    years = [(2018, 1, 6, 0.25, 24.0), (2020, 2, 9, 0.3, 30.0), (2023, 1, 8, 0.2, 40.0)]
+    assert_rows(
+        report("provisional_annual_homes", homes_finished=finished, homes_started=started),
+        [("finished", *CITY, *row) for row in years] + [("started", *CITY, 2020, 3, 0, 0.75, 0.0)],
+    )
+
+
+def test_rent_slumps(report):
+    rents = annual(2005, 100, 100, 80, 90, 80, None, 100, 200, 150, "..", 0)
+    rents += annual(2007, 70) + annual(2005, 1, 2, 2, place=TOWN)
+    assert_rows(
+        report("rent_slumps", rent_prices=rents),
+        of_city((2006, 100.0, 2007, 80.0, 0.2, 2011), (2012, 200.0, 2013, 150.0, 0.25, None)),
+    )
+
+
+def test_revision_bias(report):
+    updates = [update(1, "80", received=day(20)), update(2, "5"), update(3, "100"), update(4, None)]
+    updates += [update(5, "100", " 2020"), update(6, "90", " 2020"), update(6, "90", " 2020")]
+    updates += [update(7, "0", "2008p"), update(8, "..", "2021")]
+    assert_rows(
+        report("revision_bias", figure_updates=updates),
+        [("rent", 2020, 2, 1, 1, 1, 0.05), ("rent", None, 1, 0, 0, 0, 0.0)],
+    )
