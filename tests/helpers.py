@@ -33,18 +33,22 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema, schema)))
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(
+    sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a query over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """Check column names and rows against DuckDB's."""
-    columns, expected = run_sql(sql, data_dir)
+    columns, expected = run_sql(sql, data_dir, tables)
     assert actual.columns == columns
     assert_rows(actual, expected)
 
