@@ -68,7 +68,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).parquet(path)
     # Some clusters switch off the marker that Spark normally leaves.
     folders.touch(spark, posixpath.join(path, COMPLETE_MARKER))
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_back(spark, path, rows.schema)
 
 
 def replace_table(
@@ -97,7 +97,13 @@ def replace_table(
     attempt = f"{_fingerprint(spark, path)}-{uuid.uuid4().hex}"
     write_table(replacement, f"{path}.staged/{attempt}", partition_by)
     _finish_swap(spark, path)
-    return spark.read.schema(replacement.schema).parquet(path).select(*replacement.columns)
+    return _read_back(spark, path, replacement.schema)
+
+
+def _read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that was just written, with its columns in their old order whatever their names."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in schema.names)
+    return spark.read.schema(schema).parquet(path).select(*quoted)
 
 
 def _open(spark: SparkSession, location: str, declared: StructType) -> DataFrame:

@@ -39,6 +39,12 @@ def test_a_missing_table_or_column_is_named(spark, path):
         read_table(spark, path, "key string, year int")
 
 
+def test_column_names_that_need_quoting_are_stored(spark, path):
+    stored = write_table(table(spark, SCHEMA, OLD).toDF("meta.url", "a `b`"), path)
+    assert stored.columns == ["meta.url", "a `b`"]
+    assert_rows(stored, OLD)
+
+
 def test_overwriting_leaves_no_old_folders_and_codes_stay_text(spark, path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         write_table(table(spark, SCHEMA, [("7", 1)]), path, ["key"])
