@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthstat.llm.columns import spare_name
+
 SLICE_BYTES = 2 << 20
 
 _ROW_OVERHEAD = 64
@@ -46,6 +48,10 @@ def add_columns(
     As with ``withColumns``, a column of the same name is replaced where it stands.
     """
     limit_batch_bytes(docs.sparkSession)
+    # On the way to Python, Spark would take apart the names that have a dot or a backtick.
+    awkward = [name for name in docs.columns if "." in name or "`" in name]
+    aliases = {name: spare_name(docs, f"column{at}") for at, name in enumerate(awkward)}
+    docs = docs.withColumnsRenamed(aliases)
     added = StructType.fromDDL(schema)
     fields = {field.name.lower(): field for field in [*docs.schema, *added]}
     names = [field.name for field in fields.values()]
@@ -56,7 +62,8 @@ def add_columns(
             made = dict(zip(added_names, compute(batch), strict=True))
             yield pa.record_batch([made[n] if n in made else batch[n] for n in names], names)
 
-    return docs.mapInArrow(extend, StructType(list(fields.values())))
+    extended = docs.mapInArrow(extend, StructType(list(fields.values())))
+    return extended.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
