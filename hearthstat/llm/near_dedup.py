@@ -23,12 +23,14 @@ from hearthstat.llm.batches import limit_batch_bytes, slices
 from hearthstat.llm.columns import spare_name
 from hearthstat.llm.components import connected_components
 from hearthstat.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, MinHash
+from hearthstat.llm.versions import with_version
 from hearthstat.sources.scratch import pin, stage
 
 BLOCK_DOCUMENTS = 512
 
 # A longer text counts as several documents when blocks are filled.
 _DOCUMENT_BYTES = 4096
+_ONE_TEXT = ["version", "doc_id"]
 
 
 def find_near_duplicates(
@@ -44,23 +46,25 @@ def find_near_duplicates(
     """
     minhash = minhash or MinHash()
     limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = with_version(docs.select(F.col("doc_id").cast("long"), "text"))
 
     def sketch(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(minhash.sketch, slices(source))
+        for batch in slices(source):
+            yield minhash.sketch(batch).append_column("version", batch["version"])
 
-    sketches = stage(texts.mapInArrow(sketch, SKETCH_SCHEMA))
+    sketches = stage(texts.mapInArrow(sketch, f"{SKETCH_SCHEMA}, version bigint"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     leaders = linkable.groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"),
+        F.min_by("version", F.struct("doc_id", "version")).alias("version"),
         F.max("doc_id").alias("last_copy"),
         F.first("signature").alias("signature"),
     )
     counts_as = F.greatest(F.octet_length("text") / _DOCUMENT_BYTES, F.lit(1))
     members = stage(
         _prefixes(leaders, minhash.min_collisions)
-        .join(texts, "doc_id")
-        .dropDuplicates(["doc_id", "text"])
+        .join(texts, _ONE_TEXT)
+        .dropDuplicates([*_ONE_TEXT, "text"])
         .withColumn("weight", counts_as / block_documents)
         .withColumn("member", F.monotonically_increasing_id())
     )
@@ -96,15 +100,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
 
 
 def _prefixes(leaders: DataFrame, min_collisions: int) -> DataFrame:
-    """(doc_id, prefix, family) of the documents that share enough keys to have a partner."""
-    postings = leaders.select("doc_id", F.explode("signature").alias("key"))
+    """(version, doc_id, prefix, family) of the texts that share enough keys to have a partner."""
+    postings = leaders.select(*_ONE_TEXT, F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     shared = stage(lists.where(F.col("size") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "head")))
     prefix = F.slice("lists", 1, F.size("lists") - min_collisions + 1)
     return stage(
         postings.join(shared, "key")
-        .groupBy("doc_id")
+        .groupBy(*_ONE_TEXT)
         .agg(rarest_first.alias("lists"))
         .where(F.size("lists") >= min_collisions)
         .withColumns({"prefix": prefix["key"], "family": F.array_min(prefix["head"])})
@@ -121,7 +125,7 @@ def _link_within_families(members: DataFrame, minhash: MinHash) -> DataFrame:
     sizes = pin(members.groupBy("family").agg(_blocks_needed().alias("blocks")))
     deals = F.sequence(F.lit(1), F.least(F.col("blocks"), F.lit(2)))
     dealt = members.join(sizes, "family").withColumn("deal", F.explode(deals))
-    block = F.pmod(F.xxhash64("doc_id", "deal"), F.col("blocks"))
+    block = F.pmod(F.xxhash64(*_ONE_TEXT, "deal"), F.col("blocks"))
     tile = F.xxhash64("family", "deal", block)
     return _link(dealt.withColumn("component", F.col("doc_id")), tile, minhash)
 
@@ -189,7 +193,7 @@ def _link_across_components(members: DataFrame, minhash: MinHash) -> DataFrame:
         .join(members.drop("party"), "member")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
     )
-    own = F.xxhash64("party", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    own = F.xxhash64("party", F.pmod(F.xxhash64(*_ONE_TEXT), F.col("blocks")))
     other = F.xxhash64("host", "host_block")
     return _link(dealt, F.xxhash64(F.least(own, other), F.greatest(own, other)), minhash)
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm import batches
-from hearthstat.llm.columns import broadcast_if_small, keys_with_more_rows, let, spare_name
+from hearthstat.llm.columns import let, spare_name
 from hearthstat.llm.hashing import hash_runs, hash_words, scramble
-from hearthstat.operators.groups import Groups
+from hearthstat.llm.versions import with_version
 from hearthstat.sources.scratch import stage
 
 BUCKET_TEXT_BYTES = 4 << 20
@@ -42,7 +42,7 @@ def remove_repeated_passages(
     or empty one has no words and is left as it is.
     """
     version = spare_name(docs, "version")
-    versioned = _with_version(docs.drop("intervals"), version)
+    versioned = with_version(docs.drop("intervals"), version)
     cuts = stage(_intervals(versioned, version, window, bucket_text_bytes))
     no_cuts = F.array().cast(cuts.schema["intervals"].dataType)
     # The cuts grow with the corpus, and take far more room than their files: never broadcast them.
@@ -64,30 +64,10 @@ def repeated_intervals(
     take no part. A repeated row does not cut itself. Different texts under one id are documents
     of their own, with versions from 0 in the order of their code points.
     """
-    versioned = _with_version(docs.select("doc_id", "text"), "version")
+    versioned = with_version(docs.select("doc_id", "text"))
     return _intervals(versioned, "version", window, bucket_text_bytes)
 
 
-def _with_version(docs: DataFrame, version: str) -> DataFrame:
-    """``docs`` with the number of smaller texts that have the same id."""
-    shared_ids = keys_with_more_rows(docs.where(F.col("doc_id").isNotNull()), "doc_id", 1).table
-    if shared_ids is None:
-        return docs.withColumn(version, F.lit(0).cast("long"))
-    texts = docs.select("doc_id", "text").dropna()
-    rivals = stage(texts.join(broadcast_if_small(shared_ids), "doc_id", "semi").distinct())
-    numbered = Groups.of(rivals, ["doc_id"]).row_number(["text"], "number").rows()
-    text_hash = spare_name(docs, "text_hash")
-    later = numbered.where(F.col("number") > 1).select(
-        "doc_id", F.xxhash64("text").alias(text_hash), (F.col("number") - 1).alias(version)
-    )
-    return (
-        docs.withColumn(text_hash, F.xxhash64("text"))
-        .join(broadcast_if_small(stage(later)), ["doc_id", text_hash], "left")
-        .fillna({version: 0})
-        .drop(text_hash)
-    )
-
-
 def _intervals(docs: DataFrame, version: str, window: int, bucket_text_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold at least one word")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hearthstat.llm import near_dedup, reports
 from hearthstat.llm.components import connected_components
@@ -110,3 +111,19 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((200, n) for n in range(100, 120)), (7, 7), (300, 300)]
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in (*range(101, 120), 200)]
     assert_rows(connected_components(frame(spark, links, "a bigint, b bigint")), expected)
+
+
+def test_an_id_with_a_third_of_all_texts_crowds_no_row_and_no_tile(spark, monkeypatch):
+    loads, link = [], near_dedup._link
+
+    def watched(dealt, tile, minhash):
+        loads.extend(dealt.groupBy(tile).agg(F.count("*"), F.max(F.size("prefix"))).collect())
+        return link(dealt, tile, minhash)
+
+    monkeypatch.setattr(near_dedup, "_link", watched)
+    common, rare = numbered("w", 60), numbered("r", 60)
+    texts = [(7, f"{common} end{n}") for n in range(200)] + [(7, rare), (7, None)]
+    texts += [(3, f"{rare} end"), (9, common), *((n, numbered(f"{n}x", 9)) for n in range(10, 400))]
+    found = find_near_duplicates(frame(spark, texts), block_documents=16)
+    assert_rows(found.select("doc_id", "component_id"), [(n, n if n > 9 else 3) for n, _ in texts])
+    assert loads and all(rows <= 64 and keys <= 128 for _, rows, keys in loads)
