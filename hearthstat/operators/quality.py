@@ -18,6 +18,7 @@ from hearthstat.operators.panels import (
     stack_figures,
     union_all,
 )
+from hearthstat.operators.parts import aggregate_in_parts
 
 # Nothing but white space, or the publisher's mark for a suppressed figure.
 _NO_FIGURE = r"\A\s*+(?:\.\.)?\s*+\z"
@@ -40,13 +41,17 @@ def rejected_rows(panels: Mapping[str, DataFrame]) -> DataFrame:
 
 def total_conflicts(panels: Mapping[str, DataFrame]) -> DataFrame:
     """The years whose greatest reported total of homes differs from the sum of their quarters."""
+    return aggregate_in_parts(stack(panels), ["dataset", *PLACE], _conflicting_years)
+
+
+def _conflicting_years(homes: DataFrame) -> DataFrame:
     quantity, annual = F.col("quantity"), is_annual()
     # Only the rare odd quarters need a distinct count, so a year's rows combine before the shuffle.
     quarters = F.count_distinct(F.when(~annual & ~is_quarterly(), F.col("quarter")))
     quarters += sum(F.bool_or(F.col("quarter") == code).cast("int") for code in QUARTERS)
     reported, summed = F.max(F.when(annual, quantity)), F.sum(F.when(~annual, quantity))
     return (
-        dated(stack(panels))
+        dated(homes)
         .where(present("quarter", "quantity"))
         .groupBy("dataset", *PLACE, "year")
         .agg(
