@@ -4,6 +4,7 @@ A cell's updates take effect in order of publication, however late or often they
 ``winning_updates``, ``winning_rates`` and ``first_and_last_figures`` work on streams as well.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.domain import CELL, GENERAL_SERIES, MEASURES
 from hearthstat.functions.numbers import to_double, to_year
+from hearthstat.operators.exclusion import without_keys
 from hearthstat.operators.groups import Groups
 from hearthstat.operators.panels import present
 from hearthstat.sources.scratch import stage
@@ -28,20 +30,26 @@ def received_before(moment: datetime) -> Column:
     return F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
+def winning_updates(updates: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """The last published update of each cell. Withdrawals stay, to keep older updates out."""
-    winners = updates.where(present(*CELL)).groupBy(*CELL).agg(F.max(_update()).alias("winner"))
-    return winners.select(*CELL, "winner.*")
+    winners = updates.where(present(*cell)).groupBy(*cell).agg(F.max(_update()).alias("winner"))
+    return winners.select(*cell, "winner.*")
 
 
-def merge_updates(panel: DataFrame, updates: DataFrame, dataset: str) -> DataFrame:
-    """Give each updated cell of a raw panel one row with its figure, or none if it is withdrawn."""
-    period = [key for key in CELL if key != "dataset"]
-    winners = winning_updates(updates.where(F.col("dataset") == dataset))
+def merge_updates(
+    panel: DataFrame, updates: DataFrame, dataset: str, reread: bool = False
+) -> DataFrame:
+    """Give each updated cell of a raw panel one row with its figure, or none if it is withdrawn.
+
+    Pass ``reread`` if the result will be read several times.
+    """
+    # The code comes first, because a sort is quick only if its first column tells rows apart.
+    period = ["sub_area", "area", "year", "quarter"]
+    winners = winning_updates(updates.where(F.col("dataset") == dataset), period)
     # Staged winners are broadcast if they are few. If not, they enter the join through a shuffle
     # of their own, which lets adaptive execution split a cell with very many stored rows.
     changes = stage(winners.select(*period, F.col("figure").alias(MEASURES[dataset]), "withdrawn"))
-    untouched = panel.join(changes, period, "anti")
+    untouched = without_keys(panel, changes, period, reread).select(*panel.columns)
     return untouched.unionByName(changes.where(~F.col("withdrawn")).drop("withdrawn"))
 
 
