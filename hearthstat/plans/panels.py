@@ -10,6 +10,7 @@ from hearthstat.domain import DATASETS, FINISHED, PLACE
 from hearthstat.operators.geography import with_names
 from hearthstat.operators.lookups import join_lookup
 from hearthstat.operators.panels import is_annual, stack_figures
+from hearthstat.operators.parts import aggregate_in_parts
 from hearthstat.operators.revisions import merge_updates
 from hearthstat.plans.series import read_rates, read_yearly
 from hearthstat.sources.inputs import PANEL_TABLES, SCHEMAS, read_input, read_panels
@@ -76,7 +77,11 @@ def merge_into_panels(spark: SparkSession, data_dir: str, folder: str) -> DataFr
 
 def dedupe_panel(spark: SparkSession, path: str, dataset: str = FINISHED) -> DataFrame:
     """Replace the raw panel at ``path`` by its distinct rows."""
-    return replace_table(spark, path, SCHEMAS[PANEL_TABLES[dataset]], lambda rows: rows.distinct())
+
+    def distinct(panel: DataFrame) -> DataFrame:
+        return aggregate_in_parts(panel, panel.columns, lambda rows: rows.distinct())
+
+    return replace_table(spark, path, SCHEMAS[PANEL_TABLES[dataset]], distinct)
 
 
 def yearly_place_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

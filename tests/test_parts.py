@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hearthstat.operators.groups import LARGE_GROUP_SETTING
 from hearthstat.operators.parts import PART_SETTING, aggregate_in_parts
 from hearthstat.plans.catalog import JOBS
+from hearthstat.plans.panels import dedupe_panel
 from hearthstat.plans.sql import load_sql
+from hearthstat.sources.tables import write_table
 from tests import messy_tables
 from tests.helpers import assert_matches_sql, assert_rows, settings, table
 
@@ -49,3 +51,12 @@ def test_conflicts_are_found_in_bounded_parts(spark, many_places, messy_dir):
     name = "annual_total_conflicts"
     assert most_rows_by(JOBS[name](spark, many_places), F.spark_partition_id()) < PART_ROWS
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
+
+
+def test_a_panel_is_deduplicated_in_bounded_parts(spark, tmp_path):
+    rows = [("107", "0", "2005", None, quantity) for quantity in (None, "", *map(str, range(1000)))]
+    path = str(tmp_path / "homes")
+    write_table(table(spark, "homes_finished", rows * 2 + rows[:1] * 500), path)
+    stored = dedupe_panel(spark, path)
+    assert most_rows_by(stored, F.input_file_name()) < PART_ROWS
+    assert_rows(stored, rows)
