@@ -14,6 +14,7 @@ from hearthstat.functions.numbers import quotient
 from hearthstat.functions.statistics import pearson
 from hearthstat.functions.years import by_year, long_year
 from hearthstat.operators.annual import QUARTER_COLUMNS
+from hearthstat.operators.groups import group_window
 from hearthstat.operators.panels import dated, is_quarterly, present, union_all
 
 # Scores and correlations this close to the best are ties, which the earliest candidate wins.
@@ -28,7 +29,7 @@ def compare_flows(
 ) -> DataFrame:
     """Homes started and finished per year, with the mean finished before and after the break."""
     before, after = _either_side(F.col(FINISHED), break_year)
-    series = Window.partitionBy(*keys)
+    series = group_window(keys)
     return yearly.select(
         *keys,
         "year",

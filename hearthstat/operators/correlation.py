@@ -44,8 +44,9 @@ def align_by_position(
     recent_homes = homes.where(F.col("year") >= since).select(*keys, "year", "quantity")
     pairs = (
         Groups.of(stack({FINISHED: recent_homes, RENT: rents}), keys, large)
-        .totals(homes_rows=F.count_if(~is_rent), rent_rows=F.count_if(is_rent))
         .row_number(["dataset", "year", "quantity", "amount"], "number")
+        # After the numbering, the totals need no sort of their own.
+        .totals(homes_rows=F.count_if(~is_rent), rent_rows=F.count_if(is_rent))
         .where(position <= F.least("homes_rows", "rent_rows"))
         .rows(then=side_by_side)
     )

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthstat.operators.lookups import BROADCAST_ROWS, BROADCAST_SETTING
@@ -30,6 +30,14 @@ _SERIAL = "_serial"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def group_window(keys: Sequence[str]) -> WindowSpec:
+    """A window over each group, for ``keys`` that go from coarse to fine, as level and code do.
+
+    The finest key is put first, because a sort is quick only if its first column tells rows apart.
+    """
+    return Window.partitionBy(*keys[::-1])
+
+
 def sort_evenly(rows: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
     """Sort a table, nulls first. Unlike ``orderBy`` this also splits a flood of equal rows.
 
@@ -117,7 +125,7 @@ class Groups:
     def sorted_rows(self, order: Sequence[str]) -> DataFrame:
         """All rows, with each group's together and in order. The groups come in no order."""
         dealt = self.small.repartition(*self.keys) if self.keys else self.small.repartition(1)
-        small = dealt.sortWithinPartitions(*self.keys, *order)
+        small = dealt.sortWithinPartitions(*self.keys[::-1], *order)
         if self.large is None:
             return small
         return small.unionByName(sort_evenly(self.large, *self.keys, *order))
@@ -131,7 +139,7 @@ class Groups:
         """Repeat aggregates of each group on all of its rows."""
 
         def whole(rows: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*self.keys)
+            group = group_window(self.keys)
             return rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
 
         def sliced(rows: DataFrame) -> DataFrame:
@@ -147,7 +155,7 @@ class Groups:
         """Number the rows of each group from 1."""
 
         def whole(rows: DataFrame) -> DataFrame:
-            ordered = Window.partitionBy(*self.keys).orderBy(*order)
+            ordered = group_window(self.keys).orderBy(*order)
             return rows.withColumn(name, F.row_number().over(ordered).cast("long"))
 
         def sliced(rows: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ class Groups:
         """Count the group's rows with a lower and with the same ``value``, which is not null."""
 
         def whole(rows: DataFrame) -> DataFrame:
-            ordered = Window.partitionBy(*self.keys).orderBy(value)
+            ordered = group_window(self.keys).orderBy(value)
             lower = F.rank().over(ordered).cast("long") - 1
             return rows.withColumns({below: lower, ties: F.count("*").over(ordered) - lower})
 
@@ -244,7 +252,7 @@ class Groups:
     ) -> Groups:
         def shifted(partition: Sequence[str], by: Sequence[str], default: Column) -> Column:
             neighbour = F.call_function(shift, F.col(column), F.lit(1), default)
-            return neighbour.over(Window.partitionBy(*partition).orderBy(*by))
+            return neighbour.over(group_window(partition).orderBy(*by))
 
         def whole(rows: DataFrame) -> DataFrame:
             return rows.withColumn(name, shifted(self.keys, order, F.lit(None)))

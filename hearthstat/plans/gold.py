@@ -127,14 +127,14 @@ def gold_from_silver(spark: SparkSession, root: str) -> DataFrame:
 def build(lake: Lake) -> None:
     """Store all gold tables from the lake's silver tables."""
     rent, started, finished, index = (silver.read(lake, name) for name in silver.TABLES)
-    flows = settle_years({STARTED: started, FINISHED: finished})
+    homes = {STARTED: started, FINISHED: finished}
 
     def store(**builders: Callable[[], DataFrame]) -> None:
         lake.store({f"gold/{name}": builder for name, builder in builders.items()})
 
     def store_plain_tables() -> None:
         store(
-            homes_started_vs_finished=partial(compare_flows, flows),
+            homes_started_vs_finished=partial(settle_years, homes, then=compare_flows),
             homes_before_after_crisis=partial(before_after_means, finished),
             rent_timeline=partial(_timeline, rent),
             year_end_inflation=partial(year_end_rates, index),

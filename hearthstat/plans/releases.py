@@ -87,7 +87,7 @@ def _revise(
 ) -> dict[str, DataFrame]:
     figures = read_input(spark, data_dir, "figure_updates")
     rates = winning_rates(read_input(spark, data_dir, "index_updates"))
-    merges = [partial(merge_updates, raw[dataset], figures, dataset) for dataset in DATASETS]
+    merges = [partial(merge_updates, raw[name], figures, name, reread=True) for name in DATASETS]
     panels = dict(zip(DATASETS, run_together(spark, merges), strict=True))
     return {**panels, INDEX: apply_winning_rates(raw[INDEX], rates)}
 

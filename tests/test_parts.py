@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from hearthstat.operators.annual import annual_homes
 from hearthstat.operators.groups import LARGE_GROUP_SETTING
 from hearthstat.operators.parts import PART_SETTING, aggregate_in_parts
+from hearthstat.plans import gold
 from hearthstat.plans.catalog import JOBS
 from hearthstat.plans.panels import dedupe_panel
 from hearthstat.plans.sql import load_sql
 from hearthstat.sources.inputs import read_input
+from hearthstat.sources.lake import Lake
 from hearthstat.sources.tables import write_table
 from tests import messy_tables
 from tests.helpers import assert_matches_sql, assert_rows, settings, table
@@ -81,3 +83,10 @@ def test_ordered_totals_keep_each_place_together_on_both_routes(spark, messy_dir
         order = [(row.year is not None, row.year) for row in run]
         assert order == sorted(order)
     assert_rows(annual_homes(panel), rows)
+
+
+def test_gold_is_the_same_when_it_is_built_in_parts(spark, messy_dir, tmp_path):
+    summary = gold.gold_report(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(summary, load_sql("gold_report"), messy_dir)
+    name = "homes_started_vs_finished"
+    assert_matches_sql(gold.read(Lake(spark, str(tmp_path)), name), load_sql(name), messy_dir)
