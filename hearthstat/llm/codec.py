@@ -2,7 +2,7 @@
 
 import json
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hearthstat.llm.batches import from_binary, offsets_of, to_binary
+from hearthstat.llm.pieces import cut_plain_words, is_plain, piece_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,6 +35,7 @@ class Codec:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._first_reach = 32 + 2 * max(map(len, added), default=0)
         self._by_word = self._ignores_white_space() and all(len(t.split()) == 1 for t in added)
+        self._of_pieces = piece_tokenizer(self._tokenizer) if self._by_word else None
         self._known = _KNOWN.empty_table()
         self._tokens: pa.Array | None = None
 
@@ -47,14 +49,12 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, packed as ``ID_TYPE``.
 
-        Where white space only separates words, each distinct word is encoded once.
+        Where white space only separates words, each distinct word is encoded once. Where the rules
+        for cutting words are known too, "Rent", "rent" and "rent," share that work.
         """
         if not self._by_word:
             return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, bounds = from_binary(self._encode_words(words.dictionary).take(words.indices), ID_TYPE)
-        return to_binary(ids, bounds[offsets_of(split.value_lengths().to_numpy())])
+        return _word_by_word(texts, self._encode_pieces if self._of_pieces else self._encode_words)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids, special tokens included and unknown ids left out."""
@@ -109,23 +109,38 @@ class Codec:
         apart = np.concatenate([self._ids(word) for word in "in to ! ? 1 2".split()])
         return bool(self._tokenizer.model.end_of_word_suffix) and np.array_equal(spaced, apart)
 
+    def _encode_pieces(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words, put together from those of their distinct pieces."""
+        return _word_by_word(cut_plain_words(distinct), self._encode_words)
+
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        """The ids of distinct words, which are remembered in a table of a bounded size."""
+        """The ids of distinct words or pieces, remembered in a table of a bounded size."""
         if self._known.nbytes > _REMEMBERED_BYTES:
             self._known = _KNOWN.empty_table()
         distinct = distinct.cast(pa.string())
-        rows = pc.index_in(distinct, self._known["word"]).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
-        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._known = pa.concat_tables([self._known, *map(self._look_up, calls)])
+        # Every call hashes its second argument anew, so that is the side that does not grow.
+        places = pc.index_in(self._known["word"], distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_piece = is_plain(distinct) & (self._of_pieces is not None)
+        tables, count = [self._known], len(self._known)
+        for as_pieces in (True, False):
+            new = np.flatnonzero((rows < 0) & (is_piece == as_pieces))
+            rows[new] = count + np.arange(len(new))
+            count += len(new)
+            calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+            tables += [self._look_up(distinct.take(call), as_pieces) for call in calls]
+        self._known = pa.concat_tables(tables)
         return self._known["ids"].take(rows).combine_chunks()
 
-    def _look_up(self, words: pa.Array) -> pa.Table:
+    def _look_up(self, words: pa.Array, as_pieces: bool) -> pa.Table:
         listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.table([words, to_binary(np.array(encoding.ids, ID_TYPE), bounds)], schema=_KNOWN)
+        if as_pieces:
+            found = self._of_pieces.encode(" ".join(listed), add_special_tokens=False)
+        else:
+            found = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return pa.table([words, to_binary(np.array(found.ids, ID_TYPE), bounds)], schema=_KNOWN)
 
 
 def halves(text: str, limit: int) -> list[str]:
@@ -142,6 +157,14 @@ def halves(text: str, limit: int) -> list[str]:
     return [text] if cut == len(text) else halves(text[:cut], limit) + halves(text[cut:], limit)
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's packed ids, from those that ``encode`` gives for the distinct words of all."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids, bounds = from_binary(encode(words.dictionary).take(words.indices), ID_TYPE)
+    return to_binary(ids, bounds[offsets_of(split.value_lengths().to_numpy())])
+
+
 def _agreement(
     side: np.ndarray, near_join: np.ndarray, window: np.ndarray, is_whole: bool
 ) -> tuple[int, int] | None:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from hearthstat.llm import reports
 from hearthstat.llm.bpe import decode_documents, encode_documents, tokenizer_path
@@ -40,6 +41,12 @@ def expected(name, text):
     return len(ids), np.array(ids, "<u4").tobytes(), decoded
 
 
+def assert_encodes_as(tokenizer, tested, texts):
+    whole = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    packed = [np.array(ids, "<u4").tobytes() for ids in whole]
+    assert tested.encode(pa.array(texts, pa.string())).to_pylist() == packed
+
+
 def test_report_equals_the_library(spark, sample_dir):
     rows = []
     for doc_id, text in read_texts(sample_dir):
@@ -69,6 +76,54 @@ def test_long_texts_odd_rows_and_clashing_columns(spark, name):
     assert_rows(encoded, [(doc_id, *expected(name, text)) for doc_id, text in rows])
 
 
+def test_a_word_is_merged_once_whatever_its_case_and_punctuation(monkeypatch):
+    asked, look_up = [], Codec._look_up
+
+    def watched(self, words, *how):
+        asked.extend(words.to_pylist())
+        return look_up(self, words, *how)
+
+    monkeypatch.setattr(Codec, "_look_up", watched)
+    fresh = Codec(Path(tokenizer_path(WORD_BPE)).read_text())
+    assert_encodes_as(library(WORD_BPE), fresh, ["Rent rent, RENT.", "Été, rent's été"])
+    assert_encodes_as(library(WORD_BPE), fresh, ["ÉTÉ. Rent's rent.été"])
+    assert sorted(asked) == ["'s", ",", ".", "rent", "été"]
+
+
+def test_every_character_of_the_alphabets_is_cut_as_in_the_library():
+    texts = [f"{c} A{c}b {c}{c}! 1{c}'s .{c}, '{c}" for c in map(chr, range(0x2200))]
+    assert_encodes_as(library(WORD_BPE), codec(WORD_BPE), texts)
+
+
+def test_contractions_and_added_tokens_are_cut_as_in_the_library():
+    parts = [*"'sTΣİ7½!’<\u0301", "'LL", "re", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = list(map("".join, product(parts, repeat=3)))
+    assert_encodes_as(library(WORD_BPE), codec(WORD_BPE), texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Whitespace()),
+        lambda tokenizer: tokenizer.add_special_tokens(["[MASK]"]),
+    ],
+    ids=["keeps case", "cuts elsewhere", "plain added token"],
+)
+def test_a_tokenizer_with_other_rules_cuts_its_own_words(change):
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    change(tokenizer)
+    assert_encodes_as(tokenizer, Codec(tokenizer.to_str()), ["Rent's [MASK] in 2024, Été."])
+
+
+def test_ids_stay_right_when_remembered_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr("hearthstat.llm.codec._REMEMBERED_BYTES", 2000)
+    rng, fresh = random.Random(0), Codec(Path(tokenizer_path(WORD_BPE)).read_text())
+    batches = [[prose(rng, 60, "fr"), "".join(rng.choices(PIECES, k=60))] for _ in range(20)]
+    for texts in [[], [""], ["語"], *batches, []]:
+        assert_encodes_as(library(WORD_BPE), fresh, texts)
+
+
 def test_byte_level_ids_decode_to_the_very_text(spark):
     rows, path = [(1, "".join(PIECES) * 40), (2, "")], tokenizer_path(BYTE_BPE)
     encoded = encode_documents(frame(spark, rows), path, leaf_characters=100)
