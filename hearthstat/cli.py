@@ -43,6 +43,9 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        # Keyword-only parameters take Python objects, which no option could name.
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         flag = f"--{parameter.name.replace('_', '-')}"
         convert = _CONVERTERS.get(parameter.annotation, str)
         if parameter.annotation is bool:

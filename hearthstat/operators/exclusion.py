gold_release_changes: rebuild only the places that have updates

Symptom: The revised release recomputed every place from the raw panels, although the release just before it already held the answers for all places without updates.
Evidence: On ten times sf0.1 the job read 169.0 million rows in 200 stages, shuffled 497 MB and took 2,883 CPU seconds a GB; each panel was scanned seven times, four of them for the revised release.
Fix: One scan of each panel sets the updated places apart; only they are merged, typed and compared, and the other places' rows come from the first release. Both releases are still stored whole, rents are adjusted anew for all places, and if over a third of the places are updated the release is built afresh as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2380 -> 1964 s, shuffle 4.97 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 10241 -> 7396 s, shuffle 32.07 -> 24.47 GB, spill 0.83 -> 0.03 GB, read 26.78 -> 22.54 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1143 -> 1109 MB; with hot keys, at 1 GB of input CPU 2796 -> 2085 s, shuffle 4.87 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.29 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,9 @@
 """Taking listed keys out of a large table without shuffling the rows that stay."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,39 @@ _BITS_PER_KEY = 4
 _MOST_WORDS = 2**20
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of bounded size, which divides a table in two without a shuffle.
+
+    It matches every listed key and a few others, and the same ones in every table.
+    """
+
+    keys: Sequence[str]
+    words: int
+    table: DataFrame
+
+    @classmethod
+    def of(cls, listed: DataFrame, keys: Sequence[str], count: int) -> KeyFilter:
+        """Build the filter at once, for the ``count`` rows of ``listed``."""
+        words = min(_MOST_WORDS, 1 << (count // _KEYS_PER_WORD).bit_length())
+        by_word = _with_bits(listed, keys, words).groupBy("_word")
+        return cls(keys, words, stage(by_word.agg(F.bit_or("_bits").alias("_set"))))
+
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be listed."""
+        return self._select(rows, matching=True)
+
+    def cleared(self, rows: DataFrame) -> DataFrame:
+        """All other rows. None of their keys is listed."""
+        return self._select(rows, matching=False)
+
+    def _select(self, rows: DataFrame, matching: bool) -> DataFrame:
+        marked = _with_bits(rows, self.keys, self.words)
+        probed = marked.join(F.broadcast(self.table), "_word", "left")
+        matches = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+        return probed.where(matches if matching else ~matches).drop("_word", "_bits", "_set")
+
+
 def without_keys(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], reread: bool = False
 ) -> DataFrame:
@@ -31,18 +67,11 @@ def without_keys(
     if count <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS))):
         return rows.join(F.broadcast(listed), keys, "anti")
 
-    words = min(_MOST_WORDS, 1 << (count // _KEYS_PER_WORD).bit_length())
-    bloom = _with_bits(listed, keys, words).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    probed = _with_bits(rows, keys, words).join(F.broadcast(stage(bloom)), "_word", "left")
-    may_be_listed = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
-    cleared, doubtful = (
-        probed.where(condition).drop("_word", "_bits", "_set")
-        for condition in (~may_be_listed, may_be_listed)
-    )
+    bloom = KeyFilter.of(listed, keys, count)
     # Spark would move an anti join below the filter, and shuffle every row after all.
-    looked_up = doubtful.join(listed.withColumn("_listed", F.lit(True)), keys, "left")
+    looked_up = bloom.matched(rows).join(listed.withColumn("_listed", F.lit(True)), keys, "left")
     unlisted = looked_up.where(F.col("_listed").isNull()).drop("_listed")
-    return (stage(unlisted) if reread else unlisted).unionByName(cleared)
+    return (stage(unlisted) if reread else unlisted).unionByName(bloom.cleared(rows))
 
 
 def _with_bits(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import CRISIS, FINISHED, HOMES, PANDEMIC, PLACE, RENT, STARTED
+from hearthstat.domain import CRISIS, FINISHED, HOMES, INDEX, PANDEMIC, PLACE, RENT, STARTED
 from hearthstat.operators.annual import annual_homes, settle_years
 from hearthstat.operators.construction import before_after_means, compare_flows
 from hearthstat.operators.correlation import correlate_by_position
@@ -41,6 +41,12 @@ TABLES = {
     "year_end_inflation": "year int, value double, label string",
     "inflation_adjusted_rent": f"{_PLACE}, year int, amount double, adjusted_price double",
 }
+# The tables that are costly to make, and in which a place's rows follow from its own figures alone.
+_AMENDED_BY_PLACE = (
+    "homes_started_vs_finished",
+    "homes_before_after_crisis",
+    "supply_rent_correlation_by_position",
+)
 
 # A rent is above its adjusted price only if it is so by more than floating-point noise.
 _NOISE = 1e-6
@@ -124,28 +130,40 @@ def gold_from_silver(spark: SparkSession, root: str) -> DataFrame:
     return summarise(lake)
 
 
-def build(lake: Lake) -> None:
-    """Store all gold tables from the lake's silver tables."""
-    rent, started, finished, index = (silver.read(lake, name) for name in silver.TABLES)
+def build(lake: Lake, amendment: silver.Amendment | None = None) -> None:
+    """Store all gold tables from the lake's silver tables.
+
+    If those came from an ``amendment``, the answers on homes are computed for its rebuilt places
+    and taken over for the others. Rents are adjusted anew everywhere, as a rate affects all places.
+    """
+    source = amendment.rebuilt if amendment else lake
+    rent, started, finished = (silver.read(source, name) for name in (RENT, STARTED, FINISHED))
+    all_rent = silver.read(lake, RENT) if amendment else rent
+    index = silver.read(lake, INDEX)
     homes = {STARTED: started, FINISHED: finished}
 
+    def whole(name: str, builder: Callable[[], DataFrame]) -> DataFrame:
+        if amendment is None or name not in _AMENDED_BY_PLACE:
+            return builder()
+        return builder().unionByName(amendment.places.cleared(read(amendment.earlier, name)))
+
     def store(**builders: Callable[[], DataFrame]) -> None:
-        lake.store({f"gold/{name}": builder for name, builder in builders.items()})
+        lake.store({f"gold/{name}": partial(whole, name, builders[name]) for name in builders})
 
     def store_plain_tables() -> None:
         store(
             homes_started_vs_finished=partial(settle_years, homes, then=compare_flows),
             homes_before_after_crisis=partial(before_after_means, finished),
-            rent_timeline=partial(_timeline, rent),
+            rent_timeline=partial(_timeline, all_rent),
             year_end_inflation=partial(year_end_rates, index),
         )
 
     def store_ordered_tables() -> None:
-        large = LargeKeys.of(union_all([rent, finished]).select(*PLACE), PLACE)
+        large = LargeKeys.of(union_all([all_rent, finished]).select(*PLACE), PLACE)
         correlate = partial(correlate_by_position, finished, rent, large=large)
         store(
             supply_rent_correlation_by_position=correlate,
-            inflation_adjusted_rent=partial(adjust_for_inflation, rent, index, large=large),
+            inflation_adjusted_rent=partial(adjust_for_inflation, all_rent, index, large=large),
         )
 
     run_together(lake.spark, [store_ordered_tables, store_plain_tables])

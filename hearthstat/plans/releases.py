@@ -5,19 +5,21 @@ who ask for the current release get all of the old one or all of the new one, ne
 """
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.domain import DATASETS, INDEX, PLACE
-from hearthstat.operators.panels import union_all
+from hearthstat.operators.exclusion import KeyFilter
+from hearthstat.operators.panels import present, union_all
 from hearthstat.operators.revisions import apply_winning_rates, merge_updates, winning_rates
 from hearthstat.plans import gold, silver
 from hearthstat.sources import versions
 from hearthstat.sources.inputs import read_input
 from hearthstat.sources.lake import Lake, run_together
+from hearthstat.sources.scratch import stage
 from hearthstat.sources.tables import TableError
 
 SUMMARY = (
@@ -28,6 +30,9 @@ SUMMARY = (
 # An answer has changed only if it differs by more than floating-point noise.
 _NOISE = 1e-6
 
+# Setting the updated places apart costs a copy of their rows, which pays while they are a minority.
+_MOST_UPDATED_SHARE = 1 / 3
+
 
 def gold_release_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish gold before and after all published revisions, and list the answers that changed.
@@ -36,22 +41,32 @@ def gold_release_changes(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = Lake(spark, root).root
     publish_release(spark, data_dir, root)
-    publish_release(spark, data_dir, root, revised=True)
+    publish_release(spark, data_dir, root, revised=True, unrevised=releases(spark, root)[-1])
     return release_changes(spark, root)
 
 
 def publish_release(
-    spark: SparkSession, data_dir: str, root: str, revised: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    revised: bool = False,
+    *,
+    unrevised: Lake | None = None,
 ) -> DataFrame:
     """Publish a new release from the raw tables, and return its summary.
 
     With ``revised``, all figure and index updates are applied first. If the job stops, the release
-    before stays the current one.
+    before stays the current one. In Python, pass the ``unrevised`` release of the very same raw
+    tables if there is one: places without updates are then taken from it, not computed again.
     """
     raw = silver.read_raw(spark, data_dir)
     release = Lake(spark, versions.begin(spark, posixpath.join(root, "releases")))
-    silver.build(release, _revise(raw, spark, data_dir) if revised else raw)
-    gold.build(release)
+    updated = _few_updated_places(unrevised, data_dir) if revised and unrevised else None
+    if updated is None:
+        silver.build(release, _revise(raw, spark, data_dir) if revised else raw)
+        gold.build(release)
+    else:
+        _amend(release, unrevised, updated, raw, data_dir)
     release.store({"summary": partial(gold.summarise, release)})
     versions.publish(spark, release.root)
     return release.read("summary", SUMMARY)
@@ -82,12 +97,42 @@ def releases(spark: SparkSession, root: str) -> list[Lake]:
     return [Lake(spark, folder) for folder in folders]
 
 
+def _few_updated_places(unrevised: Lake, data_dir: str) -> KeyFilter | None:
+    """A filter for the places with figure updates, or None if they are too large a share."""
+    figures = read_input(unrevised.spark, data_dir, "figure_updates")
+    places = stage(figures.where(present(*PLACE)).select(*PLACE).distinct())
+    count = places.count()
+    if count > _MOST_UPDATED_SHARE * unrevised.read("summary", SUMMARY).count():
+        return None
+    return KeyFilter.of(places, PLACE, count)
+
+
+def _amend(
+    release: Lake, unrevised: Lake, updated: KeyFilter, raw: Mapping[str, DataFrame], data_dir: str
+) -> None:
+    """Store all silver and gold tables, reading each raw panel once for the ``updated`` places."""
+    spark = release.spark
+
+    def staged(panels: Iterable[DataFrame]) -> dict[str, DataFrame]:
+        stored = run_together(spark, [partial(stage, panel) for panel in panels])
+        return dict(zip(DATASETS, stored, strict=True))
+
+    # The merge and the silver layer both read what they are given several times.
+    outdated = staged(updated.matched(raw[name]) for name in DATASETS)
+    revised = _revise({**raw, **outdated}, spark, data_dir, reread=False)
+    amendment = silver.Amendment(unrevised, updated, rebuilt=Lake(spark))
+    silver.build(amendment.rebuilt, staged(revised[name] for name in DATASETS))
+    silver.build(release, {INDEX: revised[INDEX]})
+    silver.amend(release, amendment)
+    gold.build(release, amendment)
+
+
 def _revise(
-    raw: Mapping[str, DataFrame], spark: SparkSession, data_dir: str
+    raw: Mapping[str, DataFrame], spark: SparkSession, data_dir: str, reread: bool = True
 ) -> dict[str, DataFrame]:
     figures = read_input(spark, data_dir, "figure_updates")
     rates = winning_rates(read_input(spark, data_dir, "index_updates"))
-    merges = [partial(merge_updates, raw[name], figures, name, reread=True) for name in DATASETS]
+    merges = [partial(merge_updates, raw[name], figures, name, reread=reread) for name in DATASETS]
     panels = dict(zip(DATASETS, run_together(spark, merges), strict=True))
     return {**panels, INDEX: apply_winning_rates(raw[INDEX], rates)}
 

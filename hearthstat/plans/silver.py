@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.domain import FINISHED, HOMES, INDEX, MEASURES, PLACE, RENT, STARTED
+from hearthstat.domain import DATASETS, FINISHED, HOMES, INDEX, MEASURES, PLACE, RENT, STARTED
 from hearthstat.operators.annual import annual_homes, annual_rent, monthly_index
+from hearthstat.operators.exclusion import KeyFilter
 from hearthstat.operators.groups import Groups, sort_evenly
 from hearthstat.operators.panels import stack
 from hearthstat.plans import bronze
@@ -26,6 +28,14 @@ TABLES = {
 }
 
 
+class Amendment(NamedTuple):
+    """The ``rebuilt`` silver panels of some ``places``, and an ``earlier`` lake for all others."""
+
+    earlier: Lake
+    places: KeyFilter
+    rebuilt: Lake
+
+
 def silver_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the four raw tables into typed, ordered ones, and summarise what each holds.
 
@@ -81,6 +91,19 @@ def build(lake: Lake, raw: Mapping[str, DataFrame], keys: Sequence[str] = PLACE)
     lake.store({f"silver/{name}": partial(_refine, name, raw[name], keys) for name in raw})
 
 
+def amend(lake: Lake, amendment: Amendment) -> None:
+    """Store the three silver panels whole, from the rebuilt places and the others' earlier rows."""
+
+    def combine(name: str) -> DataFrame:
+        earlier, rebuilt = read(amendment.earlier, name), read(amendment.rebuilt, name)
+        rows = amendment.places.cleared(earlier).unionByName(rebuilt)
+        # Files are read back in any order. A task for each keeps the sorts as small as they were.
+        files = len(earlier.inputFiles()) + len(rebuilt.inputFiles())
+        return sort_evenly(rows, *PLACE[::-1], "year", MEASURES[name], partitions=files)
+
+    lake.store({f"silver/{name}": partial(combine, name) for name in DATASETS})
+
+
 def read(lake: Lake, name: str, keys: Sequence[str] = PLACE) -> DataFrame:
     """Read one of the stored ``TABLES``."""
     place = [] if name == INDEX else [f"{key} string" for key in keys]

@@ -1,11 +1,15 @@
 """Releases of the gold layer: what changed between them, and that they are whole."""
 
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from hearthstat.domain import DATASETS
-from hearthstat.plans import gold, releases
+from hearthstat.domain import DATASETS, FINISHED, PLACE
+from hearthstat.plans import gold, releases, silver
 from hearthstat.plans.sql import load_sql
 from hearthstat.sources import versions
 from hearthstat.sources.inputs import PANEL_TABLES
@@ -62,5 +66,58 @@ def test_a_stopped_release_is_never_seen_and_earlier_ones_stay(spark, tmp_path,
         assert_rows(adjusted, [(None,), (price,)])
 
 
+@pytest.mark.parametrize(("updated_places", "builds_from_raw"), [(1, 1), (30, 2)])
+def test_only_updated_places_are_rebuilt_while_they_are_few(
+    spark, tmp_path, monkeypatch, updated_places, builds_from_raw
+):
+    cells = [("105", str(code), "2010", "-1") for code in range(30)]
+    updated = cells[:updated_places]
+    updates = [(n, "finished", *cell, "9", False, NOW, NOW) for n, cell in enumerate(updated)]
+    tables = {"homes_finished": [(*cell, "5") for cell in cells], "figure_updates": updates}
+    panels, build = [], silver.build
+
+    def watched(lake, raw):
+        panels.extend(panel for name, panel in raw.items() if name == FINISHED)
+        build(lake, raw)
+
+    monkeypatch.setattr(silver, "build", watched)
+    changes = releases.gold_release_changes(spark, messy_tables.write(tmp_path, tables))
+    assert_rows(changes, [(*cell[:2], "mean_after", 5.0, 9.0) for cell in updated])
+    assert [panel.count() for panel in panels] == [30, updated_places]
+    files = [Path(file).name for panel in panels for file in panel.inputFiles()]
+    assert files.count("homes_finished.parquet") == builds_from_raw
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_amended_release_equals_one_built_afresh(spark, tmp_path):
+    tables = messy_tables.invent(seed=1)
+    codes = ("8019", "1", None)
+    tables["figure_updates"] = [row for row in tables["figure_updates"] if row[3] in codes] * 2
+    tables["rent_prices"].append(("105", "gone", "2010", "-1", "500"))
+    tables["figure_updates"] += [
+        (-1, "rent", "105", "gone", "2010", "-1", None, True, NOW, NOW),
+        (-2, "finished", "105", "new", "2010", "-1", "30", False, NOW, NOW),
+    ]
+    data_dir, root = messy_tables.write(tmp_path, tables), str(tmp_path / "lake")
+    releases.gold_release_changes(spark, data_dir, root)
+    releases.publish_release(spark, data_dir, root, revised=True)
+    unrevised, amended, afresh = releases.releases(spark, root)
+    assert releases._few_updated_places(unrevised, data_dir) is not None
+
+    names = [f"silver/{name}" for name in silver.TABLES] + [f"gold/{name}" for name in gold.TABLES]
+    for name in [*names, "summary"]:
+        actual, expected = (spark.read.parquet(lake.path(name)) for lake in (amended, afresh))
+        assert actual.dtypes == expected.dtypes
+        assert_rows(actual, expected)
+    for dataset in DATASETS:
+        files = sorted(Path(amended.path(f"silver/{dataset}")).glob("part-*"))
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        runs = [(place, list(run)) for place, run in groupby(rows, itemgetter(*PLACE))]
+        assert len(runs) == len(dict(runs))
+        for _, run in runs:
+            order = [(row["year"] is not None, row["year"]) for row in run]
+            assert order == sorted(order)
+
+
 def test_empty_tables_give_no_changes(spark, empty_dir):
     assert_rows(releases.gold_release_changes(spark, empty_dir), [])
