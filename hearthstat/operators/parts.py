conflicting_figures: sort bounded parts instead of hashing every cell

Symptom: Tasks held more as the panels grew, until they spilled to disk.
Evidence: Nearly every row is a cell of its own, so four hash tables around two shuffles each held almost all rows. On ten times sf0.1 the largest task took 453 MB, 574 MB were shuffled and a GB cost 1,660 CPU seconds; in a local run on thirty times it took 807 MB, and 1,770 MB had spilled when that run was stopped unfinished after 130 s.
Fix: Cells are dealt once into parts of about a million rows, so the parts grow in number with the data, and one sort of each part finds its conflicts. Cells with very many rows are still combined before they move.
Effect: at 1 GB of input CPU 1180 -> 688 s, shuffle 5.90 -> 2.62 GB, spill 0.80 -> 0.00 GB, read 0.38 -> 0.49 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 1242 -> 168 MB; at 6 GB of input CPU 8186 -> 4519 s, shuffle 33.06 -> 15.95 GB, spill 53.98 -> 0.00 GB, read 2.29 -> 5.21 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 1080 -> 1018 s, shuffle 5.19 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.08 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1074 -> 168 MB.

@@ -21,7 +21,11 @@ _SIGHTINGS = 200
 
 
 def aggregate_in_parts(
-    rows: DataFrame, keys: Sequence[str], aggregate: Step, undealt: Step | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Step,
+    undealt: Step | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``aggregate(rows)``, for a step that treats the rows of each key on their own.
 
@@ -30,7 +34,8 @@ def aggregate_in_parts(
     a table that fits into one part: Spark combines such rows before it shuffles them. They go
     through ``undealt``, if they need a step of their own.
 
-    This reads the keys at once. The estimated sizes only choose a row's route, never the result.
+    This reads the keys at once, from ``sized_by`` if that cheaper table has about the same ones.
+    The estimated sizes only choose a row's route, never the result.
     """
     undealt = undealt or aggregate
     if not keys:
@@ -40,7 +45,8 @@ def aggregate_in_parts(
     large_rows = int(spark.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
     fraction = min(1.0, _SIGHTINGS / min(part_rows, large_rows))
     bucket = F.xxhash64(*keys).bitwiseAND(_BUCKETS - 1)
-    seen = rows.sample(fraction, seed=0).groupBy(bucket).count().collect()
+    measured = rows if sized_by is None else sized_by
+    seen = measured.sample(fraction, seed=0).groupBy(bucket).count().collect()
     sizes = {number: count / fraction for number, count in seen}
     total = sum(sizes.values())
     if total <= part_rows:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthstat.domain import CELL, MEASURES, PLACE, QUARTERS, RENT
 from hearthstat.functions.numbers import quotient, to_double, to_int, to_year
 from hearthstat.functions.years import by_year, long_year
-from hearthstat.operators.groups import Groups
+from hearthstat.operators.groups import Groups, group_window
 from hearthstat.operators.panels import (
     dated,
     is_annual,
@@ -16,6 +16,7 @@ from hearthstat.operators.panels import (
     present,
     stack,
     stack_figures,
+    typed,
     union_all,
 )
 from hearthstat.operators.parts import aggregate_in_parts
@@ -67,10 +68,39 @@ def _conflicting_years(homes: DataFrame) -> DataFrame:
 
 def figure_conflicts(panels: Mapping[str, DataFrame]) -> DataFrame:
     """The periods for which a place has figures that differ as numbers."""
-    return (
+    figures = (
         stack_figures({name: dated(panel) for name, panel in panels.items()})
         .where(present("quarter", "figure"))
-        .groupBy(*CELL, F.col("figure").cast("double").alias("figure"))
+    )
+    # Sizing the cells by these rows parses no figure.
+    cells = stack({name: typed(panel).drop(MEASURES[name]) for name, panel in panels.items()})
+    return aggregate_in_parts(
+        figures, CELL, _conflicts_by_sorting, undealt=_conflicts_by_combining, sized_by=cells
+    )
+
+
+def _conflicts_by_sorting(figures: DataFrame) -> DataFrame:
+    """Where cells have about a row each, one sort takes less memory than tables of all cells."""
+    in_order = group_window(["dataset", "quarter", "year", *PLACE]).orderBy("figure")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    numbers = figures.withColumn("figure", F.col("figure").cast("double") + 0.0)
+    ranked = numbers.select(
+        *CELL,
+        F.count("*").over(whole).alias("row_count"),
+        F.dense_rank().over(in_order).cast("long").alias("figures"),
+        F.min("figure").over(whole).alias("low"),
+        F.col("figure").alias("high"),
+        F.row_number().over(in_order).alias("position"),
+    )
+    is_last = F.col("position") == F.col("row_count")
+    return ranked.where(is_last & (F.col("figures") > 1)).drop("position")
+
+
+def _conflicts_by_combining(figures: DataFrame) -> DataFrame:
+    """The same rows, for cells that may be too large for one task to sort."""
+    return (
+        figures.groupBy(*CELL, F.col("figure").cast("double").alias("figure"))
         .agg(F.count("*").alias("copies"))
         .groupBy(*CELL)
         .agg(

@@ -59,6 +59,31 @@ def test_conflicts_are_found_in_bounded_parts(spark, many_places, messy_dir):
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
 
 
+def test_conflicting_figures_are_found_in_bounded_parts_without_tables_of_cells(
+    spark, tmp_path, capsys
+):
+    rows = [("107", str(code), "2005", "1", figure) for code in range(1000) for figure in "12"]
+    data_dir = messy_tables.write(tmp_path, {"homes_finished": rows})
+    conflicts = JOBS["conflicting_figures"](spark, data_dir)
+    assert most_rows_by(conflicts, F.spark_partition_id()) < PART_ROWS
+    conflicts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_conflicting_figures_are_the_same_in_ordinary_and_crowded_cells(spark, tmp_path, copies):
+    tables = messy_tables.invent(seed=1)
+    # Odd spellings of one cell, made up for the test.
+    spellings = [("2005", "-0.0"), (" 2005", "-0"), ("2005.0", "7"), ("2005", None), (None, "9")]
+    tables["rent_prices"] += [("107", "x", year, "1", rent) for year, rent in spellings] * copies
+    data_dir = messy_tables.write(tmp_path, tables)
+    conflicts = JOBS["conflicting_figures"](spark, data_dir)
+    assert_matches_sql(conflicts, load_sql("conflicting_figures"), data_dir)
+    (cell,) = conflicts.where("sub_area = 'x'").collect()
+    assert (cell.row_count, cell.figures, str(cell.low), cell.high) == (3 * copies, 2, "0.0", 7.0)
+
+
 def test_a_panel_is_deduplicated_in_bounded_parts(spark, tmp_path):
     rows = [("107", "0", "2005", None, quantity) for quantity in (None, "", *map(str, range(1000)))]
     path = str(tmp_path / "homes")
