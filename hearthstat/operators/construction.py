completion_lag: shuffle one row per place and year, not per quarter

Symptom: The job shuffled about ten times the bytes that it read.
Evidence: Each quarter crossed two shuffles as a row of its own, most of it the place's key. On ten times sf0.1 that was 14.1 million rows and 226 MB written and read, at 2,754 CPU seconds a GB.
Fix: A year's starts and completions are combined into one row before the first shuffle, and become quarters again only after the rows are partitioned by place. That shuffle keeps the session's partition count, so no task gets more places than before. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 919 -> 762 s, shuffle 2.67 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4226 -> 3461 s, shuffle 16.66 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 748 -> 635 s, shuffle 2.29 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 612 -> 268 MB.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.domain import BREAK_YEAR, FINISHED, PLACE, STARTED
+from hearthstat.domain import BREAK_YEAR, FINISHED, HOMES, PLACE, QUARTERS, STARTED
 from hearthstat.functions.numbers import quotient
 from hearthstat.functions.statistics import pearson
 from hearthstat.functions.years import by_year, long_year
@@ -184,16 +184,13 @@ def building_time(
     """Per place, the lag in quarters at which completions follow starts most closely.
 
     Takes the two raw panels. After the first aggregation a place has one row per calendar
-    quarter, and everything else happens within one partitioning by place.
+    year, and everything else happens within one partitioning by place.
     """
     rows = union_all(
         dated(panel.where(is_quarterly())).withColumnRenamed("quantity", name)
         for name, panel in {STARTED: started, FINISHED: finished}.items()
     )
-    period = (4 * long_year() + F.col("quarter").cast("int")).alias("period")
-    quarterly = rows.groupBy(*PLACE, period).agg(
-        *(F.when(F.max(name) >= 0, F.max(name)).alias(name) for name in (STARTED, FINISHED))
-    )
+    quarterly = _quarters_by_place(rows)
     earlier = Window.partitionBy(*PLACE).orderBy("period").rangeBetween(-longest_lag, -1)
     starts = F.collect_list(F.struct(F.col("period").alias("start"), STARTED)).over(earlier)
     correlations = (
@@ -209,6 +206,31 @@ def building_time(
     return _first_per_place(correlations, F.col("r") >= good_enough, "lag_quarters", "n", "r")
 
 
+def _quarters_by_place(rows: DataFrame) -> DataFrame:
+    """Each ``period``'s greatest non-negative homes started and finished, partitioned by place.
+
+    A row's key outweighs its figures, so the quarters of a year cross both shuffles as one row.
+    """
+
+    def greatest(name: str, quarter: str) -> Column:
+        homes = F.max(F.when(F.col("quarter") == quarter, F.col(name)))
+        return F.when(homes >= 0, homes).alias(f"{name}_{quarter}")
+
+    def period(quarter: str) -> Column:
+        figures = (F.col(f"{name}_{quarter}").alias(name) for name in HOMES)
+        return F.struct((4 * long_year() + int(quarter)).alias("period"), *figures)
+
+    # Stated outright, or adaptive execution would give each task more of these compact places.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.groupBy(*PLACE, "year")
+        .agg(*(greatest(name, quarter) for name in HOMES for quarter in QUARTERS))
+        .repartition(partitions, *PLACE)
+        .select(*PLACE, F.inline(F.array(*map(period, QUARTERS))))
+        .where(present(STARTED) | present(FINISHED))
+    )
+
+
 def _either_side(value: Column, break_year: int) -> tuple[Column, Column]:
     year = F.col("year")
     return F.when(year < break_year, value), F.when(year > break_year, value)

@@ -113,6 +113,19 @@ def test_completion_lag_is_the_shortest_of_equals(report):
     assert_rows(report("completion_lag", **tables), of_city((2, 22, 1.0)))
 
 
+def test_completion_lag_pairs_only_the_greatest_usable_figure_of_a_quarter(report):
+    started = [row for year in range(2010, 2015) for row in quarters(year, 1, 5, 2, 9)]
+    finished = [row for year in range(2010, 2016) for row in quarters(year, 4, 18, 2, 10)]
+    started += quarters(2015, -1, "..") + quarters(" 2011.0", 0, -7, 2, 3)
+    cells = [(None, "1"), ("2012", None), ("2012", "-1"), ("2012", "01"), ("2147483647", "4")]
+    odd = [(*CITY, *cell, "99") for cell in cells] + [(*CITY, "2012", "1", None)]
+    tables = {
+        name: rows * 2 + odd + [("105", None, *row[2:]) for row in rows]
+        for name, rows in {"homes_started": started, "homes_finished": finished}.items()
+    }
+    assert_rows(report("completion_lag", **tables), of_city((2, 20, 1.0)))
+
+
 def test_construction_backlog(report):
     started, finished = annual(2010, 0, 10, 99, 6), annual(2010, 2, 3, "..", 7)
     result = report("construction_backlog", homes_started=started, homes_finished=finished)
